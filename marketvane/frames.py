@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,14 +29,14 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(nulls).limit(0)
 
 
-def with_costly_columns(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add columns that are evaluated once per row, however later filters use them.
+def evaluated_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Have costly ``columns`` computed once per row, however later filters use them.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it,
     which would parse a document once per mention. It cannot push one below a generator.
     """
-    packed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(packed)))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ def spread(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block. Lost partitions are recomputed."""
-    rows.persist()
+    # Without a projection on top, a union would be flattened into later ones and miss the cache.
+    rows = rows.select("*").persist()
     try:
         yield rows
     finally:

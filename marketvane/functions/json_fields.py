@@ -1,59 +1,79 @@
 """Strict access to the top-level fields of a JSON object.
 
-Fields come out as variants, which keep apart what a string schema would blur: a missing field
-from a null one, and the number 0 from the string "0".
+Fields are read as text, which blurs a missing field with a null one, and the number 0 with the
+string "0". A field's type is looked up only for the few rows where that matters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketvane.functions.numbers import parse_finite
-
-# The JSON values that say "nothing here", as Spark writes them.
-_BLANK_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
-
-
-def with_fields(rows: DataFrame, name: str, text: Column, fields: Sequence[str]) -> DataFrame:
-    """Add the struct ``name`` of ``fields``; it is null unless ``text`` is exactly one object."""
-    # Spark's parser stops after the first value and ignores whatever trails it. Parsing the list
-    # [text, checksum] instead shows that the parser came out at the end of the text.
-    checksum = F.xxhash64("_text")
-    listed = F.concat(F.lit("["), "_text", F.lit(","), checksum.cast("string"), F.lit("]"))
-    is_whole = F.try_variant_get("_list", "$[1]", "bigint") == checksum
-    is_object = F.col("_text").rlike(r"\A\s*\{")
-    values = [F.try_variant_get("_list", f"$[0].{key}", "variant").alias(key) for key in fields]
-    return (
-        rows.withColumn("_text", text)
-        .withColumn("_list", F.try_parse_json(listed))
-        .select(*rows.columns, F.when(is_whole & is_object, F.struct(*values)).alias(name))
-    )
-
-
-def is_blank(value: Column) -> Column:
-    """Whether a field is missing, null, false, the number 0 or empty."""
-    return value.isNull() | F.to_json(value).isin(*_BLANK_VALUES)
-
-
-def as_text(value: Column) -> Column:
-    """The content of a string field, or the JSON text of any other; null for a null field."""
-    return value.try_cast("string")
-
-
-def as_string(value: Column) -> Column:
-    """The content of a string field, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", as_text(value))
-
-
-def as_number(value: Column) -> Column:
-    """The value of a finite number or numeric string, else null."""
-    return parse_finite(as_text(value))
-
-
-def number_as_written(text: Column, field: str) -> Column:
-    """The spelling of a numeric top-level field in the JSON ``text``, such as ``1.50e3``."""
-    quoted = F.regexp_replace(text, rf'([{{,]\s*"{field}"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
-    return F.try_variant_get(F.try_parse_json(quoted), f"$.{field}", "string")
+# Text that might have come from something other than a JSON string.
+_AMBIGUOUS = r"\A([\[{]|(-?[\d.]+(E-?\d+)?|-?Infinity|true|false)\z)"
+_BLANK_UNLESS_STRING = ("false", "0", "0.0", "-0.0", "[]", "{}")
+
+
+@dataclass(frozen=True)
+class JsonObject:
+    """The object in the text column ``source``, once ``parse`` has added the column ``name``."""
+
+    source: str
+    name: str
+
+    def parse(
+        self, rows: DataFrame, fields: Sequence[str], known: Column | None = None
+    ) -> DataFrame:
+        """Add the struct of ``fields``; it is null unless the text is exactly one JSON object.
+
+        Rows for which the caller already has that struct, in ``known``, are not parsed.
+        """
+        known = F.lit(None) if known is None else known
+        # Spark's parser stops after the first value and ignores whatever trails it. Parsing the
+        # list [text, checksum] instead shows that the parser came out at the end of the text.
+        checksum = F.xxhash64(self.source)
+        listed = F.concat(F.lit("["), self.source, F.lit(","), checksum.cast("string"), F.lit("]"))
+        is_whole = F.try_variant_get(self.name, "$[1]", "bigint") == checksum
+        is_object = F.col(self.source).rlike(r"\A\s*\{")
+        texts = [F.try_variant_get(self.name, f"$[0].{key}", "string").alias(key) for key in fields]
+        parsed = F.when(is_whole & is_object, F.struct(*texts))
+        rows = rows.withColumn(self.name, F.when(known.isNull(), F.try_parse_json(listed)))
+        return rows.withColumn(self.name, F.coalesce(known, parsed))
+
+    def is_malformed(self) -> Column:
+        """Whether the text is null or anything but one well-formed object."""
+        return F.col(self.name).isNull()
+
+    def text(self, field: str) -> Column:
+        """The content of a string field or the JSON text of any other; null if null or missing."""
+        return F.col(f"{self.name}.{field}")
+
+    def is_missing(self, field: str) -> Column:
+        """Whether the object lacks a field. One that holds null is present."""
+        return self.text(field).isNull() & self._type(field).isNull()
+
+    def is_string(self, field: str) -> Column:
+        """Whether a field holds a string."""
+        return ~self.text(field).rlike(_AMBIGUOUS) | (self._type(field) == "STRING")
+
+    def is_blank(self, field: str) -> Column:
+        """Whether a field is missing, null, false, the number 0 or empty."""
+        text = self.text(field)
+        is_empty = text.isNull() | (text == "")
+        return is_empty | (text.isin(*_BLANK_UNLESS_STRING) & (self._type(field) != "STRING"))
+
+    def as_written(self, field: str) -> Column:
+        """A string's content or a number's own spelling, such as ``1.50e3``; else null."""
+        number = rf'([{{,]\s*"{field}"\s*:\s*)(-?\d[\d.eE+-]*)'
+        quoted = F.try_parse_json(F.regexp_replace(self.source, number, '$1"$2"'))
+        return F.when(self.is_string(field), self.text(field)).when(
+            self._type(field).rlike("^(BIGINT|DECIMAL|DOUBLE)"),
+            F.try_variant_get(quoted, f"$.{field}", "string"),
+        )
+
+    def _type(self, field: str) -> Column:
+        value = f"try_variant_get(try_parse_json({self.source}), '$.{field}', 'variant')"
+        return F.expr(f"schema_of_variant({value})")

@@ -6,6 +6,7 @@ it. A saved model can be loaded and applied to the examples of newer data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -50,13 +51,14 @@ def label_examples(regime: DataFrame) -> DataFrame:
             }
         )
 
-    return checkpointed(Series.by_calendar(regime).with_neighbours(compute, 30, 1).frame())
+    return checkpointed(Series.by_calendar(regime).with_windows(compute, 30, 1).frame())
 
 
 def fit_label_model(examples: DataFrame) -> LogisticRegressionModel:
     """Multinomial logistic regression of the next label."""
     label = F.array_position(F.lit(list(LABELS)), F.col("next_label")) - 1.0
-    training = _training_rows(examples, label, size=5, blank_labels=range(len(LABELS)))
+    one_of_each = [([0.0] * 5, float(index)) for index in range(len(LABELS))]
+    training = _training_rows(examples, label, one_of_each)
     return LogisticRegression(family="multinomial", regParam=0.01, tol=1e-4).fit(training)
 
 
@@ -73,8 +75,8 @@ def predict_labels(model: LogisticRegressionModel, examples: DataFrame) -> DataF
 def volatility_examples(returns: DataFrame) -> DataFrame:
     """Each symbol's log volatility level per block, its ``inputs`` and the ``next_level``.
 
-    The inputs say how far the level lies from its own recent means. Each is also given clipped,
-    so that the model can treat a bad tick or a frozen feed apart from ordinary drift.
+    The inputs are the level and how far it lies from its own recent means. Each distance is also
+    given clipped, so that the model can treat a bad tick or a frozen feed apart from drift.
     """
     level = F.col("current_level")
     levels = (
@@ -86,6 +88,7 @@ def volatility_examples(returns: DataFrame) -> DataFrame:
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
         gaps = [_trailing_mean(level, window, length) - level for length in (2, 6, 48)]
         inputs = [
+            level,
             *gaps,
             *(F.least(gap, F.lit(1.0)) for gap in gaps),
             *(F.greatest(gap, F.lit(-1.0)) for gap in gaps),
@@ -101,13 +104,14 @@ def volatility_examples(returns: DataFrame) -> DataFrame:
         )
 
     series = Series.by_calendar(materialized(levels), ["symbol"], "block_ts", days=365)
-    return materialized(series.with_neighbours(compute, 48, 1).frame())
+    return materialized(series.with_windows(compute, 48, 1).frame())
 
 
 def fit_volatility_model(examples: DataFrame) -> LinearRegressionModel:
     """Ridge regression of the change in level, pooled over symbols and solved in one pass."""
     change = F.col("next_level") - F.col("current_level")
-    training = _training_rows(examples, change, size=9, blank_labels=[0])
+    frozen_feed = [math.log(LEVEL_FLOOR)] + [0.0] * 9
+    training = _training_rows(examples, change, [(frozen_feed, 0.0)])
     return LinearRegression(solver="normal", regParam=0.01).fit(training)
 
 
@@ -127,12 +131,11 @@ def _with_features(examples: DataFrame) -> DataFrame:
 
 
 def _training_rows(
-    examples: DataFrame, label: Column, size: int, blank_labels: Sequence[int]
+    examples: DataFrame, label: Column, prior: Sequence[tuple[list[float], float]]
 ) -> DataFrame:
-    """Labelled rows, smoothed by one row of ``size`` zero inputs for each of ``blank_labels``.
+    """Labelled rows, smoothed by the few (inputs, label) pairs of ``prior``.
 
     So a label that never occurred keeps some probability, and too short a history still fits.
     """
-    blanks = [([0.0] * size, float(blank)) for blank in blank_labels]
-    smoothing = local_frame(examples.sparkSession, blanks, "inputs array<double>, label double")
+    smoothing = local_frame(examples.sparkSession, prior, "inputs array<double>, label double")
     return _with_features(examples.select("inputs", label.alias("label")).unionByName(smoothing))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketvane.functions.times import MINUTES_PER_DAY, floor_minutes, minutes_between
 from marketvane.operators.lookup import lookup
 from marketvane.operators.quotes import quote_series
-from marketvane.operators.series import Series
+from marketvane.operators.series import Series, row_count
 from marketvane.scratch import checkpointed
 from marketvane.session import shuffle_partitions
 
@@ -22,7 +22,7 @@ _FILL_CHUNK = 1024
 def ohlc_bars(quotes: DataFrame, lengths: Sequence[int] = (1, 15, MINUTES_PER_DAY)) -> DataFrame:
     """Open, high, low and close per symbol for bars of each length in minutes.
 
-    Only minute bars are built from ticks; longer ones are rolled up from them.
+    Only minute bars are built from ticks; each longer one is rolled up from shorter ones.
     """
     tick = F.struct("ts", "price")
     minute_bars = quotes.groupBy("symbol", F.col("minute_ts").alias("bar_ts")).agg(
@@ -32,20 +32,18 @@ def ohlc_bars(quotes: DataFrame, lengths: Sequence[int] = (1, 15, MINUTES_PER_DA
         F.max(tick)["price"].alias("close_price"),
         F.count("*").alias("tick_count"),
     )
-
-    def bars_of(length: int) -> DataFrame:
-        bars = minute_bars
-        if length > 1:
-            bars = bars.groupBy("symbol", floor_minutes("bar_ts", length).alias("bar_ts")).agg(
-                F.min_by("open_price", "bar_ts").alias("open_price"),
-                F.max("high_price").alias("high_price"),
-                F.min("low_price").alias("low_price"),
-                F.max_by("close_price", "bar_ts").alias("close_price"),
-                F.sum("tick_count").alias("tick_count"),
-            )
-        return bars.select(F.lit(length).alias("bar_minutes"), "*")
-
-    return reduce(DataFrame.unionByName, map(bars_of, lengths))
+    bars = {1: minute_bars}
+    for length in sorted(set(lengths) - {1}):
+        parts = bars[max(shorter for shorter in bars if length % shorter == 0)]
+        bars[length] = parts.groupBy("symbol", floor_minutes("bar_ts", length).alias("bar_ts")).agg(
+            F.min_by("open_price", "bar_ts").alias("open_price"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            F.max_by("close_price", "bar_ts").alias("close_price"),
+            F.sum("tick_count").alias("tick_count"),
+        )
+    labelled = [bars[length].select(F.lit(length).alias("bar_minutes"), "*") for length in lengths]
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def closing_prices(prices: Series, lengths: Sequence[int]) -> Series:
@@ -72,7 +70,7 @@ def minute_closes(prices: Series) -> Series:
 def minute_grid(quotes: DataFrame) -> DataFrame:
     """The minutes in which anything was quoted, numbered by ``slot`` and ready to be joined."""
     minutes = checkpointed(quotes.select("minute_ts").distinct())
-    return lookup(checkpointed(Series.by_calendar(minutes).with_position("slot").frame()))
+    return lookup(checkpointed(Series.by_calendar(minutes).with_running(slot=row_count()).frame()))
 
 
 def closes_before_gaps(closes: DataFrame, grid: DataFrame) -> DataFrame:

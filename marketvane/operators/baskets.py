@@ -15,7 +15,7 @@ from marketvane.frames import time_bounds
 from marketvane.functions.numbers import simple_return
 from marketvane.operators.lookup import lookup
 from marketvane.operators.quotes import quote_series
-from marketvane.operators.series import Series
+from marketvane.operators.series import Series, Total
 from marketvane.scratch import checkpointed
 
 RISK_BASKET, DEFENSIVE_BASKET, OTHER_BASKET = "risk_on", "risk_off", "fx"
@@ -94,7 +94,7 @@ def growth_factors(returns: DataFrame) -> DataFrame:
 
 def growth_so_far(factors: DataFrame) -> DataFrame:
     """The running product of each basket's growth factors."""
-    products = {f"growth_{b}": (F.product, F.col(f"growth_{b}")) for b in BASKETS}
+    products = {f"growth_{b}": Total(F.product, F.col(f"growth_{b}")) for b in BASKETS}
     return Series.by_calendar(factors).with_running(**products).frame()
 
 
@@ -113,5 +113,5 @@ def curves_with_peaks(returns: DataFrame) -> DataFrame:
     """One row per minute and basket with its return so far and the highest it has been."""
     wide = compound(returns).toDF("minute_ts", *BASKETS)
     curves = checkpointed(wide.unpivot("minute_ts", list(BASKETS), "basket", "cum_return"))
-    peak = (F.max, F.greatest("cum_return", F.lit(0.0)))
+    peak = Total(F.max, F.greatest("cum_return", F.lit(0.0)))
     return Series.by_calendar(curves, ["basket"]).with_running(peak_return=peak).frame()

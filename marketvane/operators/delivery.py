@@ -10,7 +10,7 @@ from marketvane.functions.times import MINUTES_PER_DAY, floor_minutes, seconds_b
 from marketvane.operators.messages import accepted, decode_messages
 from marketvane.operators.quantiles import estimates
 from marketvane.operators.responses import match_instruments, parse_responses
-from marketvane.operators.series import Series
+from marketvane.operators.series import Series, Total
 from marketvane.scratch import materialized
 
 # 2^14 registers put the standard error of a distinct count near 0.8%.
@@ -30,7 +30,7 @@ def hourly_failures(responses: DataFrame) -> DataFrame:
     # The failures of one streak have the same number of successes before them.
     streaks = (
         Series.balanced(materialized(outcomes), keys, ["fetched_at", "response_id"])
-        .with_running(successes=(F.sum, (~F.col("failed")).cast("long")))
+        .with_running(successes=Total(F.sum, (~F.col("failed")).cast("long")))
         .frame()
         .groupBy(*keys, "successes")
         .agg(F.count("*").alias("responses"), F.count_if("failed").alias("failures"))

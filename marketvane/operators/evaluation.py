@@ -11,7 +11,7 @@ from marketvane.functions.numbers import nan_to_null, or_zero
 from marketvane.operators.baskets import BASKETS, DEFENSIVE_BASKET, RISK_BASKET, with_basket
 from marketvane.operators.regimes import with_previous_label
 from marketvane.operators.scoring import RISK_OFF, RISK_ON, regime_label
-from marketvane.operators.series import Series
+from marketvane.operators.series import Series, Total
 from marketvane.operators.universe import exposures
 from marketvane.scratch import checkpointed
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
@@ -61,7 +61,7 @@ def forward_returns(minutes: DataFrame, horizons: Sequence[int] = (1, 5, 15)) ->
 
     return (
         Series.by_calendar(minutes)
-        .with_neighbours(compute, after=max(horizons))
+        .with_windows(compute, after=max(horizons))
         .frame()
         .select("label", F.inline("outcomes"))
         .where(F.col("forward_return").isNotNull())
@@ -79,7 +79,7 @@ def backtest(minutes: DataFrame) -> DataFrame:
     return (
         with_previous_label(minutes)
         .settled(checkpointed)
-        .with_running(equity=(F.product, 1 + earned))
+        .with_running(equity=Total(F.product, 1 + earned))
         .frame()
         .select("minute_ts", holding.alias("holding"), earned.alias("strategy_return"), "equity")
     )
@@ -103,5 +103,5 @@ def rolling_correlation(returns: DataFrame, preceding: int = 60) -> DataFrame:
         )
 
     pairs = checkpointed(returns.where(F.col(risk).isNotNull() & F.col(defensive).isNotNull()))
-    rolled = Series.by_calendar(pairs).with_neighbours(compute, before=preceding).frame()
+    rolled = Series.by_calendar(pairs).with_windows(compute, before=preceding).frame()
     return rolled.select("minute_ts", "pair_count", "correlation", "beta")

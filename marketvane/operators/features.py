@@ -11,41 +11,41 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketvane.functions.numbers import nan_to_null, simple_return
+from marketvane.functions.numbers import simple_return
 from marketvane.functions.times import MINUTES_PER_DAY, minute_number
 from marketvane.operators.lookup import lookup
 from marketvane.operators.quotes import quote_series
-from marketvane.operators.rolling import with_rolling_statistics
-from marketvane.operators.series import Series
+from marketvane.operators.rolling import Statistic, add_rolling, deviation, value_count, zscore
+from marketvane.operators.series import Series, Total
 from marketvane.scratch import checkpointed
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 
 FEATURE_COLUMNS = ("ts", "minute_ts", "symbol", "ret_1m", "vol_15m", "zret_60m")
 
 
+def add_return(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add ``ret_1m`` against the window's previous row, and that row's ``previous_price``."""
+    rows = rows.withColumn("previous_price", F.lag("price").over(window))
+    return rows.withColumn("ret_1m", simple_return("price", "previous_price"))
+
+
 def with_returns(prices: Series) -> Series:
-    """Add ``ret_1m`` against the previous row, and that row's ``previous_price``."""
-    return prices.with_neighbours(_add_return, before=1)
+    """Add each row's return."""
+    return prices.with_windows(add_return, before=1)
 
 
-def with_return_statistics(
-    prices: Series, deviations: Mapping[str, int], zscores: Mapping[str, int]
-) -> Series:
+def with_return_statistics(prices: Series, statistics: Mapping[str, Statistic]) -> Series:
     """Add returns and any number of their rolling statistics, in one pass over the series."""
 
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        returns = _add_return(rows, window)
-        return with_rolling_statistics(returns, window, "ret_1m", deviations, zscores)
+        return add_rolling(add_return(rows, window), window, "ret_1m", statistics)
 
-    longest = max([*deviations.values(), *zscores.values()])
-    return prices.with_neighbours(compute, before=longest + 1)
+    return prices.with_windows(compute, before=max(length for length, _ in statistics.values()))
 
 
 def with_features(prices: Series, settings: ScoreSettings = DEFAULT_SETTINGS) -> Series:
     """Add ``ret_1m``, ``vol_15m`` and ``zret_60m``."""
-    return with_return_statistics(
-        prices, {"vol_15m": settings.vol_window}, {"zret_60m": settings.z_window}
-    )
+    return with_return_statistics(prices, _feature_statistics(settings))
 
 
 def build_returns(quotes: DataFrame) -> DataFrame:
@@ -55,8 +55,11 @@ def build_returns(quotes: DataFrame) -> DataFrame:
 
 def numbered_returns(quotes: DataFrame) -> DataFrame:
     """Each symbol's returns, with their ``position`` from 1."""
-    returns = with_returns(quote_series(quotes)).where(F.col("ret_1m").isNotNull())
-    return returns.with_position().frame().select("symbol", "minute_ts", "position", "ret_1m")
+    # Every nonzero price gives the next quote a return, so returns can be counted beforehand.
+    position = Total(F.sum, (F.col("price") != 0).cast("long"), inclusive=False)
+    ticks = quote_series(quotes).with_windows(add_return, before=1, running={"position": position})
+    returns = ticks.frame().where(F.col("ret_1m").isNotNull())
+    return returns.select("symbol", "minute_ts", "position", "ret_1m")
 
 
 def build_features(quotes: DataFrame, settings: ScoreSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -126,28 +129,31 @@ def clock_window_features(
     periods = F.sequence(own_period, F.floor((F.col("minute") + reach) / length))
 
     window = Window.partitionBy("symbol", "period").orderBy("minute")
-    vol_frame = window.rangeBetween(-settings.vol_window, 0)
-    z_frame = window.rangeBetween(-settings.z_window, 0)
-    is_adjacent = F.lag("minute").over(window) == F.col("minute") - 1
-    ret = F.when(is_adjacent, simple_return("close", F.lag("close").over(window)))
-    above_mean = F.col("ret_1m") - F.avg("ret_1m").over(z_frame)
-    z = F.try_divide(above_mean, F.stddev_samp("ret_1m").over(z_frame))
-    return (
+    step = F.col("minute") - F.lag("minute").over(window)
+    ret = F.when(step == 1, simple_return("close", F.lag("close").over(window)))
+    # With a blank row for each skipped minute, as far as a window sees, rows count minutes.
+    rows_back = F.sequence(F.lit(0), F.least(F.coalesce("step", F.lit(1)), F.lit(reach)) - 1)
+    padded = (
         closes.withColumn("period", F.explode(periods))
         .withColumn("ret_1m", ret)
         .where(F.col("ret_1m").isNotNull())
-        .withColumns(
-            {
-                "vol_15m": nan_to_null(F.stddev_samp("ret_1m").over(vol_frame)),
-                "zret_60m": nan_to_null(z),
-                "window_returns": F.count("*").over(z_frame),
-            }
+        .withColumn("step", step)
+        .withColumn("back", F.explode(rows_back))
+        .select(
+            "symbol",
+            "period",
+            "minute_ts",
+            (F.col("minute") - F.col("back")).alias("minute"),
+            F.when(F.col("back") == 0, F.col("ret_1m")).alias("ret_1m"),
         )
-        .where(F.col("period") == own_period)
-        .select("symbol", "minute_ts", "ret_1m", "vol_15m", "zret_60m", "window_returns")
+    )
+    statistics = {**_feature_statistics(settings), "window_returns": value_count(settings.z_window)}
+    return (
+        add_rolling(padded, window, "ret_1m", statistics)
+        .where(F.col("ret_1m").isNotNull() & (F.col("period") == own_period))
+        .select("symbol", "minute_ts", "ret_1m", *statistics)
     )
 
 
-def _add_return(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    rows = rows.withColumn("previous_price", F.lag("price").over(window))
-    return rows.withColumn("ret_1m", simple_return("price", "previous_price"))
+def _feature_statistics(settings: ScoreSettings) -> dict[str, Statistic]:
+    return {"vol_15m": deviation(settings.vol_window), "zret_60m": zscore(settings.z_window)}

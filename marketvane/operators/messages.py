@@ -5,14 +5,29 @@ Everything here works row by row, on batches and streams alike.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketvane.frames import with_costly_columns
-from marketvane.functions import json_fields
+from marketvane.frames import evaluated_once
+from marketvane.functions.json_fields import JsonObject
+from marketvane.functions.numbers import parse_finite
 from marketvane.functions.times import format_iso, parse_iso
 from marketvane.operators.quotes import QUOTE_COLUMNS
 
+_FIELDS = (*QUOTE_COLUMNS, "provider")
+
+# Nearly every message has just these fields, in this order and without escapes. Splitting such a
+# message at its quote marks takes a third of the time of parsing it.
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?"
+_USUAL_LAYOUT = (
+    rf'\A\{{"ts": ?{_PLAIN_TEXT}, ?"minute_ts": ?{_PLAIN_TEXT}, ?"symbol": ?{_PLAIN_TEXT},'
+    rf' ?"price": ?{_PLAIN_NUMBER}, ?"provider": ?{_PLAIN_TEXT}\}}\z'
+)
+
 
 def encode_quotes(quotes: DataFrame, provider: str) -> DataFrame:
     """Add ``msg_key`` and ``msg_value``. The key is the symbol, so a broker keeps its order."""
@@ -33,29 +48,24 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     The key plays no part, and ``minute_ts`` is taken as sent.
     """
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    parsed = json_fields.with_fields(messages, "sent", text, (*QUOTE_COLUMNS, "provider"))
-    sent = F.col("sent")
-    typed = parsed.withColumn(
-        "quote",
-        F.struct(
-            parse_iso(json_fields.as_text(sent["ts"])).alias("ts"),
-            parse_iso(json_fields.as_text(sent["minute_ts"])).alias("minute_ts"),
-            json_fields.as_string(sent["symbol"]).alias("symbol"),
-            json_fields.as_number(sent["price"]).alias("price"),
-            json_fields.as_text(sent["provider"]).alias("provider"),
-        ),
-    )
-    quote = F.col("quote")
+    sent = JsonObject(source="_text", name="_sent")
+    texts = messages.withColumn("_text", F.try_validate_utf8(F.col("msg_value").cast("string")))
+    values = {
+        "ts": parse_iso(sent.text("ts")),
+        "minute_ts": parse_iso(sent.text("minute_ts")),
+        "symbol": F.when(sent.is_string("symbol"), sent.text("symbol")),
+        "price": parse_finite(sent.text("price")),
+        "provider": sent.text("provider"),
+    }
     reason = (
-        F.when(sent.isNull(), "bad_json")
-        .when(F.greatest(*(sent[name].isNull() for name in QUOTE_COLUMNS)), "missing_key")
-        .when(quote["price"].isNull(), "bad_price")
-        .when(quote["symbol"].isNull(), "bad_symbol")
-        .when(quote["ts"].isNull() | quote["minute_ts"].isNull(), "bad_timestamp")
+        F.when(sent.is_malformed(), "bad_json")
+        .when(reduce(or_, map(sent.is_missing, QUOTE_COLUMNS)), "missing_key")
+        .when(F.isnull("price"), "bad_price")
+        .when(F.isnull("symbol"), "bad_symbol")
+        .when(F.isnull("ts") | F.isnull("minute_ts"), "bad_timestamp")
     )
-    fields = {name: quote[name] for name in (*QUOTE_COLUMNS, "provider")}
-    return with_costly_columns(typed, {**fields, "reason": reason}).drop("sent", "quote")
+    decoded = _parse(texts, sent).withColumns(values).withColumn("reason", reason)
+    return evaluated_once(decoded, [*values, "reason"]).drop("_text", "_sent")
 
 
 def triage_messages(messages: DataFrame) -> DataFrame:
@@ -73,3 +83,16 @@ def accepted(judged: DataFrame) -> DataFrame:
 def rejected(judged: DataFrame) -> DataFrame:
     """The decoded messages or parsed responses that have a reason against them."""
     return judged.where(F.col("reason").isNotNull())
+
+
+def _parse(texts: DataFrame, sent: JsonObject) -> DataFrame:
+    text, parts = F.col(sent.source), F.col("_parts")
+    usual = F.struct(
+        parts[3].alias("ts"),
+        parts[7].alias("minute_ts"),
+        parts[11].alias("symbol"),
+        F.trim(parts[14], F.lit(":, ")).alias("price"),
+        parts[17].alias("provider"),
+    )
+    split = texts.withColumn("_parts", F.when(text.rlike(_USUAL_LAYOUT), F.split(text, '"')))
+    return sent.parse(split, _FIELDS, known=F.when(parts.isNotNull(), usual)).drop("_parts")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from marketvane.frames import evaluated_once
 from marketvane.functions.numbers import is_finite
 from marketvane.functions.times import minutes, minutes_between
 from marketvane.operators.bars import closes_before_gaps, minute_closes, minute_grid
-from marketvane.operators.features import with_features, with_returns
+from marketvane.operators.features import add_return, with_returns
 from marketvane.operators.quotes import QUOTE_COLUMNS, is_late, quote_series
+from marketvane.operators.rolling import add_rolling, zscore
+from marketvane.operators.series import row_count, shifted
 from marketvane.scratch import checkpointed
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 
@@ -79,21 +82,19 @@ def find_stale_runs(quotes: DataFrame, settings: ScoreSettings = DEFAULT_SETTING
 
     Only the first and last quote of each run are kept; their positions give its length.
     """
+    neighbours = shifted(before=("price", -1), after=("price", 1))
     opens, closes = (~F.col("price").eqNullSafe(F.col(side)) for side in ("before", "after"))
     quote_count = F.col("position") - F.col("first_position") + 1
     # A window of n holds n + 1 returns, which take n + 2 prices.
     flattens_vol, flattens_z = settings.vol_window + 2, settings.z_window + 2
     runs = (
         quote_series(quotes)
-        .with_shifted(before=("price", -1), after=("price", 1))
-        .where(~(opens & closes))
-        .settled()
-        .with_position()
-        .where(opens | closes)
+        .with_windows(neighbours, before=1, after=1, running={"position": row_count()})
+        .where(opens != closes)
         .settled()
         .with_shifted(first_position=("position", -1), first_minute=("minute_ts", -1))
         .where(closes & (quote_count >= flattens_vol))
-        .with_position("run_no")
+        .with_running(run_no=row_count())
     )
     return runs.frame().select(
         "symbol",
@@ -113,11 +114,15 @@ def find_outliers(
     leftover: float = 0.25,
 ) -> DataFrame:
     """Extreme moves. One is ``reverted`` if the next tick leaves less than ``leftover`` of it."""
-    prices = quote_series(quotes).with_shifted(next_price=("price", 1))
+
+    def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        rows = add_return(rows.withColumn("next_price", F.lead("price").over(window)), window)
+        return add_rolling(rows, window, "ret_1m", {"zret_60m": zscore(settings.z_window)})
+
+    ticks = quote_series(quotes).with_windows(compute, before=settings.z_window + 1, after=1)
     move, remains = (F.abs(F.col(end) - F.col("previous_price")) for end in ("price", "next_price"))
     return (
-        with_features(prices, settings)
-        .frame()
+        evaluated_once(ticks.frame(), ["zret_60m"])
         .where(F.abs("zret_60m") >= min_z)
         .select(*QUOTE_COLUMNS, "ret_1m", "zret_60m", (remains < leftover * move).alias("reverted"))
     )

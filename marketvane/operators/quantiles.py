@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketvane.operators.lookup import lookup
-from marketvane.operators.series import Series
+from marketvane.operators.series import Series, Total
 from marketvane.scratch import checkpointed
 
 # An estimate is one of the group's n values, within about n / ACCURACY places of the true one.
@@ -59,7 +59,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         .groupBy(*keys, "size", clamped.alias("value"))
         .agg(F.count("*").alias("copies"))
     )
-    ranked = Series.balanced(counts, keys, ["value"]).with_running(rank=(F.sum, F.col("copies")))
+    ranked = Series.balanced(counts, keys, ["value"]).with_running(rank=Total(F.sum, F.col("copies")))
     half = F.col("size") / 2
     middle = ranked.frame().where(half.between(F.col("rank") - F.col("copies"), F.col("rank")))
     return middle.groupBy(*keys).agg(F.avg("value").alias("median"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketvane.functions.times import minutes
 from marketvane.operators.scoring import LABELS, NEUTRAL, RISK_OFF, RISK_ON
-from marketvane.operators.series import Series
+from marketvane.operators.series import Series, Total
 from marketvane.scratch import checkpointed
 
 
@@ -39,7 +39,7 @@ def episodes(regime: DataFrame) -> DataFrame:
     start = F.when(~F.col("label").eqNullSafe(F.col("previous_label")), F.col("minute_ts"))
     runs = with_previous_label(regime).settled(checkpointed)
     return (
-        runs.with_running(first_minute=(F.max, start))
+        runs.with_running(first_minute=Total(F.max, start))
         .frame()
         .groupBy("first_minute")
         .agg(
@@ -101,8 +101,8 @@ def with_held_label(regime: DataFrame, release: float = 0.1) -> DataFrame:
     That needs only the latest minute of each kind, which are running maxima.
     """
 
-    def latest(condition: Column) -> tuple:
-        return F.max, F.when(condition, F.struct("minute_ts", "label"))
+    def latest(condition: Column) -> Total:
+        return Total(F.max, F.when(condition, F.struct("minute_ts", "label")))
 
     is_decided = F.col("label") != NEUTRAL
     marked = Series.by_calendar(regime).with_running(

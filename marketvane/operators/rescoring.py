@@ -14,8 +14,9 @@ from marketvane.functions.numbers import nan_to_null, or_zero
 from marketvane.operators.bars import closing_prices
 from marketvane.operators.features import with_features, with_return_statistics
 from marketvane.operators.quotes import quote_series
+from marketvane.operators.rolling import deviation, zscore
 from marketvane.operators.scoring import regime_label, score_minutes
-from marketvane.operators.series import Series
+from marketvane.operators.series import Series, Total
 from marketvane.operators.universe import exposures, signed_weight
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 
@@ -40,10 +41,10 @@ def sweep_settings(
 def _sweep_pass(
     prices: Series, weights: DataFrame, profiles: dict[str, ScoreSettings]
 ) -> DataFrame:
-    deviations = {f"vol{s.vol_window}": s.vol_window for s in profiles.values()}
-    zscores = {f"z{s.z_window}": s.z_window for s in profiles.values()}
+    deviations = {f"vol{s.vol_window}": deviation(s.vol_window) for s in profiles.values()}
+    zscores = {f"z{s.z_window}": zscore(s.z_window) for s in profiles.values()}
     minutes = (
-        with_return_statistics(prices, deviations, zscores)
+        with_return_statistics(prices, deviations | zscores)
         .frame()
         .where(F.col("ret_1m").isNotNull())
         .join(weights, "symbol", "left")
@@ -86,7 +87,7 @@ def score_with_past_weights(
     is_edit = F.col("edited").isNotNull()
     prices = (
         quote_series(quotes.unionByName(edits, allowMissingColumns=True))
-        .with_running(in_force=(F.max, F.when(is_edit, F.struct("minute_ts", "edited"))))
+        .with_running(in_force=Total(F.max, F.when(is_edit, F.struct("minute_ts", "edited"))))
         .where(~is_edit)
     )
     contribs = (

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketvane.frames import with_costly_columns
-from marketvane.functions import json_fields
+from marketvane.frames import evaluated_once
+from marketvane.functions.json_fields import JsonObject
+from marketvane.functions.numbers import parse_finite
 from marketvane.functions.times import ISO_MICROS, floor_minutes
 from marketvane.operators.lookup import lookup
 
@@ -21,30 +22,30 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     A blank field is passed over for the next one. The number 0 is blank; the string "0" is not.
     """
-    names = ("code", *_PRICE_FIELDS, *_TIME_FIELDS)
-    parsed = json_fields.with_fields(responses, "answer", F.col("body"), names)
-    answer = F.col("answer")
+    answer = JsonObject(source="body", name="_answer")
+
+    def unless_blank(name: str, value: Column) -> Column:
+        return F.when(~answer.is_blank(name), value)
+
     prices = {
-        f"_{name}": F.when(~json_fields.is_blank(answer[name]), json_fields.as_number(answer[name]))
-        for name in _PRICE_FIELDS
+        f"_{name}": unless_blank(name, parse_finite(answer.text(name))) for name in _PRICE_FIELDS
     }
-    price = F.coalesce(*prices)
-    price_field = F.coalesce(*(F.when(F.isnotnull(f"_{name}"), name) for name in _PRICE_FIELDS))
     status = F.col("http_status")
-    reason = (
-        F.when(status.isNull() | (status >= _FIRST_ERROR_STATUS), "http_error")
-        .when(answer.isNull(), "bad_json")
-        .when(~json_fields.is_blank(answer["code"]), "provider_error")
-        .when(price.isNull(), "no_price")
-    )
+    verdict = {
+        "price": F.coalesce(*prices),
+        "price_field": F.coalesce(*(F.when(F.isnotnull(f"_{n}"), n) for n in _PRICE_FIELDS)),
+        "reason": F.when(status.isNull() | (status >= _FIRST_ERROR_STATUS), "http_error")
+        .when(answer.is_malformed(), "bad_json")
+        .when(~answer.is_blank("code"), "provider_error")
+        .when(F.coalesce(*prices).isNull(), "no_price"),
+    }
     provider_ts = F.coalesce(
-        *(_time_text(answer, name) for name in _TIME_FIELDS),
+        *(unless_blank(name, answer.as_written(name)) for name in _TIME_FIELDS),
         F.date_format("fetched_at", ISO_MICROS),
     )
-    judged = with_costly_columns(
-        parsed.withColumns(prices), {"price": price, "price_field": price_field, "reason": reason}
-    )
-    return judged.withColumn("provider_ts", provider_ts).drop("answer", *prices)
+    parsed = answer.parse(responses, ["code", *_PRICE_FIELDS, *_TIME_FIELDS])
+    judged = evaluated_once(parsed.withColumns(prices).withColumns(verdict), list(verdict))
+    return judged.withColumn("provider_ts", provider_ts).drop("_answer", *prices)
 
 
 def match_instruments(parsed: DataFrame, universe: DataFrame) -> DataFrame:
@@ -67,16 +68,3 @@ def match_instruments(parsed: DataFrame, universe: DataFrame) -> DataFrame:
         )
         .drop("listed")
     )
-
-
-def _time_text(answer: Column, name: str) -> Column:
-    """The content of a non-empty string, or a nonzero number as the provider wrote it."""
-    value = answer[name]
-    return (
-        F.when(json_fields.is_blank(value), None)
-        .when(F.schema_of_variant(value).isin("STRING", "BIGINT"), json_fields.as_text(value))
-        .when(
-            json_fields.as_number(value).isNotNull(),
-            json_fields.number_as_written(F.col("body"), name),
-        )
-    )

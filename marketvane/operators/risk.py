@@ -13,7 +13,7 @@ from marketvane.operators.baskets import with_basket
 from marketvane.operators.features import numbered_returns
 from marketvane.operators.quantiles import estimates, exact_medians
 from marketvane.operators.quotes import QUOTE_ORDER
-from marketvane.operators.series import Series
+from marketvane.operators.series import Series, Total, shifted
 from marketvane.scratch import materialized
 
 TAIL_LEVELS = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -30,10 +30,10 @@ def daily_risk(quotes: DataFrame) -> DataFrame:
     """
     keys = ["symbol", "trade_date"]
     priced = quotes.where(F.col("price") > 0).withColumn("trade_date", F.to_date("minute_ts"))
+    neighbours = shifted(before=("price", -1), after=("price", 1))
     ticks = (
         Series.balanced(priced, keys, QUOTE_ORDER)
-        .with_running(peak=(F.max, F.col("price")))
-        .with_shifted(before=("price", -1), after=("price", 1))
+        .with_windows(neighbours, before=1, after=1, running={"peak": Total(F.max, F.col("price"))})
         .frame()
     )
     first, last = (F.max(F.when(F.isnull(side), F.col("price"))) for side in ("before", "after"))

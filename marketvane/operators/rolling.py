@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -22,28 +23,45 @@ from marketvane.functions.numbers import nan_to_null
 _MAX_STRIDED_ROWS = 400
 
 
-def with_rolling_statistics(
-    rows: DataFrame,
-    window: WindowSpec,
-    value: str,
-    deviations: Mapping[str, int],
-    zscores: Mapping[str, int],
+class Statistic(NamedTuple):
+    """A column computed from the moments of a window of ``length`` rows."""
+
+    length: int
+    column: Column
+
+
+def deviation(preceding: int) -> Statistic:
+    """The sample standard deviation over a row and those before; null for a single value."""
+    length = preceding + 1
+    return Statistic(length, nan_to_null(f"_deviation{length}"))
+
+
+def zscore(preceding: int) -> Statistic:
+    """How many deviations a row lies above its window's mean; null if all values are equal."""
+    length, scale = deviation(preceding)
+    return Statistic(length, nan_to_null(F.try_divide(f"_above_mean{length}", scale)))
+
+
+def value_count(preceding: int) -> Statistic:
+    """The number of non-null values in a row and those before."""
+    length = preceding + 1
+    return Statistic(length, F.col(f"_n{length}").cast("long"))
+
+
+def add_rolling(
+    rows: DataFrame, window: WindowSpec, value: str, statistics: Mapping[str, Statistic]
 ) -> DataFrame:
-    """Add statistics of ``value``; the mappings give each new column's count of preceding rows.
+    """Add the named statistics of ``value``.
 
-    A null value takes a place in a window but no part in its statistics. A statistic is null
-    where the row's own value is null or the window has fewer than two values, and a z-score also
-    where they are all equal.
+    A null value takes a place in other rows' windows but no part in their statistics, and has
+    none of its own.
     """
-    lengths = sorted({preceding + 1 for preceding in (*deviations.values(), *zscores.values())})
+    lengths = sorted({statistic.length for statistic in statistics.values()})
     add_moments = _strided_moments if lengths[-1] <= _MAX_STRIDED_ROWS else _framed_moments
-    added = {name: F.col(f"_deviation{n + 1}") for name, n in deviations.items()}
-    for name, n in zscores.items():
-        added[name] = F.try_divide(f"_above_mean{n + 1}", f"_deviation{n + 1}")
     has_value = F.col(value).isNotNull()
     return add_moments(rows, window, value, lengths).select(
         *rows.columns,
-        *(F.when(has_value, nan_to_null(column)).alias(name) for name, column in added.items()),
+        *(F.when(has_value, column).alias(name) for name, (_, column) in statistics.items()),
     )
 
 
@@ -53,6 +71,7 @@ def _framed_moments(
     moments = {}
     for length in lengths:
         frame = window.rowsBetween(1 - length, 0)
+        moments[f"_n{length}"] = F.count(value).over(frame)
         moments[f"_above_mean{length}"] = F.col(value) - F.avg(value).over(frame)
         moments[f"_deviation{length}"] = F.stddev_samp(value).over(frame)
     return rows.withColumns(moments)

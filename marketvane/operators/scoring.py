@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketvane.frames import time_bounds
 from marketvane.functions.numbers import nan_to_null, or_zero
 from marketvane.operators.features import build_features
-from marketvane.operators.series import Series
+from marketvane.operators.series import Series, row_count
 from marketvane.operators.universe import entries_by_symbol
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 
@@ -77,6 +77,6 @@ def rank_contributions(contribs: DataFrame) -> DataFrame:
     sortable = contribs.withColumns(
         {"is_missing": F.col("contrib").isNull(), "descending": 0.0 - F.col("contrib")}
     )
-    ranked = Series.balanced(sortable, [], ["is_missing", "descending", "symbol"]).with_position()
+    ranked = Series.balanced(sortable, [], ["is_missing", "descending", "symbol"]).with_running(position=row_count())
     place = F.col("position").cast("int").alias("place")
     return ranked.frame().select(place, "minute_ts", "symbol", "contrib")

@@ -9,8 +9,9 @@ or one row of totals. Results equal those of the plain window.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,7 +29,32 @@ _SAMPLES_PER_BLOCK = 20
 
 _BLOCK, _COPY, _LENT, _TIME = "_block", "_copy", "_lent", "_time"
 
-Aggregate = Callable[[str], Column]
+
+class Total(NamedTuple):
+    """An aggregate of ``value`` over all rows up to the current one, or strictly before it.
+
+    The aggregate must be able to combine its own results: a sum, product, minimum or maximum.
+    """
+
+    aggregate: Callable[[str], Column]
+    value: Column
+    inclusive: bool = True
+
+    def over(self, column: str, window: WindowSpec) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, 0 if self.inclusive else -1)
+        return self.aggregate(column).over(frame)
+
+
+def row_count() -> Total:
+    """The total that numbers the rows of a series from 1."""
+    return Total(F.sum, F.lit(1))
+
+
+def shifted(**shifts: tuple[str, int]) -> Callable[[DataFrame, WindowSpec], DataFrame]:
+    """The step behind ``Series.with_shifted``, for use in ``Series.with_windows``."""
+    return lambda rows, window: rows.withColumns(
+        {name: F.lead(column, offset).over(window) for name, (column, offset) in shifts.items()}
+    )
 
 
 @dataclass(frozen=True)
@@ -69,8 +95,8 @@ class Series:
         if not cuts:
             return cls(rows, keys, order)
         is_cut = series_id.isin(sorted({series for series, _ in cuts}))
-        block = _cuts_up_to(rows, _position(rows, series_id, order), [cut for _, cut in cuts])
-        return cls(rows.withColumn(_BLOCK, F.when(is_cut, block).otherwise(0)), keys, order, is_cut)
+        position = F.when(is_cut, _position(rows, series_id, order))
+        return cls(_with_block(rows, position, [cut for _, cut in cuts]), keys, order, is_cut)
 
     @classmethod
     def by_calendar(
@@ -106,71 +132,57 @@ class Series:
         """Save the work done so far if the next step would otherwise repeat it."""
         return self if self.is_cut is None else self.transform(save)
 
-    def with_neighbours(
+    def with_windows(
         self,
         compute: Callable[[DataFrame, WindowSpec], DataFrame],
         before: int = 0,
         after: int = 0,
+        running: Mapping[str, Total] | None = None,
     ) -> Series:
-        """Let ``compute`` add window columns that reach ``before`` rows back, ``after`` ahead."""
-        lent = []
+        """Let ``compute`` add window columns that reach ``before`` rows back, ``after`` ahead.
+
+        ``running`` totals are added in the same shuffle. With them, ``compute`` may see one row
+        of nulls ahead of a series' first.
+        """
+        running = running or {}
+        rows = self.rows.withColumns({name: total.value for name, total in running.items()})
+        window = Window.partitionBy(*self.keys).orderBy(*self.order)
         if self.is_cut is not None:
             reaches = ((before, F.desc), (after, F.asc))
             lent = [self._edge_rows(count, inwards) for count, inwards in reaches if count]
-        return self._computed(compute, lent)
+            if running:
+                lent.append(self._earlier_totals(rows, running))
+            rows = rows.withColumn(_LENT, F.lit(False))
+            for extra in lent:
+                extra = extra.withColumn(_LENT, F.lit(True))
+                rows = rows.unionByName(extra, allowMissingColumns=True)
+            window = Window.partitionBy(*self.keys, _BLOCK).orderBy(*self.order)
+
+        rows = rows.withColumns({name: total.over(name, window) for name, total in running.items()})
+        rows = compute(rows, window)
+        return replace(self, rows=rows if self.is_cut is None else _own_rows(rows))
 
     def with_shifted(self, **shifts: tuple[str, int]) -> Series:
         """Add ``name=(column, offset)``: the value ``offset`` rows ahead, or behind if negative."""
         offsets = [0, *(offset for _, offset in shifts.values())]
+        return self.with_windows(shifted(**shifts), before=-min(offsets), after=max(offsets))
 
-        def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-            return rows.withColumns(
-                {name: F.lead(column, by).over(window) for name, (column, by) in shifts.items()}
-            )
+    def with_running(self, **totals: Total) -> Series:
+        """Add running totals."""
+        return self.with_windows(lambda rows, _: rows, running=totals)
 
-        return self.with_neighbours(compute, before=-min(offsets), after=max(offsets))
-
-    def with_running(self, *, inclusive: bool = True, **totals: tuple[Aggregate, Column]) -> Series:
-        """Add ``name=(aggregate, value)`` over all rows up to this one, or strictly before it.
-
-        The aggregate must be able to combine its own results: a sum, product, minimum or maximum.
-        """
-
-        def running(window: WindowSpec, end: int) -> dict[str, Column]:
-            frame = window.rowsBetween(Window.unboundedPreceding, end)
-            return {name: total(name).over(frame) for name, (total, _) in totals.items()}
-
-        values = self.rows.withColumns({name: value for name, (_, value) in totals.items()})
-        lent = []
-        if self.is_cut is not None:
-            # One row per block with the totals of the blocks before. Having no order values, it
-            # sorts first.
-            lent.append(
-                values.where(self.is_cut)
-                .groupBy(*self.keys, _BLOCK)
-                .agg(*(total(name).alias(name) for name, (total, _) in totals.items()))
-                .withColumns(running(Window.partitionBy(*self.keys).orderBy(_BLOCK), -1))
-            )
-        return replace(self, rows=values)._computed(
-            lambda rows, window: rows.withColumns(running(window, 0 if inclusive else -1)), lent
+    def _earlier_totals(self, values: DataFrame, running: Mapping[str, Total]) -> DataFrame:
+        """For each block, a row with the totals of the blocks before. Its nulls sort it first."""
+        earlier = Window.partitionBy(*self.keys).orderBy(_BLOCK)
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        combined = {name: total.aggregate(name) for name, total in running.items()}
+        return (
+            values.where(self.is_cut)
+            .groupBy(*self.keys, _BLOCK)
+            .agg(*(column.alias(name) for name, column in combined.items()))
+            .withColumns({name: column.over(earlier) for name, column in combined.items()})
         )
 
-    def with_position(self, name: str = "position") -> Series:
-        """Number the rows of each series from 1."""
-        return self.with_running(**{name: (F.sum, F.lit(1))})
-
-    def _computed(
-        self, compute: Callable[[DataFrame, WindowSpec], DataFrame], lent: list[DataFrame]
-    ) -> Series:
-        if self.is_cut is None:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return replace(self, rows=compute(self.rows, window))
-        rows = self.rows.withColumn(_LENT, F.lit(False))
-        for extra in lent:
-            rows = rows.unionByName(extra.withColumn(_LENT, F.lit(True)), allowMissingColumns=True)
-        window = Window.partitionBy(*self.keys, _BLOCK).orderBy(*self.order)
-        return replace(self, rows=compute(rows, window).where(~F.col(_LENT)).drop(_LENT))
-
     def _edge_rows(self, count: int, inwards: Callable[[str], Column]) -> DataFrame:
         """For each block, the ``count`` rows next to it on one side, from however many blocks.
 
@@ -190,6 +202,10 @@ class Series:
         )
 
 
+def _own_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_LENT)).drop(_LENT)
+
+
 def _block_rows(rows: DataFrame, total: int) -> int:
     """The size of a block. It grows with the input, so there are at most ``_MAX_BLOCKS``."""
     spark = rows.sparkSession
@@ -226,17 +242,15 @@ def _sample_cuts(rows: DataFrame, position: Column, block_rows: int) -> list[tup
     return [(series_id, cut) for series_id, _, cut in sorted(found)]
 
 
-def _cuts_up_to(rows: DataFrame, position: Column, cuts: list[str]) -> Column:
-    """How many of the sorted ``cuts`` lie at or before ``position``, by binary search."""
-    position_type = rows.select(position).dtypes[0][1]
-    table = F.parse_json(F.lit(f"[{','.join(cuts)}]")).cast(f"array<{position_type}>")
-    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def search(target: Column) -> Column:
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.get(table, found + step - 1) <= target, found + step).otherwise(found)
+def _with_block(rows: DataFrame, position: Column, cuts: list[str]) -> DataFrame:
+    """Number the blocks by how many of the sorted ``cuts`` lie at or before ``position``.
 
-        return F.aggregate(steps, F.lit(0), advance)
-
-    # Going through a one-element array builds the position once instead of at every step.
-    return F.transform(F.array(position), search)[0]
+    The binary search is unrolled into one projection per step, which keeps it in generated code.
+    """
+    rows = rows.withColumns({"_position": position, _BLOCK: F.lit(0)})
+    position_type = dict(rows.dtypes)["_position"]
+    table = F.parse_json(F.lit(f"[{','.join(cuts)}]")).cast(f"array<{position_type}>")
+    for bit in reversed(range(len(cuts).bit_length())):
+        is_passed = F.get(table, F.col(_BLOCK) + (2**bit - 1)) <= F.col("_position")
+        rows = rows.withColumn(_BLOCK, F.col(_BLOCK) + F.when(is_passed, 2**bit).otherwise(0))
+    return rows.drop("_position")

@@ -91,7 +91,7 @@ BASKET = """CASE
     WHEN symbol IN (SELECT symbol FROM basket_members WHERE basket = 'risk_off') THEN 'risk_off'
     ELSE 'fx' END"""
 
-TERM = "coalesce(nullif(zret_60m * orientation * weight, 'NaN'), 0)"
+TERM = "if(NOT isnan(zret_60m * orientation * weight), zret_60m * orientation * weight, 0)"
 
 
 def label_of(score: str, high: str = "0.5", low: str = "-0.5") -> str:

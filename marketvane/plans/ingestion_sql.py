@@ -5,7 +5,7 @@ from marketvane.plans.common_sql import DECODED_MESSAGES, PARSED_RESPONSES
 UNIVERSE_LOAD = """
 SELECT entry_id, name, provider_symbol,
     coalesce(u.orientation, 0) AS orientation,
-    coalesce(nullif(u.weight, 'NaN'), 0) AS weight,
+    if(NOT isnan(u.weight), u.weight, 0) AS weight,
     asset_class,
     CASE
         WHEN count(*) OVER (PARTITION BY name) > 1 THEN 'repeated_name'

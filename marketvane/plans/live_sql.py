@@ -17,6 +17,9 @@ _ON_TIME_MESSAGES = f"{DECODED_MESSAGES}, {on_time_of('valid_messages')}"
 
 LIVE_REGIME = f"WITH {_ON_TIME_MESSAGES}, {regime_of('on_time')} SELECT * FROM regime"
 
+# Once the real clock has passed the whole backlog.
+LIVE_TOPIC_TAIL = LIVE_REGIME
+
 LIVE_REGIME_RESUME = f"""
 WITH {USABLE_QUOTES}, {_ON_TIME_MESSAGES},
 continued AS (

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +51,13 @@ def materialized(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     Files(spark, folder).remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared one, removed again at the end of the ``with`` block."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        Files(spark, folder).remove(folder)

@@ -13,6 +13,8 @@ _REQUIRED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a field is well-formed; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM compiles no longer method than this, so Spark should split generated code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The rest keep a hot symbol from landing in one task: in a shuffle join, in a "last n rows"
     # filter and in a session window.
     "spark.sql.adaptive.enabled": "true",

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marketvane.frames import cached, empty_frame
+from marketvane.scratch import temporary_folder
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -21,21 +21,23 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Start calling ``handle(rows, tag)`` for each micro-batch that has rows.
 
-    The rows are cached, after ``prepare`` if given. The tag is the same when a batch is retried
-    and different under a new checkpoint, so table writes that carry it happen exactly once. With
-    ``every`` (such as ``"10 seconds"``) the query keeps running; without, it catches up and stops.
+    The rows, after ``prepare`` if given, are first saved in the shared folder. So the source and
+    the stateful operators run once, however often ``handle`` reads and even if executors are lost.
+
+    The tag is the same when a batch is retried and different under a new checkpoint, so table
+    writes that carry it happen exactly once. With ``every`` (such as ``"10 seconds"``) the query
+    keeps running; without, it catches up and stops.
     """
     spark = stream.sparkSession
 
     def run(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # A batch belongs to a copy of the session that has adaptive execution switched off. The
-        # union moves it back to the caller's session.
-        rows = empty_frame(spark, batch.schema).unionByName(batch)
-        with cached(prepare(rows) if prepare else rows) as rows:
-            # Counting reads every partition, which stateful operators need in order to commit.
-            if rows.count():
-                handle(rows, f"{query_id}-{batch_id}")
+        rows = prepare(batch) if prepare else batch
+        with temporary_folder(spark, "batch") as folder:
+            rows.write.parquet(folder)
+            saved = spark.read.schema(rows.schema.toDDL()).parquet(folder)
+            if not saved.isEmpty():
+                handle(saved, f"{query_id}-{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)

@@ -13,7 +13,7 @@ from marketvane.frames import cached, time_bounds
 from marketvane.functions.times import minutes
 from marketvane.operators.lookup import lookup
 from marketvane.operators.quotes import QUOTE_COLUMNS, is_future_dated, is_usable, on_time_quotes
-from marketvane.operators.series import Series
+from marketvane.operators.series import Series, Total
 from marketvane.sources.store import Store
 from marketvane.sources.table import Table
 from marketvane.streaming.batches import for_each_batch
@@ -108,7 +108,6 @@ def start_minute_release(
 def _closing_times(ticks: DataFrame) -> DataFrame:
     """For each minute, the first arrival among all later minutes; null for the newest."""
     firsts = ticks.groupBy("minute_ts").agg(F.min("arrived_at").alias("first_arrival"))
-    closes = Series.by_calendar(firsts, newest_first=True).with_running(
-        inclusive=False, closed_at=(F.min, F.col("first_arrival"))
-    )
+    earliest = Total(F.min, F.col("first_arrival"), inclusive=False)
+    closes = Series.by_calendar(firsts, newest_first=True).with_running(closed_at=earliest)
     return closes.frame().select("minute_ts", "closed_at")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketvane import schemas
 from marketvane.frames import from_micros, local_frame
-from marketvane.scratch import new_folder
+from marketvane.scratch import temporary_folder
 from marketvane.session import shuffle_partitions
 from marketvane.sources.files import Files
 from marketvane.streaming.batches import await_all
@@ -45,12 +45,11 @@ def replay(rows: DataFrame, start: StartJob) -> None:
         math.ceil(count / (partitions * _ROWS_PER_PARTITION)),
     )
 
-    folder = new_folder(spark, "replay")
-    files = Files(spark, folder)
-    waiting, inbox, beats = f"{folder}/waiting", f"{folder}/inbox", f"{folder}/clock"
-    files.make_folder(inbox)
-    files.make_folder(beats)
-    try:
+    with temporary_folder(spark, "replay") as folder:
+        files = Files(spark, folder)
+        waiting, inbox, beats = f"{folder}/waiting", f"{folder}/inbox", f"{folder}/clock"
+        files.make_folder(inbox)
+        files.make_folder(beats)
         stretch = F.floor((arrival - first) / ((last - first) // deliveries + 1))
         staged = rows.repartition(partitions).withColumn("delivery", stretch)
         staged.write.partitionBy("delivery").parquet(waiting)
@@ -62,5 +61,3 @@ def replay(rows: DataFrame, start: StartJob) -> None:
                 local_frame(spark, silence, schemas.CLOCK).write.mode("append").parquet(beats)
             stream = spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")
             await_all(start(stream, spark.readStream.schema(schemas.CLOCK).parquet(beats)))
-    finally:
-        files.remove(folder)
