@@ -9,7 +9,9 @@ MINUTES_PER_DAY = 1440
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
-_ISO_SHAPE = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+# Times that lie, or that their offset could move, outside the years 1 to 9999.
+_OUT_OF_RANGE = r"0000|(0001-01-01.*\+|9999-12-31.*-)(?!00:00)"
+_ISO_SHAPE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?"
 _UP_TO_MINUTES = len("yyyy-MM-ddTHH:mm")
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -55,7 +57,7 @@ def parse_iso(text: Column) -> Column:
     """
     with_seconds = F.overlay(text, F.lit(":00"), _UP_TO_MINUTES + 1, 0)
     parsed = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
-    return F.when(text.rlike(_ISO_SHAPE), parsed)
+    return F.when(text.rlike(rf"\A(?!{_OUT_OF_RANGE}){_ISO_SHAPE}\z"), parsed)
 
 
 def format_iso(time: Column | str) -> Column:

@@ -47,7 +47,7 @@ def restate(
     Only days on which something changed are rewritten. Returns old and new results side by side.
     """
     restated = score_quotes(quotes, universe, settings)
-    compared = checkpointed(compare_regimes(store.regime.read(), restated))
+    compared = checkpointed(compare_regimes(store.regime.read(), restated, "live"))
     has_moved = F.abs(F.col("score") - F.col("live_score")) > _SCORE_NOISE
     if days := dates_of(compared.where(F.col("label_changed") | has_moved)):
         scores = compared.where(F.col("label").isNotNull() & F.to_date("minute_ts").isin(days))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketvane import schemas
 from marketvane.frames import cached, dates_of, time_bounds
 from marketvane.operators.messages import accepted, rejected, triage_messages
-from marketvane.operators.quotes import QUOTE_COLUMNS, is_usable, last_quotes
+from marketvane.operators.quotes import QUOTE_COLUMNS, is_usable, split_tails
 from marketvane.operators.universe import merge_entries
 from marketvane.scratch import checkpointed
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
@@ -94,11 +94,11 @@ def retain_quotes(
     _, newest = time_bounds(quotes)
     cut = newest and (newest - timedelta(days=days - 1)).date()
     is_old = F.col("minute_ts") < F.lit(cut).cast("timestamp")
-    tails = checkpointed(last_quotes(quotes.where(is_old), settings.history_rows))
+    tails, expired = split_tails(quotes.where(is_old), settings.history_rows)
 
     # The archive comes first, so a stop between the two writes loses nothing.
     archive = store.table("quotes_archive", schemas.QUOTES)
-    archive.append(quotes.where(is_old).exceptAll(tails), _input_tag(quotes, cut, settings))
+    archive.append(expired, _input_tag(quotes, cut, settings))
     kept = store.quotes.replace(quotes.where(~is_old).unionByName(tails))
     return kept.withColumn("is_tail", is_old)
 

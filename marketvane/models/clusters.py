@@ -38,7 +38,8 @@ def cluster_minutes(measures: DataFrame, clusters: int = 4) -> DataFrame:
     measures = checkpointed(measures)
     count, *spreads = measures.agg(F.count("*"), *map(F.stddev_pop, MEASURES)).first()
     scaled = [F.col(name) / (spread or 1.0) for name, spread in zip(MEASURES, spreads, strict=True)]
-    ranked = Series.balanced(measures, [], ["mean_z", "minute_ts"]).with_running(position=row_count()).frame()
+    in_order = Series.balanced(measures, [], ["mean_z", "minute_ts"])
+    ranked = in_order.with_running(position=row_count()).frame()
     points = checkpointed(ranked.withColumn("point", F.array(*scaled)))
 
     previous, cluster = F.lit(-1), F.floor((F.col("position") - 1) * clusters / max(count, 1))

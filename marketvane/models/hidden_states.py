@@ -30,6 +30,7 @@ MODEL_SCHEMA = (
     "signal_mean map<string, double>, signal_variance map<string, double>"
 )
 
+_SUMS_SCHEMA = "name string, cell int, sum double"
 _STATES = len(LABELS)
 _MIN_VARIANCE = 1e-2
 # The weight, in minutes, with which the starting model enters every estimate.
@@ -75,7 +76,7 @@ def fit_hidden_model(
     for _ in range(max_steps if classes else 0):
         totals = (
             days.select("signals")
-            .mapInPandas(partial(_expected_counts, model=model), "name string, cell int, sum double")
+            .mapInPandas(partial(_expected_counts, model=model), _SUMS_SCHEMA)
             .groupBy("name", "cell")
             .agg(F.sum("sum").alias("sum"))
             .toPandas()
@@ -159,7 +160,7 @@ def _expected_counts(batches: Iterable[pd.DataFrame], model: HiddenModel) -> Ite
             "signals": states.T @ filled,
             "squares": states.T @ filled**2,
         }
-        cells = [(name, *cell) for name, table in sums.items() for cell in enumerate(np.ravel(table))]
+        cells = [(name, *cell) for name in sums for cell in enumerate(np.ravel(sums[name]))]
         yield pd.DataFrame(cells, columns=["name", "cell", "sum"])
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketvane.functions.numbers import is_finite, or_zero
+from marketvane.functions.times import minutes
 from marketvane.operators.lookup import lookup
 from marketvane.operators.regimes import label_changes
 from marketvane.operators.scoring import contribution, regime_label, score_minutes
@@ -105,15 +106,13 @@ def check_orientations(
     features: DataFrame, universe: DataFrame, min_minutes: int = 30
 ) -> DataFrame:
     """Correlate each symbol's z with the rest of the score, and flag opposed orientations."""
-    scale = F.stddev_pop("mean_z") * F.stddev_pop("rest")
-    correlation = F.try_divide(F.covar_pop("mean_z", "rest"), scale)
     measured = (
         _beside_the_rest(features, universe, DEFAULT_SETTINGS)
         .where(F.col("mean_z").isNotNull())
         .groupBy("symbol")
         .agg(
             F.count("*").alias("minute_count"),
-            F.when(F.count("*") >= min_minutes, correlation).alias("correlation"),
+            _correlation("mean_z", "rest", min_minutes).alias("correlation"),
         )
     )
     configured = universe.groupBy(F.col("name").alias("symbol")).agg(
@@ -125,6 +124,37 @@ def check_orientations(
     )
 
 
+def leads_and_lags(features: DataFrame, universe: DataFrame, min_minutes: int = 30) -> DataFrame:
+    """Correlate each symbol's z with the score a minute earlier, then and a minute later.
+
+    A symbol that follows the earlier score most closely is probably quoted with a delay.
+    """
+    shares, regime = _shares_and_regime(features, universe, DEFAULT_SETTINGS)
+    scores = regime.select("minute_ts", F.col("score").alias("same"))
+    for name, offset in (("earlier", 1), ("later", -1)):
+        moved = regime.select(F.col("minute_ts") + minutes(offset), "score").toDF("minute_ts", name)
+        scores = scores.join(moved, "minute_ts", "left")
+    return (
+        shares.where(F.col("mean_z").isNotNull())
+        .join(lookup(scores), "minute_ts")
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("minute_count"),
+            *(
+                _correlation("mean_z", name, min_minutes).alias(f"with_{name}_score")
+                for name in ("earlier", "same", "later")
+            ),
+        )
+    )
+
+
+def _correlation(first: str, second: str, min_pairs: int) -> Column:
+    """Pearson's correlation as an aggregate; null for too few pairs or a constant side."""
+    scale = F.sqrt(F.regr_sxx(first, second) * F.regr_syy(first, second))
+    has_enough = F.regr_count(first, second) >= min_pairs
+    return F.when(has_enough, F.try_divide(F.regr_sxy(first, second), scale))
+
+
 def _shares_and_regime(
     features: DataFrame, universe: DataFrame, settings: ScoreSettings
 ) -> tuple[DataFrame, DataFrame]:

@@ -21,6 +21,9 @@ from marketvane.scratch import checkpointed
 RISK_BASKET, DEFENSIVE_BASKET, OTHER_BASKET = "risk_on", "risk_off", "fx"
 BASKETS = (RISK_BASKET, DEFENSIVE_BASKET, OTHER_BASKET)
 
+# A curve this close to its peak is at it.
+_ROUNDING = 1e-10
+
 
 def with_basket(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Add each symbol's ``basket``. The risk list beats the defensive one; the rest is ``fx``."""
@@ -115,3 +118,27 @@ def curves_with_peaks(returns: DataFrame) -> DataFrame:
     curves = checkpointed(wide.unpivot("minute_ts", list(BASKETS), "basket", "cum_return"))
     peak = Total(F.max, F.greatest("cum_return", F.lit(0.0)))
     return Series.by_calendar(curves, ["basket"]).with_running(peak_return=peak).frame()
+
+
+def drawdowns(curves: DataFrame, min_depth: float = 0.001) -> DataFrame:
+    """The spells in which ``curves_with_peaks`` fell at least ``min_depth`` below a peak."""
+    depth = 1 - (1 + F.col("cum_return")) / (1 + F.col("peak_return"))
+    is_under = depth > _ROUNDING
+    # A spell's minutes, and the one that ends it, have the same number of peaks before them.
+    peaks = Total(F.sum, (~is_under).cast("long"), inclusive=False)
+    under_minute = F.when(is_under, F.col("minute_ts"))
+    return (
+        Series.by_calendar(checkpointed(curves), ["basket"])
+        .with_running(peaks=peaks)
+        .frame()
+        .groupBy("basket", F.coalesce("peaks", F.lit(0)).alias("spell"))
+        .agg(
+            F.min(under_minute).alias("first_minute"),
+            F.max(under_minute).alias("last_minute"),
+            F.count(under_minute).alias("minute_count"),
+            F.max(depth).alias("depth"),
+            F.bool_or(~is_under).alias("recovered"),
+        )
+        .where(F.col("depth") >= min_depth)
+        .drop("spell")
+    )

@@ -75,14 +75,14 @@ def triage_messages(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).withColumns(raw)
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(checked: DataFrame) -> DataFrame:
     """The decoded messages or parsed responses that have no reason against them."""
-    return judged.where(F.col("reason").isNull()).drop("reason")
+    return checked.where(F.col("reason").isNull()).drop("reason")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(checked: DataFrame) -> DataFrame:
     """The decoded messages or parsed responses that have a reason against them."""
-    return judged.where(F.col("reason").isNotNull())
+    return checked.where(F.col("reason").isNotNull())
 
 
 def _parse(texts: DataFrame, sent: JsonObject) -> DataFrame:

@@ -17,6 +17,9 @@ from marketvane.scratch import checkpointed
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 
 NO_SYMBOL = "(none)"
+EXTREME_Z = 4.0
+# A move counts as reverted if the next tick leaves less than this share of it.
+REVERTED_SHARE = 0.25
 
 
 def audit_quotes(history: DataFrame) -> DataFrame:
@@ -107,22 +110,29 @@ def find_stale_runs(quotes: DataFrame, settings: ScoreSettings = DEFAULT_SETTING
     )
 
 
-def find_outliers(
-    quotes: DataFrame,
-    settings: ScoreSettings = DEFAULT_SETTINGS,
-    min_z: float = 4.0,
-    leftover: float = 0.25,
-) -> DataFrame:
-    """Extreme moves. One is ``reverted`` if the next tick leaves less than ``leftover`` of it."""
+def find_outliers(quotes: DataFrame, settings: ScoreSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Extreme moves. One is ``reverted`` if the next tick takes most of it back."""
+    return _marked_moves(quotes, settings).where("is_extreme").drop("is_extreme")
 
+
+def without_bad_ticks(quotes: DataFrame, settings: ScoreSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The quotes with a positive price, less the extreme moves among them that are reverted."""
+    moves = _marked_moves(quotes.where(F.col("price") > 0), settings)
+    is_spike = (F.col("is_extreme") & F.col("reverted")).eqNullSafe(True)
+    return moves.where(~is_spike).select(*QUOTE_COLUMNS)
+
+
+def _marked_moves(quotes: DataFrame, settings: ScoreSettings) -> DataFrame:
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
         rows = add_return(rows.withColumn("next_price", F.lead("price").over(window)), window)
         return add_rolling(rows, window, "ret_1m", {"zret_60m": zscore(settings.z_window)})
 
     ticks = quote_series(quotes).with_windows(compute, before=settings.z_window + 1, after=1)
     move, remains = (F.abs(F.col(end) - F.col("previous_price")) for end in ("price", "next_price"))
-    return (
-        evaluated_once(ticks.frame(), ["zret_60m"])
-        .where(F.abs("zret_60m") >= min_z)
-        .select(*QUOTE_COLUMNS, "ret_1m", "zret_60m", (remains < leftover * move).alias("reverted"))
+    return evaluated_once(ticks.frame(), ["zret_60m"]).select(
+        *QUOTE_COLUMNS,
+        "ret_1m",
+        "zret_60m",
+        (remains < REVERTED_SHARE * move).alias("reverted"),
+        (F.abs("zret_60m") >= EXTREME_Z).alias("is_extreme"),
     )

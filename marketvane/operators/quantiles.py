@@ -59,7 +59,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         .groupBy(*keys, "size", clamped.alias("value"))
         .agg(F.count("*").alias("copies"))
     )
-    ranked = Series.balanced(counts, keys, ["value"]).with_running(rank=Total(F.sum, F.col("copies")))
+    rank = Total(F.sum, F.col("copies"))
+    ranked = Series.balanced(counts, keys, ["value"]).with_running(rank=rank)
     half = F.col("size") / 2
     middle = ranked.frame().where(half.between(F.col("rank") - F.col("copies"), F.col("rank")))
     return middle.groupBy(*keys).agg(F.avg("value").alias("median"))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from marketvane.functions.numbers import is_finite
 from marketvane.functions.times import minutes
+from marketvane.operators.lookup import lookup
 from marketvane.operators.series import Series
+from marketvane.scratch import checkpointed
 
 QUOTE_COLUMNS = ("ts", "minute_ts", "symbol", "price")
 # The order of one symbol's quotes. Price breaks ties, so that no result depends on arrival order.
@@ -52,3 +54,18 @@ def last_quotes(quotes: DataFrame, count: int) -> DataFrame:
     newest_first = Window.partitionBy("symbol").orderBy(*map(F.desc, QUOTE_ORDER))
     ranked = quotes.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") <= count).drop("_rank")
+
+
+def split_tails(quotes: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Each symbol's last ``count`` quotes, and all the others.
+
+    Copies of one quote can lie on both sides, so the minutes that a tail touches are put in order.
+    Earlier minutes pass through without a shuffle.
+    """
+    starts = last_quotes(quotes, count).groupBy("symbol").agg(F.min("minute_ts").alias("start"))
+    marked = quotes.join(lookup(checkpointed(starts)), "symbol")
+    is_near = F.col("minute_ts") >= F.col("start")
+    near = quote_series(checkpointed(marked.where(is_near))).with_shifted(ahead=("ts", count))
+    tails, passed = (near.frame().where(test("ahead")) for test in (F.isnull, F.isnotnull))
+    others = marked.where(~is_near).unionByName(passed.drop("ahead"))
+    return tails.select(quotes.columns), others.select(quotes.columns)

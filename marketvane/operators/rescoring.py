@@ -118,8 +118,8 @@ def score_timeframes(
     return score_minutes(contribs, settings, by=("bar_minutes", "bar_ts"))
 
 
-def compare_regimes(live: DataFrame, restated: DataFrame) -> DataFrame:
-    """Live and restated results side by side; a side that lacks a minute is null there."""
-    live = live.withColumnsRenamed({"score": "live_score", "label": "live_label"})
-    label_changed = ~F.col("label").eqNullSafe(F.col("live_label"))
-    return live.join(restated, "minute_ts", "full").withColumn("label_changed", label_changed)
+def compare_regimes(earlier: DataFrame, revised: DataFrame, prefix: str) -> DataFrame:
+    """Two regime tables side by side, the earlier under ``prefix``. A missing minute is null."""
+    earlier = earlier.withColumnsRenamed({name: f"{prefix}_{name}" for name in ("score", "label")})
+    label_changed = ~F.col("label").eqNullSafe(F.col(f"{prefix}_label"))
+    return earlier.join(revised, "minute_ts", "full").withColumn("label_changed", label_changed)

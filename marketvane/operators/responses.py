@@ -44,8 +44,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         F.date_format("fetched_at", ISO_MICROS),
     )
     parsed = answer.parse(responses, ["code", *_PRICE_FIELDS, *_TIME_FIELDS])
-    judged = evaluated_once(parsed.withColumns(prices).withColumns(verdict), list(verdict))
-    return judged.withColumn("provider_ts", provider_ts).drop("_answer", *prices)
+    checked = evaluated_once(parsed.withColumns(prices).withColumns(verdict), list(verdict))
+    return checked.withColumn("provider_ts", provider_ts).drop("_answer", *prices)
 
 
 def match_instruments(parsed: DataFrame, universe: DataFrame) -> DataFrame:

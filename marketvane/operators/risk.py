@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketvane.functions.numbers import simple_return
 from marketvane.functions.times import minute_of_day
 from marketvane.operators.baskets import with_basket
-from marketvane.operators.features import numbered_returns
+from marketvane.operators.features import add_return, numbered_returns
 from marketvane.operators.quantiles import estimates, exact_medians
-from marketvane.operators.quotes import QUOTE_ORDER
+from marketvane.operators.quotes import QUOTE_ORDER, quote_series
+from marketvane.operators.rolling import add_rolling, deviation
 from marketvane.operators.series import Series, Total, shifted
 from marketvane.scratch import materialized
+from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 
 TAIL_LEVELS = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -53,6 +56,37 @@ def tail_quantiles(returns: DataFrame) -> DataFrame:
     )
 
 
+def value_at_risk_breaches(
+    quotes: DataFrame, settings: ScoreSettings = DEFAULT_SETTINGS, level: float = 0.01
+) -> DataFrame:
+    """How often each symbol lost more than its rolling volatility said it would, at ``level``.
+
+    The limit comes from the previous quote's volatility under a normal distribution. The last
+    column counts the standard errors by which the breaches exceed their expected number.
+    """
+
+    def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        volatility = {"vol": deviation(settings.vol_window)}
+        rows = add_rolling(add_return(rows, window), window, "ret_1m", volatility)
+        return rows.withColumn("known_vol", F.lag("vol").over(window))
+
+    is_breach = F.col("ret_1m") < NormalDist().inv_cdf(level) * F.col("known_vol")
+    tested, breaches = F.count("*"), F.count_if(is_breach)
+    return (
+        quote_series(quotes)
+        .with_windows(compute, before=settings.vol_window + 2)
+        .frame()
+        .where(F.col("ret_1m").isNotNull() & (F.col("known_vol") > 0))
+        .groupBy("symbol")
+        .agg(
+            tested.alias("return_count"),
+            breaches.alias("breach_count"),
+            (breaches / tested).alias("breach_rate"),
+            ((breaches - level * tested) / F.sqrt(level * (1 - level) * tested)).alias("excess_z"),
+        )
+    )
+
+
 def time_of_day_profile(
     features: DataFrame, members: DataFrame, extreme_z: float = 2.0
 ) -> DataFrame:

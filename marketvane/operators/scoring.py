@@ -77,6 +77,6 @@ def rank_contributions(contribs: DataFrame) -> DataFrame:
     sortable = contribs.withColumns(
         {"is_missing": F.col("contrib").isNull(), "descending": 0.0 - F.col("contrib")}
     )
-    ranked = Series.balanced(sortable, [], ["is_missing", "descending", "symbol"]).with_running(position=row_count())
-    place = F.col("position").cast("int").alias("place")
-    return ranked.frame().select(place, "minute_ts", "symbol", "contrib")
+    in_order = Series.balanced(sortable, [], ["is_missing", "descending", "symbol"])
+    ranked = in_order.with_running(place=row_count()).frame()
+    return ranked.select(F.col("place").cast("int"), "minute_ts", "symbol", "contrib")

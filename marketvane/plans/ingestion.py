@@ -50,8 +50,8 @@ def provider_rejects(
 ) -> DataFrame:
     """Quarantine the responses that give no quote, and list them with their reasons."""
     market, store = Market(spark, data_dir), open_store(spark, store_dir)
-    judged = match_instruments(parse_responses(market.responses), market.universe)
-    stored = store.response_rejects.replace(rejected(judged))
+    checked = match_instruments(parse_responses(market.responses), market.universe)
+    stored = store.response_rejects.replace(rejected(checked))
     return stored.select("response_id", "fetched_at", "provider_symbol", "reason")
 
 
@@ -94,11 +94,6 @@ def quotes_republish(
     topic = FolderTopic(spark, f"{open_store(spark, store_dir).root}/topic")
     topic.publish(encode_quotes(spread(Market(spark, data_dir).quotes), REPLAY_PROVIDER))
     text = topic.read().select(F.col("msg_key").cast("string"), F.col("msg_value").cast("string"))
-    sent = F.from_json("msg_value", "ts string, minute_ts string, price double")
-    return text.withColumn("sent", sent).select(
-        "msg_key",
-        F.col("sent.ts").alias("ts_text"),
-        F.col("sent.minute_ts").alias("minute_text"),
-        "sent.price",
-        "msg_value",
-    )
+    sent = F.json_tuple("msg_value", "ts", "minute_ts", "price")
+    fields = text.select("msg_key", sent.alias("ts_text", "minute_text", "price"), "msg_value")
+    return fields.withColumn("price", F.col("price").cast("double"))

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketvane.operators import bars, evaluation, risk
-from marketvane.operators.attribution import check_orientations
-from marketvane.operators.baskets import mean_returns, return_sums
+from marketvane.operators import attribution, bars, baskets, evaluation, risk
 from marketvane.operators.features import build_returns
 from marketvane.operators.quantiles import score_percentiles
 from marketvane.plans.common import Market
@@ -46,7 +44,7 @@ def intraday_volatility_profile(spark: SparkSession, data_dir: str) -> DataFrame
 def basket_rolling_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the defensive basket still moves against the risk basket."""
     market = Market(spark, data_dir)
-    returns = mean_returns(return_sums(market.quotes, market.basket_members))
+    returns = baskets.mean_returns(baskets.return_sums(market.quotes, market.basket_members))
     return evaluation.rolling_correlation(returns)
 
 
@@ -63,7 +61,7 @@ def regime_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def orientation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instruments whose orientation contradicts how they move with the rest of the score."""
     market = Market(spark, data_dir)
-    return check_orientations(market.features(), market.universe)
+    return attribution.check_orientations(market.features(), market.universe)
 
 
 def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +69,24 @@ def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_percentiles(Market(spark, data_dir).regime())
 
 
+def basket_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each basket's spells below an earlier peak, with their length and depth."""
+    market = Market(spark, data_dir)
+    returns = baskets.anchored_returns(market.quotes, market.basket_members)
+    return baskets.drawdowns(baskets.curves_with_peaks(returns))
+
+
+def symbol_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each symbol moves ahead of the score, with it or behind it."""
+    market = Market(spark, data_dir)
+    return attribution.leads_and_lags(market.features(), market.universe)
+
+
+def volatility_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether rolling volatility is a fair risk limit: how often losses exceed its 1% level."""
+    return risk.value_at_risk_breaches(Market(spark, data_dir).quotes)
+
+
 def _scored_minutes(market: Market) -> DataFrame:
     features, members = market.features(), market.basket_members
     return evaluation.regime_with_basket_returns(features, market.universe, members)

@@ -10,6 +10,7 @@ from marketvane.plans.common_sql import (
     basket_means_of,
     returns_of,
 )
+from marketvane.plans.reports_sql import BASKET_CURVES
 
 PRICE_BARS = f"""
 WITH {HISTORY_RETURNS}
@@ -135,3 +136,44 @@ measured AS (
 SELECT measured.*, coalesce(bool_or(orientation * correlation < 0), false) AS contradicts
 FROM measured LEFT JOIN universe ON name = symbol GROUP BY ALL
 """
+
+BASKET_DRAWDOWNS = f"""
+WITH depths AS (
+    SELECT *, 1 - (1 + cum_return) / (1 + peak_return) AS fall FROM ({BASKET_CURVES})
+),
+spells AS (
+    SELECT *, min(minute_ts) FILTER (fall <= 1e-10)
+        OVER (PARTITION BY basket ORDER BY minute_ts DESC) AS recovered_at
+    FROM depths
+)
+SELECT basket, min(minute_ts) AS first_minute, max(minute_ts) AS last_minute,
+    count(*) AS minute_count, max(fall) AS depth, recovered_at IS NOT NULL AS recovered
+FROM spells WHERE fall > 1e-10 GROUP BY basket, recovered_at HAVING depth >= 0.001
+"""
+
+SYMBOL_LEAD_LAG = f"""
+WITH {HISTORY_REGIME}, {SYMBOL_SHARES},
+correlations AS (
+    SELECT symbol, step, count(*) AS pairs,
+        CASE WHEN count(*) >= 30 AND min(mean_z) < max(mean_z) AND min(score) < max(score)
+            THEN corr(mean_z, score) END AS correlation
+    FROM (SELECT *, unnest([-1, 0, 1]) AS step FROM shares WHERE mean_z IS NOT NULL) s
+    JOIN regime r ON r.minute_ts = s.minute_ts + to_minutes(step)
+    GROUP BY symbol, step
+)
+SELECT symbol, max(pairs) AS minute_count,
+    max(correlation) FILTER (step = -1) AS with_earlier_score,
+    max(correlation) FILTER (step = 0) AS with_same_score,
+    max(correlation) FILTER (step = 1) AS with_later_score
+FROM correlations GROUP BY symbol
+"""
+
+VOLATILITY_BREACHES = f"""
+WITH {HISTORY_FEATURES}
+SELECT f.symbol, count(*) AS return_count,
+    count(*) FILTER (f.ret_1m < -2.3263478740408408 * known.vol_15m) AS breach_count,
+    breach_count / return_count AS breach_rate,
+    (breach_count - 0.01::DOUBLE * return_count) / sqrt(0.0099 * return_count) AS excess_z
+FROM features f JOIN features known ON known.symbol = f.symbol AND known.n = f.n - 1
+WHERE known.vol_15m > 0 GROUP BY f.symbol
+"""

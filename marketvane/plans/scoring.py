@@ -11,8 +11,10 @@ from marketvane.frames import time_bounds
 from marketvane.jobs.backfill import backfill, bootstrap, restate
 from marketvane.jobs.refresh import refresh_features, refresh_features_exactly, score_latest
 from marketvane.operators.features import clock_window_features
+from marketvane.operators.quality import without_bad_ticks
 from marketvane.operators.quotes import on_time_quotes, usable_quotes
 from marketvane.operators.rescoring import (
+    compare_regimes,
     score_timeframes,
     score_with_past_weights,
     sweep_settings,
@@ -112,6 +114,13 @@ def regime_by_timeframe(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_timeframes(market.quotes, market.universe)
 
 
+def regime_without_bad_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the history without likely bad prices, beside the scores of the raw quotes."""
+    market = Market(spark, data_dir)
+    cleaned = score_quotes(materialized(without_bad_ticks(market.quotes)), market.universe)
+    return compare_regimes(market.regime(), cleaned, "raw")
+
+
 def _refresh_daily(market: Market, store: Store, refresh: Callable[..., DataFrame]) -> DataFrame:
     """Refresh with what had arrived by the last midnight, then with everything."""
     _, newest = time_bounds(market.history, "arrived_at")

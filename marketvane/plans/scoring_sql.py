@@ -138,3 +138,21 @@ SELECT bar_minutes, bar_ts, sum({TERM}) AS score, {label_of("score")} AS label
 FROM features LEFT JOIN universe ON name = symbol
 GROUP BY bar_minutes, bar_ts
 """
+
+REGIME_WITHOUT_BAD_TICKS = f"""
+WITH {HISTORY_REGIME}, {features_of("(SELECT * FROM usable WHERE price > 0)", "positive_")},
+spikes AS (
+    SELECT f.symbol, f.n FROM positive_features f
+    JOIN positive_ticks earlier ON earlier.symbol = f.symbol AND earlier.n = f.n - 1
+    JOIN positive_ticks later ON later.symbol = f.symbol AND later.n = f.n + 1
+    WHERE abs(f.zret_60m) >= 4
+        AND abs(later.price - earlier.price) < abs(f.price - earlier.price) / 4
+),
+kept AS (
+    SELECT ts, minute_ts, symbol, price FROM positive_ticks ANTI JOIN spikes USING (symbol, n)
+),
+{regime_of("kept", "clean_")}
+SELECT minute_ts, r.score AS raw_score, r.label AS raw_label, c.score, c.label,
+    r.label IS DISTINCT FROM c.label AS label_changed
+FROM regime r FULL JOIN clean_regime c USING (minute_ts)
+"""

@@ -6,37 +6,54 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Results depend on these.
 _REQUIRED = {
     # Every time, hour and date in the library is UTC.
     "spark.sql.session.timeZone": "UTC",
-    # Unlike INT96, this type has row-group statistics, so time filters skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.timestampType": "TIMESTAMP_LTZ",
     # A JSON object that repeats a field is well-formed; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # The JVM compiles no longer method than this, so Spark should split generated code instead.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The rest keep a hot symbol from landing in one task: in a shuffle join, in a "last n rows"
-    # filter and in a session window.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+# Only speed depends on these, so a session's own choice stands.
+_PREFERRED = {
+    # Keep a hot symbol out of a single task: in a shuffle join, in a "last n rows" filter and in a
+    # session window.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Quotes compress to a few bytes each, so even a megabyte of them is worth sharing out.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Unlike INT96, this type has row-group statistics, so time filters skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keep generated methods short enough for the JVM to compile, and reuse them between queries.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
-# Helpful, but only settable before Spark starts.
+# These can only be set before Spark starts.
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets streaming queries share compiled code with the session that started them.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library relies on to a running session."""
-    for key, value in _REQUIRED.items():
+    preferred = dict(_PREFERRED)
+    if is_single_machine(spark):
+        # Streaming state cannot be coalesced later, and 200 parts of it swamp one machine.
+        preferred[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
+    for key, value in (unset | _REQUIRED).items():
         spark.conf.set(key, value)
     return spark
 
@@ -49,4 +66,10 @@ def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -9,7 +9,9 @@ class Files:
     """The file system that holds ``location``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
+        self._scala = spark._jvm.scala.Predef
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -17,8 +19,11 @@ class Files:
 
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, sorted."""
-        found = self._system.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString() for status in found)
+        if not (found := self._system.globStatus(self._path(pattern))):
+            return []
+        # Joined in the JVM, so that a long listing does not cost a call per name.
+        paths = self._scala.genericWrapArray(self._hadoop.FileUtil.stat2Paths(found))
+        return sorted(paths.mkString("\n").split("\n"))
 
     def make_folder(self, path: str) -> None:
         if not self._system.mkdirs(self._path(path)):

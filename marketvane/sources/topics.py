@@ -49,7 +49,12 @@ class KafkaTopic:
 
     @property
     def reader_options(self) -> dict[str, str]:
-        own = {"subscribe": self.name, "startingOffsets": self.starting_offsets}
+        own = {
+            "subscribe": self.name,
+            "startingOffsets": self.starting_offsets,
+            # A hot symbol fills one partition of the topic; this reads it with several tasks.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
     @property

@@ -51,7 +51,8 @@ def start_late_quotes(quotes: DataFrame, store: Store, every: str | None = None)
         # A symbol's record is its newest minute, and is held by the first quotes to bring it.
         claim = F.struct("minute_ts", (-F.unix_micros("arrived_at")).alias("earliness"))
         arrivals = Series.balanced(seen, ["symbol"], ["arrived_at", "minute_ts"])
-        late = arrivals.with_running(record=Total(F.max, claim)).frame().where(is_usable() & is_late())
+        ranked = arrivals.with_running(record=Total(F.max, claim)).frame()
+        late = ranked.where(is_usable() & is_late())
         verdicts = {
             "minutes_late": minutes_between("minute_ts", "arrived_at"),
             "past_mark": F.col("record") == claim,

@@ -74,7 +74,7 @@ def start_minute_release(
 
     Quotes that arrive up to that moment count, even after their minute has ended. A watermark
     only moves between batches and could not draw that line, so the open minutes' quotes are
-    carried in a table and judged by their arrival times. A minute is released once the input or
+    carried in a table and sorted out by their arrival times. A minute is released once the input or
     the clock has moved past its close, since more rows could tie with it until then.
     """
     still_open = store.snapshot("state/open_minutes", schemas.QUOTE_HISTORY)

@@ -26,13 +26,13 @@ def start_producer(
 ) -> StreamingQuery:
     """Publish a message per good response and matching instrument, and quarantine the others."""
 
-    def judge(batch: DataFrame) -> DataFrame:
-        judged = match_instruments(parse_responses(spread(batch)), universe).drop("provider_ts")
-        return judged.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    def triage(batch: DataFrame) -> DataFrame:
+        answers = match_instruments(parse_responses(spread(batch)), universe).drop("provider_ts")
+        return answers.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
-    def publish(judged: DataFrame, tag: str) -> None:
-        store.response_rejects.append(rejected(judged), tag)
-        messages = encode_quotes(accepted(judged), provider)
+    def publish(answers: DataFrame, tag: str) -> None:
+        store.response_rejects.append(rejected(answers), tag)
+        messages = encode_quotes(accepted(answers), provider)
         topic.publish(messages.select("msg_key", "msg_value", F.col("ts").alias("arrived_at")), tag)
 
-    return for_each_batch(responses, publish, store.checkpoint("producer"), every, judge)
+    return for_each_batch(responses, publish, store.checkpoint("producer"), every, triage)

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 from datetime import timedelta
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,24 +36,16 @@ def replay(rows: DataFrame, start: StartJob) -> None:
     The last one comes with a heartbeat that closes whatever is still open.
     """
     spark = rows.sparkSession
-    arrival = F.unix_micros("arrived_at")
-    count, first, last = rows.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
+    count, last = rows.agg(F.count("*"), F.unix_micros(F.max("arrived_at"))).first()
     if not count:
         return
-    partitions = shuffle_partitions(spark)
-    deliveries = max(
-        int(spark.conf.get(MIN_DELIVERIES, str(_DEFAULT_MIN_DELIVERIES))),
-        math.ceil(count / (partitions * _ROWS_PER_PARTITION)),
-    )
 
     with temporary_folder(spark, "replay") as folder:
         files = Files(spark, folder)
         waiting, inbox, beats = f"{folder}/waiting", f"{folder}/inbox", f"{folder}/clock"
         files.make_folder(inbox)
         files.make_folder(beats)
-        stretch = F.floor((arrival - first) / ((last - first) // deliveries + 1))
-        staged = rows.repartition(partitions).withColumn("delivery", stretch)
-        staged.write.partitionBy("delivery").parquet(waiting)
+        _in_deliveries(rows, count).write.partitionBy("delivery").parquet(waiting)
         numbers = sorted(int(path.rpartition("=")[2]) for path in files.matching(f"{waiting}/*=*"))
         for number in numbers:
             files.move(f"{waiting}/delivery={number}", f"{inbox}/{number}")
@@ -61,3 +54,20 @@ def replay(rows: DataFrame, start: StartJob) -> None:
                 local_frame(spark, silence, schemas.CLOCK).write.mode("append").parquet(beats)
             stream = spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")
             await_all(start(stream, spark.readStream.schema(schemas.CLOCK).parquet(beats)))
+
+
+def _in_deliveries(rows: DataFrame, count: int) -> DataFrame:
+    """Add ``delivery``, which cuts the rows by arrival into parts of about equal size."""
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    deliveries = max(
+        int(spark.conf.get(MIN_DELIVERIES, str(_DEFAULT_MIN_DELIVERIES))),
+        math.ceil(count / (partitions * _ROWS_PER_PARTITION)),
+    )
+    timed = rows.withColumn("_arrival", F.unix_micros("arrived_at"))
+    levels = [part / deliveries for part in range(deliveries)]
+    starts = sorted(set(timed.approxQuantile("_arrival", levels, 0.05 / deliveries)))
+    splits = [-math.inf, *starts, math.inf]
+    cutter = Bucketizer(splits=splits, inputCol="_arrival", outputCol="_part")
+    parts = cutter.transform(timed.repartition(partitions))
+    return parts.select(*rows.columns, F.col("_part").cast("int").alias("delivery"))

@@ -20,8 +20,9 @@ def test_a_day_in_the_life_of_a_store(spark, store, tmp_path, capsys):
 
     prices = {"SPY": [100 + math.sin(step) for step in range(9)]}
     quotes_of(spark, prices).write.parquet(str(tmp_path / "history"))
-    answer = [(1, at(9), "EUR/USD", 200, '{"close": 1.1}'), (2, at(9), "SPY", 200, '{"price": 120}')]
-    local_frame(spark, answer, schemas.RESPONSES).write.parquet(str(tmp_path / "landed"))
+    bodies = {"EUR/USD": '{"close": 1.1}', "SPY": '{"price": 120}'}
+    answers = [(0, at(9), symbol, 200, body) for symbol, body in bodies.items()]
+    local_frame(spark, answers, schemas.RESPONSES).write.parquet(str(tmp_path / "landed"))
     topic = ["--topic-dir", tmp_path / "topic"]
 
     assert "regime_contribs" in run("bootstrap", *CONFIG, "--history", tmp_path / "history")

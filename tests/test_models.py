@@ -39,7 +39,7 @@ def z_matrix(data_dir: str) -> pd.DataFrame:
 
 
 def signal_matrix(data_dir: str) -> pd.DataFrame:
-    query = "SELECT minute_ts, asset_class, avg(zret_60m * orientation) AS s FROM terms GROUP BY ALL"
+    query = "SELECT minute_ts, asset_class, avg(zret_60m * orientation) s FROM terms GROUP BY ALL"
     signals = select(data_dir, query).dropna()
     return signals.pivot(index="minute_ts", columns="asset_class", values="s").fillna(0)
 
@@ -276,6 +276,17 @@ def test_many_small_tiles_give_the_same_peers_and_groups(spark):
     assert_true_groups(as_pandas(similarity.linked_groups(vectors, tile_symbols=8)), matrix)
 
 
+def test_hashing_finds_nearly_all_peers_with_their_exact_similarity(spark):
+    matrix = sector_matrix(sectors=20, size=6)
+    peers = similarity.nearest_peers(as_vectors(spark, matrix), tile_symbols=4)
+    found, links = as_pandas(peers), links_of(matrix)
+    true_peers = links.sort_values("similarity").groupby("symbol").tail(5)
+    assert len(found.merge(true_peers, on=["symbol", "peer"])) >= 0.95 * len(true_peers)
+    assert found.symbol.value_counts().max() <= 5
+    exact = found.merge(links, "left", on=["symbol", "peer"], validate="1:1")
+    np.testing.assert_allclose(exact.similarity_x, exact.similarity_y)
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = random.Random(2).sample(range(200), 200)
     pairs = local_frame(spark, [*zip(chain, chain[1:]), (500, 501), (7, 7)], "a int, b int")

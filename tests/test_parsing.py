@@ -80,6 +80,8 @@ REJECTED = {
             for text in ("x", "now", "2024-01-02", "10:00:00", "2024-02-30T10:00:00Z")
         ),
         message(ts='"2024-01-02T25:00:00"'),
+        message(ts='"0000-06-01T10:00:00"'),
+        message(ts='"9999-12-31T23:00:00-02:00"'),
         message(ts='"2024-01-02T10:00:00 Europe/Paris"'),
     ],
 }
@@ -107,7 +109,7 @@ def test_a_message_is_rejected_for_its_first_fault(decoded, reason, payload):
 
 
 def test_quotes_survive_the_wire_exactly(spark):
-    symbols = ["SPY", "", " a ", "123", "true", "null", 'q"\\\n\x00', "Ø·", "\U0001d400", "x" * 9000]
+    symbols = ["SPY", "", " a ", "123", "true", "null", 'q"\\\n\x00', "Ø·\U0001d400", "x" * 9000]
     prices = [0.0, -1.0, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, 123456789.12345679]
     times = [at(0), at(0, 0.000001), at(0, 59.5)]
     rows = sorted((ts, at(0), s, p) for ts in times for s in symbols for p in prices)
@@ -126,7 +128,7 @@ ANSWERS = {
     '{"close": "10.5", "price": "11", "timestamp": 1704189600}': (11.0, "price", "1704189600"),
     '{"close": "10.5", "price": "n/a"}': (10.5, "close", FETCH_TIME),
     '{"close": 10.5, "price": 0, "datetime": "", "timestamp": 0}': (10.5, "close", FETCH_TIME),
-    '{"close": 10.5, "price": -0e5, "datetime": true, "timestamp": [1]}': (10.5, "close", FETCH_TIME),
+    '{"close": 3, "price": -0e5, "datetime": true, "timestamp": [1]}': (3.0, "close", FETCH_TIME),
     '{"close": 10.5, "price": 0.00, "datetime": null, "timestamp": "0"}': (10.5, "close", "0"),
     '{"close": "10.5", "price": "0"}': (0.0, "price", FETCH_TIME),
     '{"price": -2, "x": {"timestamp": 7.0}, "timestamp": 17.50}': (-2.0, "price", "17.50"),

@@ -69,7 +69,7 @@ def test_a_universe_too_large_to_broadcast_still_splits_a_hot_symbol(spark, expl
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     features = session.range(100_000, numPartitions=8).selectExpr(
-        "if(id % 2 = 0, 'HOT', string(id % 999)) AS symbol", "id AS minute_ts", "sin(id) AS zret_60m"
+        "if(id % 2 = 0, 'HOT', string(id % 99)) AS symbol", "id AS minute_ts", "sin(id) AS zret_60m"
     )
     joined = contributions(features, universe_of(session, HOT=(1, 0.5))).agg(F.count("contrib"))
     assert joined.collect()[0][0] == 100_000

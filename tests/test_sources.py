@@ -112,7 +112,7 @@ def test_a_snapshot_table_removes_only_its_own_old_copies(spark, tmp_path, rows,
     state = SnapshotTable(spark, str(tmp_path), SCHEMA)
     for tag in ("earlier", "a", "b", "c"):
         state.replace(rows(1), tag)
-    assert [path.name.split("-")[-1] for path in sorted(tmp_path.iterdir())] == ["earlier", "b", "c"]
+    assert {path.name.split("-")[-1] for path in tmp_path.iterdir()} == {"earlier", "b", "c"}
 
 
 def test_a_folder_topic_stamps_messages_and_ignores_a_repeated_batch(spark, tmp_path):
