@@ -56,7 +56,9 @@ def parse_iso(text: Column) -> Column:
     shape is checked first because a plain cast also accepts a bare year or a bare time.
     """
     with_seconds = F.overlay(text, F.lit(":00"), _UP_TO_MINUTES + 1, 0)
-    parsed = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+    # The session is in UTC, so the usual offset need not be looked up.
+    in_utc = F.replace(text, F.lit("+00:00"))
+    parsed = F.coalesce(in_utc.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
     return F.when(text.rlike(rf"\A(?!{_OUT_OF_RANGE}){_ISO_SHAPE}\z"), parsed)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -71,7 +72,7 @@ def stream_minute_close(
 ) -> DataFrame:
     """Release each minute, for all symbols at once, when a later minute's quote arrives."""
     history, store = Market(spark, data_dir).history, open_store(spark, store_dir)
-    replay(history, lambda quotes, clock: minutes.start_minute_release(quotes, clock, store))
+    replay(history, _inbox(store, "release"), partial(minutes.start_minute_release, store=store))
     return minutes.released_minutes(store).read()
 
 
@@ -80,7 +81,7 @@ def stream_idle_close(
 ) -> DataFrame:
     """Close minutes by the clock, so that the last one before a silence still comes out."""
     market, store = Market(spark, data_dir), open_store(spark, store_dir)
-    _replay_closed(market, lambda ticks: minutes.start_minute_counts(ticks, store))
+    _replay_closed(market.history, minutes.start_minute_counts, store)
     return minutes.minute_counts(store).read()
 
 
@@ -89,7 +90,7 @@ def stream_features(
 ) -> DataFrame:
     """Extend every symbol's rolling features as minutes close."""
     market, store = Market(spark, data_dir), open_store(spark, store_dir)
-    _replay_closed(market, lambda ticks: start_features(ticks, store))
+    _replay_closed(market.history, start_features, store)
     return store.features.read()
 
 
@@ -98,7 +99,7 @@ def stream_regime_alerts(
 ) -> DataFrame:
     """Raise an alert whenever the live label changes."""
     market, store = Market(spark, data_dir), open_store(spark, store_dir)
-    _replay_closed(market, lambda ticks: dashboard.start_alerts(ticks, store, market.universe))
+    _replay_closed(market.history, dashboard.start_alerts, store, market.universe)
     return dashboard.regime_alerts(store).read()
 
 
@@ -107,8 +108,7 @@ def stream_basket_curves(
 ) -> DataFrame:
     """Extend the compounded basket curves as minutes close."""
     market, store = Market(spark, data_dir), open_store(spark, store_dir)
-    members = market.basket_members
-    _replay_closed(market, lambda ticks: dashboard.start_curves(ticks, store, members))
+    _replay_closed(market.history, dashboard.start_curves, store, market.basket_members)
     return dashboard.live_curves(store).read()
 
 
@@ -117,7 +117,7 @@ def stream_late_quotes(
 ) -> DataFrame:
     """Store every quote, and report the late ones on a side output."""
     history, store = Market(spark, data_dir).history, open_store(spark, store_dir)
-    replay(history, lambda quotes, _: feeds.start_late_quotes(quotes, store))
+    replay(history, _inbox(store, "late"), lambda rows, _: feeds.start_late_quotes(rows, store))
     return feeds.late_quotes(store).read()
 
 
@@ -126,7 +126,7 @@ def stream_drop_redeliveries(
 ) -> DataFrame:
     """Turn the at-least-once message stream into one that holds each quote once."""
     backlog, store = Market(spark, data_dir).messages, open_store(spark, store_dir)
-    replay(backlog, lambda messages, clock: feeds.start_deduplication(messages, clock, store))
+    replay(backlog, _inbox(store, "deduplication"), partial(feeds.start_deduplication, store=store))
     return feeds.distinct_quotes(store).read()
 
 
@@ -145,14 +145,26 @@ def stream_feed_sessions(
     """Track when each symbol's feed is alive, as sessions that end after five silent minutes."""
     history, store = Market(spark, data_dir).history, open_store(spark, store_dir)
     arrivals = history.select("symbol", "arrived_at")
-    replay(arrivals, lambda quotes, clock: feeds.start_sessions(quotes, clock, store))
+    replay(arrivals, _inbox(store, "sessions"), partial(feeds.start_sessions, store=store))
     return feeds.feed_sessions(store).read()
 
 
+def _inbox(store: Store, job: str) -> str:
+    return f"{store.root}/replays/{job}"
+
+
 def _consume(backlog: DataFrame, store: Store, universe: DataFrame) -> DataFrame:
-    replay(backlog, lambda messages, clock: start_consumer(messages, clock, store, universe))
+    start = partial(start_consumer, store=store, universe=universe)
+    replay(backlog, _inbox(store, "consumer"), start)
     return store.regime.read()
 
 
-def _replay_closed(market: Market, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    replay(market.history, lambda quotes, clock: start(minutes.closed_ticks(quotes, clock)))
+def _replay_closed(
+    history: DataFrame, job: Callable[..., StreamingQuery], store: Store, *inputs: DataFrame
+) -> None:
+    """Replay ``history`` to ``job(closed ticks, store, *inputs)``."""
+
+    def start(quotes: DataFrame, clock: DataFrame) -> StreamingQuery:
+        return job(minutes.closed_ticks(quotes, clock), store, *inputs)
+
+    replay(history, _inbox(store, job.__name__.removeprefix("start_")), start)

@@ -32,6 +32,16 @@ _PREFERRED = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# On a cluster, streaming state may outgrow the executors' heaps.
+_PREFERRED_ON_CLUSTER = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # These can only be set before Spark starts.
 _AT_START = {
     "spark.ui.enabled": "false",
@@ -43,15 +53,16 @@ _AT_START = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library relies on to a running session."""
-    preferred = dict(_PREFERRED)
+    preferred = _PREFERRED | _PREFERRED_ON_CLUSTER
     if is_single_machine(spark):
-        # Streaming state cannot be coalesced later, and 200 parts of it swamp one machine.
-        preferred[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+        # Spark's defaults would give one machine 200 parts of streaming state and too few writers.
+        preferred = _PREFERRED | {
+            _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        }
     unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
     for key, value in (unset | _REQUIRED).items():
         spark.conf.set(key, value)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -13,47 +14,58 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketvane import schemas
 from marketvane.frames import from_micros, local_frame
-from marketvane.scratch import temporary_folder
 from marketvane.session import shuffle_partitions
 from marketvane.sources.files import Files
 from marketvane.streaming.batches import await_all
 
 MIN_DELIVERIES = "spark.marketvane.replay.minDeliveries"
+SILENCE = timedelta(minutes=10)
 
 _DEFAULT_MIN_DELIVERIES = 2
 # About the most rows that one delivery should put into one partition of a job's state.
 _ROWS_PER_PARTITION = 250_000
-_LONG_SILENCE = timedelta(days=1)
 
 StartJob = Callable[[DataFrame, DataFrame], StreamingQuery | tuple[StreamingQuery, ...]]
 
 
-def replay(rows: DataFrame, start: StartJob) -> None:
+def replay(rows: DataFrame, folder: str, start: StartJob, silence: timedelta = SILENCE) -> None:
     """Deliver ``rows`` in stretches of ``arrived_at`` to the job that ``start(rows, clock)`` runs.
 
     After each delivery the job starts from its checkpoint, catches up and stops, as it would
     under a scheduler. The number of deliveries grows with the table, which bounds the job's state.
-    The last one comes with a heartbeat that closes whatever is still open.
+    With the last one the clock moves on by ``silence``, which closes whatever is still open.
+
+    The deliveries wait in the shared ``folder``, so a second call goes on where the first stopped.
     """
-    spark = rows.sparkSession
+    spark, files = rows.sparkSession, Files(rows.sparkSession, folder)
     count, last = rows.agg(F.count("*"), F.unix_micros(F.max("arrived_at"))).first()
     if not count:
         return
+    staged = files.matching(f"{folder}/*/waiting/_SUCCESS")
+    own = staged[0].removesuffix("/waiting/_SUCCESS") if staged else f"{folder}/{uuid.uuid4().hex}"
+    waiting, inbox, beats = f"{own}/waiting", f"{own}/inbox", f"{own}/clock"
 
-    with temporary_folder(spark, "replay") as folder:
-        files = Files(spark, folder)
-        waiting, inbox, beats = f"{folder}/waiting", f"{folder}/inbox", f"{folder}/clock"
+    def catch_up() -> None:
+        stream = spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")
+        await_all(start(stream, spark.readStream.schema(schemas.CLOCK).parquet(beats)))
+
+    if staged:
+        catch_up()
+    else:
         files.make_folder(inbox)
         files.make_folder(beats)
         _in_deliveries(rows, count).write.partitionBy("delivery").parquet(waiting)
-        numbers = sorted(int(path.rpartition("=")[2]) for path in files.matching(f"{waiting}/*=*"))
-        for number in numbers:
-            files.move(f"{waiting}/delivery={number}", f"{inbox}/{number}")
-            if number == numbers[-1]:
-                silence = [(from_micros(last) + _LONG_SILENCE,)]
-                local_frame(spark, silence, schemas.CLOCK).write.mode("append").parquet(beats)
-            stream = spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")
-            await_all(start(stream, spark.readStream.schema(schemas.CLOCK).parquet(beats)))
+
+    numbers = sorted(int(path.rpartition("=")[2]) for path in files.matching(f"{waiting}/*=*"))
+    for number in numbers:
+        files.move(f"{waiting}/delivery={number}", f"{inbox}/{number}")
+        if number != numbers[-1]:
+            catch_up()
+    heartbeat = local_frame(spark, [(from_micros(last) + silence,)], schemas.CLOCK)
+    heartbeat.write.mode("append").parquet(beats)
+    catch_up()
+    if not staged:
+        files.remove(inbox)
 
 
 def _in_deliveries(rows: DataFrame, count: int) -> DataFrame:

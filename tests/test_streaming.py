@@ -1,5 +1,6 @@
 """When the streaming jobs emit, and that stops, crashes and batch boundaries change nothing."""
 
+import itertools
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from marketvane.streaming import dashboard, feeds, minutes
 from marketvane.streaming.batches import await_all
 from marketvane.streaming.consumer import start_consumer, start_ingest
 from marketvane.streaming.producer import start_producer
+from marketvane.streaming.replay import replay
 from tests.compare import assert_same_rows
 from tests.rows import DAY, at, universe_of, values
 
@@ -145,6 +147,23 @@ def test_a_crash_between_two_tables_loses_and_repeats_nothing(store, universe, m
     assert sizes == {"quotes": 3, "features": 2, "regime_contribs": 2, "regime": 2}
 
 
+def test_a_stopped_replay_goes_on_and_a_finished_one_adds_nothing(store):
+    ticks = [tick("A", minute, arrives=70) for minute in range(9)]
+    rows, starts = local_frame(store.spark, ticks, schemas.QUOTE_HISTORY), itertools.count(1)
+
+    def start(quotes, _):
+        if next(starts) == 2:
+            raise OSError("stopped")
+        return feeds.start_late_quotes(quotes, store)
+
+    with pytest.raises(OSError, match="stopped"):
+        replay(rows, f"{store.root}/replay", start)
+    assert 0 < store.quotes.read().count() < 9
+    for _ in range(2):
+        replay(rows, f"{store.root}/replay", start)
+        assert store.quotes.read().count() == 9
+
+
 def test_scoring_continues_from_stored_quotes_but_not_from_future_ones(store, universe):
     history = [tick("A", 0, 1), tick("A", 1, 2), tick("A", 400 * DAY, 50)]
     store.quotes.append(local_frame(store.spark, history, schemas.QUOTE_HISTORY))
