@@ -115,8 +115,8 @@ def _refresh(job: Job) -> DataFrame:
 
 def _restate(job: Job) -> DataFrame:
     """Rescore with late quotes included, and list the minutes whose label changed."""
-    quotes = job.store.quotes.read()
-    compared = backfill.restate(job.store, quotes, job.config.universe, job.settings)
+    quotes, universe = job.store.quotes.read(), job.config.universe
+    compared = backfill.restate(job.store, quotes, universe, job.settings, job.options.since)
     return compared.where("label_changed").orderBy("minute_ts")
 
 
@@ -132,9 +132,10 @@ def _contributions(job: Job) -> DataFrame:
 
 
 def _compact(job: Job) -> DataFrame:
-    """Rewrite the stored quotes without unusable rows and redeliveries."""
+    """Rewrite the days with newly appended quotes, without unusable rows and redeliveries."""
     quotes, quarantine = job.store.quotes, job.store.table("unusable_quotes", schemas.QUOTES)
-    return maintenance.compact_quotes(quotes.read(), quotes, quarantine).orderBy("trade_date")
+    untidy = quotes.read(quotes.appended_days())
+    return maintenance.compact_quotes(untidy, quotes, quarantine).orderBy("trade_date")
 
 
 def _retain(job: Job) -> DataFrame:
@@ -200,7 +201,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(_refresh, store, config, result).add_argument(
         "--quick", action="store_true", help="read only a short look-back; windows may be cut short"
     )
-    command(_restate, store, config, result)
+    command(_restate, store, config, result).add_argument(
+        "--since", type=_utc_time, help="the first minute to rescore; default: all"
+    )
     dashboard = command(_dashboard, store, config, result)
     dashboard.add_argument("--as-of", type=_utc_time, help="ISO time or 'now'; default: last score")
     dashboard.add_argument("--hours", type=float, default=6, help="the length of the view")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketvane.frames import dates_of
-from marketvane.operators.features import build_features
+from marketvane.operators.features import build_features, with_needed_history
 from marketvane.operators.quotes import usable_quotes
 from marketvane.operators.rescoring import compare_regimes
 from marketvane.operators.scoring import contributions, score_minutes, score_quotes
@@ -40,14 +42,26 @@ def bootstrap(
 
 
 def restate(
-    store: Store, quotes: DataFrame, universe: DataFrame, settings: ScoreSettings = DEFAULT_SETTINGS
+    store: Store,
+    quotes: DataFrame,
+    universe: DataFrame,
+    settings: ScoreSettings = DEFAULT_SETTINGS,
+    since: datetime | None = None,
 ) -> DataFrame:
-    """Rescore all ``quotes``, late ones included, and merge the result into the regime table.
+    """Rescore ``quotes``, late ones included, and merge the result into the regime table.
 
-    Only days on which something changed are rewritten. Returns old and new results side by side.
+    With ``since``, only minutes from then on are rescored, still with full-length windows. Only
+    days on which something changed are rewritten. Returns old and new results side by side.
     """
-    restated = score_quotes(quotes, universe, settings)
-    compared = checkpointed(compare_regimes(store.regime.read(), restated, "live"))
+    stored = store.regime.read()
+    if since is None:
+        restated = score_quotes(quotes, universe, settings)
+    else:
+        is_old = F.col("minute_ts") < since
+        recent = with_needed_history(quotes, is_old, settings.history_rows)
+        restated = score_quotes(recent, universe, settings).where(~is_old)
+        restated = restated.unionByName(stored.where(is_old))
+    compared = checkpointed(compare_regimes(stored, restated, "live"))
     has_moved = F.abs(F.col("score") - F.col("live_score")) > _SCORE_NOISE
     if days := dates_of(compared.where(F.col("label_changed") | has_moved)):
         scores = compared.where(F.col("label").isNotNull() & F.to_date("minute_ts").isin(days))

@@ -12,8 +12,9 @@ from marketvane.operators.features import (
     build_features,
     high_water_marks,
     past_marks,
-    quotes_to_extend,
+    with_needed_history,
 )
+from marketvane.operators.lookup import lookup
 from marketvane.operators.scoring import contributions, score_minutes
 from marketvane.scratch import checkpointed
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
@@ -47,7 +48,9 @@ def refresh_features_exactly(
     if quotes is None:
         quotes = store.quotes.read()
     if not marks.isEmpty():
-        quotes = quotes_to_extend(quotes, marks, settings.history_rows)
+        marked = quotes.join(lookup(marks), "symbol", "left")
+        is_old = F.col("minute_ts") <= F.col("high_water_mark")
+        quotes = with_needed_history(marked, is_old, settings.history_rows)
     return store.features.append(past_marks(build_features(quotes, settings), marks))
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from marketvane.scratch import checkpointed
 
 MEASURES = ("mean_z", "mean_abs_z", "rising_share")
 
+# The clusters stand once all but this share of minutes lie nearest to their own centre.
 _SETTLED_SHARE = 0.005
 _MAX_STEPS = 200
 
@@ -42,25 +41,36 @@ def cluster_minutes(measures: DataFrame, clusters: int = 4) -> DataFrame:
     ranked = in_order.with_running(position=row_count()).frame()
     points = checkpointed(ranked.withColumn("point", F.array(*scaled)))
 
-    previous, cluster = F.lit(-1), F.floor((F.col("position") - 1) * clusters / max(count, 1))
-    centre = F.array(*(F.avg(F.col("point")[index]) for index in range(len(MEASURES))))
-    for _ in range(_MAX_STEPS):
-        assigned = points.withColumn("cluster", cluster.cast("int"))
-        moved = F.count_if(F.col("cluster") != previous).alias("moved")
-        found = assigned.groupBy("cluster").agg(centre.alias("centre"), moved).collect()
-        if sum(row.moved for row in found) <= _SETTLED_SHARE * count:
+    cluster = F.floor((F.col("position") - 1) * clusters / max(count, 1)).cast("int")
+    centres, _ = _regroup(points, cluster, cluster)
+    for _ in range(_MAX_STEPS if count else 0):
+        nearest = _nearest(centres)
+        next_centres, moved = _regroup(points, cluster, nearest)
+        if moved <= _SETTLED_SHARE * count:
             break
-        previous, cluster = cluster, _nearest([(row.cluster, row.centre) for row in found])
+        cluster, centres = nearest, next_centres
+
+    by_direction = F.lit(sorted(centres, key=centres.get)).cast("array<int>")
+    number = F.array_position(by_direction, cluster) - 1
+    return points.select(*measures.columns, number.cast("int").alias("cluster_no"))
 
-    by_direction = [row.cluster for row in sorted(found, key=lambda row: row.centre)]
-    number = F.array_position(F.lit(by_direction).cast("array<int>"), F.col("cluster")) - 1
-    return assigned.select(*measures.columns, number.cast("int").alias("cluster_no"))
+
+def _regroup(points: DataFrame, old: Column, new: Column) -> tuple[dict[int, list[float]], int]:
+    """The centres of the ``new`` clusters, and how many points were in another one before."""
+    centre = F.array(*(F.avg(F.col("point")[index]) for index in range(len(MEASURES))))
+    found = (
+        points.select("point", old.alias("old"), new.alias("new"))
+        .groupBy("new")
+        .agg(centre.alias("centre"), F.count_if(F.col("old") != F.col("new")).alias("moved"))
+        .collect()
+    )
+    return {row.new: row.centre for row in found}, sum(row.moved for row in found)
 
 
-def _nearest(centres: Sequence[tuple[int, Sequence[float]]]) -> Column:
+def _nearest(centres: dict[int, list[float]]) -> Column:
     """The cluster whose centre is nearest to ``point``."""
     candidates = []
-    for cluster, centre in sorted(centres):
+    for cluster, centre in centres.items():
         distance = " + ".join(f"pow(point[{i}] - {value!r}D, 2)" for i, value in enumerate(centre))
         candidates.append(F.expr(f"struct({distance} AS distance, {cluster} AS cluster)"))
     return F.array_min(F.array(*candidates))["cluster"]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketvane.functions.numbers import simple_return
@@ -83,17 +83,14 @@ def past_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
     return marked.where(mark.isNull() | (F.col("minute_ts") > mark)).select(*rows.columns)
 
 
-def quotes_to_extend(quotes: DataFrame, marks: DataFrame, history_rows: int) -> DataFrame:
-    """The quotes past their symbol's mark, and the days before that hold ``history_rows`` more.
+def with_needed_history(quotes: DataFrame, is_old: Column, history_rows: int) -> DataFrame:
+    """The quotes that are not old, and each symbol's last days that hold ``history_rows`` old ones.
 
     Counting quotes per day shows how far back each symbol must reach, so older history is never
     sorted or shuffled. Symbols with nothing new drop out.
     """
-    is_old = F.col("minute_ts") <= F.col("high_water_mark")
-    days = (
-        quotes.join(lookup(marks), "symbol", "left")
-        .groupBy("symbol", F.to_date("minute_ts").alias("day"))
-        .agg(F.count_if(is_old).alias("old_rows"), F.count("*").alias("all_rows"))
+    days = quotes.groupBy("symbol", F.to_date("minute_ts").alias("day")).agg(
+        F.count_if(is_old).alias("old_rows"), F.count("*").alias("all_rows")
     )
     from_newest = Window.partitionBy("symbol").orderBy(F.desc("day"))
     reach = (

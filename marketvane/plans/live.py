@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketvane.plans.common import Market, open_store
+from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 from marketvane.sources.store import Store
 from marketvane.sources.topics import FolderTopic
 from marketvane.streaming import dashboard, feeds, minutes
@@ -20,10 +21,16 @@ from marketvane.streaming.producer import start_producer
 from marketvane.streaming.replay import replay
 
 
-def live_regime(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+def live_regime(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    settings: ScoreSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Run the consumer over the topic's backlog, and return each closed minute's score."""
     market = Market(spark, data_dir)
-    return _consume(market.messages, open_store(spark, store_dir), market.universe)
+    return _consume(market.messages, open_store(spark, store_dir), market.universe, settings)
 
 
 def live_regime_resume(
@@ -153,8 +160,13 @@ def _inbox(store: Store, job: str) -> str:
     return f"{store.root}/replays/{job}"
 
 
-def _consume(backlog: DataFrame, store: Store, universe: DataFrame) -> DataFrame:
-    start = partial(start_consumer, store=store, universe=universe)
+def _consume(
+    backlog: DataFrame,
+    store: Store,
+    universe: DataFrame,
+    settings: ScoreSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    start = partial(start_consumer, store=store, universe=universe, settings=settings)
     replay(backlog, _inbox(store, "consumer"), start)
     return store.regime.read()
 

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketvane.jobs.reports import write_dashboard, write_ranking
+from marketvane.jobs.reports import VIEW_LENGTH, write_dashboard, write_ranking
 from marketvane.operators import attribution, baskets, regimes
 from marketvane.operators.scoring import contributions, score_quotes
 from marketvane.plans.common import Market, open_store
 
 
 def regime_dashboard(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    as_of: datetime | None = None,
+    length: timedelta = VIEW_LENGTH,
 ) -> DataFrame:
     """Store the quotes and scores, then report six hours of them beside the basket curves."""
     market, store = Market(spark, data_dir), open_store(spark, store_dir)
     store.regime.replace(score_quotes(store.quotes.replace(market.quotes), market.universe))
-    return write_dashboard(store, market.basket_members)
+    return write_dashboard(store, market.basket_members, as_of, length)
 
 
 def contributions_latest(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from marketvane.frames import time_bounds
 from marketvane.jobs.backfill import backfill, bootstrap, restate
 from marketvane.jobs.refresh import refresh_features, refresh_features_exactly, score_latest
-from marketvane.operators.features import clock_window_features
+from marketvane.operators.features import build_features, clock_window_features
 from marketvane.operators.quality import without_bad_ticks
 from marketvane.operators.quotes import on_time_quotes, usable_quotes
 from marketvane.operators.rescoring import (
@@ -23,14 +24,19 @@ from marketvane.operators.scoring import contributions, score_quotes
 from marketvane.operators.universe import all_profiles
 from marketvane.plans.common import Market, open_store
 from marketvane.scratch import materialized
-from marketvane.sources.store import Store
+from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 
 
 def features_backfill(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    settings: ScoreSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Write returns, rolling volatility and rolling z-scores for every symbol's whole history."""
-    return open_store(spark, store_dir).features.replace(Market(spark, data_dir).features())
+    features = build_features(Market(spark, data_dir).quotes, settings)
+    return open_store(spark, store_dir).features.replace(features)
 
 
 def contributions_history(
@@ -42,11 +48,15 @@ def contributions_history(
 
 
 def regime_backfill(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    settings: ScoreSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Rebuild all derived tables, and return the score and label of every minute."""
     market = Market(spark, data_dir)
-    return backfill(open_store(spark, store_dir), market.quotes, market.universe)
+    return backfill(open_store(spark, store_dir), market.quotes, market.universe, settings)
 
 
 def store_bootstrap(
@@ -59,18 +69,27 @@ def store_bootstrap(
 
 
 def features_refresh(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    settings: ScoreSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The rows that a look-back refresh appends for the newest day's arrivals."""
-    return _refresh_daily(Market(spark, data_dir), open_store(spark, store_dir), refresh_features)
+    refresh = partial(refresh_features, open_store(spark, store_dir), settings)
+    return _refresh_daily(Market(spark, data_dir), refresh)
 
 
 def features_refresh_exact(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    settings: ScoreSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The rows that a refresh with full-length windows appends for the newest day's arrivals."""
-    market, store = Market(spark, data_dir), open_store(spark, store_dir)
-    return _refresh_daily(market, store, refresh_features_exactly)
+    refresh = partial(refresh_features_exactly, open_store(spark, store_dir), settings)
+    return _refresh_daily(Market(spark, data_dir), refresh)
 
 
 def regime_latest(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -121,9 +140,9 @@ def regime_without_bad_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_regimes(market.regime(), cleaned, "raw")
 
 
-def _refresh_daily(market: Market, store: Store, refresh: Callable[..., DataFrame]) -> DataFrame:
+def _refresh_daily(market: Market, refresh: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Refresh with what had arrived by the last midnight, then with everything."""
     _, newest = time_bounds(market.history, "arrived_at")
     by_midnight = market.history.where(F.col("arrived_at") < F.date_trunc("day", F.lit(newest)))
-    refresh(store, quotes=usable_quotes(by_midnight))
-    return refresh(store, quotes=market.quotes)
+    refresh(usable_quotes(by_midnight))
+    return refresh(market.quotes)

@@ -70,6 +70,11 @@ class Table:
         """The dates that have been written, oldest first."""
         return sorted(self._current())
 
+    def appended_days(self) -> list[date]:
+        """The dates that have been appended to since they were last rewritten."""
+        newest = {day: write.kind for write, day, _ in self._parts(self._finished())}
+        return [day for day in self.days() if newest.get(day) == _APPEND]
+
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The current rows, or only those of ``days``. A missing table reads as empty."""
         current = self._current()

@@ -100,6 +100,15 @@ def test_restating_rewrites_only_the_days_that_changed(store, week, universe):
     assert store.regime.version() == version
 
 
+def test_restating_recent_minutes_uses_full_windows_and_leaves_the_rest(store, week, universe):
+    stale = score_quotes(week, universe, SHORT).withColumn("score", F.lit(9.0))
+    store.regime.append(stale)
+    restate(store, week, universe, SHORT, since=at(5 * DAY + 2))
+    is_old = F.col("minute_ts") < at(5 * DAY + 2)
+    expected = score_quotes(week, universe, SHORT).where(~is_old).unionByName(stale.where(is_old))
+    assert_same_rows(store.regime.read(), expected)
+
+
 def test_a_missing_store_gives_empty_reports(store, awkward):
     assert write_dashboard(store, awkward.basket_members).isEmpty()
     assert write_ranking(store).isEmpty()

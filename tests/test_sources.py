@@ -82,6 +82,7 @@ def test_days_are_replaced_whole_and_can_be_emptied(table, rows):
     assert numbers(table.read()) == [1, 13, 14]
     assert numbers(table.read_newest_day()) == [13, 14]
     assert len(table.superseded()) == 2
+    assert table.appended_days() == [at(0).date(), at(DAY).date()]
 
 
 def test_a_table_can_be_rewritten_from_itself_without_losing_a_file(table, rows):
