@@ -10,6 +10,7 @@ from datetime import UTC, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketvane import schemas
 from marketvane.jobs import backfill, maintenance, refresh, reports
@@ -35,6 +36,7 @@ class Job:
     def __init__(self, spark: SparkSession, options: argparse.Namespace) -> None:
         self.spark = spark
         self.options = options
+        self.now = datetime.now(UTC)
 
     @cached_property
     def store(self) -> Store:
@@ -49,6 +51,11 @@ class Job:
         given = {name: getattr(self.options, name) for name in asdict(DEFAULT_SETTINGS)}
         return replace(self.config.settings, **{k: v for k, v in given.items() if v is not None})
 
+    @property
+    def quotes_so_far(self) -> DataFrame:
+        """The stored quotes without future-dated ones, which would pass for the newest minute."""
+        return self.store.quotes.read().where(F.col("minute_ts") <= self.now)
+
     @property
     def topic(self) -> Topic:
         if self.options.topic_dir:
@@ -82,7 +89,7 @@ def _consume(job: Job) -> None:
         job.settings,
         every=job.options.every,
         grace=timedelta(seconds=job.options.grace_seconds),
-        history_until=datetime.now(UTC),
+        history_until=job.now,
         on_scores=announce,
     )
     await_all(consumer)
@@ -102,20 +109,20 @@ def _bootstrap(job: Job) -> DataFrame:
 
 def _backfill(job: Job) -> DataFrame:
     """Rebuild features, contributions and scores from the stored quotes."""
-    backfill.backfill(job.store, job.store.quotes.read(), job.config.universe, job.settings)
+    backfill.backfill(job.store, job.quotes_so_far, job.config.universe, job.settings)
     return job.store.summary()
 
 
 def _refresh(job: Job) -> DataFrame:
     """Append the features of new quotes, then score the newest minute."""
     extend = refresh.refresh_features if job.options.quick else refresh.refresh_features_exactly
-    extend(job.store, job.settings)
+    extend(job.store, job.settings, job.quotes_so_far)
     return refresh.score_latest(job.store, job.config.universe, job.settings)
 
 
 def _restate(job: Job) -> DataFrame:
     """Rescore with late quotes included, and list the minutes whose label changed."""
-    quotes, universe = job.store.quotes.read(), job.config.universe
+    quotes, universe = job.quotes_so_far, job.config.universe
     compared = backfill.restate(job.store, quotes, universe, job.settings, job.options.since)
     return compared.where("label_changed").orderBy("minute_ts")
 
@@ -140,7 +147,8 @@ def _compact(job: Job) -> DataFrame:
 
 def _retain(job: Job) -> DataFrame:
     """Archive old quotes, keeping the newest days and each symbol's tail."""
-    maintenance.retain_quotes(job.store, job.store.quotes.read(), job.options.days, job.settings)
+    quotes = job.store.quotes.read()
+    maintenance.retain_quotes(job.store, quotes, job.options.days, job.settings, job.now)
     return job.store.summary()
 
 

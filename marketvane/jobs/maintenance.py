@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,14 +84,19 @@ def compact_quotes(rows: DataFrame, target: Table, quarantine: Table) -> DataFra
 
 
 def retain_quotes(
-    store: Store, quotes: DataFrame, days: int = 2, settings: ScoreSettings = DEFAULT_SETTINGS
+    store: Store,
+    quotes: DataFrame,
+    days: int = 2,
+    settings: ScoreSettings = DEFAULT_SETTINGS,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Leave the newest ``days`` calendar days in the quotes table and archive the rest.
 
     Each symbol also keeps the tail of earlier quotes that its windows need, so features from the
-    cut on are the same as before. Returns the kept quotes, with ``is_tail``.
+    cut on are the same as before. Quotes dated after ``as_of`` stay, but do not move the cut.
+    Returns the kept quotes, with ``is_tail``.
     """
-    _, newest = time_bounds(quotes)
+    _, newest = time_bounds(quotes.where(F.col("minute_ts") <= as_of) if as_of else quotes)
     cut = newest and (newest - timedelta(days=days - 1)).date()
     is_old = F.col("minute_ts") < F.lit(cut).cast("timestamp")
     tails, expired = split_tails(quotes.where(is_old), settings.history_rows)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketvane.operators.lookup import lookup
 from marketvane.scratch import checkpointed
 
 
@@ -28,7 +29,7 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge past its parent, at the parent's own least parent."""
-    joined = edges.join(_least_parents(edges).toDF("parent", "least"), "parent", "left")
+    joined = edges.join(lookup(_least_parents(edges).toDF("parent", "least")), "parent", "left")
     return joined.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
 
 

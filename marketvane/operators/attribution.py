@@ -10,7 +10,7 @@ from marketvane.functions.times import minutes
 from marketvane.operators.lookup import lookup
 from marketvane.operators.regimes import label_changes
 from marketvane.operators.scoring import contribution, regime_label, score_minutes
-from marketvane.operators.universe import entries_by_symbol, exposures
+from marketvane.operators.universe import entries_by_symbol, exposures, times_exposure
 from marketvane.scratch import checkpointed, materialized
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 
@@ -23,7 +23,7 @@ def symbol_minutes(features: DataFrame, universe: DataFrame) -> DataFrame:
         features.groupBy("symbol", "minute_ts")
         .agg(F.sum("zret_60m").alias("summed_z"), F.avg("zret_60m").alias("mean_z"))
         .join(exposures(universe), "symbol", "left")
-        .withColumn("contrib", or_zero(F.col("summed_z") * F.col("exposure")))
+        .withColumn("contrib", or_zero(times_exposure("summed_z")))
         .select("symbol", "minute_ts", "mean_z", "contrib")
     )
 
@@ -118,7 +118,8 @@ def check_orientations(
     configured = universe.groupBy(F.col("name").alias("symbol")).agg(
         F.min("orientation").alias("lowest"), F.max("orientation").alias("highest")
     )
-    opposed = F.least(*(F.col(end) * F.col("correlation") for end in ("lowest", "highest"))) < 0
+    correlation = F.col("correlation")
+    opposed = (F.col("lowest") * correlation < 0) | (F.col("highest") * correlation < 0)
     return measured.join(configured, "symbol", "left").select(
         *measured.columns, F.coalesce(opposed, F.lit(False)).alias("contradicts")
     )

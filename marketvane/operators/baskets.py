@@ -72,12 +72,14 @@ def mean_returns(sums: DataFrame, anchor: datetime | None = None) -> DataFrame:
 
     With an ``anchor``, it is as if no quote came before that minute.
     """
-    counts = F.lit(True)
+    starts_in_time = F.lit(True)
     if anchor is not None:
-        sums, counts = sums.where(F.col("minute_ts") >= anchor), F.col("previous_minute") >= anchor
+        sums = sums.where(F.col("minute_ts") >= anchor)
+        starts_in_time = F.col("previous_minute") >= anchor
     means = []
     for basket in BASKETS:
-        total, count = (F.sum(F.when(counts, F.col(f"{s}_{basket}"))) for s in ("sum", "count"))
+        total = F.sum(F.when(starts_in_time, F.col(f"sum_{basket}")))
+        count = F.sum(F.when(starts_in_time, F.col(f"count_{basket}")))
         means.append(F.try_divide(total, count).alias(f"ret_{basket}"))
     return sums.groupBy("minute_ts").agg(*means)
 

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from marketvane.functions.numbers import nan_to_null, or_zero
+from marketvane.functions.numbers import or_zero
 from marketvane.operators.baskets import BASKETS, DEFENSIVE_BASKET, RISK_BASKET, with_basket
 from marketvane.operators.regimes import with_previous_label
 from marketvane.operators.scoring import RISK_OFF, RISK_ON, regime_label
 from marketvane.operators.series import Series, Total
-from marketvane.operators.universe import exposures
+from marketvane.operators.universe import exposures, times_exposure
 from marketvane.scratch import checkpointed
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 
@@ -26,7 +26,7 @@ def regime_with_basket_returns(
     settings: ScoreSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Each minute's score and label beside its mean basket returns, computed in one pass."""
-    score = or_zero(F.sum(nan_to_null(F.col("zret_60m") * F.col("exposure"))))
+    score = or_zero(F.sum(times_exposure("zret_60m")))
     means = [
         F.avg(F.when(F.col("basket") == basket, F.col("ret_1m"))).alias(f"ret_{basket}")
         for basket in BASKETS
@@ -72,7 +72,8 @@ def forward_returns(minutes: DataFrame, horizons: Sequence[int] = (1, 5, 15)) ->
 
 def backtest(minutes: DataFrame) -> DataFrame:
     """The equity curve, without costs, of holding the basket that the previous label calls for."""
-    after_on, after_off = (F.col("previous_label") == label for label in (RISK_ON, RISK_OFF))
+    after_on = F.col("previous_label") == RISK_ON
+    after_off = F.col("previous_label") == RISK_OFF
     holding = F.when(after_on, RISK_BASKET).when(after_off, DEFENSIVE_BASKET).otherwise(CASH)
     held_return = F.when(after_on, F.col("ret_risk_on")).when(after_off, F.col("ret_risk_off"))
     earned = F.coalesce(held_return, F.lit(0.0))

@@ -29,28 +29,14 @@ def add_return(rows: DataFrame, window: WindowSpec) -> DataFrame:
     return rows.withColumn("ret_1m", simple_return("price", "previous_price"))
 
 
-def with_returns(prices: Series) -> Series:
-    """Add each row's return."""
-    return prices.with_windows(add_return, before=1)
-
-
-def with_return_statistics(prices: Series, statistics: Mapping[str, Statistic]) -> Series:
-    """Add returns and any number of their rolling statistics, in one pass over the series."""
-
-    def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return add_rolling(add_return(rows, window), window, "ret_1m", statistics)
-
-    return prices.with_windows(compute, before=max(length for length, _ in statistics.values()))
-
-
-def with_features(prices: Series, settings: ScoreSettings = DEFAULT_SETTINGS) -> Series:
-    """Add ``ret_1m``, ``vol_15m`` and ``zret_60m``."""
-    return with_return_statistics(prices, _feature_statistics(settings))
+def with_returns(quotes: DataFrame) -> DataFrame:
+    """Every quote with its return, which is null for a symbol's first and after a price of 0."""
+    return quote_series(quotes).with_windows(add_return, before=1).frame()
 
 
 def build_returns(quotes: DataFrame) -> DataFrame:
     """The quotes that have a return, with ``ret_1m``."""
-    return with_returns(quote_series(quotes)).frame().where(F.col("ret_1m").isNotNull())
+    return with_returns(quotes).where(F.col("ret_1m").isNotNull())
 
 
 def numbered_returns(quotes: DataFrame) -> DataFrame:
@@ -62,13 +48,27 @@ def numbered_returns(quotes: DataFrame) -> DataFrame:
     return returns.select("symbol", "minute_ts", "position", "ret_1m")
 
 
-def build_features(quotes: DataFrame, settings: ScoreSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """One feature row per quote that has a return.
+def return_statistics(prices: Series, statistics: Mapping[str, Statistic]) -> DataFrame:
+    """The rows that have a return, with any number of rolling statistics from one pass.
 
-    Quotes without one are dropped only after the windows have run, so they take a place there.
+    Rows without one are dropped only after the windows have run, so they take a place there.
     """
-    rows = with_features(quote_series(quotes), settings).frame()
-    return rows.where(F.col("ret_1m").isNotNull()).select(*FEATURE_COLUMNS)
+
+    def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return add_rolling(add_return(rows, window), window, "ret_1m", statistics)
+
+    longest = max(statistic.length for statistic in statistics.values())
+    return prices.with_windows(compute, before=longest).frame().where(F.col("ret_1m").isNotNull())
+
+
+def series_features(prices: Series, settings: ScoreSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The rows of any price series that have a return, with the three feature columns added."""
+    return return_statistics(prices, _feature_statistics(settings))
+
+
+def build_features(quotes: DataFrame, settings: ScoreSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """One feature row per quote that has a return."""
+    return series_features(quote_series(quotes), settings).select(*FEATURE_COLUMNS)
 
 
 def high_water_marks(features: DataFrame) -> DataFrame:
@@ -128,7 +128,8 @@ def clock_window_features(
     window = Window.partitionBy("symbol", "period").orderBy("minute")
     step = F.col("minute") - F.lag("minute").over(window)
     ret = F.when(step == 1, simple_return("close", F.lag("close").over(window)))
-    # With a blank row for each skipped minute, as far as a window sees, rows count minutes.
+    # Skipped minutes become blank rows, at most a window's worth. Then a window of n rows is also
+    # one of n minutes.
     rows_back = F.sequence(F.lit(0), F.least(F.coalesce("step", F.lit(1)), F.lit(reach)) - 1)
     padded = (
         closes.withColumn("period", F.explode(periods))

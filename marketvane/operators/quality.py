@@ -49,8 +49,7 @@ def feed_progress(quotes: DataFrame, universe: DataFrame) -> DataFrame:
     """How far each quoted or listed symbol has got, to find feeds that lag or never started."""
     has_return = F.col("ret_1m").isNotNull()
     quoted = checkpointed(
-        with_returns(quote_series(quotes))
-        .frame()
+        with_returns(quotes)
         .groupBy("symbol")
         .agg(
             F.max("minute_ts").alias("last_quote_minute"),
@@ -86,7 +85,8 @@ def find_stale_runs(quotes: DataFrame, settings: ScoreSettings = DEFAULT_SETTING
     Only the first and last quote of each run are kept; their positions give its length.
     """
     neighbours = shifted(before=("price", -1), after=("price", 1))
-    opens, closes = (~F.col("price").eqNullSafe(F.col(side)) for side in ("before", "after"))
+    opens = ~F.col("price").eqNullSafe(F.col("before"))
+    closes = ~F.col("price").eqNullSafe(F.col("after"))
     quote_count = F.col("position") - F.col("first_position") + 1
     # A window of n holds n + 1 returns, which take n + 2 prices.
     flattens_vol, flattens_z = settings.vol_window + 2, settings.z_window + 2
@@ -128,7 +128,8 @@ def _marked_moves(quotes: DataFrame, settings: ScoreSettings) -> DataFrame:
         return add_rolling(rows, window, "ret_1m", {"zret_60m": zscore(settings.z_window)})
 
     ticks = quote_series(quotes).with_windows(compute, before=settings.z_window + 1, after=1)
-    move, remains = (F.abs(F.col(end) - F.col("previous_price")) for end in ("price", "next_price"))
+    move = F.abs(F.col("price") - F.col("previous_price"))
+    remains = F.abs(F.col("next_price") - F.col("previous_price"))
     return evaluated_once(ticks.frame(), ["zret_60m"]).select(
         *QUOTE_COLUMNS,
         "ret_1m",

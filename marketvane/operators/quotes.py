@@ -66,6 +66,6 @@ def split_tails(quotes: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
     marked = quotes.join(lookup(checkpointed(starts)), "symbol")
     is_near = F.col("minute_ts") >= F.col("start")
     near = quote_series(checkpointed(marked.where(is_near))).with_shifted(ahead=("ts", count))
-    tails, passed = (near.frame().where(test("ahead")) for test in (F.isnull, F.isnotnull))
-    others = marked.where(~is_near).unionByName(passed.drop("ahead"))
-    return tails.select(quotes.columns), others.select(quotes.columns)
+    is_tail = F.col("ahead").isNull()
+    others = marked.where(~is_near).unionByName(near.where(~is_tail).frame().drop("ahead"))
+    return near.where(is_tail).frame().select(quotes.columns), others.select(quotes.columns)

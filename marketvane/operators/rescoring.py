@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketvane.frames import empty_frame
-from marketvane.functions.numbers import nan_to_null, or_zero
+from marketvane.functions.numbers import or_zero
 from marketvane.operators.bars import closing_prices
-from marketvane.operators.features import with_features, with_return_statistics
+from marketvane.operators.features import return_statistics, series_features
 from marketvane.operators.quotes import quote_series
 from marketvane.operators.rolling import deviation, zscore
 from marketvane.operators.scoring import regime_label, score_minutes
 from marketvane.operators.series import Series, Total
-from marketvane.operators.universe import exposures, signed_weight
+from marketvane.operators.universe import exposures, signed_weight, times_exposure
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 
 _SWEEP = "profile_name string, minute_ts timestamp, score double, label string, mean_vol double"
@@ -44,17 +44,12 @@ def _sweep_pass(
     deviations = {f"vol{s.vol_window}": deviation(s.vol_window) for s in profiles.values()}
     zscores = {f"z{s.z_window}": zscore(s.z_window) for s in profiles.values()}
     minutes = (
-        with_return_statistics(prices, deviations | zscores)
-        .frame()
-        .where(F.col("ret_1m").isNotNull())
+        return_statistics(prices, deviations | zscores)
         .join(weights, "symbol", "left")
         .groupBy("minute_ts")
         .agg(
             *(F.avg(name).alias(name) for name in deviations),
-            *(
-                or_zero(F.sum(nan_to_null(F.col(name) * F.col("exposure")))).alias(name)
-                for name in zscores
-            ),
+            *(or_zero(F.sum(times_exposure(name))).alias(name) for name in zscores),
         )
     )
     results = [
@@ -91,12 +86,10 @@ def score_with_past_weights(
         .where(~is_edit)
     )
     contribs = (
-        with_features(prices, settings)
-        .frame()
-        .where(F.col("ret_1m").isNotNull())
+        series_features(prices, settings)
         .join(exposures(universe), "symbol", "left")
         .withColumn("exposure", F.coalesce("in_force.edited", "exposure"))
-        .withColumn("contrib", nan_to_null(F.col("zret_60m") * F.col("exposure")))
+        .withColumn("contrib", times_exposure("zret_60m"))
     )
     return score_minutes(contribs, settings)
 
@@ -109,11 +102,9 @@ def score_timeframes(
 ) -> DataFrame:
     """Score the closes of bars of each length in minutes, so a symbol counts once per bar."""
     contribs = (
-        with_features(closing_prices(quote_series(quotes), bar_lengths), settings)
-        .frame()
-        .where(F.col("ret_1m").isNotNull())
+        series_features(closing_prices(quote_series(quotes), bar_lengths), settings)
         .join(exposures(universe), "symbol", "left")
-        .withColumn("contrib", nan_to_null(F.col("zret_60m") * F.col("exposure")))
+        .withColumn("contrib", times_exposure("zret_60m"))
     )
     return score_minutes(contribs, settings, by=("bar_minutes", "bar_ts"))
 

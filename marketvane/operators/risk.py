@@ -39,7 +39,8 @@ def daily_risk(quotes: DataFrame) -> DataFrame:
         .with_windows(neighbours, before=1, after=1, running={"peak": Total(F.max, F.col("price"))})
         .frame()
     )
-    first, last = (F.max(F.when(F.isnull(side), F.col("price"))) for side in ("before", "after"))
+    first = F.max(F.when(F.col("before").isNull(), F.col("price")))
+    last = F.max(F.when(F.col("after").isNull(), F.col("price")))
     move = F.coalesce(simple_return("price", "before"), F.lit(0.0))
     return ticks.groupBy(*keys).agg(
         F.count("*").alias("quote_count"),

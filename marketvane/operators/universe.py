@@ -8,7 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketvane.functions.numbers import is_finite, or_zero
+from marketvane.functions.numbers import is_finite, nan_to_null, or_zero
 from marketvane.operators.lookup import lookup
 from marketvane.settings import ScoreSettings
 
@@ -66,15 +66,18 @@ def exposures(universe: DataFrame) -> DataFrame:
     return lookup(by_symbol.agg(F.sum(signed_weight()).alias("exposure")))
 
 
-def merge_entries(*sources: DataFrame) -> DataFrame:
-    """One current row per name from list entries, edits and rows that this function returned.
+def times_exposure(z: str) -> Column:
+    """What ``z`` adds to the score after a join with ``exposures``; null if that is undefined."""
+    return nan_to_null(F.col(z) * F.col("exposure"))
+
+
+def merge_entries(current: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per name from this function's earlier result and ``new`` list entries or edits.
 
     The newest entry describes the instrument. The newest edit, or failing that the newest entry,
     gives its orientation and weight. Both are maxima, so order and repeats change nothing.
     """
-    rows = sources[0]
-    for source in sources[1:]:
-        rows = rows.unionByName(source, allowMissingColumns=True)
+    rows = current.unionByName(new, allowMissingColumns=True)
     entry = F.struct("entry_id", "provider_symbol", "asset_class")
     stance = F.struct("effective_at", "change_id", "entry_id", "orientation", "weight")
     merged = rows.groupBy("name").agg(F.max(entry).alias("entry"), F.max(stance).alias("stance"))

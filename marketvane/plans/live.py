@@ -29,8 +29,8 @@ def live_regime(
     settings: ScoreSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Run the consumer over the topic's backlog, and return each closed minute's score."""
-    market = Market(spark, data_dir)
-    return _consume(market.messages, open_store(spark, store_dir), market.universe, settings)
+    market, store = Market(spark, data_dir), open_store(spark, store_dir)
+    return _consume(market.read("quote_messages"), store, market.universe, settings)
 
 
 def live_regime_resume(
@@ -39,7 +39,7 @@ def live_regime_resume(
     """Run the consumer on a store that holds the history, and return the new minutes' scores."""
     market, store = Market(spark, data_dir), open_store(spark, store_dir)
     store.quotes.append(market.quotes, tag="bootstrap")
-    return _consume(market.messages, store, market.universe)
+    return _consume(market.read("quote_messages"), store, market.universe)
 
 
 def responses_to_regime(
@@ -132,7 +132,7 @@ def stream_drop_redeliveries(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Turn the at-least-once message stream into one that holds each quote once."""
-    backlog, store = Market(spark, data_dir).messages, open_store(spark, store_dir)
+    backlog, store = Market(spark, data_dir).read("quote_messages"), open_store(spark, store_dir)
     replay(backlog, _inbox(store, "deduplication"), partial(feeds.start_deduplication, store=store))
     return feeds.distinct_quotes(store).read()
 

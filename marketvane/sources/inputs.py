@@ -29,37 +29,37 @@ class Inputs:
     @property
     def history(self) -> DataFrame:
         """Quotes as they were received, faults included."""
-        return self._read("quote_history")
+        return self.read("quote_history")
 
     @property
     def messages(self) -> DataFrame:
-        """The topic's backlog."""
-        return spread(self._read("quote_messages"))
+        """The topic's backlog, shared out for parsing."""
+        return spread(self.read("quote_messages"))
 
     @property
     def responses(self) -> DataFrame:
-        """The price provider's answers, one per request."""
-        return spread(self._read("provider_responses"))
+        """The price provider's answers, one per request, shared out for parsing."""
+        return spread(self.read("provider_responses"))
 
     @property
     def universe(self) -> DataFrame:
         """The instrument list."""
-        return self._read("universe")
+        return self.read("universe")
 
     @property
     def basket_members(self) -> DataFrame:
         """The symbols of the risk basket and the defensive basket."""
-        return self._read("basket_members")
+        return self.read("basket_members")
 
     @property
     def weight_changes(self) -> DataFrame:
         """The log of edits to the instrument list."""
-        return self._read("weight_changes")
+        return self.read("weight_changes")
 
     @property
     def score_settings(self) -> DataFrame:
         """Named profiles of score settings."""
-        return self._read("score_settings")
+        return self.read("score_settings")
 
     def stream(self, name: str) -> DataFrame:
         """The table ``name`` as a file stream, in no particular order."""
@@ -67,5 +67,6 @@ class Inputs:
         path = f"{self.folder}/{{{name}.parquet}}"
         return self.spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(path)
 
-    def _read(self, name: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
+        """The table ``name`` as a plain scan."""
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")

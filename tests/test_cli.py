@@ -33,10 +33,13 @@ def test_a_day_in_the_life_of_a_store(spark, store, tmp_path, capsys):
     run("compact")
     assert store.quotes.read().count() == 9 + 2
 
+    # A quote dated centuries ahead must not pass for the newest one.
+    store.quotes.append(local_frame(spark, [(at(1e8), at(1e8), "SPY", 1.0)], schemas.QUOTES))
     assert "RISK_ON" in run("refresh", *CONFIG, "--hi-threshold", 0.3)
     assert "SPY" in run("contributions")
     assert "NEUTRAL" in run("restate", *CONFIG, "--hi-threshold", 9)
-    run("retain", *CONFIG, "--days", 1)
+    run("retain", *CONFIG, "--days", 1, "--z-window", 1, "--vol-window", 1)
+    assert store.quotes.read().count() == 9 + 2 + 1
     view = tmp_path / "view"
     run("dashboard", *CONFIG, "--as-of", "2024-01-02T10:09", "--hours", 0.05, "--output", view)
     assert sorted(values(spark.read.parquet(str(view)), "minute_ts")) == [*map(at, (6, 7, 8, 9))]
