@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketvane.frames import dates_of
-from marketvane.operators.features import build_features, with_needed_history
+from marketvane.operators.features import build_features, features_since
 from marketvane.operators.quotes import usable_quotes
 from marketvane.operators.rescoring import compare_regimes
 from marketvane.operators.scoring import contributions, score_minutes, score_quotes
@@ -25,7 +25,7 @@ def backfill(
 ) -> DataFrame:
     """Write features, contributions and scores, each from the table before. Returns the scores."""
     features = store.features.replace(build_features(quotes, settings))
-    contribs = store.contributions.replace(contributions(features, universe))
+    contribs = store.contributions.replace(contributions(features, universe), rebalance=False)
     return store.regime.replace(score_minutes(contribs, settings))
 
 
@@ -57,10 +57,9 @@ def restate(
     if since is None:
         restated = score_quotes(quotes, universe, settings)
     else:
-        is_old = F.col("minute_ts") < since
-        recent = with_needed_history(quotes, is_old, settings.history_rows)
-        restated = score_quotes(recent, universe, settings).where(~is_old)
-        restated = restated.unionByName(stored.where(is_old))
+        contribs = contributions(features_since(quotes, since, settings), universe)
+        untouched = stored.where(F.col("minute_ts") < since)
+        restated = score_minutes(contribs, settings).unionByName(untouched)
     compared = checkpointed(compare_regimes(stored, restated, "live"))
     has_moved = F.abs(F.col("score") - F.col("live_score")) > _SCORE_NOISE
     if days := dates_of(compared.where(F.col("label_changed") | has_moved)):

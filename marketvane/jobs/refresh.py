@@ -55,22 +55,29 @@ def refresh_features_exactly(
 
 
 def score_latest(
-    store: Store, universe: DataFrame, settings: ScoreSettings = DEFAULT_SETTINGS
+    store: Store,
+    universe: DataFrame,
+    settings: ScoreSettings = DEFAULT_SETTINGS,
+    features: DataFrame | None = None,
 ) -> DataFrame:
     """Store the contributions and score of the newest feature minute, unless they are there.
 
-    Returns that minute's stored score with its number of ``feature_rows``.
+    ``features`` defaults to the stored ones. Returns that minute's stored score with its number
+    of ``feature_rows``.
     """
-    _, newest = time_bounds(store.features.read_newest_day())
+    if features is None:
+        features = store.features.read_newest_day()
+    _, newest = time_bounds(features)
     if newest is None:
         return store.regime.read([]).withColumn("feature_rows", F.lit(0).cast("long"))
+    is_newest = F.col("minute_ts") == newest
+    features = features.where(is_newest)
 
-    def at_newest(table: Table) -> DataFrame:
-        return table.read([newest.date()]).where(F.col("minute_ts") == newest)
+    def stored(table: Table) -> DataFrame:
+        return table.read([newest.date()]).where(is_newest)
 
-    features = at_newest(store.features)
-    if at_newest(store.contributions).isEmpty():
+    if stored(store.contributions).isEmpty():
         store.contributions.append(contributions(features, universe))
-    if at_newest(store.regime).isEmpty():
-        store.regime.append(score_minutes(at_newest(store.contributions), settings))
-    return at_newest(store.regime).withColumn("feature_rows", features.groupBy().count().scalar())
+    if stored(store.regime).isEmpty():
+        store.regime.append(score_minutes(stored(store.contributions), settings))
+    return stored(store.regime).withColumn("feature_rows", features.groupBy().count().scalar())

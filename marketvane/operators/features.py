@@ -7,17 +7,19 @@ current row. The columns keep the names ``vol_15m`` and ``zret_60m`` under any s
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketvane.frames import time_bounds
 from marketvane.functions.numbers import simple_return
 from marketvane.functions.times import MINUTES_PER_DAY, minute_number
 from marketvane.operators.lookup import lookup
-from marketvane.operators.quotes import quote_series
+from marketvane.operators.quotes import QUOTE_COLUMNS, last_quotes, quote_series
 from marketvane.operators.rolling import Statistic, add_rolling, deviation, value_count, zscore
 from marketvane.operators.series import Series, Total
-from marketvane.scratch import checkpointed
+from marketvane.scratch import checkpointed, materialized
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 
 FEATURE_COLUMNS = ("ts", "minute_ts", "symbol", "ret_1m", "vol_15m", "zret_60m")
@@ -84,27 +86,48 @@ def past_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def with_needed_history(quotes: DataFrame, is_old: Column, history_rows: int) -> DataFrame:
-    """The quotes that are not old, and each symbol's last days that hold ``history_rows`` old ones.
+    """The quotes that are not old, and the last ``history_rows`` old ones of their symbols.
 
     Counting quotes per day shows how far back each symbol must reach, so older history is never
-    sorted or shuffled. Symbols with nothing new drop out.
+    sorted or shuffled.
     """
-    days = quotes.groupBy("symbol", F.to_date("minute_ts").alias("day")).agg(
-        F.count_if(is_old).alias("old_rows"), F.count("*").alias("all_rows")
+    is_old = is_old.eqNullSafe(True)
+    days = quotes.groupBy("symbol", F.date_trunc("day", "minute_ts").alias("day")).agg(
+        F.count_if(is_old).alias("old_rows"), F.count_if(~is_old).alias("new_rows")
     )
     from_newest = Window.partitionBy("symbol").orderBy(F.desc("day"))
-    reach = (
+    reach = checkpointed(
         days.withColumn("old_rows_after", F.sum("old_rows").over(from_newest) - F.col("old_rows"))
         .where(F.col("old_rows_after") < history_rows)
         .groupBy("symbol")
-        .agg(
-            F.min("day").alias("first_day"),
-            F.bool_or(F.col("all_rows") > F.col("old_rows")).alias("has_new"),
-        )
-        .where("has_new")
+        .agg(F.min("day").alias("first_day"), F.sum("new_rows").alias("new_rows"))
+        .where(F.col("new_rows") > 0)
+    )
+    earliest, _ = time_bounds(reach, "first_day")
+    reached = (
+        quotes.where(F.col("minute_ts") >= F.lit(earliest))
+        .join(lookup(reach), "symbol")
+        .where(F.col("minute_ts") >= F.col("first_day"))
     )
-    reached = quotes.join(lookup(checkpointed(reach)), "symbol")
-    return reached.where(F.to_date("minute_ts") >= F.col("first_day")).select(*quotes.columns)
+    tails = last_quotes(reached.where(is_old).select(*QUOTE_COLUMNS), history_rows)
+    return materialized(quotes.where(~is_old).select(*QUOTE_COLUMNS).unionByName(tails))
+
+
+def features_since(
+    quotes: DataFrame, start: datetime, settings: ScoreSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The features from ``start`` on, with the same values as over the whole history."""
+    is_old = F.col("minute_ts") < start
+    recent = with_needed_history(quotes, is_old, settings.history_rows)
+    return build_features(recent, settings).where(~is_old)
+
+
+def newest_features(quotes: DataFrame, settings: ScoreSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The features of the newest minute that has any. Nearly always that is the newest quoted."""
+    features = checkpointed(features_since(quotes, time_bounds(quotes)[1], settings))
+    if features.isEmpty():
+        return features_since(quotes, time_bounds(build_returns(quotes))[1], settings)
+    return features
 
 
 def clock_window_features(

@@ -91,7 +91,7 @@ def _parse(texts: DataFrame, sent: JsonObject) -> DataFrame:
         parts[3].alias("ts"),
         parts[7].alias("minute_ts"),
         parts[11].alias("symbol"),
-        F.trim(parts[14], F.lit(":, ")).alias("price"),
+        F.btrim(parts[14], F.lit(":, ")).alias("price"),
         parts[17].alias("provider"),
     )
     split = texts.withColumn("_parts", F.when(text.rlike(_USUAL_LAYOUT), F.split(text, '"')))

@@ -6,9 +6,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketvane.jobs.refresh import score_latest
 from marketvane.jobs.reports import VIEW_LENGTH, write_dashboard, write_ranking
 from marketvane.operators import attribution, baskets, regimes
-from marketvane.operators.scoring import contributions, score_quotes
+from marketvane.operators.features import newest_features
+from marketvane.operators.scoring import score_quotes
 from marketvane.plans.common import Market, open_store
 
 
@@ -29,9 +31,9 @@ def regime_dashboard(
 def contributions_latest(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Store the contributions, then rank those of the newest minute."""
+    """Store the newest minute's contributions, then rank them."""
     market, store = Market(spark, data_dir), open_store(spark, store_dir)
-    store.contributions.replace(contributions(market.features(), market.universe))
+    score_latest(store, market.universe, features=newest_features(market.quotes))
     return write_ranking(store)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketvane.frames import time_bounds
 from marketvane.jobs.backfill import backfill, bootstrap, restate
 from marketvane.jobs.refresh import refresh_features, refresh_features_exactly, score_latest
-from marketvane.operators.features import build_features, clock_window_features
+from marketvane.operators.features import build_features, clock_window_features, newest_features
 from marketvane.operators.quality import without_bad_ticks
 from marketvane.operators.quotes import on_time_quotes, usable_quotes
 from marketvane.operators.rescoring import (
@@ -93,10 +93,9 @@ def features_refresh_exact(
 
 
 def regime_latest(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Bring the features up to date, then score and store their newest minute."""
+    """Score the newest minute that has a return, and store it with its contributions."""
     market, store = Market(spark, data_dir), open_store(spark, store_dir)
-    refresh_features_exactly(store, quotes=market.quotes)
-    return score_latest(store, market.universe)
+    return score_latest(store, market.universe, features=newest_features(market.quotes))
 
 
 def regime_restatement(

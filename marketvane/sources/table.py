@@ -47,6 +47,9 @@ class Table:
     A write may carry a ``tag``. A second write with the same tag does nothing, which makes a
     retried micro-batch harmless. Appends may run side by side; a rewrite needs the days that it
     replaces to itself.
+
+    A write first rebalances its rows, which gives each day few, even files. Rows that come
+    straight from another table are already laid out that way and can pass ``rebalance=False``.
     """
 
     def __init__(
@@ -101,22 +104,22 @@ class Table:
         current = self._current(before=tag)
         return self._scan([folder for folders in current.values() for folder in folders])
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, tag: str | None = None, rebalance: bool = True) -> DataFrame:
         """Add ``rows`` and return them as stored. Empty input leaves nothing behind."""
-        folder, is_new = self._write(rows, _APPEND, tag)
+        folder, is_new = self._write(rows, _APPEND, tag, rebalance)
         written = self._files.matching(f"{folder}/{DAY}=*") if self.time_column else [folder]
         if is_new and not written:
             self._files.remove(folder)
         return self._scan(written)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, tag: str | None = None, rebalance: bool = True) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        self._write(rows, _WHOLE, tag)
+        self._write(rows, _WHOLE, tag, rebalance)
         return self.read()
 
     def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Replace every date that ``rows`` holds. ``days`` are replaced even if it holds none."""
-        self._write(rows, _DAYS, None, days)
+        self._write(rows, _DAYS, days=days)
 
     def superseded(self) -> list[str]:
         """The folders that later writes have replaced, for a clean-up policy to remove."""
@@ -125,7 +128,12 @@ class Table:
         return [folder for _, _, folder in parts if folder not in in_use]
 
     def _write(
-        self, rows: DataFrame, kind: str, tag: str | None, days: Iterable[date] = ()
+        self,
+        rows: DataFrame,
+        kind: str,
+        tag: str | None = None,
+        rebalance: bool = True,
+        days: Iterable[date] = (),
     ) -> tuple[str, bool]:
         """Write unless ``tag`` is there already. Returns the folder and whether it is new."""
         begun = [_Write.at(folder) for folder in self._files.matching(f"{self.path}/[0-9]*-*-*")]
@@ -140,12 +148,8 @@ class Table:
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         writer = typed.write
         if self.time_column:
-            # Rebalancing gives each day few, even files and splits a day that is too large.
-            writer = (
-                typed.withColumn(DAY, F.to_date(self.time_column))
-                .hint("rebalance", DAY)
-                .write.partitionBy(DAY)
-            )
+            dated = typed.withColumn(DAY, F.to_date(self.time_column))
+            writer = (dated.hint("rebalance", DAY) if rebalance else dated).write.partitionBy(DAY)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("append").parquet(folder)
         return folder, True
@@ -200,8 +204,8 @@ class SnapshotTable(Table):
         super().__init__(spark, path, schema)
         self._own_folders: list[str] = []
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        folder, is_new = self._write(rows, _WHOLE, tag)
+    def replace(self, rows: DataFrame, tag: str | None = None, rebalance: bool = True) -> DataFrame:
+        folder, is_new = self._write(rows, _WHOLE, tag, rebalance)
         if is_new:
             self._own_folders.append(folder)
         if len(self._own_folders) > self.COPIES_KEPT:

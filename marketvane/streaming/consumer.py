@@ -112,7 +112,8 @@ def start_scoring(
 
     def score(batch: DataFrame, tag: str) -> None:
         features = store.features.append(windows.extend(batch, tag), tag)
-        contribs = store.contributions.append(contributions(features, universe), tag)
+        contribs = contributions(features, universe)
+        contribs = store.contributions.append(contribs, tag, rebalance=False)
         scores = store.regime.append(score_minutes(contribs, settings), tag)
         if on_scores is not None:
             on_scores(scores, tag)

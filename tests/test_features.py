@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketvane import ScoreSettings, schemas
 from marketvane.frames import local_frame
-from marketvane.operators.features import build_features
+from marketvane.operators.features import build_features, newest_features
 from tests.compare import assert_same_rows
 from tests.rows import at, quotes_of, values
 
@@ -96,3 +96,9 @@ def test_doubling_prices_changes_nothing(spark):
     quotes = quotes_of(spark, {"A": [100 + math.sin(step) for step in range(90)]})
     doubled = quotes.withColumn("price", F.col("price") * 2).orderBy(F.desc("ts"))
     assert_same_rows(build_features(doubled), build_features(quotes))
+
+
+def test_the_newest_features_may_be_older_than_the_newest_quotes(spark):
+    quotes = quotes_of(spark, {"A": [1, 2, 3], "ZERO": [None, None, 0, 5], "NEW": [None] * 4 + [7]})
+    expected = build_features(quotes).where(F.col("minute_ts") == at(2))
+    assert_same_rows(newest_features(quotes), expected)

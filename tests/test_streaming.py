@@ -133,7 +133,7 @@ def test_the_consumer_matches_a_backfill_through_restarts_and_repeats(store, uni
 
 
 def test_a_crash_between_two_tables_loses_and_repeats_nothing(store, universe, monkeypatch):
-    def crash(*_):
+    def crash(*_, **__):
         raise OSError("disk gone")
 
     feed = consumer_feed(store, universe)
