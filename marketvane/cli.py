@@ -27,6 +27,7 @@ from marketvane.streaming.clock import wall_clock
 from marketvane.streaming.consumer import start_consumer
 from marketvane.streaming.producer import DEFAULT_PROVIDER, start_producer
 
+_FORMATS = ("parquet", "orc", "json", "csv")
 _ROWS_SHOWN = 50
 
 
@@ -66,7 +67,7 @@ class Job:
 def _produce(job: Job) -> None:
     """Turn landed provider responses into quote messages."""
     options = job.options
-    responses = job.spark.readStream.schema(schemas.RESPONSES).parquet(options.responses)
+    responses = job.spark.readStream.load(options.responses, options.format, schemas.RESPONSES)
     universe, topic = job.config.universe, job.topic
     await_all(
         start_producer(responses, universe, topic, job.store, options.provider, options.every)
@@ -102,7 +103,8 @@ def _republish(job: Job) -> None:
 
 def _bootstrap(job: Job) -> DataFrame:
     """Create a store and fill all its tables from a quote history."""
-    history = job.spark.read.schema(schemas.QUOTES).parquet(job.options.history)
+    path, kind = job.options.history, job.options.format
+    history = job.spark.read.load(path, kind, schemas.QUOTES, header=True, enforceSchema=False)
     backfill.bootstrap(job.store, history, job.config.universe, job.settings)
     return job.store.summary()
 
@@ -185,6 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
     topic.add_argument("--topic", default=DEFAULT_TOPIC, help="the Kafka topic")
     trigger.add_argument("--every", help="keep running at this interval, such as '10 seconds'")
     result.add_argument("--output", help="write the result to this new folder, not to the screen")
+    result.add_argument("--output-format", choices=_FORMATS, default="parquet")
 
     parser = argparse.ArgumentParser(prog="marketvane", description="Market-regime analytics.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -197,14 +200,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     produce = command(_produce, store, config, topic, trigger)
     produce.add_argument("--responses", required=True, help="the folder where responses land")
+    produce.add_argument("--format", choices=["parquet", "orc", "json"], default="parquet")
     produce.add_argument("--provider", default=DEFAULT_PROVIDER, help="the messages' provider tag")
     command(_consume, store, config, topic, trigger).add_argument(
         "--grace-seconds", type=float, default=5, help="how long a minute stays open after its end"
     )
     command(_republish, store, topic)
-    command(_bootstrap, store, config, result).add_argument(
-        "--history", required=True, help="Parquet quotes to load"
-    )
+    bootstrap = command(_bootstrap, store, config, result)
+    bootstrap.add_argument("--history", required=True, help="the quotes to load")
+    bootstrap.add_argument("--format", choices=_FORMATS, default="parquet")
     command(_backfill, store, config, result)
     command(_refresh, store, config, result).add_argument(
         "--quick", action="store_true", help="read only a short look-back; windows may be cut short"
@@ -235,6 +239,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if result is None:
         return
     if options.output:
-        result.write.parquet(options.output)
+        result.write.save(options.output, options.output_format, header=True)
     else:
         result.show(_ROWS_SHOWN, truncate=False)

@@ -74,8 +74,9 @@ class Series:
     def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Count the series now, and cut those that would hold up their stage.
 
-        Cuts fall on sampled rows, so blocks are even however the rows crowd in time. If no series
-        is long, the result is a plain window with a single shuffle.
+        Cuts fall on sampled rows, so blocks are even however the rows crowd in time. The sample
+        only steers the work; no result depends on it. If no series is long, the result is a plain
+        window with a single shuffle.
         """
         keys, order = tuple(keys), tuple(order)
         series_id = F.xxhash64(F.lit(0), *keys)

@@ -19,14 +19,15 @@ def test_a_day_in_the_life_of_a_store(spark, store, tmp_path, capsys):
         return capsys.readouterr().out
 
     prices = {"SPY": [100 + math.sin(step) for step in range(9)]}
-    quotes_of(spark, prices).write.parquet(str(tmp_path / "history"))
+    quotes_of(spark, prices).write.csv(str(tmp_path / "history"), header=True)
     bodies = {"EUR/USD": '{"close": 1.1}', "SPY": '{"price": 120}'}
     answers = [(0, at(9), symbol, 200, body) for symbol, body in bodies.items()]
-    local_frame(spark, answers, schemas.RESPONSES).write.parquet(str(tmp_path / "landed"))
+    local_frame(spark, answers, schemas.RESPONSES).write.json(str(tmp_path / "landed"))
     topic = ["--topic-dir", tmp_path / "topic"]
 
-    assert "regime_contribs" in run("bootstrap", *CONFIG, "--history", tmp_path / "history")
-    run("produce", *CONFIG, *topic, "--responses", tmp_path / "landed")
+    summary = run("bootstrap", *CONFIG, "--history", tmp_path / "history", "--format", "csv")
+    assert "regime_contribs" in summary
+    run("produce", *CONFIG, *topic, "--responses", tmp_path / "landed", "--format", "json")
     run("republish", *topic)
     run("consume", *CONFIG, *topic)
     assert store.quotes.read().count() == 9 + 2 + 9
