@@ -46,6 +46,7 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     starting_offsets: str = "latest"
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     @property
     def reader_options(self) -> dict[str, str]:
@@ -63,11 +64,12 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
     def stream(self) -> DataFrame:
-        records = self.spark.readStream.format("kafka").options(**self.reader_options).load()
-        return from_kafka_records(records)
+        reader = self.spark.readStream.format(self.connector)
+        return from_kafka_records(reader.options(**self.reader_options).load())
 
     def publish(self, messages: DataFrame, tag: str | None = None) -> None:
-        to_kafka_records(messages).write.format("kafka").options(**self.writer_options).save()
+        writer = to_kafka_records(messages).write.format(self.connector).mode("append")
+        writer.options(**self.writer_options).save()
 
 
 class FolderTopic:
