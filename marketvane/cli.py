@@ -52,17 +52,16 @@ class Job:
         given = {name: getattr(self.options, name) for name in asdict(DEFAULT_SETTINGS)}
         return replace(self.config.settings, **{k: v for k, v in given.items() if v is not None})
 
-    @property
-    def quotes_so_far(self) -> DataFrame:
-        """The stored quotes without future-dated ones, which would pass for the newest minute."""
-        return self.store.quotes.read().where(F.col("minute_ts") <= self.now)
-
     @property
     def topic(self) -> Topic:
         if self.options.topic_dir:
             return FolderTopic(self.spark, self.options.topic_dir)
         return KafkaTopic(self.spark, self.options.servers, self.options.topic)
 
+    def so_far(self, quotes: DataFrame) -> DataFrame:
+        """``quotes`` without future-dated ones, which would pass for the newest minute."""
+        return quotes.where(F.col("minute_ts") <= self.now)
+
 
 def _produce(job: Job) -> None:
     """Turn landed provider responses into quote messages."""
@@ -111,20 +110,21 @@ def _bootstrap(job: Job) -> DataFrame:
 
 def _backfill(job: Job) -> DataFrame:
     """Rebuild features, contributions and scores from the stored quotes."""
-    backfill.backfill(job.store, job.quotes_so_far, job.config.universe, job.settings)
+    quotes = job.so_far(job.store.all_quotes())
+    backfill.backfill(job.store, quotes, job.config.universe, job.settings)
     return job.store.summary()
 
 
 def _refresh(job: Job) -> DataFrame:
     """Append the features of new quotes, then score the newest minute."""
     extend = refresh.refresh_features if job.options.quick else refresh.refresh_features_exactly
-    extend(job.store, job.settings, job.quotes_so_far)
+    extend(job.store, job.settings, job.so_far(job.store.quotes.read()))
     return refresh.score_latest(job.store, job.config.universe, job.settings)
 
 
 def _restate(job: Job) -> DataFrame:
     """Rescore with late quotes included, and list the minutes whose label changed."""
-    quotes, universe = job.quotes_so_far, job.config.universe
+    quotes, universe = job.so_far(job.store.all_quotes()), job.config.universe
     compared = backfill.restate(job.store, quotes, universe, job.settings, job.options.since)
     return compared.where("label_changed").orderBy("minute_ts")
 
@@ -159,6 +159,11 @@ def _summary(job: Job) -> DataFrame:
     return job.store.summary()
 
 
+def _check(job: Job) -> DataFrame:
+    """Count the minutes on which the core tables disagree, day by day."""
+    return maintenance.check_store(job.store).orderBy("trade_date")
+
+
 def _run(job: Job) -> DataFrame:
     """Run one of the ready-made plans over a data folder."""
     plan = all_plans()[job.options.plan]
@@ -225,6 +230,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--days", type=int, default=2, help="calendar days to keep"
     )
     command(_summary, store, result)
+    command(_check, store, result)
     run = command(_run, result)
     run.add_argument("plan", choices=sorted(all_plans()), metavar="PLAN", help="%(choices)s")
     run.add_argument("--data", required=True, help="the folder of input tables")

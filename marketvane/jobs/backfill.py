@@ -15,6 +15,7 @@ from marketvane.operators.scoring import contributions, score_minutes, score_quo
 from marketvane.scratch import checkpointed
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 from marketvane.sources.store import Store
+from marketvane.sources.table import input_tag
 
 # Two sums of the same terms in another order differ by less than this.
 _SCORE_NOISE = 1e-11
@@ -29,16 +30,20 @@ def backfill(
     return store.regime.replace(score_minutes(contribs, settings))
 
 
+def load_history(store: Store, history: DataFrame) -> None:
+    """Create the tables and append the usable rows of ``history``, unless that has been done."""
+    store.create().quotes.append(usable_quotes(history), input_tag(history))
+
+
 def bootstrap(
     store: Store,
     history: DataFrame,
     universe: DataFrame,
     settings: ScoreSettings = DEFAULT_SETTINGS,
 ) -> None:
-    """Create the tables, load the usable rows of ``history`` once, and derive the rest."""
-    store.create()
-    store.quotes.append(usable_quotes(history), tag="bootstrap")
-    backfill(store, store.quotes.read(), universe, settings)
+    """Load ``history`` and derive the other tables from all stored quotes."""
+    load_history(store, history)
+    backfill(store, store.all_quotes(), universe, settings)
 
 
 def restate(

@@ -1,9 +1,9 @@
-"""Upkeep of stored tables: upserts, compaction and retention."""
+"""Upkeep of stored tables: upserts, compaction, retention and a consistency check."""
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,12 @@ from marketvane import schemas
 from marketvane.frames import cached, dates_of, time_bounds
 from marketvane.operators.messages import accepted, rejected, triage_messages
 from marketvane.operators.quotes import QUOTE_COLUMNS, is_usable, split_tails
+from marketvane.operators.scoring import score_minutes
 from marketvane.operators.universe import merge_entries
 from marketvane.scratch import checkpointed
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 from marketvane.sources.store import Store
-from marketvane.sources.table import Table
+from marketvane.sources.table import Table, input_tag
 
 MERGED_QUOTES = f"{schemas.QUOTE_HISTORY}, origin string"
 INSTRUMENTS = (
@@ -50,7 +51,7 @@ def upsert_quotes(table: Table, quotes: DataFrame, origin: str) -> None:
 def merge_backlog(table: Table, quarantine: Table, messages: DataFrame) -> None:
     """Upsert the valid messages, so that redeliveries vanish and corrections win."""
     with cached(triage_messages(messages)) as decoded:
-        quarantine.append(rejected(decoded), _input_tag(messages))
+        quarantine.append(rejected(decoded), input_tag(messages))
         upsert_quotes(table, accepted(decoded), "topic")
 
 
@@ -67,7 +68,7 @@ def compact_quotes(rows: DataFrame, target: Table, quarantine: Table) -> DataFra
         )
     )
     days = dates_of(before, "trade_date")
-    quarantine.append(rows.where(~is_usable()), _input_tag(rows))
+    quarantine.append(rows.where(~is_usable()), input_tag(rows))
 
     copies = rows.where(is_usable()).groupBy(*QUOTE_COLUMNS)
     has_arrivals = "arrived_at" in rows.columns
@@ -102,8 +103,7 @@ def retain_quotes(
     tails, expired = split_tails(quotes.where(is_old), settings.history_rows)
 
     # The archive comes first, so a stop between the two writes loses nothing.
-    archive = store.table("quotes_archive", schemas.QUOTES)
-    archive.append(expired, _input_tag(quotes, cut, settings))
+    store.archive.append(expired, input_tag(quotes, cut, settings))
     kept = store.quotes.replace(quotes.where(~is_old).unionByName(tails))
     return kept.withColumn("is_tail", is_old)
 
@@ -114,9 +114,25 @@ def upsert_instruments(store: Store, rows: DataFrame) -> DataFrame:
     return table.replace(merge_entries(table.read(), rows))
 
 
-def _input_tag(rows: DataFrame, *parameters: object) -> str | None:
-    """A tag that is the same for a rerun over the same files, so that it appends nothing twice."""
-    if not (files := rows.inputFiles()):
-        return None
-    identity = (sorted(files), rows.count(), parameters)
-    return hashlib.sha256(repr(identity).encode()).hexdigest()[:32]
+def check_store(store: Store, tolerance: float = 1e-9) -> DataFrame:
+    """Per day: how many minutes each table covers, and in how many two tables disagree.
+
+    A minute is ``unscored`` if it has features but no score, as after a stop between two writes.
+    It is ``unexplained`` if its contributions do not add up to its score, as after a restatement.
+    """
+    minutes = (
+        store.all_quotes().groupBy("minute_ts").agg(F.count("*").alias("quotes")),
+        store.features.read().groupBy("minute_ts").agg(F.count("*").alias("features")),
+        score_minutes(store.contributions.read()).select("minute_ts", F.col("score").alias("sum")),
+        store.regime.read().groupBy("minute_ts").agg(F.sum("score").alias("score")),
+    )
+    joined = reduce(lambda left, right: left.join(right, "minute_ts", "full"), minutes)
+    is_scored = F.col("score").isNotNull()
+    adds_up = (F.abs(F.col("sum") - F.col("score")) <= tolerance).eqNullSafe(True)
+    return joined.groupBy(F.to_date("minute_ts").alias("trade_date")).agg(
+        F.count("quotes").alias("quoted_minutes"),
+        F.count("features").alias("feature_minutes"),
+        F.count("score").alias("scored_minutes"),
+        F.count_if(F.col("features").isNotNull() & ~is_scored).alias("unscored_minutes"),
+        F.count_if(is_scored & ~adds_up).alias("unexplained_minutes"),
+    )

@@ -39,7 +39,7 @@ def write_dashboard(
         return report.replace(report.read([]))
     as_of = as_of or newest
 
-    quotes = store.quotes.read_since(anchor).where(F.col("minute_ts") <= as_of)
+    quotes = store.all_quotes(since=anchor).where(F.col("minute_ts") <= as_of)
     curves = compound(checkpointed(mean_returns(return_sums(quotes, members))))
     scores = recent(store.regime.read_since(as_of - length), as_of, length)
     view = scores.join(recent(curves, as_of, length), "minute_ts", "left")

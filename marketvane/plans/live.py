@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from marketvane.jobs.backfill import load_history
 from marketvane.plans.common import Market, open_store
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 from marketvane.sources.store import Store
@@ -38,7 +39,7 @@ def live_regime_resume(
 ) -> DataFrame:
     """Run the consumer on a store that holds the history, and return the new minutes' scores."""
     market, store = Market(spark, data_dir), open_store(spark, store_dir)
-    store.quotes.append(market.quotes, tag="bootstrap")
+    load_history(store, market.history)
     return _consume(market.read("quote_messages"), store, market.universe)
 
 

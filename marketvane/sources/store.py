@@ -35,6 +35,11 @@ class Store:
             "regime": self.regime,
         }
 
+    @property
+    def archive(self) -> Table:
+        """The quotes that retention has taken out of ``quotes``."""
+        return self.table("quotes_archive", schemas.QUOTES)
+
     @property
     def message_rejects(self) -> Table:
         """Messages that gave no quote, raw and with the reason."""
@@ -45,6 +50,10 @@ class Store:
         """Provider responses that gave no quote, raw and with the reason."""
         return self.table("response_rejects", schemas.RESPONSE_REJECTS, "fetched_at")
 
+    def all_quotes(self, since: datetime | None = None) -> DataFrame:
+        """Current and archived quotes together, for jobs that reach back to the beginning."""
+        return self.quotes.read_since(since).unionByName(self.archive.read_since(since))
+
     def table(self, name: str, schema: str, time_column: str | None = "minute_ts") -> Table:
         """A table of this store, divided by the date of ``time_column``."""
         return Table(self.spark, f"{self.root}/{name}", schema, time_column)

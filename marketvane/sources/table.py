@@ -11,6 +11,7 @@ never seen, a table can be rewritten from its own rows, and no write destroys ea
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
@@ -211,3 +212,10 @@ class SnapshotTable(Table):
         if len(self._own_folders) > self.COPIES_KEPT:
             self._files.remove(self._own_folders.pop(0))
         return self.read()
+
+
+def input_tag(rows: DataFrame, *parameters: object) -> str:
+    """A tag that is the same for a rerun over the same input, so that it appends nothing twice."""
+    source = sorted(rows.inputFiles()) or rows.semanticHash()
+    identity = (source, rows.count(), parameters)
+    return hashlib.sha256(repr(identity).encode()).hexdigest()[:32]

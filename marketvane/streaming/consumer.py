@@ -37,7 +37,8 @@ class FeatureWindows:
     """Every symbol's rolling windows, carried from batch to batch as its last few quotes.
 
     The state is a table and not keyed operator state, which would send all of a hot symbol's
-    ticks through one task. This way a batch runs the very operators that a backfill does.
+    ticks through one task. This way a batch runs the very operators that a backfill does. After a
+    restart with longer windows, they fill up as new quotes come.
     """
 
     def __init__(self, store: Store, job: str, settings: ScoreSettings) -> None:

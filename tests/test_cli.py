@@ -38,6 +38,7 @@ def test_a_day_in_the_life_of_a_store(spark, store, tmp_path, capsys):
     store.quotes.append(local_frame(spark, [(at(1e8), at(1e8), "SPY", 1.0)], schemas.QUOTES))
     assert "RISK_ON" in run("refresh", *CONFIG, "--hi-threshold", 0.3)
     assert "SPY" in run("contributions")
+    assert "2024-01-02" in run("check")
     assert "NEUTRAL" in run("restate", *CONFIG, "--hi-threshold", 9)
     run("retain", *CONFIG, "--days", 1, "--z-window", 1, "--vol-window", 1)
     assert store.quotes.read().count() == 9 + 2 + 1

@@ -43,9 +43,10 @@ def week(spark):
     return local_frame(spark, rows, schemas.QUOTES)
 
 
-def test_bootstrapping_twice_doubles_nothing(store, week, universe):
-    for _ in range(2):
-        bootstrap(store, week, universe)
+def test_each_history_is_loaded_once(store, week, universe):
+    first, second = week.where("symbol = 'A'"), week.where("symbol <> 'A'")
+    for history in (first, second, first):
+        bootstrap(store, history, universe)
     sizes = dict(values(store.summary(), "table_name", "row_count"))
     assert sizes == {"quotes": 71, "features": 68, "regime_contribs": 68, "regime": 55}
     summed = store.contributions.read().fillna(0).groupBy("minute_ts").sum("contrib")
@@ -109,6 +110,17 @@ def test_restating_recent_minutes_uses_full_windows_and_leaves_the_rest(store, w
     assert_same_rows(store.regime.read(), expected)
 
 
+def test_the_check_finds_missing_and_unexplained_scores(store, week, universe):
+    def faults():
+        days = maintenance.check_store(store).orderBy("trade_date")
+        return values(days, "unscored_minutes", "unexplained_minutes")
+
+    bootstrap(store, week, universe)
+    assert faults() == [(0, 0)] * 7
+    store.regime.replace_days(local_frame(store.spark, [(at(DAY), 9.0, "RISK_ON")], schemas.REGIME))
+    assert faults() == [(0, 0), (7, 1), *[(0, 0)] * 5]
+
+
 def test_a_missing_store_gives_empty_reports(store, awkward):
     assert write_dashboard(store, awkward.basket_members).isEmpty()
     assert write_ranking(store).isEmpty()
@@ -148,8 +160,7 @@ def test_retention_loses_no_quote_and_changes_no_new_feature(store, week):
     tails = dict(values(kept.where("is_tail").groupBy("symbol").count(), "*"))
     assert tails == {"A": 5, "B": 5, "GONE": 5}
 
-    archive = store.table("quotes_archive", schemas.QUOTES).read()
-    assert_same_rows(store.quotes.read().unionByName(archive), week)
+    assert_same_rows(store.all_quotes(), week)
     from_cut = F.col("minute_ts") >= at(5 * DAY)
     assert_same_rows(
         build_features(store.quotes.read(), SHORT).where(from_cut),
@@ -157,6 +168,14 @@ def test_retention_loses_no_quote_and_changes_no_new_feature(store, week):
     )
 
 
+def test_retention_does_not_rebase_the_dashboard(store, week, universe, awkward):
+    bootstrap(store, week, universe, SHORT)
+    before = write_dashboard(store, awkward.basket_members)
+    maintenance.retain_quotes(store, store.quotes.read(), settings=SHORT)
+    assert not store.archive.read().isEmpty()
+    assert_same_rows(write_dashboard(store, awkward.basket_members), before)
+
+
 def test_edits_apply_in_any_order_and_twice(spark, store, awkward):
     edits = awkward.weight_changes
     for rows in (edits.where("change_id > 2"), awkward.universe, edits, edits.limit(3)):
