@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -81,6 +82,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Streaming queries first started in this block keep their state in so many partitions."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
     return spark.sparkContext.master.partition("[")[0] == "local"

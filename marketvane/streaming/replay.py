@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketvane import schemas
 from marketvane.frames import from_micros, local_frame
-from marketvane.session import shuffle_partitions
+from marketvane.session import shuffle_partitions, shuffling_into
 from marketvane.sources.files import Files
+from marketvane.sources.table import input_tag
 from marketvane.streaming.batches import await_all
 
 MIN_DELIVERIES = "spark.marketvane.replay.minDeliveries"
@@ -35,26 +36,34 @@ def replay(rows: DataFrame, folder: str, start: StartJob, silence: timedelta = S
     under a scheduler. The number of deliveries grows with the table, which bounds the job's state.
     With the last one the clock moves on by ``silence``, which closes whatever is still open.
 
-    The deliveries wait in the shared ``folder``, so a second call goes on where the first stopped.
+    The deliveries wait in the shared ``folder``, so a second call with the same rows goes on
+    where the first stopped.
     """
     spark, files = rows.sparkSession, Files(rows.sparkSession, folder)
     count, last = rows.agg(F.count("*"), F.unix_micros(F.max("arrived_at"))).first()
     if not count:
         return
+    # Streaming state cannot be coalesced, so a small table gets no more parts than there are cores.
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(count / _ROWS_PER_PARTITION))
+    partitions = min(wanted, shuffle_partitions(spark))
+
+    folder = f"{folder}/{input_tag(rows)}"
     staged = files.matching(f"{folder}/*/waiting/_SUCCESS")
     own = staged[0].removesuffix("/waiting/_SUCCESS") if staged else f"{folder}/{uuid.uuid4().hex}"
     waiting, inbox, beats = f"{own}/waiting", f"{own}/inbox", f"{own}/clock"
 
     def catch_up() -> None:
         stream = spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")
-        await_all(start(stream, spark.readStream.schema(schemas.CLOCK).parquet(beats)))
+        with shuffling_into(spark, partitions):
+            queries = start(stream, spark.readStream.schema(schemas.CLOCK).parquet(beats))
+        await_all(queries)
 
     if staged:
         catch_up()
     else:
         files.make_folder(inbox)
         files.make_folder(beats)
-        _in_deliveries(rows, count).write.partitionBy("delivery").parquet(waiting)
+        _in_deliveries(rows, count, partitions).write.partitionBy("delivery").parquet(waiting)
 
     numbers = sorted(int(path.rpartition("=")[2]) for path in files.matching(f"{waiting}/*=*"))
     for number in numbers:
@@ -68,12 +77,10 @@ def replay(rows: DataFrame, folder: str, start: StartJob, silence: timedelta = S
         files.remove(inbox)
 
 
-def _in_deliveries(rows: DataFrame, count: int) -> DataFrame:
+def _in_deliveries(rows: DataFrame, count: int, partitions: int) -> DataFrame:
     """Add ``delivery``, which cuts the rows by arrival into parts of about equal size."""
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
     deliveries = max(
-        int(spark.conf.get(MIN_DELIVERIES, str(_DEFAULT_MIN_DELIVERIES))),
+        int(rows.sparkSession.conf.get(MIN_DELIVERIES, str(_DEFAULT_MIN_DELIVERIES))),
         math.ceil(count / (partitions * _ROWS_PER_PARTITION)),
     )
     timed = rows.withColumn("_arrival", F.unix_micros("arrived_at"))

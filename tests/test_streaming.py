@@ -147,7 +147,7 @@ def test_a_crash_between_two_tables_loses_and_repeats_nothing(store, universe, m
     assert sizes == {"quotes": 3, "features": 2, "regime_contribs": 2, "regime": 2}
 
 
-def test_a_stopped_replay_goes_on_and_a_finished_one_adds_nothing(store):
+def test_a_replay_delivers_each_table_once_through_stops_and_reruns(store):
     ticks = [tick("A", minute, arrives=70) for minute in range(9)]
     rows, starts = local_frame(store.spark, ticks, schemas.QUOTE_HISTORY), itertools.count(1)
 
@@ -163,6 +163,10 @@ def test_a_stopped_replay_goes_on_and_a_finished_one_adds_nothing(store):
         replay(rows, f"{store.root}/replay", start)
         assert store.quotes.read().count() == 9
 
+    next_day = local_frame(store.spark, [tick("A", DAY)], schemas.QUOTE_HISTORY)
+    replay(next_day, f"{store.root}/replay", start)
+    assert store.quotes.read().count() == 10
+
 
 def test_scoring_continues_from_stored_quotes_but_not_from_future_ones(store, universe):
     history = [tick("A", 0, 1), tick("A", 1, 2), tick("A", 400 * DAY, 50)]
