@@ -15,7 +15,7 @@ from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 from marketvane.sources.store import Store
 from marketvane.sources.topics import FolderTopic
 from marketvane.streaming import dashboard, feeds, minutes
-from marketvane.streaming.batches import await_all
+from marketvane.streaming.batches import await_all, stop_between_batches
 from marketvane.streaming.clock import await_watermark, wall_clock
 from marketvane.streaming.consumer import start_consumer, start_features
 from marketvane.streaming.producer import start_producer
@@ -71,7 +71,7 @@ def live_topic_tail(
         await_watermark(consumer.scoring, last_ended)
     finally:
         for query in consumer:
-            query.stop()
+            stop_between_batches(query)
     return store.regime.read()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -53,3 +54,11 @@ def await_all(queries: StreamingQuery | tuple[StreamingQuery, ...]) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+def stop_between_batches(query: StreamingQuery, patience_seconds: float = 3) -> None:
+    """Stop a query, if possible without interrupting a batch that a restart would have to redo."""
+    deadline = time.monotonic() + patience_seconds
+    while query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(0.02)
+    query.stop()
