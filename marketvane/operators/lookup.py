@@ -24,12 +24,14 @@ def lookup(rows: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table of flat rows is small enough to be sent to every executor."""
+    """Whether a table of scalars and arrays of numbers is small enough for every executor."""
     limit = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES))
     row_bytes = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith("array"):
+            row_bytes += _BYTES_PER_FIELD * F.coalesce(F.array_size(name), F.lit(0))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
 
 

@@ -31,6 +31,8 @@ _PREFERRED = {
     # Keep generated methods short enough for the JVM to compile, and reuse them between queries.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Python workers live outside the executor's heap, so their batches must stay small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
