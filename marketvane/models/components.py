@@ -6,19 +6,26 @@ grows with the logarithm of a component's size, and the number of edges never gr
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketvane.operators.lookup import lookup
 from marketvane.scratch import checkpointed
 
+JoinSide = Callable[[DataFrame], DataFrame]
+
+
+def connected_components(pairs: DataFrame, prepare: JoinSide = lookup) -> DataFrame:
+    """``node`` and its component's least node, ``parent``, for all nodes but those least ones.
 
-def connected_components(pairs: DataFrame) -> DataFrame:
-    """``node`` and its component's least node, ``parent``, for all nodes but those least ones."""
+    ``prepare`` readies a table with a row per node for a join in which a hub's edges are split.
+    """
     ends = F.greatest(*pairs.columns).alias("node"), F.least(*pairs.columns).alias("parent")
     edges = pairs.select(*ends).where(F.col("node") != F.col("parent"))
     while True:
-        edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
+        edges = checkpointed(_small_star(checkpointed(_large_star(edges, prepare)), prepare))
         if _is_all_stars(edges):
             return edges
 
@@ -27,16 +34,16 @@ def _least_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, prepare: JoinSide) -> DataFrame:
     """Point every edge past its parent, at the parent's own least parent."""
-    joined = edges.join(lookup(_least_parents(edges).toDF("parent", "least")), "parent", "left")
+    joined = edges.join(prepare(_least_parents(edges).toDF("parent", "least")), "parent", "left")
     return joined.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, prepare: JoinSide) -> DataFrame:
     """Leave every node its least parent, and hang its other parents from that one."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    joined = edges.join(_least_parents(edges), "node")
+    joined = edges.join(prepare(_least_parents(edges)), "node")
     return joined.select(child.alias("node"), F.col("least").alias("parent")).distinct()
 
 
