@@ -67,7 +67,7 @@ def near_duplicate_classes(
     rest = _remaining_meetings(labelled, similarity.agreements, block_texts)
     links = links.union(materialized(_align(rest, texts, similarity)))
 
-    roots = connected_components(links).toDF("doc_id", "root")
+    roots = connected_components(links, materialized).toDF("doc_id", "root")
     classes = distinct.join(roots, "doc_id", "left")
     classes = materialized(classes.select("digest", F.coalesce("root", "doc_id").alias("class_id")))
     return _with_classes(docs, signed.join(classes, "digest"))
@@ -189,7 +189,8 @@ def _remaining_meetings(members: DataFrame, needed: int, block_texts: int) -> Da
         F.ceil(F.count_if(is_stray) / block_texts).alias("stray_parts"),
         F.ceil(F.count_if(~is_stray) / block_texts).alias("usual_parts"),
     )
-    lot, strays = F.xxhash64("doc_id"), F.col("stray_parts")
+    # A block stays together, so a tile names few blocks however many candidates it finds.
+    lot, strays = F.xxhash64("block", "bucket"), F.col("stray_parts")
     part = F.when(is_stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, "usual_parts"))
     reach = strays + F.when(is_stray, F.col("usual_parts")).otherwise(0)
     found = (
