@@ -111,8 +111,9 @@ def fit_lexicon(
 
     draw = F.pmod(F.xxhash64(F.to_json(F.struct("*"))), F.lit(total))
     hits = map_texts("text", _matching(prior, features), "array<struct<term int, value double>>")
-    sample = labelled.where(draw < max_examples).select("toxic", hits.alias("hits"))
-    bias, *weights = _fit_weights(sample.toArrow()[:max_examples], prior)
+    drawn = labelled.withColumn("draw", draw).where(F.col("draw") < max_examples)
+    sample = drawn.select("draw", "toxic", hits.alias("hits")).orderBy("draw", "toxic", "hits")
+    bias, *weights = _fit_weights(sample.limit(max_examples).toArrow(), prior)
     fitted = {term: weight for term, weight in zip(prior.weights, weights, strict=True) if weight}
     return Lexicon(fitted, start.exceptions, bias)
 
