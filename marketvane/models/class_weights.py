@@ -10,12 +10,13 @@ from marketvane.frames import local_frame
 from marketvane.functions.times import minutes
 from marketvane.models.signals import class_names, class_signals, signal_vectors, vector_moments
 from marketvane.operators.baskets import basket_sums, mean_returns
-from marketvane.scratch import checkpointed
+from marketvane.scratch import checkpointed, materialized
 
 BASIS_POINTS = 10_000
 
 _SMALLEST_EIGENVALUE = 1e-12
-_NEWTON_STEPS = 500
+# From this near the minimum, every Newton step comes nearer until rounding stops it.
+_NEWTON_REACH = 0.25
 
 
 def equal_risk_weights(features: DataFrame, universe: DataFrame) -> DataFrame:
@@ -44,14 +45,14 @@ def _equalise_risk(matrix: np.ndarray) -> np.ndarray:
     It is the minimum of the convex function ``x @ matrix @ x / 2 - sum(log(x))``.
     """
     x = np.full(len(matrix), np.sqrt(len(matrix) / matrix.sum()))
-    for _ in range(_NEWTON_STEPS):
+    previous = np.inf
+    while True:
         gradient = matrix @ x - 1 / x
         step = np.linalg.solve(matrix + np.diag(x**-2), gradient)
         distance = np.sqrt(abs(gradient @ step))
-        x -= step / (1 + distance)
-        if distance < 1e-12:
-            break
-    return x
+        if not (distance < previous or previous >= _NEWTON_REACH):
+            return x
+        x, previous = x - step / (1 + distance), distance
 
 
 def predictive_weights(
@@ -59,6 +60,7 @@ def predictive_weights(
 ) -> DataFrame:
     """Ridge regression of the next minute's basket spread, in basis points, on class signals."""
     classes = class_names(universe)
+    features = materialized(features.select("minute_ts", "symbol", "ret_1m", "zret_60m"))
     targets = mean_returns(basket_sums(features, members, ["minute_ts"])).select(
         (F.col("minute_ts") - minutes(1)).alias("minute_ts"),
         (BASIS_POINTS * (F.col("ret_risk_on") - F.col("ret_risk_off"))).alias("target"),

@@ -12,7 +12,6 @@ MEASURES = ("mean_z", "mean_abs_z", "rising_share")
 
 # The clusters stand once all but this share of minutes lie nearest to their own centre.
 _SETTLED_SHARE = 0.005
-_MAX_STEPS = 200
 
 
 def minute_measures(features: DataFrame) -> DataFrame:
@@ -43,7 +42,8 @@ def cluster_minutes(measures: DataFrame, clusters: int = 4) -> DataFrame:
 
     cluster = F.floor((F.col("position") - 1) * clusters / max(count, 1)).cast("int")
     centres, _ = _regroup(points, cluster, cluster)
-    for _ in range(_MAX_STEPS if count else 0):
+    # Every step lowers the scatter, so no assignment can come twice.
+    while count:
         nearest = _nearest(centres)
         next_centres, moved = _regroup(points, cluster, nearest)
         if moved <= _SETTLED_SHARE * count:

@@ -8,7 +8,6 @@ Only the basis's small projected matrices are collected.
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Callable
 
 import numpy as np
@@ -22,7 +21,7 @@ ZERO_LOADING = 1e-8
 
 _TOLERANCE = 1e-9
 _MAX_BASIS = 24
-_MAX_PRODUCTS = 200
+_MAX_PRODUCTS = 1000
 
 
 def factor_loadings(vectors: DataFrame) -> DataFrame:
@@ -82,8 +81,7 @@ def _top_eigenpair(
             state = state.withColumns({"basis": F.array(best), "images": F.array(best_image)})
             residual, width = F.col("images")[0] - eigenvalue * F.col("basis")[0], 1
         direction = residual / length
-    warnings.warn("no single factor dominates; the loadings have not converged", stacklevel=3)
-    return eigenvalue, eigenvector
+    raise ArithmeticError(f"no single factor dominates after {_MAX_PRODUCTS} products")
 
 
 def _best_mix(state: DataFrame, width: int) -> tuple[float, np.ndarray]:

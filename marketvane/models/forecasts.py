@@ -36,7 +36,7 @@ def split_newest_day(examples: DataFrame, time: str) -> tuple[DataFrame, DataFra
 
 def label_examples(regime: DataFrame) -> DataFrame:
     """Each scored minute's ``inputs`` (recent direction and strength) and its ``next_label``."""
-    score = F.least(F.greatest("score", F.lit(-3.0)), F.lit(3.0))
+    score = _clipped(F.col("score"), 3.0)
 
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
         inputs = [
@@ -75,8 +75,9 @@ def predict_labels(model: LogisticRegressionModel, examples: DataFrame) -> DataF
 def volatility_examples(returns: DataFrame) -> DataFrame:
     """Each symbol's log volatility level per block, its ``inputs`` and the ``next_level``.
 
-    The inputs are the level and how far it lies from its own recent means. Each distance is also
-    given clipped, so that the model can treat a bad tick or a frozen feed apart from drift.
+    The inputs are the symbol's usual level, a trailing median, and how far its last blocks lie from
+    that. The distances are clipped, so that a bad tick moves no forecast far; a frozen feed, which
+    tends to stay frozen, has an input of its own.
     """
     level = F.col("current_level")
     levels = (
@@ -86,12 +87,12 @@ def volatility_examples(returns: DataFrame) -> DataFrame:
     )
 
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        gaps = [_trailing_mean(level, window, length) - level for length in (2, 6, 48)]
+        usual = _trailing_median(level, window, 48)
         inputs = [
-            level,
-            *gaps,
-            *(F.least(gap, F.lit(1.0)) for gap in gaps),
-            *(F.greatest(gap, F.lit(-1.0)) for gap in gaps),
+            usual,
+            _clipped(level - usual, 1.0),
+            _clipped(_trailing_median(level, window, 3) - usual, 1.0),
+            F.least(level - usual + 1, F.lit(0.0)),
         ]
         next_ts = F.lead("block_ts").over(window)
         is_adjacent = next_ts == F.col("block_ts") + minutes(BLOCK_MINUTES)
@@ -108,20 +109,46 @@ def volatility_examples(returns: DataFrame) -> DataFrame:
 
 
 def fit_volatility_model(examples: DataFrame) -> LinearRegressionModel:
-    """Ridge regression of the change in level, pooled over symbols and solved in one pass."""
-    change = F.col("next_level") - F.col("current_level")
-    frozen_feed = [math.log(LEVEL_FLOOR)] + [0.0] * 9
-    training = _training_rows(examples, change, [(frozen_feed, 0.0)])
-    return LinearRegression(solver="normal", regParam=0.01).fit(training)
+    """Ridge regression of the next level, pooled over symbols and shrunk towards the mean.
+
+    The last day of the examples decides how far: a model of the days before it keeps the share of
+    its departures from the mean that came true there.
+    """
+    earlier, held_out = split_newest_day(examples, "block_ts")
+    trust = 1.0
+    if (mean := earlier.agg(F.avg("current_level")).first()[0]) is not None:
+        tried = predict_volatility(_fit_levels(earlier, trust), held_out)
+        foreseen, seen = F.col("predicted_level") - mean, F.col("next_level") - mean
+        share = tried.agg(F.try_divide(F.sum(foreseen * seen), F.sum(foreseen**2))).first()[0]
+        trust = trust if share is None else min(max(share, 0.0), 1.0)
+    return _fit_levels(examples, trust)
 
 
 def predict_volatility(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
     """The ``predicted_level`` of the block after each example."""
-    predicted = (F.col("current_level") + F.col("prediction")).alias("predicted_level")
+    predicted = F.col("prediction").alias("predicted_level")
     scored = model.transform(_with_features(examples))
     return scored.select("symbol", "block_ts", "current_level", "next_level", predicted)
 
 
+def _fit_levels(examples: DataFrame, trust: float) -> LinearRegressionModel:
+    """The model is linear, so shrinking its labels shrinks its forecasts alike."""
+    mean = examples.agg(F.avg("current_level")).first()[0] or math.log(LEVEL_FLOOR)
+    shrunk = mean + trust * (F.col("next_level") - mean)
+    training = _training_rows(examples, shrunk, [([mean, 0.0, 0.0, 0.0], mean)])
+    return LinearRegression(solver="normal", regParam=0.01).fit(training)
+
+
+def _clipped(value: Column, limit: float) -> Column:
+    return F.least(F.greatest(value, F.lit(-limit)), F.lit(limit))
+
+
+def _trailing_median(value: Column, window: WindowSpec, length: int) -> Column:
+    ordered = F.sort_array(F.collect_list(value).over(window.rowsBetween(1 - length, 0)))
+    lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - less, 1)) for less in (1, 0))
+    return (lower + upper) / 2
+
+
 def _trailing_mean(value: Column, window: WindowSpec, length: int) -> Column:
     return F.avg(value).over(window.rowsBetween(1 - length, 0))
 

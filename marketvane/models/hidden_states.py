@@ -47,10 +47,15 @@ class HiddenModel(NamedTuple):
     variances: np.ndarray
 
 
-def daily_sequences(signals: DataFrame) -> tuple[list[str], DataFrame]:
-    """The classes that have a signal, and one row per day with its minutes and their vectors."""
+def daily_sequences(
+    signals: DataFrame, classes: list[str] | None = None
+) -> tuple[list[str], DataFrame]:
+    """The classes, and one row per day with its minutes and their vectors.
+
+    Give the ``classes`` of a fitted model to apply it. The default is all that have a signal.
+    """
     signals = checkpointed(signals.dropna())
-    classes = class_names(signals)
+    classes = class_names(signals) if classes is None else classes
     cores = signals.sparkSession.sparkContext.defaultParallelism
     days = (
         signal_vectors(signals, classes, missing=math.nan)
@@ -61,10 +66,11 @@ def daily_sequences(signals: DataFrame) -> tuple[list[str], DataFrame]:
     return classes, checkpointed(days.repartition(cores))
 
 
-def fit_hidden_model(
-    classes: list[str], days: DataFrame, tolerance: float = 1e-3, max_steps: int = 50
-) -> HiddenModel:
-    """Improve the model until a step gains less than ``tolerance`` log-likelihood per minute."""
+def fit_hidden_model(classes: list[str], days: DataFrame, tolerance: float = 1e-3) -> HiddenModel:
+    """Improve the model until a step gains less than ``tolerance`` log-likelihood per minute.
+
+    The floor on the variances bounds the likelihood, so that step always comes.
+    """
     prior = model = HiddenModel(
         classes,
         start=np.full(_STATES, 1 / _STATES),
@@ -72,8 +78,8 @@ def fit_hidden_model(
         means=np.outer([0.7, 0.0, -0.7], np.ones(len(classes))),
         variances=np.full((_STATES, len(classes)), 0.5),
     )
-    best = -math.inf
-    for _ in range(max_steps if classes else 0):
+    best, gain = -math.inf, math.inf
+    while classes and gain >= tolerance:
         totals = (
             days.select("signals")
             .mapInPandas(partial(_expected_counts, model=model), _SUMS_SCHEMA)
@@ -85,19 +91,21 @@ def fit_hidden_model(
         sums = {name: cells["sum"].to_numpy() for name, cells in totals.groupby("name")}
         model = _reestimate(sums, prior)
         likelihood = sums["likelihood"][0] / sums["minutes"][0]
-        if likelihood - best < tolerance:
-            break
-        best = likelihood
+        best, gain = likelihood, likelihood - best
     return model
 
 
 def regime_probabilities(model: HiddenModel, days: DataFrame) -> DataFrame:
-    """Each minute's state probabilities given its whole day, and the odds of leaving the state."""
+    """Each minute's state probabilities given its day so far, and the odds of leaving the state.
+
+    Later minutes play no part, so under one model these are what a live label would have shown.
+    """
     names = [f"p_{label.lower()}" for label in LABELS]
 
     def decode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for day in (day for batch in batches for day in batch.itertuples()):
-            states, _, _ = _forward_backward(day.signals.reshape(len(day.minutes), -1), model)
+            fit, _ = _state_fit(day.signals.reshape(len(day.minutes), -1), model)
+            states, _ = _forward(fit, model)
             yield pd.DataFrame(states, columns=names).assign(
                 minute_ts=day.minutes,
                 regime=np.array(LABELS)[states.argmax(axis=1)],
@@ -124,21 +132,45 @@ def describe_model(spark: SparkSession, model: HiddenModel) -> DataFrame:
     return local_frame(spark, rows, MODEL_SCHEMA)
 
 
-def _forward_backward(
-    signals: np.ndarray, model: HiddenModel
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """One day's state probabilities per minute, expected switches and log-likelihood."""
+def load_model(spark: SparkSession, path: str) -> HiddenModel:
+    """The model whose ``describe_model`` rows were saved as Parquet."""
+    rows = sorted(spark.read.parquet(path).collect(), key=lambda row: LABELS.index(row.regime))
+    classes = sorted(rows[0].signal_mean)
+    return HiddenModel(
+        classes,
+        start=np.array([row.start_probability for row in rows]),
+        switching=np.array([[row.switch_to[label] for label in LABELS] for row in rows]),
+        means=np.array([[row.signal_mean[name] for name in classes] for row in rows]),
+        variances=np.array([[row.signal_variance[name] for name in classes] for row in rows]),
+    )
+
+
+def _state_fit(signals: np.ndarray, model: HiddenModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each minute's density under each state, relative to the best, and the log of that best."""
     misfit = (signals[:, None] - model.means) ** 2 / model.variances
     log_fit = -0.5 * np.nansum(misfit + np.log(2 * np.pi * model.variances), axis=2)
     peaks = log_fit.max(axis=1, keepdims=True)
-    fit = np.exp(log_fit - peaks)
+    return np.exp(log_fit - peaks), peaks
 
-    past, future, scales = np.empty_like(fit), np.ones_like(fit), np.empty(len(fit))
+
+def _forward(fit: np.ndarray, model: HiddenModel) -> tuple[np.ndarray, np.ndarray]:
+    """The state probabilities given the minutes so far, and how well each minute was foreseen."""
+    past, scales = np.empty_like(fit), np.empty(len(fit))
     belief = model.start
     for minute in range(len(fit)):
         scales[minute] = belief @ fit[minute]
         past[minute] = belief * fit[minute] / scales[minute]
         belief = past[minute] @ model.switching
+    return past, scales
+
+
+def _forward_backward(
+    signals: np.ndarray, model: HiddenModel
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """One day's state probabilities given all of it, expected switches and log-likelihood."""
+    fit, peaks = _state_fit(signals, model)
+    past, scales = _forward(fit, model)
+    future = np.ones_like(fit)
     fit /= scales[:, None]
     for minute in range(len(fit) - 1, 0, -1):
         future[minute - 1] = model.switching @ (fit[minute] * future[minute])

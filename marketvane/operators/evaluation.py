@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketvane.functions.numbers import or_zero
@@ -72,11 +72,8 @@ def forward_returns(minutes: DataFrame, horizons: Sequence[int] = (1, 5, 15)) ->
 
 def backtest(minutes: DataFrame) -> DataFrame:
     """The equity curve, without costs, of holding the basket that the previous label calls for."""
-    after_on = F.col("previous_label") == RISK_ON
-    after_off = F.col("previous_label") == RISK_OFF
-    holding = F.when(after_on, RISK_BASKET).when(after_off, DEFENSIVE_BASKET).otherwise(CASH)
-    held_return = F.when(after_on, F.col("ret_risk_on")).when(after_off, F.col("ret_risk_off"))
-    earned = F.coalesce(held_return, F.lit(0.0))
+    holding = _by_previous_label(F.lit(RISK_BASKET), F.lit(DEFENSIVE_BASKET)).otherwise(CASH)
+    earned = _earned()
     return (
         with_previous_label(minutes)
         .settled(checkpointed)
@@ -86,6 +83,35 @@ def backtest(minutes: DataFrame) -> DataFrame:
     )
 
 
+def walk_forward(labels: DataFrame, returns: DataFrame) -> DataFrame:
+    """Backtest each profile's ``labels`` by day, and choose the best so far for the next day.
+
+    ``past_return`` compounds the days before, so the choice never sees the ``day_return`` that it
+    is judged by. The first day has no past and no row. A tie goes to the least name.
+    """
+    held = Series.by_calendar(labels, ["profile_name"]).with_shifted(previous_label=("label", -1))
+    # Multiplying in time order gives profiles that always agreed exactly the same return.
+    earnings = F.sort_array(F.collect_list(F.struct("minute_ts", _earned().alias("earned"))))
+    growth = F.aggregate(earnings, F.lit(1.0), lambda level, minute: level * (1 + minute.earned))
+    before = Window.partitionBy("profile_name").orderBy("trade_date")
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    best_first = Window.partitionBy("trade_date").orderBy(F.desc("past_return"), "profile_name")
+    return (
+        held.frame()
+        .join(returns, "minute_ts", "left")
+        .groupBy(F.to_date("minute_ts").alias("trade_date"), "profile_name")
+        .agg(growth.alias("growth"))
+        .select(
+            "trade_date",
+            "profile_name",
+            (F.product("growth").over(before) - 1).alias("past_return"),
+            (F.col("growth") - 1).alias("day_return"),
+        )
+        .where(F.col("past_return").isNotNull())
+        .withColumn("chosen", F.row_number().over(best_first) == 1)
+    )
+
+
 def rolling_correlation(returns: DataFrame, preceding: int = 60) -> DataFrame:
     """Correlation and beta of the defensive basket on the risk basket, over minutes with both."""
     risk, defensive = "ret_risk_on", "ret_risk_off"
@@ -106,3 +132,13 @@ def rolling_correlation(returns: DataFrame, preceding: int = 60) -> DataFrame:
     pairs = checkpointed(returns.where(F.col(risk).isNotNull() & F.col(defensive).isNotNull()))
     rolled = Series.by_calendar(pairs).with_windows(compute, before=preceding).frame()
     return rolled.select("minute_ts", "pair_count", "correlation", "beta")
+
+
+def _by_previous_label(after_on: Column, after_off: Column) -> Column:
+    label = F.col("previous_label")
+    return F.when(label == RISK_ON, after_on).when(label == RISK_OFF, after_off)
+
+
+def _earned() -> Column:
+    held_return = _by_previous_label(F.col("ret_risk_on"), F.col("ret_risk_off"))
+    return F.coalesce(held_return, F.lit(0.0))

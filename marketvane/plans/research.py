@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketvane.models.analogs import nearest_analogs
 from marketvane.operators import attribution, bars, baskets, evaluation, risk
 from marketvane.operators.features import build_returns
 from marketvane.operators.quantiles import score_percentiles
+from marketvane.operators.rescoring import sweep_settings
+from marketvane.operators.universe import all_profiles
 from marketvane.plans.common import Market
+from marketvane.scratch import checkpointed
 
 
 def price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +63,21 @@ def regime_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.backtest(_scored_minutes(Market(spark, data_dir)))
 
 
+def walk_forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's settings profile, chosen by earlier days only, beside what all of them earned."""
+    market = Market(spark, data_dir)
+    # Volatility plays no part in a label.
+    profiles = all_profiles(market.score_settings.withColumn("vol_window", F.lit(0)))
+    labels = sweep_settings(market.quotes, market.universe, profiles).drop("score", "mean_vol")
+    returns = baskets.mean_returns(baskets.return_sums(market.quotes, market.basket_members))
+    return evaluation.walk_forward(checkpointed(labels), checkpointed(returns))
+
+
+def regime_analogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every minute, the earlier half hour whose scores were most alike, and what followed."""
+    return nearest_analogs(Market(spark, data_dir).regime())
+
+
 def orientation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instruments whose orientation contradicts how they move with the rest of the score."""
     market = Market(spark, data_dir)

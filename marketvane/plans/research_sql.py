@@ -6,9 +6,11 @@ from marketvane.plans.common_sql import (
     HISTORY_REGIME,
     HISTORY_RETURNS,
     SYMBOL_SHARES,
+    TERM,
     USABLE_QUOTES,
     basket_means_of,
     returns_of,
+    zscore_over,
 )
 from marketvane.plans.reports_sql import BASKET_CURVES
 
@@ -118,6 +120,40 @@ earned AS (
 SELECT *, product(1 + strategy_return) OVER (ORDER BY minute_ts) AS equity FROM earned
 """
 
+WALK_FORWARD_SELECTION = f"""
+WITH {HISTORY_RETURNS}, {basket_means_of("ticks")},
+profiles AS (
+    SELECT profile_name, coalesce(z_window, 60) AS z_rows,
+        coalesce(hi_threshold, 0.5) AS high, coalesce(lo_threshold, -0.5) AS low
+    FROM score_settings WHERE z_rows >= 0
+),
+features AS (
+    SELECT *, {zscore_over("z")} AS zret_60m FROM ticks, profiles
+    WINDOW z AS (PARTITION BY profile_name, symbol ORDER BY n ROWS z_rows PRECEDING)
+    QUALIFY ret_1m IS NOT NULL
+),
+scores AS (
+    SELECT profile_name, minute_ts, high, low,
+        lag(sum({TERM})) OVER (PARTITION BY profile_name ORDER BY minute_ts) AS signal
+    FROM features LEFT JOIN universe ON name = symbol GROUP BY profile_name, minute_ts, high, low
+),
+days AS (
+    SELECT minute_ts::DATE AS trade_date, profile_name, product(1 + coalesce(CASE
+        WHEN signal >= high THEN ret_risk_on WHEN signal <= low THEN ret_risk_off
+    END, 0) ORDER BY minute_ts) AS growth
+    FROM scores JOIN basket_means USING (minute_ts) GROUP BY ALL
+),
+judged AS (
+    SELECT trade_date, profile_name, product(growth) OVER (
+        PARTITION BY profile_name ORDER BY trade_date
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) - 1 AS past_return, growth - 1 AS day_return
+    FROM days QUALIFY past_return IS NOT NULL
+)
+SELECT *, row_number() OVER best_first = 1 AS chosen FROM judged
+WINDOW best_first AS (PARTITION BY trade_date ORDER BY past_return DESC, profile_name)
+"""
+
 ORIENTATION_CHECK = f"""
 WITH {HISTORY_REGIME}, {SYMBOL_SHARES},
 beside AS (

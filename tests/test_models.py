@@ -17,6 +17,8 @@ from marketvane.models.class_weights import equal_risk_weights
 from marketvane.models.components import connected_components
 from marketvane.models.factor import factor_loadings
 from marketvane.models.garch import fit_garch
+from marketvane.models.peers import nearest_peers
+from marketvane.models.signals import class_names, class_signals, signal_vectors, vector_moments
 from marketvane.operators.features import build_returns
 from marketvane.operators.scoring import LABELS, score_quotes
 from marketvane.plans import common_sql, modelling
@@ -241,7 +243,7 @@ def test_every_block_with_a_successor_gets_a_volatility_forecast(result, data_di
     assert_same_rows(pa.table(found), pa.table(expected))
 
 
-@pytest.mark.parametrize("market", ["sample"])
+@on_both_markets
 @pytest.mark.parametrize("plan", ["volatility_forecast"])
 def test_the_volatility_forecast_beats_simple_guesses(result, data_dir):
     assert_beats_simple_guesses(as_pandas(result), data_dir)
@@ -269,16 +271,59 @@ def test_hidden_regimes_point_the_same_way_as_the_score(result, data_dir):
     assert np.corrcoef(found.p_risk_on - found.p_risk_off, found.score)[0, 1] > 0.5
 
 
+@on_both_markets
+@pytest.mark.parametrize("plan", ["regime_analogs"])
+def test_every_analog_is_the_nearest_earlier_path(result, data_dir):
+    scores = select(data_dir, "FROM regime").set_index("minute_ts").score.sort_index()
+
+    def around(offsets: range) -> pd.DataFrame:
+        return pd.DataFrame({step: scores.shift(-step, "min") for step in offsets}, scores.index)
+
+    paths, outcomes = around(range(-29, 1)).dropna(), around(range(1, 16)).mean(axis=1)
+    found, gap = as_pandas(result).set_index("minute_ts").sort_index(), pd.Timedelta(minutes=45)
+    assert len(found) and list(found.index) == list(paths[paths.index[0] + gap :].index)
+    for row in found.itertuples():
+        distances = ((paths[: row.Index - gap] - paths.loc[row.Index]) ** 2).sum(axis=1) ** 0.5
+        assert row.distance == pytest.approx(distances.min()) == distances[row.analog_ts]
+    np.testing.assert_allclose(found.score, scores[found.index], atol=1e-12)
+    np.testing.assert_allclose(found.score_after, outcomes[found.analog_ts], atol=1e-12)
+    assert result["score_after"].null_count == found.score_after.isna().sum()
+
+
+def test_a_saved_hidden_model_gives_the_same_odds_without_later_minutes(spark, store, data_dirs):
+    market, is_early = Market(spark, data_dirs["awkward"]), F.col("minute_ts") < at(6 * DAY + 60)
+    first = modelling.hidden_regimes(spark, market.folder, store_dir=store.root)
+    model = hidden_states.load_model(spark, store.model_paths("hidden_regimes")[-1])
+    signals = class_signals(market.features().where(is_early), market.universe)
+    _, days = hidden_states.daily_sequences(signals, model.classes)
+    assert_same_rows(hidden_states.regime_probabilities(model, days), first.where(is_early))
+
+
+def test_moments_of_very_many_classes(spark):
+    matrix = np.random.default_rng(3).normal(size=(6, 1200))
+    rows = [(at(minute), f"{n:04d}", signal) for (minute, n), signal in np.ndenumerate(matrix)]
+    signals = local_frame(spark, rows, "minute_ts timestamp, asset_class string, signal double")
+    _, means, covariance = vector_moments(signal_vectors(signals, class_names(signals)), 1200)
+    np.testing.assert_allclose(means, matrix.mean(axis=0), atol=1e-12)
+    np.testing.assert_allclose(covariance, np.cov(matrix.T, bias=True), atol=1e-12)
+
+
+def test_loadings_that_have_not_converged_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("marketvane.models.factor._MAX_PRODUCTS", 1)
+    with pytest.raises(ArithmeticError, match="no single factor"):
+        factor_loadings(as_vectors(spark, sector_matrix(sectors=3, size=2)))
+
+
 def test_many_small_tiles_give_the_same_peers_and_groups(spark):
     matrix = sector_matrix(sectors=6, size=12)
     vectors = as_vectors(spark, matrix)
-    assert_true_peers(as_pandas(similarity.nearest_peers(vectors, tile_symbols=8)), matrix)
+    assert_true_peers(as_pandas(nearest_peers(vectors, tile_symbols=8)), matrix)
     assert_true_groups(as_pandas(similarity.linked_groups(vectors, tile_symbols=8)), matrix)
 
 
 def test_hashing_finds_nearly_all_peers_with_their_exact_similarity(spark):
     matrix = sector_matrix(sectors=20, size=6)
-    peers = similarity.nearest_peers(as_vectors(spark, matrix), tile_symbols=4)
+    peers = nearest_peers(as_vectors(spark, matrix), tile_symbols=4)
     found, links = as_pandas(peers), links_of(matrix)
     true_peers = links.sort_values("similarity").groupby("symbol").tail(5)
     assert len(found.merge(true_peers, on=["symbol", "peer"])) >= 0.95 * len(true_peers)
