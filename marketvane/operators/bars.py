@@ -85,7 +85,7 @@ def closes_before_gaps(closes: DataFrame, grid: DataFrame) -> DataFrame:
 def carry_prices_forward(quotes: DataFrame) -> DataFrame:
     """Each symbol's last known price and its age, on every grid minute of its lifetime."""
     grid = minute_grid(quotes)
-    closes = minute_closes(quote_series(quotes)).frame()
+    closes = minute_closes(quote_series(quotes).with_long_series_saved()).frame()
 
     def slots(first: Column, last: Column, step: int = 1) -> Column:
         return F.explode(F.sequence(first, last, F.lit(step).cast("long")))

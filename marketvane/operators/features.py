@@ -45,7 +45,8 @@ def numbered_returns(quotes: DataFrame) -> DataFrame:
     """Each symbol's returns, with their ``position`` from 1."""
     # Every nonzero price gives the next quote a return, so returns can be counted beforehand.
     position = Total(F.sum, (F.col("price") != 0).cast("long"), inclusive=False)
-    ticks = quote_series(quotes).with_windows(add_return, before=1, running={"position": position})
+    prices = quote_series(quotes).with_long_series_saved()
+    ticks = prices.with_windows(add_return, before=1, running={"position": position})
     returns = ticks.frame().where(F.col("ret_1m").isNotNull())
     return returns.select("symbol", "minute_ts", "position", "ret_1m")
 
@@ -85,6 +86,14 @@ def past_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
     return marked.where(mark.isNull() | (F.col("minute_ts") > mark)).select(*rows.columns)
 
 
+def with_tails(quotes: DataFrame, marks: DataFrame, history_rows: int) -> DataFrame:
+    """The quotes after their symbol's mark, and every symbol's last ``history_rows`` up to it."""
+    marked = quotes.join(lookup(marks), "symbol", "left")
+    is_old = (F.col("minute_ts") <= F.col("high_water_mark")).eqNullSafe(True)
+    tails = last_quotes(marked.where(is_old).select(*QUOTE_COLUMNS), history_rows)
+    return tails.union(marked.where(~is_old).select(*QUOTE_COLUMNS))
+
+
 def with_needed_history(quotes: DataFrame, is_old: Column, history_rows: int) -> DataFrame:
     """The quotes that are not old, and the last ``history_rows`` old ones of their symbols.
 

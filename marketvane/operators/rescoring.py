@@ -82,6 +82,7 @@ def score_with_past_weights(
     is_edit = F.col("edited").isNotNull()
     prices = (
         quote_series(quotes.unionByName(edits, allowMissingColumns=True))
+        .with_long_series_saved()
         .with_running(in_force=Total(F.max, F.when(is_edit, F.struct("minute_ts", "edited"))))
         .where(~is_edit)
     )
@@ -101,8 +102,9 @@ def score_timeframes(
     settings: ScoreSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Score the closes of bars of each length in minutes, so a symbol counts once per bar."""
+    prices = quote_series(quotes).with_long_series_saved()
     contribs = (
-        series_features(closing_prices(quote_series(quotes), bar_lengths), settings)
+        series_features(closing_prices(prices, bar_lengths), settings)
         .join(exposures(universe), "symbol", "left")
         .withColumn("contrib", times_exposure("zret_60m"))
     )

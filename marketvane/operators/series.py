@@ -27,7 +27,7 @@ _BLOCKS_PER_PARTITION = 8
 _MAX_BLOCKS = 50_000
 _SAMPLES_PER_BLOCK = 20
 
-_BLOCK, _COPY, _LENT, _TIME = "_block", "_copy", "_lent", "_time"
+_BLOCK, _COPY, _LENT, _LONG, _TIME = "_block", "_copy", "_lent", "_long", "_time"
 
 
 class Total(NamedTuple):
@@ -119,7 +119,7 @@ class Series:
 
     def frame(self) -> DataFrame:
         """The rows, without the columns that kept track of blocks."""
-        return self.rows.drop(_BLOCK, _COPY, _TIME)
+        return self.rows.drop(_BLOCK, _COPY, _LONG, _TIME)
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Series:
         """Add columns or drop rows. ``change`` must keep the columns that it does not know."""
@@ -133,6 +133,18 @@ class Series:
         """Save the work done so far if the next step would otherwise repeat it."""
         return self if self.is_cut is None else self.transform(save)
 
+    def with_long_series_saved(self) -> Series:
+        """Save the rows of the series that are cut, ahead of several steps.
+
+        What blocks lend each other then comes from that copy, and all steps together scan the
+        source just once more.
+        """
+        if self.is_cut is None:
+            return self
+        long = materialized(self.rows.where(self.is_cut)).withColumn(_LONG, F.lit(True))
+        short = self.rows.where(~self.is_cut).withColumn(_LONG, F.lit(False))
+        return replace(self, rows=short.union(long), keys=(*self.keys, _LONG), is_cut=F.col(_LONG))
+
     def with_windows(
         self,
         compute: Callable[[DataFrame, WindowSpec], DataFrame],

@@ -8,6 +8,7 @@ from marketvane.operators.lookup import MAX_BROADCAST_BYTES, fits_broadcast
 from marketvane.operators.messages import accepted, decode_messages
 from marketvane.operators.quotes import last_quotes
 from marketvane.operators.scoring import contributions, score_quotes
+from marketvane.plans.catalog import all_plans
 from marketvane.plans.common import Market
 from tests.rows import universe_of
 
@@ -40,6 +41,15 @@ def test_cutting_a_hot_symbol_keeps_the_work_in_the_jvm(strained, data_dirs, exp
     assert "Python" not in plan and "parseJson" not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["regime_point_in_time", "regime_by_timeframe", "price_grid", "ewma_volatility"]
+)
+def test_chained_steps_over_cut_series_do_not_rescan_the_quotes(strained, data_dirs, explain, name):
+    plan = explain(all_plans()[name](strained, data_dirs["sample"]), "formatted")
+    assert "_block" in plan
+    assert 1 <= plan.count("quote_history.parquet") <= 2
+
+
 def test_filters_and_columns_reach_the_scan(sample, explain):
     plan = explain(sample.features(), "formatted")
     assert "LessThan(price,Infinity)" in plan and "IsNotNull(symbol)" in plan
