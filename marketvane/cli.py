@@ -7,13 +7,13 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import UTC, datetime, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketvane import schemas
-from marketvane.jobs import backfill, maintenance, refresh, reports
+from marketvane.jobs import backfill, curves, maintenance, refresh, reports
 from marketvane.operators.messages import encode_quotes
 from marketvane.plans.catalog import all_plans
 from marketvane.plans.ingestion import REPLAY_PROVIDER
@@ -21,10 +21,18 @@ from marketvane.session import build_session
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 from marketvane.sources.config_file import Config, read_config
 from marketvane.sources.store import Store
-from marketvane.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
+from marketvane.sources.topics import (
+    DEFAULT_TOPIC,
+    EARLIEST,
+    LATEST,
+    FolderTopic,
+    KafkaTopic,
+    Topic,
+)
 from marketvane.streaming.batches import await_all
 from marketvane.streaming.clock import wall_clock
 from marketvane.streaming.consumer import start_consumer
+from marketvane.streaming.dashboard import announce
 from marketvane.streaming.producer import DEFAULT_PROVIDER, start_producer
 
 _FORMATS = ("parquet", "orc", "json", "csv")
@@ -54,9 +62,10 @@ class Job:
 
     @property
     def topic(self) -> Topic:
+        start = getattr(self.options, "start", LATEST)
         if self.options.topic_dir:
-            return FolderTopic(self.spark, self.options.topic_dir)
-        return KafkaTopic(self.spark, self.options.servers, self.options.topic)
+            return FolderTopic(self.spark, self.options.topic_dir, start)
+        return KafkaTopic(self.spark, self.options.servers, self.options.topic, start)
 
     def so_far(self, quotes: DataFrame) -> DataFrame:
         """``quotes`` without future-dated ones, which would pass for the newest minute."""
@@ -74,15 +83,9 @@ def _produce(job: Job) -> None:
 
 
 def _consume(job: Job) -> None:
-    """Store and score quote messages, closing minutes by the real clock."""
-
-    def announce(scores: DataFrame, _: str) -> None:
-        newest = scores.orderBy("minute_ts", ascending=False)
-        for row in newest.selectExpr("string(minute_ts)", "score", "label").take(1):
-            print(f"{row.minute_ts} {row.score:+.3f} {row.label}", flush=True)
-
+    """Store and score quote messages, and print each minute as the real clock closes it."""
     consumer = start_consumer(
-        job.topic.stream(),
+        job.topic.stream(job.store.topic_position),
         wall_clock(job.spark),
         job.store,
         job.config.universe,
@@ -90,7 +93,7 @@ def _consume(job: Job) -> None:
         every=job.options.every,
         grace=timedelta(seconds=job.options.grace_seconds),
         history_until=job.now,
-        on_scores=announce,
+        on_scores=announce(job.store, partial(print, flush=True)),
     )
     await_all(consumer)
 
@@ -116,10 +119,15 @@ def _backfill(job: Job) -> DataFrame:
 
 
 def _refresh(job: Job) -> DataFrame:
-    """Append the features of new quotes, then score the newest minute."""
+    """Append the features of new quotes, then score every minute that has no score yet."""
     extend = refresh.refresh_features if job.options.quick else refresh.refresh_features_exactly
-    extend(job.store, job.settings, job.so_far(job.store.quotes.read()))
-    return refresh.score_latest(job.store, job.config.universe, job.settings)
+    extend(job.store, job.settings, job.now)
+    return refresh.score_pending(job.store, job.config.universe, job.settings).orderBy("minute_ts")
+
+
+def _curves(job: Job) -> DataFrame:
+    """Extend the stored basket curves by the minutes that have been quoted since."""
+    return curves.extend_curves(job.store, job.config.basket_members, job.now).orderBy("minute_ts")
 
 
 def _restate(job: Job) -> DataFrame:
@@ -164,6 +172,11 @@ def _check(job: Job) -> DataFrame:
     return maintenance.check_store(job.store).orderBy("trade_date")
 
 
+def _sql(job: Job) -> DataFrame:
+    """Query quotes, features, regime_contribs and regime in Spark SQL."""
+    return job.store.register().spark.sql(job.options.statement)
+
+
 def _run(job: Job) -> DataFrame:
     """Run one of the ready-made plans over a data folder."""
     plan = all_plans()[job.options.plan]
@@ -207,7 +220,11 @@ def build_parser() -> argparse.ArgumentParser:
     produce.add_argument("--responses", required=True, help="the folder where responses land")
     produce.add_argument("--format", choices=["parquet", "orc", "json"], default="parquet")
     produce.add_argument("--provider", default=DEFAULT_PROVIDER, help="the messages' provider tag")
-    command(_consume, store, config, topic, trigger).add_argument(
+    consume = command(_consume, store, config, topic, trigger)
+    consume.add_argument(
+        "--start", choices=[EARLIEST, LATEST], default=LATEST, help="where to join a topic at first"
+    )
+    consume.add_argument(
         "--grace-seconds", type=float, default=5, help="how long a minute stays open after its end"
     )
     command(_republish, store, topic)
@@ -218,6 +235,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_refresh, store, config, result).add_argument(
         "--quick", action="store_true", help="read only a short look-back; windows may be cut short"
     )
+    command(_curves, store, config, result)
     command(_restate, store, config, result).add_argument(
         "--since", type=_utc_time, help="the first minute to rescore; default: all"
     )
@@ -231,6 +249,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     command(_summary, store, result)
     command(_check, store, result)
+    command(_sql, store, result).add_argument("statement", help="such as 'SELECT * FROM regime'")
     run = command(_run, result)
     run.add_argument("plan", choices=sorted(all_plans()), metavar="PLAN", help="%(choices)s")
     run.add_argument("--data", required=True, help="the folder of input tables")

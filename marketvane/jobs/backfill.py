@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketvane.frames import dates_of
 from marketvane.operators.features import build_features, features_since
 from marketvane.operators.quotes import usable_quotes
 from marketvane.operators.rescoring import compare_regimes
-from marketvane.operators.scoring import contributions, score_minutes, score_quotes
-from marketvane.scratch import checkpointed
+from marketvane.operators.scoring import contributions, score_minutes
+from marketvane.scratch import checkpointed, materialized
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 from marketvane.sources.store import Store
-from marketvane.sources.table import input_tag
+from marketvane.sources.table import Table, input_tag
 
 # Two sums of the same terms in another order differ by less than this.
-_SCORE_NOISE = 1e-11
+_NOISE = 1e-11
 
 
 def backfill(
@@ -53,21 +53,41 @@ def restate(
     settings: ScoreSettings = DEFAULT_SETTINGS,
     since: datetime | None = None,
 ) -> DataFrame:
-    """Rescore ``quotes``, late ones included, and merge the result into the regime table.
+    """Recompute from ``quotes``, late ones included, and merge into all three derived tables.
 
-    With ``since``, only minutes from then on are rescored, still with full-length windows. Only
-    days on which something changed are rewritten. Returns old and new results side by side.
+    With ``since``, only minutes from then on are recomputed, still with full-length windows. Only
+    days on which something changed are rewritten. Returns old and new scores side by side.
     """
-    stored = store.regime.read()
+    before = store.regime.read()
     if since is None:
-        restated = score_quotes(quotes, universe, settings)
+        features = build_features(quotes, settings)
     else:
-        contribs = contributions(features_since(quotes, since, settings), universe)
-        untouched = stored.where(F.col("minute_ts") < since)
-        restated = score_minutes(contribs, settings).unionByName(untouched)
-    compared = checkpointed(compare_regimes(stored, restated, "live"))
-    has_moved = F.abs(F.col("score") - F.col("live_score")) > _SCORE_NOISE
-    if days := dates_of(compared.where(F.col("label_changed") | has_moved)):
-        scores = compared.where(F.col("label").isNotNull() & F.to_date("minute_ts").isin(days))
-        store.regime.replace_days(scores, days)
-    return compared
+        features = features_since(quotes, since, settings)
+    _merge_days(store.features, materialized(features), since)
+    contribs = contributions(store.features.read_since(since), universe)
+    _merge_days(store.contributions, contribs, since)
+    scores = score_minutes(store.contributions.read_since(since), settings)
+    _merge_days(store.regime, checkpointed(scores), since)
+    return compare_regimes(before, store.regime.read(), "live")
+
+
+def _merge_days(table: Table, rows: DataFrame, since: datetime | None) -> None:
+    """Make ``rows`` the table's content from ``since`` on, by rewriting the days that differ."""
+    measures = [name for name, kind in rows.dtypes if kind == "double"]
+    others = [name for name in rows.columns if name not in measures]
+    identity = F.hash(*others, *map(F.isnull, measures))
+
+    def totals(side: DataFrame, name: str) -> DataFrame:
+        sums = F.array(*(F.sum(measure) for measure in measures)).alias("sums")
+        return side.groupBy("minute_ts").agg(F.sum(identity).alias("identity"), sums).alias(name)
+
+    def is_close(old: Column, new: Column) -> Column:
+        is_near = F.abs(old - new) <= _NOISE * (1 + F.least(F.abs(old), F.abs(new)))
+        return old.eqNullSafe(new) | is_near
+
+    are_close = F.array_min(F.zip_with("old.sums", "new.sums", is_close))
+    is_same = (F.col("old.identity") == F.col("new.identity")) & are_close
+    minutes = totals(table.read_since(since), "old").join(totals(rows, "new"), "minute_ts", "full")
+    if days := dates_of(minutes.where(~is_same.eqNullSafe(True))):
+        untouched = table.read(days).where(F.col("minute_ts") < F.lit(since))
+        table.replace_days(rows.where(F.to_date("minute_ts").isin(days)).union(untouched), days)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from marketvane import schemas
 from marketvane.frames import cached, dates_of, time_bounds
 from marketvane.operators.messages import accepted, rejected, triage_messages
 from marketvane.operators.quotes import QUOTE_COLUMNS, is_usable, split_tails
-from marketvane.operators.scoring import score_minutes
 from marketvane.operators.universe import merge_entries
 from marketvane.scratch import checkpointed
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
@@ -25,6 +23,23 @@ INSTRUMENTS = (
     "effective_at timestamp, outcome string, entry_id bigint, change_id bigint"
 )
 
+_RECONCILIATION = """
+SELECT minute_ts,
+    count_if(origin = 'quotes') AS quote_rows,
+    count_if(origin = 'features') AS feature_rows,
+    count_if(origin = 'regime_contribs') AS contrib_rows,
+    count_if(origin = 'regime') AS regime_rows,
+    sum(amount) FILTER (WHERE origin = 'regime_contribs') AS contrib_sum,
+    sum(amount) FILTER (WHERE origin = 'regime') AS score
+FROM (
+    SELECT minute_ts, 'regime' AS origin, score AS amount FROM regime
+    UNION ALL SELECT minute_ts, 'regime_contribs', coalesce(contrib, 0) FROM regime_contribs
+    UNION ALL SELECT minute_ts, 'features', NULL FROM features
+    UNION ALL SELECT minute_ts, 'quotes', NULL FROM quotes
+)
+GROUP BY minute_ts
+"""
+
 
 def upsert_quotes(table: Table, quotes: DataFrame, origin: str) -> None:
     """Keep one row per symbol, minute and ts in a table of ``MERGED_QUOTES``.
@@ -114,25 +129,32 @@ def upsert_instruments(store: Store, rows: DataFrame) -> DataFrame:
     return table.replace(merge_entries(table.read(), rows))
 
 
+def reconcile_minutes(store: Store) -> DataFrame:
+    """Per minute: each core table's rows, and the score beside the sum of its contributions.
+
+    It reads the tables by their SQL names, which stay in the session.
+    """
+    return store.register().spark.sql(_RECONCILIATION)
+
+
 def check_store(store: Store, tolerance: float = 1e-9) -> DataFrame:
     """Per day: how many minutes each table covers, and in how many two tables disagree.
 
     A minute is ``unscored`` if it has features but no score, as after a stop between two writes.
-    It is ``unexplained`` if its contributions do not add up to its score, as after a restatement.
+    It is ``unexplained`` if its contributions do not add up to its score. ``unscored_quotes`` have
+    no feature row: they came too late, were repeats, or have no return.
     """
-    minutes = (
-        store.all_quotes().groupBy("minute_ts").agg(F.count("*").alias("quotes")),
-        store.features.read().groupBy("minute_ts").agg(F.count("*").alias("features")),
-        score_minutes(store.contributions.read()).select("minute_ts", F.col("score").alias("sum")),
-        store.regime.read().groupBy("minute_ts").agg(F.sum("score").alias("score")),
-    )
-    joined = reduce(lambda left, right: left.join(right, "minute_ts", "full"), minutes)
-    is_scored = F.col("score").isNotNull()
-    adds_up = (F.abs(F.col("sum") - F.col("score")) <= tolerance).eqNullSafe(True)
-    return joined.groupBy(F.to_date("minute_ts").alias("trade_date")).agg(
-        F.count("quotes").alias("quoted_minutes"),
-        F.count("features").alias("feature_minutes"),
-        F.count("score").alias("scored_minutes"),
-        F.count_if(F.col("features").isNotNull() & ~is_scored).alias("unscored_minutes"),
-        F.count_if(is_scored & ~adds_up).alias("unexplained_minutes"),
+    has_features, is_scored = F.col("feature_rows") > 0, F.col("regime_rows") > 0
+    adds_up = (F.abs(F.col("contrib_sum") - F.col("score")) <= tolerance).eqNullSafe(True)
+    return (
+        reconcile_minutes(store)
+        .groupBy(F.to_date("minute_ts").alias("trade_date"))
+        .agg(
+            F.count_if(F.col("quote_rows") > 0).alias("quoted_minutes"),
+            F.count_if(has_features).alias("feature_minutes"),
+            F.count_if(is_scored).alias("scored_minutes"),
+            F.count_if(has_features & ~is_scored).alias("unscored_minutes"),
+            F.count_if(is_scored & ~adds_up).alias("unexplained_minutes"),
+            F.sum(F.col("quote_rows") - F.col("feature_rows")).alias("unscored_quotes"),
+        )
     )

@@ -1,57 +1,98 @@
-"""Extend the derived tables. Stored rows are never revised, and a second run adds nothing."""
+"""Extend the derived tables. Stored rows are never revised, and a second run adds nothing.
+
+The jobs keep bookmarks of each symbol's mark and last quotes, so a run reads only the days that
+have been appended to since the one before.
+"""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketvane.frames import time_bounds
-from marketvane.operators.features import (
-    build_features,
-    high_water_marks,
-    past_marks,
-    with_needed_history,
-)
+from marketvane import schemas
+from marketvane.frames import dates_of, time_bounds
+from marketvane.operators.features import build_features, high_water_marks, past_marks, with_tails
 from marketvane.operators.lookup import lookup
+from marketvane.operators.quotes import dated_until
 from marketvane.operators.scoring import contributions, score_minutes
-from marketvane.scratch import checkpointed
+from marketvane.scratch import checkpointed, materialized
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
+from marketvane.sources.bookmark import Bookmark
 from marketvane.sources.store import Store
 from marketvane.sources.table import Table
 
 
 def refresh_features(
-    store: Store, settings: ScoreSettings = DEFAULT_SETTINGS, quotes: DataFrame | None = None
+    store: Store, settings: ScoreSettings = DEFAULT_SETTINGS, until: datetime | None = None
 ) -> DataFrame:
     """Append the features past each symbol's mark, reading only a short look-back of quotes.
 
     The look-back is in minutes while windows are in rows, so windows come out short after a night
-    or for a thin symbol. ``quotes`` defaults to the stored ones. Returns the appended rows.
+    or for a thin symbol. Quotes dated after ``until`` wait. Returns the appended rows.
     """
-    marks = checkpointed(high_water_marks(store.create().features.read()))
+    marks = checkpointed(high_water_marks(_newest_features(store.create()).current_rows()))
     _, newest = time_bounds(marks, "high_water_mark")
     start = newest and newest - timedelta(minutes=settings.lookback_minutes)
-    if quotes is None:
-        quotes = store.quotes.read_since(start)
-    elif start is not None:
-        quotes = quotes.where(F.col("minute_ts") >= start)
-    return store.features.append(past_marks(build_features(quotes, settings), marks))
+    quotes = dated_until(store.quotes.read_since(start), until)
+    appended = store.features.append(past_marks(build_features(quotes, settings), marks))
+    _save_marks(store)
+    return appended
 
 
 def refresh_features_exactly(
-    store: Store, settings: ScoreSettings = DEFAULT_SETTINGS, quotes: DataFrame | None = None
+    store: Store, settings: ScoreSettings = DEFAULT_SETTINGS, until: datetime | None = None
 ) -> DataFrame:
     """Like ``refresh_features``, but each symbol reaches back as far as its windows need."""
-    marks = checkpointed(high_water_marks(store.create().features.read()))
-    if quotes is None:
-        quotes = store.quotes.read()
+    length = settings.history_rows
+    tails = store.bookmark(f"last_{length}_quotes", schemas.QUOTES, [store.quotes], store.features)
+    marks = checkpointed(high_water_marks(_newest_features(store.create()).current_rows()))
+    quotes = tails.current_rows()
     if not marks.isEmpty():
-        marked = quotes.join(lookup(marks), "symbol", "left")
-        is_old = F.col("minute_ts") <= F.col("high_water_mark")
-        quotes = with_needed_history(marked, is_old, settings.history_rows)
-    return store.features.append(past_marks(build_features(quotes, settings), marks))
+        quotes = materialized(with_tails(quotes, marks, length))
+    features = build_features(dated_until(quotes, until), settings)
+    appended = store.features.append(past_marks(features, marks))
+    tails.save(with_tails(quotes, _save_marks(store), length))
+    return appended
+
+
+def score_pending(
+    store: Store, universe: DataFrame, settings: ScoreSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Store contributions and a score for every feature minute without one, however old.
+
+    Contributions that a stopped run left behind are completed and not repeated. A feature that
+    joins a minute after it was scored waits for a restatement. Returns the appended scores.
+    """
+    store.create()
+    unseen = store.bookmark("scored", "minute_ts timestamp", [store.features], store.regime)
+    minutes = checkpointed(unseen.current_rows().distinct())
+    pending = checkpointed(minutes.join(store.regime.read(dates_of(minutes)), "minute_ts", "anti"))
+    scores = store.regime.read([])
+    if days := dates_of(pending):
+        wanted = lookup(pending)
+
+        def stored(table: Table) -> DataFrame:
+            return table.read(days).join(wanted, "minute_ts", "semi")
+
+        begun = stored(store.contributions).select("minute_ts", "symbol").distinct()
+        features = stored(store.features).join(lookup(begun), begun.columns, "anti")
+        store.contributions.append(contributions(features, universe))
+        scores = store.regime.append(score_minutes(stored(store.contributions), settings))
+    unseen.save(pending.limit(0))
+    return scores
+
+
+def catch_up(
+    store: Store,
+    universe: DataFrame,
+    settings: ScoreSettings = DEFAULT_SETTINGS,
+    until: datetime | None = None,
+) -> DataFrame:
+    """Extend the features with full-length windows, then score. Returns the appended scores."""
+    refresh_features_exactly(store, settings, until)
+    return score_pending(store, universe, settings)
 
 
 def score_latest(
@@ -81,3 +122,13 @@ def score_latest(
     if stored(store.regime).isEmpty():
         store.regime.append(score_minutes(stored(store.contributions), settings))
     return stored(store.regime).withColumn("feature_rows", features.groupBy().count().scalar())
+
+
+def _newest_features(store: Store) -> Bookmark:
+    return store.bookmark("newest_features", "symbol string, minute_ts timestamp", [store.features])
+
+
+def _save_marks(store: Store) -> DataFrame:
+    newest = _newest_features(store)
+    marks = high_water_marks(newest.current_rows())
+    return newest.save(marks.toDF("symbol", "minute_ts")).toDF(*marks.columns)

@@ -8,13 +8,12 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketvane import schemas
 from marketvane.frames import time_bounds
-from marketvane.operators.baskets import compound, mean_returns, return_sums
+from marketvane.jobs.curves import revised_curves
+from marketvane.operators.baskets import as_returns
 from marketvane.operators.scoring import latest_minute, rank_contributions, recent
-from marketvane.scratch import checkpointed
 from marketvane.sources.store import Store
 
 DASHBOARD = f"{schemas.REGIME}, ret_risk_on double, ret_risk_off double, ret_fx double"
@@ -31,18 +30,18 @@ def write_dashboard(
     """Recent scores beside the basket curves, in time order.
 
     ``as_of`` defaults to the newest scored minute. The curves start at the first minute ever
-    scored and are not rebased to the view.
+    scored and are not rebased to the view. The core tables are only read.
     """
     report = store.table("reports/dashboard", DASHBOARD, time_column=None)
-    anchor, newest = time_bounds(store.regime.read())
+    ends = store.regime.read_oldest_day().union(store.regime.read_newest_day())
+    anchor, newest = time_bounds(ends)
     if anchor is None:
         return report.replace(report.read([]))
     as_of = as_of or newest
 
-    quotes = store.all_quotes(since=anchor).where(F.col("minute_ts") <= as_of)
-    curves = compound(checkpointed(mean_returns(return_sums(quotes, members))))
+    curves = revised_curves(store, members, anchor, newest).read_since(as_of - length)
     scores = recent(store.regime.read_since(as_of - length), as_of, length)
-    view = scores.join(recent(curves, as_of, length), "minute_ts", "left")
+    view = scores.join(recent(as_returns(curves), as_of, length), "minute_ts", "left")
     return report.replace(view.orderBy("minute_ts")).orderBy("minute_ts")
 
 

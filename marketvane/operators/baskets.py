@@ -103,10 +103,14 @@ def growth_so_far(factors: DataFrame) -> DataFrame:
     return Series.by_calendar(factors).with_running(**products).frame()
 
 
+def with_total_returns(growth: DataFrame) -> DataFrame:
+    """Add the return that each growth factor amounts to."""
+    return growth.withColumns({f"ret_{b}": F.col(f"growth_{b}") - 1 for b in BASKETS})
+
+
 def as_returns(growth: DataFrame) -> DataFrame:
     """Growth factors turned back into returns."""
-    returns = [(F.col(f"growth_{b}") - 1).alias(f"ret_{b}") for b in BASKETS]
-    return growth.select("minute_ts", *returns)
+    return with_total_returns(growth).select("minute_ts", *(f"ret_{b}" for b in BASKETS))
 
 
 def compound(returns: DataFrame) -> DataFrame:

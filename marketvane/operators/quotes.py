@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def usable_quotes(rows: DataFrame) -> DataFrame:
     return rows.where(is_usable()).select(*QUOTE_COLUMNS)
 
 
+def dated_until(rows: DataFrame, until: datetime | None) -> DataFrame:
+    """The rows whose minute is no later than ``until``. None means all."""
+    return rows if until is None else rows.where(F.col("minute_ts") <= until)
+
+
 def on_time_quotes(rows: DataFrame) -> DataFrame:
     """The usable quotes that arrived within their own minute. Repeats stay."""
     return usable_quotes(rows.where(~is_late() & ~is_future_dated()))

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketvane.frames import time_bounds
+from marketvane.jobs.backfill import load_history
 from marketvane.operators.features import build_features
 from marketvane.operators.quotes import usable_quotes
 from marketvane.operators.scoring import score_quotes
@@ -20,6 +26,12 @@ class Market(Inputs):
         """The usable quotes of the history."""
         return usable_quotes(self.history)
 
+    def two_loads(self, cut: Callable[[datetime], datetime]) -> tuple[DataFrame, DataFrame]:
+        """The history that had arrived before ``cut(newest arrival)``, and the rest."""
+        _, newest = time_bounds(self.history, "arrived_at")
+        is_first = F.col("arrived_at") < F.lit(newest and cut(newest))
+        return self.history.where(is_first), self.history.where(~is_first)
+
     def features(self) -> DataFrame:
         """Their features."""
         return build_features(self.quotes)
@@ -29,6 +41,33 @@ class Market(Inputs):
         return checkpointed(score_quotes(self.quotes, self.universe))
 
 
+def last_midnight(time: datetime) -> datetime:
+    """The start of the day."""
+    return time.replace(hour=0, minute=0, second=0, microsecond=0)
+
+
+def an_hour_before(time: datetime) -> datetime:
+    """The start of the minute an hour earlier."""
+    return time.replace(second=0, microsecond=0) - timedelta(hours=1)
+
+
 def open_store(spark: SparkSession, store_dir: str | None) -> Store:
     """The store at ``store_dir``, or a new one in the shared folder."""
     return Store(spark, store_dir or new_folder(spark, "store"))
+
+
+def after_each_load(
+    store: Store, loads: tuple[DataFrame, DataFrame], job: Callable[[], DataFrame]
+) -> DataFrame:
+    """Run ``job`` after each of two loads, as a scheduler would, and return its second result."""
+    first, second = loads
+    load_history(store, first)
+    job()
+    load_history(store, second)
+    return job()
+
+
+def marking_appended(stored: DataFrame, appended: DataFrame) -> DataFrame:
+    """Add ``appended`` to a table of minutes: whether a row is among those that a job returned."""
+    marks = appended.select("minute_ts", F.lit(True).alias("appended"))
+    return stored.join(marks, "minute_ts", "left").fillna(False, "appended")

@@ -10,6 +10,14 @@ usable AS (
     WHERE ts IS NOT NULL AND symbol IS NOT NULL AND isfinite(price)
 )"""
 
+# Follows ``usable``.
+FIRST_LOAD = """
+first_load AS (
+    SELECT * FROM usable WHERE arrived_at < (
+        SELECT date_trunc('minute', max(arrived_at)) - INTERVAL 1 HOUR FROM quote_history
+    )
+)"""
+
 _ISO_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 
 

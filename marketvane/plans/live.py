@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketvane.frames import time_bounds
 from marketvane.jobs.backfill import load_history
 from marketvane.plans.common import Market, open_store
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 from marketvane.sources.store import Store
-from marketvane.sources.topics import FolderTopic
+from marketvane.sources.table import input_tag
+from marketvane.sources.topics import LATEST, FolderTopic, Topic
 from marketvane.streaming import dashboard, feeds, minutes
 from marketvane.streaming.batches import await_all, stop_between_batches
-from marketvane.streaming.clock import await_watermark, wall_clock
+from marketvane.streaming.clock import WATERMARK_STEP, ManualClock, await_heartbeat, wall_clock
 from marketvane.streaming.consumer import start_consumer, start_features
 from marketvane.streaming.producer import start_producer
 from marketvane.streaming.replay import replay
@@ -40,7 +43,9 @@ def live_regime_resume(
     """Run the consumer on a store that holds the history, and return the new minutes' scores."""
     market, store = Market(spark, data_dir), open_store(spark, store_dir)
     load_history(store, market.history)
-    return _consume(market.read("quote_messages"), store, market.universe)
+    _, newest = time_bounds(market.quotes)
+    _consume(market.read("quote_messages"), store, market.universe, score_after=newest)
+    return store.regime.read_since(newest and newest + timedelta.resolution)
 
 
 def responses_to_regime(
@@ -50,37 +55,82 @@ def responses_to_regime(
     market, store = Market(spark, data_dir), open_store(spark, store_dir)
     topic = FolderTopic(spark, f"{store.root}/topic")
     await_all(start_producer(market.stream("provider_responses"), market.universe, topic, store))
-    return _consume(topic.read(), store, market.universe)
+    clock = ManualClock(spark, f"{store.root}/clock")
+    if last := time_bounds(market.read("provider_responses"), "fetched_at")[1]:
+        clock.move_past(last, minutes.MINUTE)
+    await_all(start_consumer(topic.stream(), clock.stream(), store, market.universe))
+    return store.regime.read()
 
 
 def live_topic_tail(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, topic: Topic | None = None
 ) -> DataFrame:
-    """Keep the consumer running until the real clock has closed every minute that is over.
+    """Attach the consumer to a topic until the real clock has closed every minute that is over.
 
-    The message table stands in for the broker, and a ``store_dir`` used before resumes from its
-    saved position. ``python -m marketvane consume`` does the same against Kafka, without end.
+    It joins at the topic's start position, or resumes from the one saved in ``store_dir``. Without
+    a ``topic`` it joins a folder at its end, and the message table is published there.
+    ``python -m marketvane consume`` does the same without end.
     """
     market, store = Market(spark, data_dir), open_store(spark, store_dir)
-    last_ended = datetime.now(UTC) - minutes.MINUTE
-    consumer = start_consumer(
-        market.stream("quote_messages"), wall_clock(spark), store, market.universe, every="1 second"
-    )
+    source = topic or FolderTopic(spark, f"{store.root}/topic", LATEST)
+    messages = source.stream(store.topic_position)
+    if topic is None:
+        backlog = market.read("quote_messages")
+        source.publish(backlog, input_tag(backlog))
+    consumer = start_consumer(messages, wall_clock(spark), store, market.universe, every="1 second")
     try:
-        consumer.ingest.processAllAvailable()
-        await_watermark(consumer.scoring, last_ended)
+        await_heartbeat(consumer)
     finally:
-        for query in consumer:
-            stop_between_batches(query)
+        stop_between_batches(consumer)
     return store.regime.read()
 
 
+def topic_regime_feed(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    topic_dir: str | None = None,
+    start: str = LATEST,
+    settings: ScoreSettings = DEFAULT_SETTINGS,
+    emit: Callable[[str], object] | None = None,
+) -> DataFrame:
+    """Join a topic on the newest day of its messages, and emit a line for every minute scored.
+
+    The consumer stops once around the middle of that day, and then resumes from its position.
+    """
+    market, store = Market(spark, data_dir), open_store(spark, store_dir)
+    topic = FolderTopic(spark, topic_dir or f"{store.root}/topic", start)
+    clock = ManualClock(spark, f"{store.root}/clock")
+    messages, announce = market.read("quote_messages"), dashboard.announce(store, emit)
+    _, last = time_bounds(messages, "arrived_at")
+    is_earlier = F.col("arrived_at") < F.date_trunc("day", F.lit(last))
+    first, _ = time_bounds(messages.where(~is_earlier), "arrived_at")
+    if first is None:
+        return dashboard.regime_lines(store).read()
+    tag = input_tag(messages)
+    topic.publish(messages.where(is_earlier), f"{tag}-earlier")
+    joined = topic.stream(store.topic_position), clock.stream()
+
+    def catch_up() -> None:
+        await_all(start_consumer(*joined, store, market.universe, settings, on_scores=announce))
+
+    is_meanwhile = F.col("arrived_at") > first + (last - first) / 2
+    topic.publish(messages.where(~is_earlier & ~is_meanwhile), f"{tag}-attached")
+    catch_up()
+    topic.publish(messages.where(is_meanwhile), f"{tag}-meanwhile")
+    clock.move_past(last, minutes.MINUTE)
+    catch_up()
+    return dashboard.regime_lines(store).read().orderBy("minute_ts")
+
+
 def stream_minute_close(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Release each minute, for all symbols at once, when a later minute's quote arrives."""
     history, store = Market(spark, data_dir).history, open_store(spark, store_dir)
-    replay(history, _inbox(store, "release"), partial(minutes.start_minute_release, store=store))
+    start = partial(minutes.start_minute_release, store=store)
+    replay(history, _inbox(store, "release"), start, WATERMARK_STEP)
     return minutes.released_minutes(store).read()
 
 
@@ -134,7 +184,8 @@ def stream_drop_redeliveries(
 ) -> DataFrame:
     """Turn the at-least-once message stream into one that holds each quote once."""
     backlog, store = Market(spark, data_dir).read("quote_messages"), open_store(spark, store_dir)
-    replay(backlog, _inbox(store, "deduplication"), partial(feeds.start_deduplication, store=store))
+    start = partial(feeds.start_deduplication, store=store)
+    replay(backlog, _inbox(store, "deduplication"), start, WATERMARK_STEP)
     return feeds.distinct_quotes(store).read()
 
 
@@ -153,8 +204,9 @@ def stream_feed_sessions(
     """Track when each symbol's feed is alive, as sessions that end after five silent minutes."""
     history, store = Market(spark, data_dir).history, open_store(spark, store_dir)
     arrivals = history.select("symbol", "arrived_at")
-    replay(arrivals, _inbox(store, "sessions"), partial(feeds.start_sessions, store=store))
-    return feeds.feed_sessions(store).read()
+    start = partial(feeds.start_sessions, store=store)
+    replay(arrivals, _inbox(store, "sessions"), start, WATERMARK_STEP)
+    return feeds.feed_sessions(store).read().union(feeds.open_sessions(store))
 
 
 def _inbox(store: Store, job: str) -> str:
@@ -166,8 +218,11 @@ def _consume(
     store: Store,
     universe: DataFrame,
     settings: ScoreSettings = DEFAULT_SETTINGS,
+    score_after: datetime | None = None,
 ) -> DataFrame:
-    start = partial(start_consumer, store=store, universe=universe, settings=settings)
+    def start(messages: DataFrame, clock: DataFrame) -> StreamingQuery:
+        return start_consumer(messages, clock, store, universe, settings, score_after=score_after)
+
     replay(backlog, _inbox(store, "consumer"), start)
     return store.regime.read()
 

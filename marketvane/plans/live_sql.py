@@ -20,6 +20,17 @@ LIVE_REGIME = f"WITH {_ON_TIME_MESSAGES}, {regime_of('on_time')} SELECT * FROM r
 # Once the real clock has passed the whole backlog.
 LIVE_TOPIC_TAIL = LIVE_REGIME
 
+TOPIC_REGIME_FEED = f"""
+WITH {DECODED_MESSAGES},
+heard AS (
+    SELECT * FROM valid_messages
+    WHERE arrived_at::DATE = (SELECT max(arrived_at)::DATE FROM quote_messages)
+),
+{on_time_of("heard")}, {regime_of("on_time")}
+SELECT *, printf('[regime] %s score=%.3f label=%s', minute_ts::VARCHAR, score, label) AS line
+FROM regime
+"""
+
 LIVE_REGIME_RESUME = f"""
 WITH {USABLE_QUOTES}, {_ON_TIME_MESSAGES},
 continued AS (

@@ -6,12 +6,19 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketvane.jobs.curves import extend_curves, published_curves
 from marketvane.jobs.refresh import score_latest
 from marketvane.jobs.reports import VIEW_LENGTH, write_dashboard, write_ranking
 from marketvane.operators import attribution, baskets, regimes
 from marketvane.operators.features import newest_features
 from marketvane.operators.scoring import score_quotes
-from marketvane.plans.common import Market, open_store
+from marketvane.plans.common import (
+    Market,
+    after_each_load,
+    an_hour_before,
+    marking_appended,
+    open_store,
+)
 
 
 def regime_dashboard(
@@ -22,9 +29,13 @@ def regime_dashboard(
     as_of: datetime | None = None,
     length: timedelta = VIEW_LENGTH,
 ) -> DataFrame:
-    """Store the quotes and scores, then report six hours of them beside the basket curves."""
+    """Report six hours of a store's scores beside the basket curves.
+
+    The store at ``store_dir`` is read as it is. Without one, a new one is filled from the history.
+    """
     market, store = Market(spark, data_dir), open_store(spark, store_dir)
-    store.regime.replace(score_quotes(store.quotes.replace(market.quotes), market.universe))
+    if store_dir is None:
+        store.regime.append(score_quotes(store.quotes.append(market.quotes), market.universe))
     return write_dashboard(store, market.basket_members, as_of, length)
 
 
@@ -54,6 +65,16 @@ def basket_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.curves_with_peaks(basket_returns(spark, data_dir))
 
 
+def basket_curves_refresh(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
+    """The stored basket curves, marked where the last hour's arrivals extended them."""
+    market, store = Market(spark, data_dir), open_store(spark, store_dir)
+    loads, members = market.two_loads(an_hour_before), market.basket_members
+    appended = after_each_load(store, loads, lambda: extend_curves(store, members))
+    return marking_appended(baskets.as_returns(published_curves(store).read()), appended)
+
+
 def regime_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time spans that a score chart shades."""
     return regimes.spans(Market(spark, data_dir).regime())

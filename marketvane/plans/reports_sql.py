@@ -4,10 +4,13 @@ from marketvane.plans.common_sql import (
     ANCHORED_CURVES,
     BASKET,
     CONTRIBUTIONS,
+    FIRST_LOAD,
     HISTORY_REGIME,
     HISTORY_RETURNS,
     SYMBOL_SHARES,
+    basket_means_of,
     label_of,
+    returns_of,
 )
 
 REGIME_DASHBOARD = f"""
@@ -39,6 +42,31 @@ SELECT *, greatest(max(cum_return) OVER (PARTITION BY basket ORDER BY minute_ts)
 FROM stacked
 """
 
+BASKET_CURVES_REFRESH = f"""
+WITH {HISTORY_RETURNS}, {FIRST_LOAD}, {returns_of("first_load", "first_ticks")},
+anchors AS (
+    SELECT (SELECT min(minute_ts) FROM first_ticks WHERE ret_1m IS NOT NULL) AS stored,
+        (SELECT min(minute_ts) FROM ticks WHERE ret_1m IS NOT NULL) AS fresh
+),
+seen AS (
+    SELECT first_load.*, false AS appended FROM first_load, anchors WHERE minute_ts >= stored
+    UNION ALL
+    SELECT usable.*, true FROM usable, anchors WHERE minute_ts >= coalesce(stored, fresh)
+),
+{returns_of("seen", "runs", "appended, symbol")},
+counted AS (
+    SELECT * FROM runs
+    QUALIFY appended = coalesce(minute_ts > max(minute_ts) FILTER (NOT appended) OVER (), true)
+),
+{basket_means_of("counted")}
+SELECT minute_ts,
+    product(1 + coalesce(ret_risk_on, 0)) OVER (ORDER BY minute_ts) - 1 AS ret_risk_on,
+    product(1 + coalesce(ret_risk_off, 0)) OVER (ORDER BY minute_ts) - 1 AS ret_risk_off,
+    product(1 + coalesce(ret_fx, 0)) OVER (ORDER BY minute_ts) - 1 AS ret_fx,
+    appended
+FROM basket_means JOIN (SELECT DISTINCT minute_ts, appended FROM counted) USING (minute_ts)
+"""
+
 REGIME_SPANS = f"""
 WITH {HISTORY_REGIME}
 SELECT minute_ts AS start_ts, lead(minute_ts) OVER (ORDER BY minute_ts) AS end_ts, label

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketvane.frames import time_bounds
-from marketvane.jobs.backfill import backfill, bootstrap, restate
-from marketvane.jobs.refresh import refresh_features, refresh_features_exactly, score_latest
+from marketvane.jobs import refresh
+from marketvane.jobs.backfill import backfill, bootstrap, load_history, restate
+from marketvane.jobs.maintenance import reconcile_minutes
 from marketvane.operators.features import build_features, clock_window_features, newest_features
 from marketvane.operators.quality import without_bad_ticks
-from marketvane.operators.quotes import on_time_quotes, usable_quotes
+from marketvane.operators.quotes import on_time_quotes
 from marketvane.operators.rescoring import (
     compare_regimes,
     score_timeframes,
@@ -22,7 +20,14 @@ from marketvane.operators.rescoring import (
 )
 from marketvane.operators.scoring import contributions, score_quotes
 from marketvane.operators.universe import all_profiles
-from marketvane.plans.common import Market, open_store
+from marketvane.plans.common import (
+    Market,
+    after_each_load,
+    an_hour_before,
+    last_midnight,
+    marking_appended,
+    open_store,
+)
 from marketvane.scratch import materialized
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 
@@ -76,8 +81,8 @@ def features_refresh(
     settings: ScoreSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The rows that a look-back refresh appends for the newest day's arrivals."""
-    refresh = partial(refresh_features, open_store(spark, store_dir), settings)
-    return _refresh_daily(Market(spark, data_dir), refresh)
+    loads, store = Market(spark, data_dir).two_loads(last_midnight), open_store(spark, store_dir)
+    return after_each_load(store, loads, lambda: refresh.refresh_features(store, settings))
 
 
 def features_refresh_exact(
@@ -88,14 +93,40 @@ def features_refresh_exact(
     settings: ScoreSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The rows that a refresh with full-length windows appends for the newest day's arrivals."""
-    refresh = partial(refresh_features_exactly, open_store(spark, store_dir), settings)
-    return _refresh_daily(Market(spark, data_dir), refresh)
+    loads, store = Market(spark, data_dir).two_loads(last_midnight), open_store(spark, store_dir)
+    return after_each_load(store, loads, lambda: refresh.refresh_features_exactly(store, settings))
+
+
+def regime_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    settings: ScoreSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Every stored score, marked where catching up with the last hour's arrivals added it."""
+    market, store = Market(spark, data_dir), open_store(spark, store_dir)
+    catch_up = partial(refresh.catch_up, store, market.universe, settings)
+    appended = after_each_load(store, market.two_loads(an_hour_before), catch_up)
+    return marking_appended(store.regime.read(), appended)
+
+
+def store_sql_tables(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
+    """Name a store's tables in SQL, restate them after a second load, and reconcile them there."""
+    market, store = Market(spark, data_dir), open_store(spark, store_dir)
+    first, second = market.two_loads(an_hour_before)
+    bootstrap(store, first, market.universe)
+    load_history(store, second)
+    restate(store, store.all_quotes(), market.universe)
+    return reconcile_minutes(store)
 
 
 def regime_latest(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Score the newest minute that has a return, and store it with its contributions."""
     market, store = Market(spark, data_dir), open_store(spark, store_dir)
-    return score_latest(store, market.universe, features=newest_features(market.quotes))
+    return refresh.score_latest(store, market.universe, features=newest_features(market.quotes))
 
 
 def regime_restatement(
@@ -103,7 +134,7 @@ def regime_restatement(
 ) -> DataFrame:
     """Merge scores that include late quotes over those the live feed gave, and compare the two."""
     market, store = Market(spark, data_dir), open_store(spark, store_dir)
-    if not store.regime.version():
+    if not store.regime.folders():
         seen_live = materialized(on_time_quotes(market.history).distinct())
         store.regime.replace(score_quotes(seen_live, market.universe))
     return restate(store, market.quotes, market.universe)
@@ -137,11 +168,3 @@ def regime_without_bad_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Market(spark, data_dir)
     cleaned = score_quotes(materialized(without_bad_ticks(market.quotes)), market.universe)
     return compare_regimes(market.regime(), cleaned, "raw")
-
-
-def _refresh_daily(market: Market, refresh: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Refresh with what had arrived by the last midnight, then with everything."""
-    _, newest = time_bounds(market.history, "arrived_at")
-    by_midnight = market.history.where(F.col("arrived_at") < F.date_trunc("day", F.lit(newest)))
-    refresh(usable_quotes(by_midnight))
-    return refresh(market.quotes)

@@ -3,6 +3,7 @@
 from marketvane.plans.common_sql import (
     CONTRIBUTIONS,
     FEATURE_COLUMNS,
+    FIRST_LOAD,
     HISTORY_FEATURES,
     HISTORY_REGIME,
     HISTORY_RETURNS,
@@ -56,6 +57,27 @@ lookback AS (
 
 FEATURES_REFRESH_EXACT = f"WITH {_MARKS_AT_MIDNIGHT}, {features_of('usable')} {_PAST_MARKS}"
 
+REGIME_CATCH_UP = f"""
+WITH {HISTORY_REGIME}, {FIRST_LOAD}, {regime_of("first_load", "stored_")},
+marks AS (SELECT symbol, max(minute_ts) AS mark FROM stored_features GROUP BY symbol)
+SELECT *, false AS appended FROM stored_regime
+UNION ALL
+SELECT minute_ts, sum(term), {label_of("sum(term)")}, true
+FROM terms LEFT JOIN marks USING (symbol) ANTI JOIN stored_regime USING (minute_ts)
+WHERE mark IS NULL OR minute_ts > mark GROUP BY minute_ts
+"""
+
+STORE_SQL_TABLES = f"""
+WITH {HISTORY_REGIME},
+quoted AS (
+    SELECT minute_ts, count(*) AS quote_rows, count(ret_1m) AS feature_rows FROM ticks GROUP BY ALL
+),
+shares AS (SELECT minute_ts, count(*) AS matches, sum(term) AS total FROM terms GROUP BY ALL)
+SELECT quoted.*, coalesce(matches, 0) AS contrib_rows, (score IS NOT NULL)::BIGINT AS regime_rows,
+    total AS contrib_sum, score
+FROM quoted LEFT JOIN shares USING (minute_ts) LEFT JOIN regime USING (minute_ts)
+"""
+
 REGIME_LATEST = f"""
 WITH {HISTORY_REGIME}
 SELECT minute_ts, score, label, count(*) AS feature_rows

@@ -55,10 +55,11 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder in the shared one, removed again at the end of the ``with`` block."""
-    folder = new_folder(spark, purpose)
+def temporarily_saved(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialized``, but the files are removed at the end of the ``with`` block."""
+    folder = new_folder(spark, "batch")
     try:
-        yield folder
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema.toDDL()).parquet(folder)
     finally:
         Files(spark, folder).remove(folder)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +14,8 @@ class Files:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
-        self._scala = spark._jvm.scala.Predef
+        self._paths_of = self._hadoop.FileUtil.stat2Paths
+        self._as_sequence = spark._jvm.scala.Predef.genericWrapArray
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -22,14 +26,29 @@ class Files:
         if not (found := self._system.globStatus(self._path(pattern))):
             return []
         # Joined in the JVM, so that a long listing does not cost a call per name.
-        paths = self._scala.genericWrapArray(self._hadoop.FileUtil.stat2Paths(found))
-        return sorted(paths.mkString("\n").split("\n"))
+        return sorted(self._as_sequence(self._paths_of(found)).mkString("\n").split("\n"))
+
+    def names(self, folder: str) -> list[str]:
+        """The names of what a folder holds, sorted. A missing folder holds nothing."""
+        return [path.rpartition("/")[2] for path in self.matching(f"{folder}/*")]
+
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file that is never seen half written."""
+        unfinished = f"{path}.{uuid.uuid4().hex}"
+        with closing(self._system.create(self._path(unfinished))) as stream:
+            stream.write(bytearray(text.encode()))
+        self.move(unfinished, path)
 
     def make_folder(self, path: str) -> None:
         if not self._system.mkdirs(self._path(path)):
             raise OSError(f"cannot create {path}")
 
     def move(self, source: str, target: str) -> None:
+        self.make_folder(target.rpartition("/")[0])
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 

@@ -18,6 +18,8 @@ INPUT_SCHEMAS = {
     "score_settings": schemas.SCORE_SETTINGS,
 }
 
+_BATCH_BYTES_PER_CORE = 512 << 20
+
 
 class Inputs:
     """A folder that holds each input as ``NAME.parquet``, either one file or a folder of them."""
@@ -62,10 +64,15 @@ class Inputs:
         return self.read("score_settings")
 
     def stream(self, name: str) -> DataFrame:
-        """The table ``name`` as a file stream, in no particular order."""
+        """The table ``name`` as a file stream, in no particular order.
+
+        A micro-batch gives each core a few tasks at most, so a failure repeats little work.
+        """
         # The braces make the path a glob. Without one, a file stream insists on a folder.
         path = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(path)
+        limit = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        return reader.option("maxBytesPerTrigger", limit).parquet(path)
 
     def read(self, name: str) -> DataFrame:
         """The table ``name`` as a plain scan."""

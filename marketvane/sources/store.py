@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketvane import schemas
 from marketvane.session import configure
+from marketvane.sources.bookmark import Bookmark
 from marketvane.sources.files import Files
 from marketvane.sources.table import SnapshotTable, Table
 
@@ -50,6 +52,11 @@ class Store:
         """Provider responses that gave no quote, raw and with the reason."""
         return self.table("response_rejects", schemas.RESPONSE_REJECTS, "fetched_at")
 
+    @property
+    def topic_position(self) -> str:
+        """Where the consumer notes at which point it joined its topic."""
+        return self.checkpoint("topic_position")
+
     def all_quotes(self, since: datetime | None = None) -> DataFrame:
         """Current and archived quotes together, for jobs that reach back to the beginning."""
         return self.quotes.read_since(since).unionByName(self.archive.read_since(since))
@@ -62,6 +69,12 @@ class Store:
         """A table of this store that a stream replaces in every micro-batch."""
         return SnapshotTable(self.spark, f"{self.root}/{name}", schema)
 
+    def bookmark(
+        self, name: str, schema: str, sources: Sequence[Table], *results: Table
+    ) -> Bookmark:
+        """The rows that a batch job keeps from some of this store's tables between its runs."""
+        return Bookmark(self.snapshot(f"state/{name}", schema), sources, results)
+
     def checkpoint(self, job: str) -> str:
         """Where the streaming job ``job`` saves its position."""
         return f"{self.root}/checkpoints/{job}"
@@ -80,6 +93,12 @@ class Store:
             table.create()
         return self
 
+    def register(self) -> Store:
+        """Name the four core tables in SQL. Call it again to see other sessions' writes."""
+        for table in self._core.values():
+            table.register()
+        return self
+
     def summary(self) -> DataFrame:
         """The size and the first and last minute of each core table."""
         sizes = [

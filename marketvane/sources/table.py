@@ -1,12 +1,15 @@
 """A typed Parquet table whose writes can be repeated safely.
 
-Every write is an ordinary Spark write into a new numbered folder::
+Every write is an ordinary Spark write, whose dates are then moved into place::
 
-    regime/0000000001-whole-5f1c.../trade_date=2025-03-04/part-....parquet
-    regime/0000000002-append-9be2...-17/trade_date=2025-03-05/part-....parquet
+    regime/trade_date=2025-03-04/0000000000-first/9be2.../part-....parquet
+    regime/trade_date=2025-03-04/0000000001-5f1c.../5f1c.../part-....parquet
+    regime/trade_date=2025-03-04/0000000001-5f1c.../07ad.../part-....parquet
 
-A folder counts once Spark has put its ``_SUCCESS`` file there. So a write that dies half way is
-never seen, a table can be rewritten from its own rows, and no write destroys earlier data.
+A date is its last numbered edition: a rewrite begins a new one, and an append adds to it. Readers
+skip a write for as long as it has a folder under ``_pending``. So a write that dies half way is
+never seen, a table can be rewritten from its own rows, no write destroys earlier data, and neither
+an append nor a read looks at another date.
 """
 
 from __future__ import annotations
@@ -15,7 +18,6 @@ import hashlib
 import uuid
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,20 +28,8 @@ from marketvane.sources.files import Files
 
 DAY = "trade_date"
 
-# What a write supersedes: nothing, the days it holds, or everything before it.
-_APPEND, _DAYS, _WHOLE = "append", "days", "whole"
-
-
-class _Write(NamedTuple):
-    folder: str
-    number: int
-    kind: str
-    tag: str
-
-    @classmethod
-    def at(cls, folder: str) -> _Write:
-        number, kind, tag = folder.rpartition("/")[2].split("-", 2)
-        return cls(folder, int(number), kind, tag)
+_VIEW_PATH = "spark.marketvane.view."
+_FIRST_EDITION = f"{0:010d}-first"
 
 
 class Table:
@@ -58,6 +48,7 @@ class Table:
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self.name = self.path.rpartition("/")[2]
         self.schema = StructType.fromDDL(schema)
         self.time_column = time_column
         self._files = Files(spark, path)
@@ -66,24 +57,37 @@ class Table:
         """Create the table if it is absent. Existing rows stay."""
         self._files.make_folder(self.path)
 
-    def version(self) -> int:
-        """A number that grows with every finished write; 0 before the first."""
-        return max((write.number for write in self._finished()), default=0)
+    def register(self) -> None:
+        """Give the current rows the table's name in SQL. The name follows the session's writes."""
+        self.spark.conf.set(_VIEW_PATH + self.name, self.path)
+        self.read().createOrReplaceTempView(self.name)
 
-    def days(self) -> list[date]:
-        """The dates that have been written, oldest first."""
-        return sorted(self._current())
+    def days(self) -> list[date | None]:
+        """The dates that have been written, oldest first. An undivided table has only None."""
+        if not self.time_column:
+            return [None]
+        return self._dates_in(self.path)
+
+    def folders(self, days: Iterable[date | None] | None = None) -> dict[date | None, list[str]]:
+        """The Parquet folders that make up each date that has any, also for other tools to read."""
+        pending = self._pending()
+        found = {
+            day: self._writes(self._editions(day, pending)[-1], pending)
+            for day in (self.days() if days is None else days)
+        }
+        return {day: folders for day, folders in found.items() if folders}
 
     def appended_days(self) -> list[date]:
         """The dates that have been appended to since they were last rewritten."""
-        newest = {day: write.kind for write, day, _ in self._parts(self._finished())}
-        return [day for day in self.days() if newest.get(day) == _APPEND]
+        return [day for day, folders in self.folders().items() if not all(map(_rewrote, folders))]
+
+    def has_write(self, tag: str) -> bool:
+        """Whether a write with this tag has finished."""
+        return bool(self._tagged(tag))
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The current rows, or only those of ``days``. A missing table reads as empty."""
-        current = self._current()
-        wanted = current if days is None else days
-        return self._scan([folder for day in wanted for folder in current.get(day, [])])
+        return self._scan([folder for folders in self.folders(days).values() for folder in folders])
 
     def read_since(self, start: datetime | None) -> DataFrame:
         """The rows from ``start`` on, without opening earlier days. None means all rows."""
@@ -93,99 +97,106 @@ class Table:
         rows = self.read(day for day in self.days() if day >= first_day)
         return rows.where(F.col(self.time_column) >= start)
 
-    def read_newest_day(self) -> DataFrame:
-        """The rows of the newest date that has any."""
-        for _, folders in sorted(self._current().items(), reverse=True):
-            if any(self._files.matching(f"{folder}/*.parquet") for folder in folders):
-                return self._scan(folders)
-        return self._scan([])
+    def read_oldest_day(self) -> DataFrame:
+        """The rows of the oldest date that has any."""
+        return self._first_with_rows(self.days())
 
-    def read_before(self, tag: str) -> DataFrame:
-        """The table as the write tagged ``tag`` found it, or will find it."""
-        current = self._current(before=tag)
-        return self._scan([folder for folders in current.values() for folder in folders])
+    def read_newest_day(self, until: date = date.max) -> DataFrame:
+        """The rows of the newest date that has any, up to and including ``until``."""
+        return self._first_with_rows(day for day in reversed(self.days()) if day <= until)
 
     def append(self, rows: DataFrame, tag: str | None = None, rebalance: bool = True) -> DataFrame:
-        """Add ``rows`` and return them as stored. Empty input leaves nothing behind."""
-        folder, is_new = self._write(rows, _APPEND, tag, rebalance)
-        written = self._files.matching(f"{folder}/{DAY}=*") if self.time_column else [folder]
-        if is_new and not written:
-            self._files.remove(folder)
-        return self._scan(written)
+        """Add ``rows`` and return them as stored. Empty input adds nothing."""
+        if earlier := self._tagged(tag):
+            return self._scan(self._files.matching(f"{self.path}/*/[0-9]*-*/{earlier}"))
+        write, days = self._stage(rows, rebalance)
+        pending = self._pending()
+        folders = [self._place(write, day, self._editions(day, pending)[-1]) for day in days]
+        self._finish(write, tag if days else None)
+        return self._scan(folders)
 
     def replace(self, rows: DataFrame, tag: str | None = None, rebalance: bool = True) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        self._write(rows, _WHOLE, tag, rebalance)
+        if not self._tagged(tag):
+            self._rewrite(rows, self.days(), tag, rebalance)
         return self.read()
 
     def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Replace every date that ``rows`` holds. ``days`` are replaced even if it holds none."""
-        self._write(rows, _DAYS, days=days)
+        self._rewrite(rows, days, tag=None, rebalance=True)
 
     def superseded(self) -> list[str]:
         """The folders that later writes have replaced, for a clean-up policy to remove."""
-        in_use = {folder for folders in self._current().values() for folder in folders}
-        parts = self._parts(self._finished())
-        return [folder for _, _, folder in parts if folder not in in_use]
-
-    def _write(
-        self,
-        rows: DataFrame,
-        kind: str,
-        tag: str | None = None,
-        rebalance: bool = True,
-        days: Iterable[date] = (),
-    ) -> tuple[str, bool]:
-        """Write unless ``tag`` is there already. Returns the folder and whether it is new."""
-        begun = [_Write.at(folder) for folder in self._files.matching(f"{self.path}/[0-9]*-*-*")]
-        for write in begun:
-            if write.tag == tag and self._files.exists(f"{write.folder}/_SUCCESS"):
-                return write.folder, False
-        number = max((write.number for write in begun), default=0) + 1
-        folder = f"{self.path}/{number:010d}-{kind}-{tag or uuid.uuid4().hex}"
-        for day in days:
-            self._files.make_folder(f"{folder}/{DAY}={day}")
-
+        pending = self._pending()
+        older = (edition for day in self.days() for edition in self._editions(day, pending)[:-1])
+        return list(filter(self._files.exists, older))
+
+    def _rewrite(
+        self, rows: DataFrame, days: Iterable[date | None], tag: str | None, rebalance: bool
+    ) -> list[str]:
+        """Begin a new edition of ``days`` and of the dates of ``rows``, and return those."""
+        write, filled = self._stage(rows, rebalance)
+        pending, editions = self._pending(), []
+        for day in {*days, *filled}:
+            folder, _, last = self._editions(day, pending)[-1].rpartition("/")
+            editions.append(f"{folder}/{int(last.partition('-')[0]) + 1:010d}-{write}")
+            if day in filled:
+                self._place(write, day, editions[-1])
+            else:
+                self._files.make_folder(editions[-1])
+        self._finish(write, tag)
+        return editions
+
+    def _stage(self, rows: DataFrame, rebalance: bool) -> tuple[str, list[date | None]]:
+        """Write under ``_pending``. Returns the name of the write and the dates that it holds."""
+        write = uuid.uuid4().hex
+        folder = f"{self.path}/_pending/{write}"
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        writer = typed.write
-        if self.time_column:
-            dated = typed.withColumn(DAY, F.to_date(self.time_column))
-            writer = (dated.hint("rebalance", DAY) if rebalance else dated).write.partitionBy(DAY)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("append").parquet(folder)
-        return folder, True
-
-    def _finished(self) -> list[_Write]:
-        markers = self._files.matching(f"{self.path}/[0-9]*-*-*/_SUCCESS")
-        return [_Write.at(marker.rpartition("/")[0]) for marker in markers]
-
-    def _parts(self, writes: list[_Write]) -> list[tuple[_Write, date | None, str]]:
-        """The data folders of ``writes`` in order, each with its write and its date."""
         if not self.time_column:
-            return [(write, None, write.folder) for write in writes]
-        by_folder = {write.folder: write for write in writes}
-        parts = []
-        for folder in self._files.matching(f"{self.path}/*/{DAY}=*"):
-            parent, _, day = folder.rpartition(f"/{DAY}=")
-            if parent in by_folder:
-                parts.append((by_folder[parent], date.fromisoformat(day), folder))
-        return parts
-
-    def _current(self, before: str | None = None) -> dict[date | None, list[str]]:
-        """The folders that make up each date."""
-        writes: list[_Write] = []
-        for write in self._finished():
-            if write.tag == before:
-                break
-            if write.kind == _WHOLE:
-                writes.clear()
-            writes.append(write)
-        current: dict[date | None, list[str]] = {}
-        for write, day, folder in self._parts(writes):
-            if write.kind == _DAYS:
-                current.pop(day, None)
-            current.setdefault(day, []).append(folder)
-        return current
+            typed.write.parquet(f"{folder}/{_day_name(None)}")
+            return write, [None]
+        dated = typed.withColumn(DAY, F.to_date(self.time_column))
+        writer = (dated.hint("rebalance", DAY) if rebalance else dated).write
+        writer.partitionBy(DAY).parquet(folder)
+        return write, self._dates_in(folder)
+
+    def _place(self, write: str, day: date | None, edition: str) -> str:
+        self._files.move(f"{self.path}/_pending/{write}/{_day_name(day)}", f"{edition}/{write}")
+        return f"{edition}/{write}"
+
+    def _finish(self, write: str, tag: str | None) -> None:
+        """Make a write visible and record its tag, in one step."""
+        if tag:
+            self._files.move(f"{self.path}/_pending/{write}", f"{self._tag_folder(tag)}/{write}")
+        else:
+            self._files.remove(f"{self.path}/_pending/{write}")
+        if self.spark.conf.get(_VIEW_PATH + self.name, None) == self.path:
+            self.register()
+
+    def _tag_folder(self, tag: str) -> str:
+        return f"{self.path}/_tags/tag={tag}"
+
+    def _tagged(self, tag: str | None) -> str | None:
+        """The name of the finished write with this tag."""
+        return tag and min(self._files.names(self._tag_folder(tag)), default=None)
+
+    def _pending(self) -> set[str]:
+        return set(self._files.names(f"{self.path}/_pending"))
+
+    def _editions(self, day: date | None, pending: set[str]) -> list[str]:
+        folder = f"{self.path}/{_day_name(day)}"
+        names = sorted({_FIRST_EDITION, *self._files.names(folder)})
+        return [f"{folder}/{name}" for name in names if name.partition("-")[2] not in pending]
+
+    def _writes(self, edition: str, pending: set[str]) -> list[str]:
+        return [f"{edition}/{name}" for name in self._files.names(edition) if name not in pending]
+
+    def _dates_in(self, folder: str) -> list[date]:
+        names = (name.partition("=") for name in self._files.names(folder))
+        return [date.fromisoformat(value) for key, _, value in names if key == DAY]
+
+    def _first_with_rows(self, days: Iterable[date]) -> DataFrame:
+        return self.read(next(([day] for day in days if self.folders([day])), []))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -203,19 +214,39 @@ class SnapshotTable(Table):
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         super().__init__(spark, path, schema)
-        self._own_folders: list[str] = []
+        self._own_editions: list[str] = []
+
+    def read_before(self, tag: str) -> DataFrame:
+        """The table as the write tagged ``tag`` found it, or will find it."""
+        editions, own = self._editions(None, self._pending()), self._tagged(tag)
+        place = next((n for n, name in enumerate(editions) if own and name.endswith(own)), 0)
+        return self._scan(self._writes(editions[place - 1], set()))
 
     def replace(self, rows: DataFrame, tag: str | None = None, rebalance: bool = True) -> DataFrame:
-        folder, is_new = self._write(rows, _WHOLE, tag, rebalance)
-        if is_new:
-            self._own_folders.append(folder)
-        if len(self._own_folders) > self.COPIES_KEPT:
-            self._files.remove(self._own_folders.pop(0))
+        if not self._tagged(tag):
+            self._own_editions += self._rewrite(rows, [], tag, rebalance)
+        if len(self._own_editions) > self.COPIES_KEPT:
+            self._files.remove(self._own_editions.pop(0))
         return self.read()
 
 
+def content_tag(rows: DataFrame, *parameters: object) -> str:
+    """A name for what some rows hold, in whatever order, together with some parameters."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28, 0)")
+    content = tuple(rows.agg(F.count("*"), F.sum(row_hash)).first())
+    return hashlib.sha256(repr((content, parameters)).encode()).hexdigest()[:32]
+
+
 def input_tag(rows: DataFrame, *parameters: object) -> str:
     """A tag that is the same for a rerun over the same input, so that it appends nothing twice."""
-    source = sorted(rows.inputFiles()) or rows.semanticHash()
-    identity = (source, rows.count(), parameters)
-    return hashlib.sha256(repr(identity).encode()).hexdigest()[:32]
+    return content_tag(rows, sorted(rows.inputFiles()), *parameters)
+
+
+def _day_name(day: date | None) -> str:
+    return "rows" if day is None else f"{DAY}={day}"
+
+
+def _rewrote(folder: str) -> bool:
+    """Whether a write is the one that began its edition."""
+    edition, _, write = folder.rpartition("/")
+    return edition.endswith(write)

@@ -1,6 +1,7 @@
 """Where quote messages travel: a Kafka topic, or a folder standing in for one.
 
-Both take rows with ``msg_key`` and ``msg_value`` and give back rows of ``schemas.MESSAGES``.
+Both take rows with ``msg_key`` and ``msg_value`` and give back rows of ``schemas.MESSAGES``. On
+both, a message arrives at the ``arrived_at`` that its sender gave it, or else when it is published.
 """
 
 from __future__ import annotations
@@ -8,26 +9,36 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketvane import schemas
-from marketvane.sources.table import Table
+from marketvane.frames import local_frame
+from marketvane.functions.times import format_iso, parse_iso
+from marketvane.sources.files import Files
 
 DEFAULT_TOPIC = "market_quotes"
+EARLIEST, LATEST = "earliest", "latest"
 
 # Producer settings: wait for all replicas, retry three times, batch for 10 ms.
 _PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.linger.ms": "10"}
 _OFFSET_BITS = 48
+_ARRIVAL_HEADER = "arrived_at"
 
 
 class Topic(Protocol):
     """A source and destination of keyed messages."""
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream."""
+    def stream(self, position: str | None = None) -> DataFrame:
+        """The messages as a stream.
+
+        ``position`` is a file in which to note where the consumer first joined, for a source
+        whose checkpoint does not.
+        """
 
     def publish(self, messages: DataFrame, tag: str | None = None) -> None:
         """Send a batch of messages. ``tag`` names the batch, so a retry can be recognised."""
@@ -37,14 +48,14 @@ class Topic(Protocol):
 class KafkaTopic:
     """A topic on a broker. Needs Spark's Kafka connector on the class path.
 
-    A consumer without a saved position begins at ``starting_offsets``. Publishing is at least
+    A consumer without a saved position begins at ``start``. Publishing is at least
     once; scoring counts identical quotes once, so a repeated batch changes no score.
     """
 
     spark: SparkSession
     servers: str
     name: str = DEFAULT_TOPIC
-    starting_offsets: str = "latest"
+    start: str = LATEST
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
 
@@ -52,7 +63,8 @@ class KafkaTopic:
     def reader_options(self) -> dict[str, str]:
         own = {
             "subscribe": self.name,
-            "startingOffsets": self.starting_offsets,
+            "startingOffsets": self.start,
+            "includeHeaders": "true",
             # A hot symbol fills one partition of the topic; this reads it with several tasks.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
@@ -63,7 +75,7 @@ class KafkaTopic:
         own = {"topic": self.name, **_PRODUCER_OPTIONS}
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
-    def stream(self) -> DataFrame:
+    def stream(self, position: str | None = None) -> DataFrame:
         reader = self.spark.readStream.format(self.connector)
         return from_kafka_records(reader.options(**self.reader_options).load())
 
@@ -73,40 +85,70 @@ class KafkaTopic:
 
 
 class FolderTopic:
-    """Messages as Parquet files. A batch published twice under one tag is stored once."""
+    """Messages as Parquet files. A batch appears whole or not at all, and once under one tag.
+
+    A consumer without a saved position begins at ``start``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table(spark, path, schemas.MESSAGES)
+    def __init__(self, spark: SparkSession, path: str, start: str = EARLIEST) -> None:
+        if start not in (EARLIEST, LATEST):
+            raise ValueError(f"start must be {EARLIEST!r} or {LATEST!r}, not {start!r}")
+        self.spark, self.path, self.start = spark, path.rstrip("/"), start
+        self._files = Files(spark, path)
+        self._batches = f"{self.path}/batches/*/*"
 
     def read(self) -> DataFrame:
         """Everything published so far."""
-        return self._table.read()
-
-    def stream(self) -> DataFrame:
-        reader = self._table.spark.readStream.schema(schemas.MESSAGES)
-        return reader.parquet(f"{self._table.path}/[0-9]*")
+        if not self._files.matching(self._batches):
+            return local_frame(self.spark, [], schemas.MESSAGES)
+        return self.spark.read.schema(schemas.MESSAGES).parquet(self._batches)
+
+    def stream(self, position: str | None = None) -> DataFrame:
+        messages = self.spark.readStream.schema(schemas.MESSAGES).parquet(self._batches)
+        if position and self._files.exists(position):
+            skipped = self._files.read_text(position)
+        else:
+            held = self._files.matching(self._batches) if self.start == LATEST else []
+            skipped = max((batch.rpartition("/")[2] for batch in held), default="")
+            if position:
+                self._files.write_text(position, skipped)
+        published = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        return messages.where(published > skipped) if skipped else messages
 
     def publish(self, messages: DataFrame, tag: str | None = None) -> None:
+        attempt = uuid.uuid4().hex
+        unfinished = f"{self.path}/pending/{attempt}"
+        batch = f"{self.path}/batches/{tag or attempt}"
+        if self._files.names(batch):
+            return
         # Like a broker, stamp the messages that bring no id or time of their own.
         stamps = {
-            "message_id": F.xxhash64(F.lit(uuid.uuid4().hex), F.monotonically_increasing_id()),
+            "message_id": F.xxhash64(F.lit(attempt), F.monotonically_increasing_id()),
             "arrived_at": F.current_timestamp(),
         }
         missing = {name: stamp for name, stamp in stamps.items() if name not in messages.columns}
-        self._table.append(messages.withColumns(missing), tag)
+        stamped = messages.withColumns(missing).to(StructType.fromDDL(schemas.MESSAGES))
+        stamped.write.parquet(unfinished)
+        self._files.move(unfinished, f"{batch}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Messages from the connector's rows. Partition and offset together name a delivery."""
     message_id = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")
+    header = F.get(F.filter("headers", lambda header: header["key"] == _ARRIVAL_HEADER), 0)
     return records.select(
         message_id.alias("message_id"),
-        F.col("timestamp").alias("arrived_at"),
+        F.coalesce(parse_iso(header["value"].cast("string")), "timestamp").alias("arrived_at"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """The connector's rows from messages."""
-    return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    """The connector's rows from messages. A message's own ``arrived_at`` travels as a header."""
+    columns = [F.col("msg_key").alias("key"), F.col("msg_value").alias("value")]
+    if "arrived_at" in messages.columns:
+        arrival = format_iso("arrived_at").cast("binary").alias("value")
+        header = F.struct(F.lit(_ARRIVAL_HEADER).alias("key"), arrival)
+        columns.append(F.array(header).alias("headers"))
+    return messages.select(columns)

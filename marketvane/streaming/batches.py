@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marketvane.scratch import temporary_folder
+from marketvane.scratch import temporarily_saved
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -33,10 +33,7 @@ def for_each_batch(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows = prepare(batch) if prepare else batch
-        with temporary_folder(spark, "batch") as folder:
-            rows.write.parquet(folder)
-            saved = spark.read.schema(rows.schema.toDDL()).parquet(folder)
+        with temporarily_saved(spark, prepare(batch) if prepare else batch) as saved:
             if not saved.isEmpty():
                 handle(saved, f"{query_id}-{batch_id}")
 

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketvane import schemas
+from marketvane.frames import from_micros, local_frame
+from marketvane.sources.files import Files
+
 NO_GRACE = timedelta(0)
 # Watermarks have this resolution. Trailing by one step keeps rows that tie with the newest in time.
 WATERMARK_STEP = timedelta(milliseconds=1)
@@ -37,10 +41,31 @@ def with_clock(rows: DataFrame, clock: DataFrame, time: str, delay: timedelta) -
     return both.withWatermark(time, f"{delay // WATERMARK_STEP} milliseconds")
 
 
-def await_watermark(query: StreamingQuery, time: datetime) -> None:
-    """Wait until a running query has finished a batch whose watermark had reached ``time``."""
+def await_heartbeat(query: StreamingQuery) -> None:
+    """Wait until a running query has finished a batch with a beat of its ``wall_clock`` in it.
+
+    The first batch does not count, since it may only repeat one from before a stop.
+    """
     while not query.awaitTermination(timeout=0.1):
-        progress = query.lastProgress
-        watermark = progress and progress.eventTime.get("watermark")
-        if watermark and datetime.fromisoformat(watermark) >= time:
+        sources = (source for progress in query.recentProgress[1:] for source in progress.sources)
+        if any("Rate" in source.description and source.numInputRows for source in sources):
             return
+
+
+class ManualClock:
+    """A clock that stands still until it is moved, for input whose arrivals lie in the past."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        Files(spark, folder).make_folder(folder)
+
+    def stream(self) -> DataFrame:
+        """The heartbeats."""
+        return self._spark.readStream.schema(schemas.CLOCK).parquet(self._folder)
+
+    def move_past(self, time: datetime, period: timedelta) -> None:
+        """Beat at the end of the ``period`` that holds ``time``. Any later, and the input that
+        follows would be late.
+        """
+        end = time + period - (time - from_micros(0)) % period
+        local_frame(self._spark, [(end,)], schemas.CLOCK).write.mode("append").parquet(self._folder)

@@ -1,13 +1,12 @@
 """The consumer: from quote messages to stored quotes, features, contributions and scores.
 
-Storing and scoring are separate queries. Storing has no watermark, so late quotes are kept for a
-later restatement; scoring sees only closed minutes, so its results are never revised.
+Each message is decoded once. Every valid quote is stored, so that a restatement can use the late
+ones; those that are on time also wait in a table until their minute is over, and are then scored.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-from typing import NamedTuple
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,21 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from marketvane import schemas
 from marketvane.frames import spread, time_bounds
 from marketvane.operators.features import build_features
-from marketvane.operators.messages import accepted, decode_messages, rejected, triage_messages
-from marketvane.operators.quotes import last_quotes
+from marketvane.operators.messages import accepted, rejected, triage_messages
+from marketvane.operators.quotes import dated_until, last_quotes, on_time_quotes
 from marketvane.operators.scoring import contributions, score_minutes
+from marketvane.scratch import temporarily_saved
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 from marketvane.sources.store import Store
 from marketvane.streaming.batches import BatchHandler, for_each_batch
 from marketvane.streaming.clock import NO_GRACE
-from marketvane.streaming.minutes import closed_ticks
-
-
-class Consumer(NamedTuple):
-    """The two running queries of a consumer."""
-
-    ingest: StreamingQuery
-    scoring: StreamingQuery
+from marketvane.streaming.minutes import MINUTE
 
 
 class FeatureWindows:
@@ -44,16 +37,25 @@ class FeatureWindows:
     def __init__(self, store: Store, job: str, settings: ScoreSettings) -> None:
         self._tails = store.snapshot(f"state/{job}_tails", schemas.QUOTES)
         self._settings = settings
+        self._covered: datetime | None = None
+
+    def continue_from(self, quotes: DataFrame, covered: datetime | None) -> None:
+        """Take the windows from a quote history, on the first start or if they lag ``covered``.
 
-    def begin_from(self, quotes: DataFrame) -> None:
-        """Continue from a quote history, unless the windows have been started before."""
-        if not self._tails.version():
-            self._tails.replace(last_quotes(quotes, self._settings.history_rows))
+        That is the last minute which other jobs have dealt with, and it gets no features here.
+        """
+        self._covered = covered
+        if self._tails.folders():
+            _, newest = time_bounds(self._tails.read()) if covered else (None, None)
+            if covered is None or (newest is not None and newest >= covered):
+                return
+            quotes = dated_until(quotes, covered)
+        self._tails.replace(last_quotes(quotes, self._settings.history_rows))
 
     def extend(self, ticks: DataFrame, tag: str) -> DataFrame:
         """Take in the ticks of minutes not seen before, and return their features."""
         tails = self._tails.read_before(tag)
-        _, newest = time_bounds(tails)
+        newest = max(filter(None, [time_bounds(tails)[1], self._covered]), default=None)
         is_new = F.col("minute_ts") > newest if newest else F.lit(True)
         quotes = ticks.where(is_new).unionByName(tails)
         self._tails.replace(last_quotes(quotes, self._settings.history_rows), tag)
@@ -65,8 +67,7 @@ def start_ingest(messages: DataFrame, store: Store, every: str | None = None) ->
     store.quotes.create()
 
     def append(decoded: DataFrame, tag: str) -> None:
-        store.message_rejects.append(rejected(decoded), tag)
-        store.quotes.append(accepted(decoded), tag)
+        _store_messages(decoded, store, tag)
 
     def decode(batch: DataFrame) -> DataFrame:
         return triage_messages(spread(batch))
@@ -89,61 +90,64 @@ def start_features(
     return for_each_batch(ticks, append, store.checkpoint("features"), every)
 
 
-def start_scoring(
-    ticks: DataFrame,
+def start_consumer(
+    messages: DataFrame,
+    clock: DataFrame,
     store: Store,
     universe: DataFrame,
     settings: ScoreSettings = DEFAULT_SETTINGS,
     *,
     every: str | None = None,
+    grace: timedelta = NO_GRACE,
     history_until: datetime | None = None,
+    score_after: datetime | None = None,
     on_scores: BatchHandler | None = None,
 ) -> StreamingQuery:
-    """Append the features, contributions and scores of ``closed_ticks``.
+    """Store a message stream, and score each minute once it and the ``grace`` after it are over.
 
-    On its first start the job continues from the stored quotes and skips the minutes they cover;
-    ``history_until`` keeps future-dated quotes out of that history. ``on_scores(scores, tag)`` is
-    called with each batch of new scores, and again with the same tag if the batch is retried.
+    A later minute's quote or a heartbeat of ``clock`` tells the time. The first start continues
+    from the stored quotes and skips the minutes that they cover. Every start skips the minutes up
+    to the newest stored score and up to ``score_after``, and takes its windows from there.
+    ``history_until`` keeps future-dated rows out of all that.
+
+    ``on_scores(scores, tag)`` is called with each batch of new scores, and again with the same tag
+    if the batch is retried.
     """
-    history = store.create().quotes.read()
-    if history_until is not None:
-        history = history.where(F.col("minute_ts") <= history_until)
-    windows = FeatureWindows(store, "scoring", settings)
-    windows.begin_from(history)
-
-    def score(batch: DataFrame, tag: str) -> None:
-        features = store.features.append(windows.extend(batch, tag), tag)
+    last_day = history_until.astimezone(UTC).date() if history_until else date.max
+    _, scored = time_bounds(dated_until(store.regime.read_newest_day(last_day), history_until))
+    windows = FeatureWindows(store.create(), "scoring", settings)
+    covered = max(filter(None, [scored, score_after]), default=None)
+    windows.continue_from(dated_until(store.quotes.read(), history_until), covered)
+    still_open = store.snapshot("state/open_ticks", schemas.QUOTES)
+
+    def decode(batch: DataFrame) -> DataFrame:
+        return triage_messages(spread(batch))
+
+    def score(ticks: DataFrame, tag: str) -> None:
+        features = store.features.append(windows.extend(ticks, tag), tag)
         contribs = contributions(features, universe)
         contribs = store.contributions.append(contribs, tag, rebalance=False)
         scores = store.regime.append(score_minutes(contribs, settings), tag)
         if on_scores is not None:
             on_scores(scores, tag)
 
-    return for_each_batch(ticks, score, store.checkpoint("scoring"), every)
-
-
-def start_consumer(
-    messages: DataFrame,
-    clock: DataFrame,
-    store: Store,
-    universe: DataFrame,
-    settings: ScoreSettings = DEFAULT_SETTINGS,
-    *,
-    every: str | None = None,
-    grace: timedelta = NO_GRACE,
-    history_until: datetime | None = None,
-    on_scores: BatchHandler | None = None,
-) -> Consumer:
-    """Start storing and scoring a message stream. See ``closed_ticks`` and ``start_scoring``."""
-    ticks = closed_ticks(accepted(decode_messages(messages)), clock, grace)
-    # Scoring starts first: it must see the stored history before ingestion adds to it.
-    scoring = start_scoring(
-        ticks,
-        store,
-        universe,
-        settings,
-        every=every,
-        history_until=history_until,
-        on_scores=on_scores,
-    )
-    return Consumer(start_ingest(messages, store, every), scoring)
+    def consume(batch: DataFrame, tag: str) -> None:
+        decoded, beats = batch.where(~F.col("is_beat")), batch.where("is_beat")
+        _store_messages(decoded, store, tag)
+        ticks = on_time_quotes(accepted(decoded)).union(still_open.read_before(tag))
+        _, now = time_bounds(ticks.select("minute_ts").union(beats.select("arrived_at")))
+        is_over = F.col("minute_ts") <= F.lit(now and now - MINUTE - grace)
+        still_open.replace(ticks.where(~is_over), tag)
+        with temporarily_saved(store.spark, ticks.where(is_over).distinct()) as closed:
+            if not closed.isEmpty():
+                score(closed, tag)
+
+    heartbeats = clock.withColumn("is_beat", F.lit(True))
+    stream = messages.withColumn("is_beat", F.lit(False))
+    stream = stream.unionByName(heartbeats, allowMissingColumns=True)
+    return for_each_batch(stream, consume, store.checkpoint("consumer"), every, decode)
+
+
+def _store_messages(decoded: DataFrame, store: Store, tag: str) -> None:
+    store.message_rejects.append(rejected(decoded), tag)
+    store.quotes.append(accepted(decoded), tag)

@@ -1,7 +1,9 @@
-"""Live outputs for the dashboard: alerts on a change of regime, and the basket curves."""
+"""Live outputs: a line per score, alerts on a change of regime, and the basket curves."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,10 +17,34 @@ from marketvane.operators.scoring import contributions, score_minutes
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 from marketvane.sources.store import Store
 from marketvane.sources.table import Table
-from marketvane.streaming.batches import for_each_batch
+from marketvane.streaming.batches import BatchHandler, for_each_batch
 from marketvane.streaming.consumer import FeatureWindows
 
 
+def regime_lines(store: Store) -> Table:
+    """The scores that ``announce`` has emitted, each with its ``line``."""
+    return store.table("regime_lines", f"{schemas.REGIME}, line string")
+
+
+def announce(store: Store, emit: Callable[[str], object] | None = None) -> BatchHandler:
+    """A handler of new scores that records a line per minute and hands them to ``emit`` in order.
+
+    The record is exact. Only a stop in the middle of a batch makes ``emit`` hear a line again.
+    """
+    table = regime_lines(store)
+    minute = F.date_format("minute_ts", "yyyy-MM-dd HH:mm:ss")
+    line = F.format_string("[regime] %s score=%.3f label=%s", minute, "score", "label")
+
+    def handle(scores: DataFrame, tag: str) -> None:
+        lines = scores.withColumn("line", line)
+        if emit is not None and not table.has_write(tag):
+            for row in lines.orderBy("minute_ts").toLocalIterator():
+                emit(row.line)
+        table.append(lines, tag)
+
+    return handle
+
+
 def regime_alerts(store: Store) -> Table:
     """The table that ``start_alerts`` writes."""
     return store.table("regime_alerts", f"{schemas.REGIME}, previous_label string")

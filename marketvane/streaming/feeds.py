@@ -21,6 +21,8 @@ from marketvane.operators.quotes import (
     last_quotes,
 )
 from marketvane.operators.series import Series, Total
+from marketvane.scratch import materialized
+from marketvane.sources.files import Files
 from marketvane.sources.store import Store
 from marketvane.sources.table import SnapshotTable, Table
 from marketvane.streaming.batches import for_each_batch
@@ -87,9 +89,10 @@ def start_deduplication(
     """
     table = distinct_quotes(store)
     quotes = accepted(decode_messages(messages)).select(*table.schema.names)
+    quotes = quotes.withColumn("step", F.date_trunc("millisecond", "arrived_at"))
     arrivals = (
-        with_clock(quotes, clock, "arrived_at", WATERMARK_STEP + grace)
-        .groupBy("arrived_at", *QUOTE_COLUMNS)
+        with_clock(quotes, clock, "step", WATERMARK_STEP + grace)
+        .groupBy("step", "arrived_at", *QUOTE_COLUMNS)
         .agg(F.min("message_id").alias("message_id"))
         .where(F.col("message_id").isNotNull())
     )
@@ -155,3 +158,13 @@ def start_sessions(
     )
     table = feed_sessions(store)
     return for_each_batch(sessions, table.append, store.checkpoint("sessions"), every)
+
+
+def open_sessions(store: Store) -> DataFrame:
+    """The sessions that ``start_sessions`` has not seen the end of, read from its saved state."""
+    ended, checkpoint = feed_sessions(store), store.checkpoint("sessions")
+    if not Files(store.spark, checkpoint).names(f"{checkpoint}/commits"):
+        return ended.read([])
+    state = store.spark.read.format("statestore").load(checkpoint).select("value.*")
+    sessions = state.drop("session_window").toDF(*ended.schema.names)
+    return materialized(sessions.where(F.col("quote_count") > 0))

@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketvane import schemas
-from marketvane.frames import from_micros, local_frame
+from marketvane.frames import from_micros
 from marketvane.session import shuffle_partitions, shuffling_into
 from marketvane.sources.files import Files
 from marketvane.sources.table import input_tag
 from marketvane.streaming.batches import await_all
+from marketvane.streaming.clock import ManualClock
+from marketvane.streaming.minutes import MINUTE
 
 MIN_DELIVERIES = "spark.marketvane.replay.minDeliveries"
-SILENCE = timedelta(minutes=10)
 
 _DEFAULT_MIN_DELIVERIES = 2
 # About the most rows that one delivery should put into one partition of a job's state.
@@ -29,12 +29,13 @@ _ROWS_PER_PARTITION = 250_000
 StartJob = Callable[[DataFrame, DataFrame], StreamingQuery | tuple[StreamingQuery, ...]]
 
 
-def replay(rows: DataFrame, folder: str, start: StartJob, silence: timedelta = SILENCE) -> None:
+def replay(rows: DataFrame, folder: str, start: StartJob, period: timedelta = MINUTE) -> None:
     """Deliver ``rows`` in stretches of ``arrived_at`` to the job that ``start(rows, clock)`` runs.
 
     After each delivery the job starts from its checkpoint, catches up and stops, as it would
     under a scheduler. The number of deliveries grows with the table, which bounds the job's state.
-    With the last one the clock moves on by ``silence``, which closes whatever is still open.
+    With the last one the clock moves to the end of the ``period`` of the last arrival. That closes
+    it, and a later table may go on from there.
 
     The deliveries wait in the shared ``folder``, so a second call with the same rows goes on
     where the first stopped.
@@ -47,22 +48,22 @@ def replay(rows: DataFrame, folder: str, start: StartJob, silence: timedelta = S
     wanted = max(spark.sparkContext.defaultParallelism, math.ceil(count / _ROWS_PER_PARTITION))
     partitions = min(wanted, shuffle_partitions(spark))
 
+    clock = ManualClock(spark, f"{folder}/clock")
     folder = f"{folder}/{input_tag(rows)}"
     staged = files.matching(f"{folder}/*/waiting/_SUCCESS")
     own = staged[0].removesuffix("/waiting/_SUCCESS") if staged else f"{folder}/{uuid.uuid4().hex}"
-    waiting, inbox, beats = f"{own}/waiting", f"{own}/inbox", f"{own}/clock"
+    waiting, inbox = f"{own}/waiting", f"{own}/inbox"
 
     def catch_up() -> None:
         stream = spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")
         with shuffling_into(spark, partitions):
-            queries = start(stream, spark.readStream.schema(schemas.CLOCK).parquet(beats))
+            queries = start(stream, clock.stream())
         await_all(queries)
 
     if staged:
         catch_up()
     else:
         files.make_folder(inbox)
-        files.make_folder(beats)
         _in_deliveries(rows, count, partitions).write.partitionBy("delivery").parquet(waiting)
 
     numbers = sorted(int(path.rpartition("=")[2]) for path in files.matching(f"{waiting}/*=*"))
@@ -70,8 +71,7 @@ def replay(rows: DataFrame, folder: str, start: StartJob, silence: timedelta = S
         files.move(f"{waiting}/delivery={number}", f"{inbox}/{number}")
         if number != numbers[-1]:
             catch_up()
-    heartbeat = local_frame(spark, [(from_micros(last) + silence,)], schemas.CLOCK)
-    heartbeat.write.mode("append").parquet(beats)
+    clock.move_past(from_micros(last), period)
     catch_up()
     if not staged:
         files.remove(inbox)

@@ -29,7 +29,7 @@ def test_a_day_in_the_life_of_a_store(spark, store, tmp_path, capsys):
     assert "regime_contribs" in summary
     run("produce", *CONFIG, *topic, "--responses", tmp_path / "landed", "--format", "json")
     run("republish", *topic)
-    run("consume", *CONFIG, *topic)
+    run("consume", *CONFIG, *topic, "--start", "earliest")
     assert store.quotes.read().count() == 9 + 2 + 9
     run("compact")
     assert store.quotes.read().count() == 9 + 2
@@ -39,6 +39,8 @@ def test_a_day_in_the_life_of_a_store(spark, store, tmp_path, capsys):
     assert "RISK_ON" in run("refresh", *CONFIG, "--hi-threshold", 0.3)
     assert "SPY" in run("contributions")
     assert "2024-01-02" in run("check")
+    assert "|9 " in run("sql", "SELECT count(*) FROM regime")
+    assert "2024-01-02 10:09:00" in run("curves", *CONFIG)
     assert "NEUTRAL" in run("restate", *CONFIG, "--hi-threshold", 9)
     run("retain", *CONFIG, "--days", 1, "--z-window", 1, "--vol-window", 1)
     assert store.quotes.read().count() == 9 + 2 + 1

@@ -1,20 +1,32 @@
 """What the batch jobs leave in a store, and what running them again does."""
 
 import math
+from contextlib import contextmanager, nullcontext
+from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from marketvane import ScoreSettings, schemas
 from marketvane.frames import local_frame
 from marketvane.jobs import maintenance
-from marketvane.jobs.backfill import bootstrap, restate
-from marketvane.jobs.refresh import refresh_features, refresh_features_exactly, score_latest
+from marketvane.jobs.backfill import backfill, bootstrap, load_history, restate
+from marketvane.jobs.curves import extend_curves, published_curves
+from marketvane.jobs.refresh import (
+    catch_up,
+    refresh_features,
+    refresh_features_exactly,
+    score_latest,
+)
 from marketvane.jobs.reports import write_dashboard, write_ranking
+from marketvane.operators.baskets import anchored_returns, as_returns, compound
 from marketvane.operators.features import build_features
-from marketvane.operators.scoring import score_quotes
+from marketvane.operators.scoring import contributions, score_quotes
 from marketvane.plans.common import Market
 from marketvane.plans.ingestion import universe_upsert
+from marketvane.plans.reports import regime_dashboard
 from tests.compare import assert_same_rows
 from tests.rows import DAY, at, quotes_of, universe_of, values
 
@@ -31,6 +43,11 @@ def universe(spark):
     return universe_of(spark, A=(1, 0.7), B=(-1, 0.3))
 
 
+@pytest.fixture(scope="module")
+def members(spark):
+    return local_frame(spark, [("A", "risk_on"), ("B", "risk_off")], schemas.BASKET_MEMBERS)
+
+
 @pytest.fixture(scope="module")
 def week(spark):
     """A has eight quotes a day for a week, B has one, and GONE stops on the first day."""
@@ -43,6 +60,39 @@ def week(spark):
     return local_frame(spark, rows, schemas.QUOTES)
 
 
+def between(quotes, start: int, end: int):
+    return quotes.where(F.col("minute_ts").between(at(start), at(end - 1)))
+
+
+def assert_equals_a_backfill(store, quotes, universe) -> None:
+    features = build_features(quotes, SHORT)
+    assert_same_rows(store.features.read(), features)
+    assert_same_rows(store.contributions.read(), contributions(features, universe))
+    assert_same_rows(store.regime.read(), score_quotes(quotes, universe, SHORT))
+
+
+@contextmanager
+def unreadable_before(day: int, *tables):
+    """Spoil the files of some tables' earlier days, so that opening one fails."""
+    days = [at(earlier * DAY).date() for earlier in range(day)]
+    folders = [folder for table in tables for own in table.folders(days).values() for folder in own]
+    contents = {file: file.read_bytes() for own in folders for file in Path(own).glob("*.parquet")}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def test_two_histories_of_one_size_at_one_path_are_both_loaded(spark, store, tmp_path):
+    path = str(tmp_path / "history.parquet")
+    for prices in ([1, 2], [1, 3], [1, 2]):
+        pq.write_table(quotes_of(spark, {"A": prices}).toArrow(), path)
+        load_history(store, spark.read.parquet(path))
+    assert sorted(values(store.quotes.read(), "price")) == [1, 1, 2, 3]
+
+
 def test_each_history_is_loaded_once(store, week, universe):
     first, second = week.where("symbol = 'A'"), week.where("symbol <> 'A'")
     for history in (first, second, first):
@@ -55,12 +105,79 @@ def test_each_history_is_loaded_once(store, week, universe):
 
 def test_exact_refreshes_add_up_to_a_backfill(store, week):
     for start, end in [(0, 1), (1, 5 * DAY + 3), (5 * DAY + 3, 7 * DAY)]:
-        store.quotes.append(week.where(F.col("minute_ts").between(at(start), at(end - 1))))
+        store.quotes.append(between(week, start, end))
         refresh_features_exactly(store, SHORT)
     assert refresh_features_exactly(store, SHORT).isEmpty()
     assert_same_rows(store.features.read(), build_features(week, SHORT))
 
 
+def test_catching_up_scores_every_minute_and_opens_no_old_day(store, week, universe):
+    assert catch_up(store, universe, SHORT).isEmpty()
+    store.quotes.append(between(week, 0, 5 * DAY + 3))
+    catch_up(store, universe, SHORT)
+    store.quotes.append(between(week, 5 * DAY + 3, 7 * DAY))
+    with unreadable_before(5, store.quotes, store.features, store.contributions, store.regime):
+        assert catch_up(store, universe, SHORT).count() == 13
+        assert catch_up(store, universe, SHORT).isEmpty()
+        assert refresh_features(store, SHORT).isEmpty()
+    assert_equals_a_backfill(store, week, universe)
+
+
+def test_catching_up_fills_what_earlier_runs_skipped_or_left_unfinished(store, week, universe):
+    store.quotes.append(week)
+    features = refresh_features_exactly(store, SHORT)
+    score_latest(store, universe, SHORT)
+    store.contributions.append(contributions(features.where("symbol = 'B'"), universe))
+    assert catch_up(store, universe, SHORT).count() == 54
+    assert_equals_a_backfill(store, week, universe)
+
+
+def test_a_rewrite_voids_the_bookmarks(store, week, universe):
+    store.quotes.append(week)
+    catch_up(store, universe, SHORT)
+    backfill(store, between(week, 0, 2 * DAY), universe, SHORT)
+    catch_up(store, universe, SHORT)
+    assert_equals_a_backfill(store, week, universe)
+
+
+def test_published_curves_continue_from_old_prices_without_opening_them(store, week, members):
+    returning = local_frame(store.spark, [(at(6 * DAY), at(6 * DAY), "GONE", 5.0)], schemas.QUOTES)
+    assert extend_curves(store, members).isEmpty()
+    store.quotes.append(between(week, 0, 5 * DAY + 3))
+    extend_curves(store, members)
+    store.quotes.append(between(week, 5 * DAY + 3, 7 * DAY).union(returning))
+    with unreadable_before(5, store.quotes):
+        assert extend_curves(store, members).count() == 13
+        assert extend_curves(store, members).isEmpty()
+    expected = compound(anchored_returns(store.quotes.read(), members))
+    assert_same_rows(as_returns(published_curves(store).read()), expected)
+
+
+def test_the_dashboard_reads_recent_days_only_and_still_follows_late_quotes(store, week, members):
+    def view_after(quotes, old_days: int = 0) -> None:
+        store.quotes.append(quotes)
+        store.regime.replace(score_quotes(store.quotes.read(), universe_of(store.spark)))
+        with unreadable_before(old_days, store.quotes) if old_days else nullcontext():
+            view = write_dashboard(store, members, length=timedelta(days=9))
+        expected = compound(anchored_returns(store.quotes.read(), members))
+        assert_same_rows(view.select(expected.columns), expected)
+
+    def late(minute: int):
+        return local_frame(store.spark, [(at(minute), at(minute), "GONE", 5.0)], schemas.QUOTES)
+
+    view_after(between(week, 0, 5 * DAY + 3))
+    view_after(between(week, 5 * DAY + 3, 7 * DAY).union(late(4 * DAY)), old_days=4)
+    view_after(late(DAY))
+
+
+def test_the_dashboard_plan_leaves_a_given_store_as_it_is(store, week, universe, awkward):
+    assert regime_dashboard(store.spark, awkward.folder, store_dir=store.root).isEmpty()
+    bootstrap(store, week, universe)
+    folders = store.quotes.folders(), store.regime.folders()
+    assert regime_dashboard(store.spark, awkward.folder, store_dir=store.root).count() == 8
+    assert (store.quotes.folders(), store.regime.folders()) == folders
+
+
 def test_a_quick_refresh_reads_only_its_lookback(spark, store):
     # The newest stored minute is 20, so the look-back of 4 + 5 minutes starts at minute 11.
     prices = {
@@ -78,7 +195,7 @@ def test_a_quick_refresh_reads_only_its_lookback(spark, store):
 
 def test_the_latest_minute_is_scored_once(store, week, universe):
     assert score_latest(store, universe).isEmpty()
-    assert store.regime.version() == store.contributions.version() == 0
+    assert store.regime.folders() == store.contributions.folders() == {}
 
     store.features.append(build_features(week))
     assert_same_rows(score_latest(store, universe), score_latest(store, universe))
@@ -93,12 +210,13 @@ def test_restating_rewrites_only_the_days_that_changed(store, week, universe):
     store.regime.append(local_frame(store.spark, [(at(9 * DAY), 0.0, "NEUTRAL")], schemas.REGIME))
 
     restate(store, week, universe, SHORT)
-    assert_same_rows(store.regime.read(), score_quotes(week, universe, SHORT))
+    assert_equals_a_backfill(store, week, universe)
     assert len(store.regime.superseded()) == 2
 
-    version = store.regime.version()
+    tables = (store.features, store.contributions, store.regime)
+    folders = [table.folders() for table in tables]
     assert restate(store, week, universe, SHORT).where("label_changed").isEmpty()
-    assert store.regime.version() == version
+    assert [table.folders() for table in tables] == folders
 
 
 def test_restating_recent_minutes_uses_full_windows_and_leaves_the_rest(store, week, universe):

@@ -13,12 +13,12 @@ from pyspark.sql.datasource import (
 
 from marketvane import Store
 from marketvane.models.kernels import ship_with_tasks
-from marketvane.operators.messages import encode_quotes
+from marketvane.operators.messages import decode_messages, encode_quotes
+from marketvane.operators.quotes import on_time_quotes
 from marketvane.sources.topics import KafkaTopic
-from marketvane.streaming.batches import await_all
-from marketvane.streaming.consumer import start_ingest
+from marketvane.streaming.batches import await_all, for_each_batch
 from tests.compare import assert_same_rows
-from tests.rows import OPENING, quotes_of
+from tests.rows import DAY, at, quotes_of
 
 ship_with_tasks(__name__)
 
@@ -30,7 +30,8 @@ class Log(SimpleDataSourceStreamReader, DataSourceWriter):
         self.folder, self.topic = Path(options["kafka.bootstrap.servers"]), topic
 
     def write(self, rows):
-        lines = [json.dumps([row.key.decode(), row.value.decode()]) for row in rows]
+        fields = ((row.key, row.value, row.headers[0].value) for row in rows)
+        lines = [json.dumps([value.decode() for value in own]) for own in fields]
         (self.folder / f"{self.topic}-{uuid.uuid4()}").write_text("\n".join(lines))
         return WriterCommitMessage()
 
@@ -39,8 +40,11 @@ class Log(SimpleDataSourceStreamReader, DataSourceWriter):
 
     def read(self, start):
         files = sorted(self.folder.glob(f"{self.topic}-*"))
-        pairs = [json.loads(line) for file in files for line in file.read_text().splitlines()]
-        records = [(k.encode(), v.encode(), 0, n, OPENING) for n, (k, v) in enumerate(pairs)]
+        sent = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+        records = [
+            (key.encode(), value.encode(), 0, offset, at(DAY), [("arrived_at", arrival.encode())])
+            for offset, (key, value, arrival) in enumerate(sent)
+        ]
         return iter(records[start["offset"] :]), {"offset": len(records)}
 
     def readBetweenOffsets(self, start, end):
@@ -49,7 +53,10 @@ class Log(SimpleDataSourceStreamReader, DataSourceWriter):
 
 class Connector(DataSource):
     def schema(self):
-        return "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+        return (
+            "key binary, value binary, partition int, offset bigint, timestamp timestamp,"
+            " headers array<struct<key string, value binary>>"
+        )
 
     def simpleStreamReader(self, schema):
         return Log(self.options, self.options["subscribe"])
@@ -58,12 +65,13 @@ class Connector(DataSource):
         return Log(self.options, self.options["topic"])
 
 
-def test_published_quotes_come_back_through_the_stream(spark, tmp_path):
+def test_quotes_that_are_published_late_come_back_with_their_own_arrival(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     spark.dataSource.register(Connector)
     topic = KafkaTopic(spark, str(tmp_path), connector=Connector.name())
     quotes = quotes_of(spark, {"A": [1, 2], "Ø": [3]})
 
-    topic.publish(encode_quotes(quotes, "test"))
-    await_all(start_ingest(topic.stream(), store))
+    topic.publish(encode_quotes(quotes.withColumn("arrived_at", quotes.ts), "test"))
+    on_time = on_time_quotes(decode_messages(topic.stream()))
+    await_all(for_each_batch(on_time, store.quotes.append, store.checkpoint("test")))
     assert_same_rows(store.quotes.read(), quotes)

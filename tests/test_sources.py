@@ -1,19 +1,24 @@
 """Tables, topics, the configuration file and the shared folder."""
 
+from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketvane import ScoreSettings, schemas
+from marketvane import ScoreSettings, Store, schemas
 from marketvane.frames import local_frame
+from marketvane.operators.messages import encode_quotes
 from marketvane.plans.ingestion import universe_load
 from marketvane.scratch import CHECKPOINT_DIR, materialized, shared_folder
 from marketvane.sources.config_file import read_config
+from marketvane.sources.files import Files
 from marketvane.sources.table import SnapshotTable, Table
 from marketvane.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
-from tests.rows import DAY, at, values
+from marketvane.streaming.batches import await_all
+from marketvane.streaming.consumer import start_ingest
+from tests.rows import DAY, at, quotes_of, values
 
 SCHEMA = "minute_ts timestamp, n bigint"
 EXAMPLE_CONFIG = Path(__file__).parents[1] / "config" / "example.yaml"
@@ -34,6 +39,21 @@ def numbers(frame) -> list[int]:
     return sorted(values(frame, "n"))
 
 
+@contextmanager
+def dying_after(moves: int):
+    """Expect the block to fail, as its process would be lost after moving so many folders."""
+    move, budget = Files.move, iter(range(moves))
+
+    def limited(files, source, target):
+        if next(budget, None) is None:
+            raise OSError("process lost")
+        move(files, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="process lost"):
+        patch.setattr(Files, "move", limited)
+        yield
+
+
 def test_a_missing_table_reads_as_empty(table):
     for frame in (table.read(), table.read_newest_day(), table.read_since(at(0))):
         assert frame.dtypes == [("minute_ts", "timestamp"), ("n", "bigint")]
@@ -49,7 +69,8 @@ def test_append_casts_and_creating_again_keeps_rows(spark, table):
 def test_empty_input_writes_nothing(table, rows):
     table.create()
     assert table.append(rows()).isEmpty()
-    assert list(Path(table.path).iterdir()) == []
+    assert table.days() == []
+    assert not any(path.is_file() for path in Path(table.path).rglob("*"))
 
 
 def test_a_tagged_write_happens_once(table, rows):
@@ -67,12 +88,47 @@ def test_a_failed_write_is_never_seen(table, rows):
     assert numbers(table.read()) == [1]
 
 
-def test_files_of_an_unfinished_write_do_not_count(table, rows):
-    table.append(rows(1), "batch")
-    next(Path(table.path).glob("*/_SUCCESS")).unlink()
-    assert numbers(table.read()) == []
-    table.append(rows(1), "batch")
-    assert numbers(table.read()) == [1]
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_files_of_an_unfinished_write_do_not_count(table, rows, moves):
+    table.append(rows(2))
+    for write in (table.replace, table.append):
+        with dying_after(moves):
+            write(rows(1, 11), "batch")
+        assert numbers(table.read()) == [2]
+    table.append(rows(1, 11), "batch")
+    assert numbers(table.read()) == [1, 2, 11]
+
+
+def test_an_append_or_a_read_of_one_day_lists_no_other_day(table, rows, monkeypatch):
+    table.append(rows(1, 11), "earlier")
+    listed, matching = [], Files.matching
+
+    def noting(files, pattern):
+        listed.extend(found := matching(files, pattern))
+        return found
+
+    monkeypatch.setattr(Files, "matching", noting)
+    table.append(rows(12), "later")
+    assert numbers(table.read([at(DAY).date()])) == [11, 12]
+    assert listed and not any(str(at(0).date()) in path or "earlier" in path for path in listed)
+
+
+def test_sql_names_follow_every_write(spark, store):
+    def scores():
+        return sorted(values(spark.sql("SELECT * FROM regime"), "score"))
+
+    def scored(*numbers):
+        return local_frame(spark, [(at(n * DAY), n, "NEUTRAL") for n in numbers], schemas.REGIME)
+
+    store.register()
+    assert scores() == [] and spark.table("quotes").dtypes == store.quotes.read().dtypes
+    store.regime.append(scored(0, 1))
+    assert scores() == [0, 1]
+    Store(spark, store.root).regime.replace_days(scored(1.25))
+    with dying_after(1):
+        store.regime.append(scored(2, 3))
+    Store(spark, f"{store.root}-other").regime.append(scored(3))
+    assert scores() == [0, 1.25]
 
 
 def test_days_are_replaced_whole_and_can_be_emptied(table, rows):
@@ -111,9 +167,10 @@ def test_a_snapshot_table_removes_only_its_own_old_copies(spark, tmp_path, rows,
     monkeypatch.setattr(SnapshotTable, "COPIES_KEPT", 2)
     SnapshotTable(spark, str(tmp_path), SCHEMA).replace(rows(0), "earlier")
     state = SnapshotTable(spark, str(tmp_path), SCHEMA)
-    for tag in ("earlier", "a", "b", "c"):
-        state.replace(rows(1), tag)
-    assert {path.name.split("-")[-1] for path in tmp_path.iterdir()} == {"earlier", "b", "c"}
+    for number, tag in enumerate(("earlier", "a", "b", "c"), 1):
+        state.replace(rows(number), tag)
+    on_disk = spark.read.parquet(f"{tmp_path}/rows", recursiveFileLookup=True)
+    assert numbers(on_disk) == [0, 3, 4]
 
 
 def test_a_folder_topic_stamps_messages_and_ignores_a_repeated_batch(spark, tmp_path):
@@ -124,6 +181,18 @@ def test_a_folder_topic_stamps_messages_and_ignores_a_repeated_batch(spark, tmp_
     assert len(set(values(topic.read().dropna(), "message_id"))) == topic.read().count() == 4
 
 
+def test_an_unfinished_publish_is_never_consumed(spark, store, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    batch = encode_quotes(quotes_of(spark, {"A": [1, 2, 3]}), "test")
+    with dying_after(0):
+        topic.publish(batch, "batch")
+    await_all(start_ingest(topic.stream(), store))
+    assert topic.read().isEmpty() and store.quotes.read().isEmpty()
+    topic.publish(batch, "batch")
+    await_all(start_ingest(topic.stream(), store))
+    assert store.quotes.read().count() == 3
+
+
 def test_kafka_options(spark):
     topic = KafkaTopic(spark, "broker:9092", options={"kafka.linger.ms": "50"})
     assert topic.reader_options["subscribe"] == topic.writer_options["topic"] == "market_quotes"
@@ -135,7 +204,9 @@ def test_kafka_options(spark):
 def test_kafka_records_map_to_messages_and_back(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     records = local_frame(spark, [(b"A", b"1", part, 5, at(0)) for part in (0, 1)], schema)
-    messages = from_kafka_records(records)
+    no_headers = F.lit(None).cast("array<struct<key string, value binary>>")
+    messages = from_kafka_records(records.withColumn("headers", no_headers))
+    assert values(messages, "arrived_at") == [at(0)] * 2
     assert messages.dtypes == local_frame(spark, [], schemas.MESSAGES).dtypes
     assert len(set(values(messages, "message_id"))) == 2
     assert values(to_kafka_records(messages), "key", "value") == [(b"A", b"1")] * 2

@@ -8,16 +8,19 @@ from pyspark.errors import StreamingQueryException
 
 from marketvane import ScoreSettings, Store, schemas
 from marketvane.frames import local_frame
+from marketvane.jobs.backfill import bootstrap
 from marketvane.operators.baskets import anchored_returns, compound
 from marketvane.operators.features import build_features
 from marketvane.operators.messages import encode_quotes
 from marketvane.operators.scoring import contributions, score_quotes
-from marketvane.sources.topics import FolderTopic
+from marketvane.plans import live
+from marketvane.sources.topics import LATEST, FolderTopic
 from marketvane.streaming import dashboard, feeds, minutes
 from marketvane.streaming.batches import await_all
 from marketvane.streaming.consumer import start_consumer, start_ingest
 from marketvane.streaming.producer import start_producer
 from marketvane.streaming.replay import replay
+from tests.awkward_market import write_tables
 from tests.compare import assert_same_rows
 from tests.rows import DAY, at, universe_of, values
 
@@ -182,6 +185,45 @@ def test_scoring_continues_from_stored_quotes_but_not_from_future_ones(store, un
     assert heard == [(at(2), "RISK_OFF")]
 
 
+def test_a_consumer_continues_after_a_load_that_overtook_it(store, universe):
+    ticks = [tick("A", minute, 10 + minute**2 % 7) for minute in range(8)]
+    quotes = local_frame(store.spark, ticks, schemas.QUOTE_HISTORY)
+    feed = consumer_feed(store, universe)
+    feed.deliver(*ticks[:3])
+    bootstrap(store, local_frame(store.spark, ticks[3:7], schemas.QUOTE_HISTORY), universe, SHORT)
+    feed.deliver(*ticks[6:], clock=8)
+    assert_same_rows(store.features.read(), build_features(quotes, SHORT))
+    assert_same_rows(store.regime.read(), score_quotes(quotes, universe, SHORT))
+
+
+def test_every_minute_of_a_batch_is_announced_once_and_in_order(store, universe):
+    lines = []
+    feed = consumer_feed(store, universe, on_scores=dashboard.announce(store, lines.append))
+    feed.deliver(tick("A", 3, 1), tick("A", 0, 1), tick("A", 2, 2), tick("A", 1, 1), clock=4)
+    feed.repeat_last_batch()
+    assert lines == [
+        "[regime] 2024-01-02 10:01:00 score=0.000 label=NEUTRAL",
+        "[regime] 2024-01-02 10:02:00 score=0.707 label=RISK_ON",
+        "[regime] 2024-01-02 10:03:00 score=-0.873 label=RISK_OFF",
+    ]
+
+
+def test_tailing_skips_what_a_topic_held_and_resumes_from_its_position(store, tmp_path):
+    topic = FolderTopic(store.spark, str(tmp_path / "topic"), LATEST)
+    data_dir = write_tables(tmp_path, {})
+
+    def scored_after(*published: int) -> list:
+        rows = [tick("A", minute, 1 + minute) for minute in published]
+        topic.publish(as_messages(local_frame(store.spark, rows, schemas.QUOTE_HISTORY)))
+        regime = live.live_topic_tail(store.spark, data_dir, store_dir=store.root, topic=topic)
+        return sorted(values(regime, "minute_ts"))
+
+    assert scored_after(0, 1) == []
+    assert scored_after(2, 3) == [at(3)]
+    assert scored_after(4) == [at(3), at(4)]
+    assert store.quotes.read().count() == 3
+
+
 def test_a_folder_topic_carries_each_quote_once_from_producer_to_store(store, universe):
     topic = FolderTopic(store.spark, f"{store.root}/topic")
     feed = Feed(store, lambda r, _: start_producer(r, universe, topic, store), schemas.RESPONSES)
