@@ -21,7 +21,8 @@ def shingles(text: str) -> set[tuple[str, ...]]:
 
 
 def evaluate(spark, first, second, *columns):
-    return tuple(local_frame(spark, [(first, second)], "a string, b string").select(*columns).first())
+    pair = local_frame(spark, [(first, second)], "a string, b string")
+    return tuple(pair.select(*columns).first())
 
 
 def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):

@@ -14,7 +14,7 @@ from tests.llm.texts import assert_rows_pass_through
 from tests.rows import values
 
 FIRST = "The river rose overnight, and by morning the lower town was under water. Nobody was hurt."
-SECOND = "Engineers, who had warned of this for years, say the wall must be raised. Work starts soon."
+SECOND = "Engineers, who had warned of this for years, say the wall must be raised. Work begins."
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 ARTICLE = f"{FIRST}\n{SECOND}"
 RANT = "Well, I say, this is typical, is it not? Nobody listens, nobody cares, nobody acts! " * 5
@@ -24,7 +24,7 @@ LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}.</a>' for n in ra
 @pytest.mark.parametrize(
     "page",
     [
-        f"<div class=a><ul>{LINKS}</ul></div><div class=b>{BODY}</div><div class=c>© Us, 2025</div>",
+        f"<div class=a><ul>{LINKS}</ul></div><div class=b>{BODY}</div><div class=c>© Us, Ltd</div>",
         f"<header>{RANT}</header><main>{BODY}</main><aside>{RANT}</aside><footer>{RANT}</footer>",
         f"<article>{BODY}<section id=readerComments><article>{RANT}</article></section></article>",
         f'<div class="cookie-bar">{RANT}</div><div>{BODY}<form><p>{RANT}</form></div>',

@@ -19,7 +19,8 @@ def session(request):
 
 
 def judged(session, urls, rules, **options):
-    found = judge_urls(docs_of(session, urls), local_frame(session, rules, RULES), "text", **options)
+    listed = local_frame(session, rules, RULES)
+    found = judge_urls(docs_of(session, urls), listed, "text", **options)
     return in_order(found, "host", "path", "rule", "verdict")
 
 
