@@ -16,6 +16,7 @@ from marketvane.operators.series import MIN_BLOCK_ROWS
 from marketvane.plans.catalog import all_plans
 from marketvane.streaming.replay import MIN_DELIVERIES
 from tests.awkward_market import awkward_tables, write_tables
+from tests.rows import sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -48,14 +49,20 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+class DataDirs(dict):
+    """Data folders by name. A test that asks for the sample is skipped if there is none."""
+
+    def __missing__(self, market: str) -> str:
+        return sample_dir({"sample": "sf0.001"}[market])
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The data folder of each ``market`` that the plans are tested on."""
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"], "sf0.001")),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return DataDirs(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture(scope="module")

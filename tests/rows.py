@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from marketvane import schemas
@@ -14,6 +16,13 @@ OPENING = datetime(2024, 1, 2, 10, 0, tzinfo=UTC)
 DAY = 1440
 
 
+def sample_dir(scale: str) -> str:
+    """A folder of sample tables. Without ``TEST_DATA_DIR``, the calling test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def at(minutes: float, seconds: float = 0) -> datetime:
     """A time after the opening."""
     return OPENING + timedelta(minutes=minutes, seconds=seconds)
