@@ -57,7 +57,7 @@ class Element:
         self.tag, self.path, self.parent = tag, path, parent
         self.first = self.last = number
         self.article = self if tag in _ARTICLE else parent and parent.article
-        self.is_furniture = self.is_named_furniture = False
+        self.is_furniture = self.is_named_furniture = self.is_header = False
         self.holds_main, self.holds_title = tag == "main", tag == "h1"
         self.characters = 0
 
@@ -81,13 +81,13 @@ class _Open(NamedTuple):
 
 
 def read_blocks(html: str) -> list[Block]:
-    """The visible blocks of a page in their order, however badly its tags are nested."""
+    """The visible blocks of a page in their order, but for those that it marks as furniture."""
     reader = _BlockReader()
     reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     reader.close()
     reader.end_block()
     _mark_furniture(reader.elements)
-    return reader.blocks
+    return [block for block in reader.blocks if not block.element.is_furniture]
 
 
 def _mark_furniture(elements: list[Element]) -> None:
@@ -103,11 +103,18 @@ def _mark_furniture(elements: list[Element]) -> None:
         holds_most = element.holds_title and 2 * element.characters > page.characters
         is_wrapper = element.tag in ("html", "body") or element.holds_main or holds_most
         is_own = element.tag in _FURNITURE or (element.is_named_furniture and not is_wrapper)
-        is_title = element.tag == "h1" and element.article and element.parent.tag == "header"
+        is_title = element.tag == "h1" and element.article and element.parent.is_header
         outer = element.parent.parent if is_title else element.parent
         element.is_furniture = is_own or outer.is_furniture
 
 
+def _style_name(tag: str, attributes: dict[str, str]) -> str:
+    """What sets an element apart in a path. Paragraphs are alike, whatever their style."""
+    if tag == "div" and "class" not in attributes:
+        return attributes.get("id", "").rstrip("0123456789")
+    return "" if tag == "p" else attributes.get("class", "")
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -118,22 +125,25 @@ class _BlockReader(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
+        self._is_after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
-            if tag == "br":
-                self._pieces.append(" ")
-            elif tag == "hr":
+            if tag == "hr" or (tag == "br" and self._is_after_break):
                 self.end_block()
+            elif tag == "br":
+                self._pieces.append(" ")
+                self._is_after_break = True
             return
         given = {name: value or "" for name, value in attrs}
-        names = _NAME_WORD.findall(" ".join(given.get(key, "") for key in ("class", "id", "role")))
-        is_named = tag == "form" or not _FURNITURE_NAMES.isdisjoint(map(str.lower, names))
+        naming = " ".join(given.get(key, "") for key in ("class", "id", "role"))
+        names = {name.lower() for name in _NAME_WORD.findall(naming)}
+        is_named = tag == "form" or not names.isdisjoint(_FURNITURE_NAMES)
         if tag in _INLINE:
             element = self._stack[-1].element
         else:
-            element = self._start_element(tag, given.get("class", ""))
-            element.is_named_furniture = is_named
+            element = self._start_element(tag, _style_name(tag, given))
+            element.is_named_furniture, element.is_header = is_named, "header" in {tag, *names}
         outer = self._stack[-1]
         is_hidden = (
             outer.is_hidden
@@ -154,6 +164,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].is_hidden:
             self._pieces.append(data)
+            self._is_after_break &= data.isspace()
             self._linked += len(data.strip()) * self._stack[-1].is_link
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
@@ -169,13 +180,13 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, min(self._linked, len(text)), element))
         self._pieces, self._linked = [], 0
 
-    def _start_element(self, tag: str, classes: str) -> Element:
+    def _start_element(self, tag: str, style: str) -> Element:
         self.end_block()
         ended = _ENDS.get(tag, set()) | (set() if self._stack[-1].is_hidden else {"p"})
         while self._stack[-1].element.tag in ended:
             self._pop()
         parent = self._stack[-1].element
-        path = self._paths.setdefault((parent.path, tag, classes), len(self._paths) + 1)
+        path = self._paths.setdefault((parent.path, tag, style), len(self._paths) + 1)
         self.elements.append(Element(tag, path, len(self.elements), parent))
         return self.elements[-1]
 

@@ -3,7 +3,8 @@
 An article's paragraphs share a path of tags from the root, and that path has more text and more
 punctuation, in all and per block, than those of menus and notices. The four figures are fused into
 one score per path. Smoothing lends a strong path's score to the headings, lists and quotations
-between its blocks, and the paths above a share of the best score make up the article.
+between its blocks, and the paths above a share of the best score make up the article. On a page
+with a title, it reaches no further than the element that holds both the title and the best path.
 
 See Wu et al., "Web news extraction via path ratios" (2013).
 """
@@ -18,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketvane.llm.batches import map_texts
-from marketvane.llm.html_blocks import Block, read_blocks
+from marketvane.llm.html_blocks import Block, Element, read_blocks
 from marketvane.models.kernels import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؛؟।]")
 _MAX_LINK_SHARE = 0.5
-_OUTSIDE_ARTICLE = 0.25
+_ELSEWHERE = 0.25
 _GAUSSIAN = {offset: math.exp(-(offset**2) / 8) for offset in (-3, -2, -1, 1, 2, 3)}
 
 
@@ -47,12 +48,17 @@ def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The article of one page."""
-    blocks = [block for block in read_blocks(html) if not block.element.is_furniture]
+    blocks = read_blocks(html)
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.element.path].append(block)
-    fused = {path: _fused_ratios(own) for path, own in by_path.items()}
+    title = next((n for n, block in enumerate(blocks[:-1]) if block.element.tag == "h1"), None)
+    titled = None if title is None else _holder(blocks[title : title + 2])
+    fused = {path: _fused_ratios(own) * _prior(own, titled) for path, own in by_path.items()}
     needed = threshold * max(fused.values(), default=0)
+    if title is not None:
+        story = _holder([blocks[title], blocks[title + 1], *by_path[max(fused, key=fused.get)]])
+        blocks = [block for block in blocks if story.holds(block.element)]
     chosen = {
         block.element.path
         for place, block in enumerate(blocks)
@@ -64,27 +70,45 @@ def main_text(html: str, threshold: float = 0.5) -> str:
 def _fused_ratios(blocks: list[Block]) -> float:
     """The geometric mean of a path's text and punctuation, in all and per block; 0 for link lists.
 
-    Where the page marks an article, paths outside it need stronger figures.
+    Totals count for less if they are spread over many parents, as those of teasers and posts are.
     """
-    element = blocks[0].element
-    length = sum(len(block.text) for block in blocks)
-    if element.tag != "h1" and sum(block.linked for block in blocks) > _MAX_LINK_SHARE * length:
+    length, linked = sum(len(b.text) for b in blocks), sum(b.linked for b in blocks)
+    if blocks[0].element.tag != "h1" and linked > _MAX_LINK_SHARE * length:
         return 0.0
     marks = sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
-    figures = (length, length / len(blocks), 1 + marks, 1 + marks / len(blocks))
-    return math.prod(figures) ** 0.25 * (1 if element.article else _OUTSIDE_ARTICLE)
+    divisors = (len({block.element.parent for block in blocks}) ** 0.5, len(blocks))
+    return math.prod(length / divisor * (1 + marks / divisor) for divisor in divisors) ** 0.25
+
+
+def _holder(blocks: list[Block]) -> Element:
+    """The smallest element that holds all of some blocks, or the ``article`` that it is in."""
+    holder = blocks[0].element
+    for block in blocks:
+        while not holder.holds(block.element):
+            holder = holder.parent
+    return _article_or(holder)
+
+
+def _prior(blocks: list[Block], titled: Element | None) -> float:
+    """Paths outside a marked article, or apart from the title, need stronger figures."""
+    is_marked = blocks[0].element.article is not None
+    is_titled = titled is not None and any(titled.holds(block.element) for block in blocks)
+    return _ELSEWHERE ** (2 - is_marked - is_titled)
 
 
 def _smoothed(blocks: list[Block], place: int, fused: dict[int, float]) -> float:
-    """A block's score, plus those of nearby blocks of other paths whose container it is in."""
+    """A block's score, plus those of nearby blocks of other paths that it belongs with."""
     element = blocks[place].element
     score = fused[element.path]
     for offset, weight in _GAUSSIAN.items():
         if 0 <= place + offset < len(blocks):
             neighbour = blocks[place + offset].element
-            container = neighbour.parent or neighbour
-            if neighbour.article and (neighbour.article.tag == "article" or element.tag == "h1"):
-                container = neighbour.article
-            if neighbour.path != element.path and container.holds(element):
+            container = _article_or(neighbour.parent or neighbour)
+            belongs = container.holds(element) or (element.tag == "h1" and offset > 0)
+            if belongs and neighbour.path != element.path:
                 score += weight * fused[neighbour.path]
     return score
+
+
+def _article_or(element: Element) -> Element:
+    return element.article if element.article and element.article.tag == "article" else element

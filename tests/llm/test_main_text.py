@@ -47,9 +47,17 @@ def test_smoothing_keeps_the_short_blocks_within_an_article():
     assert main_text(page).split("\n") == ["Flood", FIRST, "Next", *listed, SECOND]
 
 
+@pytest.mark.parametrize("wrapper", ["div", "main"])
+def test_unnamed_comments_and_notices_lose_to_a_shorter_article_under_the_title(wrapper):
+    posts = f"<div class=q><div class=r>Anna</div><p>{RANT[:170]}</p></div>" * 6
+    story = f"<div class=m><h1>Flood</h1><div class=n>{BODY}</div></div>"
+    page = f"<div class=k>{RANT[:250]}</div><{wrapper}>{story}<div class=o>{posts}</div>"
+    assert main_text(page) == f"Flood\n{ARTICLE}"
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
-    page = "<p>\n Fish&nbsp;&amp;\t<i>ch</i>ips<br>&#8364;3 &amp;lt; <a href=x>&lt;b&gt;</a> </p>"
-    assert main_text(page) == "Fish & chips €3 &lt; <b>"
+    page = "<p>\n Fish&nbsp;&amp;\t<i>ch</i>ips<br>&#8364;3 &amp;lt; <a href=x>&lt;b&gt;</a> "
+    assert main_text(f"{page}<br> <br>More</p>") == "Fish & chips €3 &lt; <b>\nMore"
 
 
 def test_depth_and_length_are_not_limited():
