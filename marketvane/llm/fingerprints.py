@@ -18,7 +18,7 @@ from marketvane.llm.columns import bound, whole_text, with_fields
 _HASH_BITS = 60
 
 # Thai, Lao, kana and Chinese characters are written without spaces, so each counts as a word.
-_UNSPACED = r"฀-໿ぁ-ヺ㐀-鿿"
+_UNSPACED = r"\u0e00-\u0eff\u3041-\u30fa\u3400-\u9fff"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 
 

@@ -1,18 +1,16 @@
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from marketvane.frames import local_frame
 from tests.llm.texts import CLASHING_NAMES, ODD_ROWS, ODD_SCHEMA
+from tests.rows import sample_dir
 
 
 @pytest.fixture(scope="session")
 def corpus_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(params=["odd", "empty"])

@@ -20,7 +20,7 @@ TERMS = ["idiot", "loser*", "trash", "shut up", "ass", "coño"]
     ("text", "expected"),
     [
         ("Idiot idiot, IDIOT!!!", {"idiot": 3}),
-        ("1d10t id!ot ídíöt іdіοt ｉｄｉｏｔ id​iot @idiot idiot$$$", {"idiot": 8}),
+        ("1d10t id!ot ídíöt іdіοt ｉｄｉｏｔ id\u200biot @idiot idiot$$$", {"idiot": 8}),
         ("1oser lo$ers closer", {"loser*": 2}),
         ("idiotic class 455", {}),
         ("shut \n up, a$$", {"shut up": 1, "ass": 1}),
