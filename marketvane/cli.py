@@ -120,8 +120,10 @@ def _backfill(job: Job) -> DataFrame:
 
 def _refresh(job: Job) -> DataFrame:
     """Append the features of new quotes, then score every minute that has no score yet."""
-    extend = refresh.refresh_features if job.options.quick else refresh.refresh_features_exactly
-    extend(job.store, job.settings, job.now)
+    if job.options.quick:
+        refresh.refresh_features(job.store, job.settings)
+    else:
+        refresh.refresh_features_exactly(job.store, job.settings, job.now)
     return refresh.score_pending(job.store, job.config.universe, job.settings).orderBy("minute_ts")
 
 

@@ -25,35 +25,41 @@ from marketvane.sources.table import Table
 
 
 def refresh_features(
-    store: Store, settings: ScoreSettings = DEFAULT_SETTINGS, until: datetime | None = None
+    store: Store, settings: ScoreSettings = DEFAULT_SETTINGS, quotes: DataFrame | None = None
 ) -> DataFrame:
     """Append the features past each symbol's mark, reading only a short look-back of quotes.
 
     The look-back is in minutes while windows are in rows, so windows come out short after a night
-    or for a thin symbol. Quotes dated after ``until`` wait. Returns the appended rows.
+    or for a thin symbol. ``quotes`` defaults to the stored ones up to now, since a future-dated one
+    would move the look-back past all others. Returns the appended rows.
     """
-    marks = checkpointed(high_water_marks(_newest_features(store.create()).current_rows()))
+    marks = _updated_marks(store.create())
     _, newest = time_bounds(marks, "high_water_mark")
     start = newest and newest - timedelta(minutes=settings.lookback_minutes)
-    quotes = dated_until(store.quotes.read_since(start), until)
+    if quotes is None:
+        quotes = dated_until(store.quotes.read_since(start), datetime.now(UTC))
+    elif start is not None:
+        quotes = quotes.where(F.col("minute_ts") >= start)
     appended = store.features.append(past_marks(build_features(quotes, settings), marks))
-    _save_marks(store)
+    _updated_marks(store)
     return appended
 
 
 def refresh_features_exactly(
     store: Store, settings: ScoreSettings = DEFAULT_SETTINGS, until: datetime | None = None
 ) -> DataFrame:
-    """Like ``refresh_features``, but each symbol reaches back as far as its windows need."""
+    """Like ``refresh_features``, but each symbol reaches back as far as its windows need.
+
+    Stored quotes dated after ``until`` wait for a later run.
+    """
     length = settings.history_rows
     tails = store.bookmark(f"last_{length}_quotes", schemas.QUOTES, [store.quotes], store.features)
-    marks = checkpointed(high_water_marks(_newest_features(store.create()).current_rows()))
-    quotes = tails.current_rows()
+    quotes, marks = tails.current_rows(), _updated_marks(store.create())
     if not marks.isEmpty():
         quotes = materialized(with_tails(quotes, marks, length))
     features = build_features(dated_until(quotes, until), settings)
     appended = store.features.append(past_marks(features, marks))
-    tails.save(with_tails(quotes, _save_marks(store), length))
+    tails.save(with_tails(quotes, _updated_marks(store), length))
     return appended
 
 
@@ -124,11 +130,9 @@ def score_latest(
     return stored(store.regime).withColumn("feature_rows", features.groupBy().count().scalar())
 
 
-def _newest_features(store: Store) -> Bookmark:
-    return store.bookmark("newest_features", "symbol string, minute_ts timestamp", [store.features])
-
-
-def _save_marks(store: Store) -> DataFrame:
-    newest = _newest_features(store)
-    marks = high_water_marks(newest.current_rows())
-    return newest.save(marks.toDF("symbol", "minute_ts")).toDF(*marks.columns)
+def _updated_marks(store: Store) -> DataFrame:
+    """Each symbol's newest stored feature minute. Its bookmark is brought up to date."""
+    newest = store.bookmark("marks", "symbol string, minute_ts timestamp", [store.features])
+    if newest.changed_days:
+        newest.save(high_water_marks(newest.current_rows()).toDF("symbol", "minute_ts"))
+    return newest.saved_rows().toDF("symbol", "high_water_mark")

@@ -11,7 +11,7 @@ from marketvane.jobs.backfill import backfill, bootstrap, load_history, restate
 from marketvane.jobs.maintenance import reconcile_minutes
 from marketvane.operators.features import build_features, clock_window_features, newest_features
 from marketvane.operators.quality import without_bad_ticks
-from marketvane.operators.quotes import on_time_quotes
+from marketvane.operators.quotes import on_time_quotes, usable_quotes
 from marketvane.operators.rescoring import (
     compare_regimes,
     score_timeframes,
@@ -81,8 +81,10 @@ def features_refresh(
     settings: ScoreSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The rows that a look-back refresh appends for the newest day's arrivals."""
-    loads, store = Market(spark, data_dir).two_loads(last_midnight), open_store(spark, store_dir)
-    return after_each_load(store, loads, lambda: refresh.refresh_features(store, settings))
+    market, store = Market(spark, data_dir), open_store(spark, store_dir)
+    by_midnight, _ = market.two_loads(last_midnight)
+    refresh.refresh_features(store, settings, usable_quotes(by_midnight))
+    return refresh.refresh_features(store, settings, market.quotes)
 
 
 def features_refresh_exact(

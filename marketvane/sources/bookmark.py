@@ -42,7 +42,7 @@ class Bookmark:
 
     def saved_rows(self) -> DataFrame:
         """The rows as they were last saved."""
-        return self._kept.read()
+        return self._kept.read(None if self.is_saved else [])
 
     def current_rows(self) -> DataFrame:
         """The saved rows of the days that are unchanged, and all rows of the others.
