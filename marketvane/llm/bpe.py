@@ -11,32 +11,27 @@ See Berglund and van der Merwe, "Formalizing BPE Tokenization" (2023).
 from __future__ import annotations
 
 import json
-import unicodedata
-from array import array
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import pairwise
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from functools import partial
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, pre_tokenizers
 
-from marketvane.llm.batches import map_texts
-from marketvane.llm.words import code_points, distinct_points
+from marketvane.llm.batches import SLICE_BYTES, map_texts
+from marketvane.llm.bpe_words import split_for_bpe
 from marketvane.models.kernels import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# How byte-level tokenizers cut a text into words.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_STEPS = 1 << 17
+_TOKEN_LIST = pa.list_(pa.int32())
+_TEXT_BYTES = 2 * SLICE_BYTES
+_WORDS_AT_ONCE = 4096
+_REMEMBERED_BYTES = 24 << 20
 _BYTE = (-1, -1, -1)
 
 
@@ -94,7 +89,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     The spelling of a special token in a text becomes that token, and none is added. A null text
     has no tokens, like an empty one. There is no shuffle, and repeated rows stay.
     """
-    return docs.withColumn("token_ids", map_texts(text, lambda: Encoder(vocabulary), "array<int>"))
+    token_ids = map_texts(text, lambda: Encoder(vocabulary), "array<int>", _TEXT_BYTES)
+    return docs.withColumn("token_ids", token_ids)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -123,65 +119,65 @@ class Encoder:
     """Encodes a task's texts, and remembers a bounded number of words between them."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        self._special = vocabulary.special
         self._tokens = vocabulary.ordinary_tokens()
         self._beginnings = {name[:end] for name in self._tokens for end in range(len(name))}
-        self._stay_apart = lru_cache(_REMEMBERED_STEPS)(vocabulary.stay_apart)
-        self._step = lru_cache(_REMEMBERED_STEPS)(self._tokens_ending)
-        self._special = {
-            name: array("i", [token]).tobytes() for name, token in vocabulary.special.items()
-        }
-        self._cut_at_special = regex.compile(r"(\L<names>)", names=list(self._special)).split
-        self._known = dict(self._special)
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known = dict(self._special)
-        words = list(self._split(texts))
-        unseen = set().union(*words).difference(self._known)
-        self._known.update(self._walk(_build_trie(word.encode() for word in unseen)))
-        return [np.frombuffer(b"".join(map(self._known.get, own)), np.int32) for own in words]
-
-    def _split(self, texts: list[str]) -> Iterator[list[str]]:
-        """Each text's words and special tokens.
-
-        Regular expression engines disagree about characters that Unicode added lately. Texts
-        with those are cut by the slower engine that the file format is defined by.
-        """
-        present = map(chr, distinct_points(code_points(texts)[0]))
-        recent = {character for character in present if unicodedata.category(character) == "Cn"}
-        find_words = regex.compile(_WORD_PATTERN).findall
-        for text in texts:
-            split = _split_exactly if recent and not recent.isdisjoint(text) else find_words
-            words = []
-            for part in self._cut_at_special(text) if self._special else [text]:
-                words += [part] if part in self._special else split(part)
-            yield words
-
-    def _walk(self, trie: dict) -> Iterator[tuple[str, bytes]]:
-        """Each word of a trie with its packed tokens."""
-        step, stay_apart = self._step, self._stay_apart
+        self._stay_apart = vocabulary.stay_apart
+        self._forget()
+
+    def __call__(self, texts: list[str]) -> pa.ListArray:
+        words, first_words = split_for_bpe(texts, self._special)
+        if self._words.nbytes + self._encodings.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        distinct = words.dictionary_encode()
+        entries = self._entries(distinct.dictionary)
+        encodings = self._encodings.take(entries.take(distinct.indices))
+        return pa.ListArray.from_arrays(encodings.offsets.take(first_words), encodings.values)
+
+    def _forget(self) -> None:
+        self._apart = _Answers(lambda right: _Answers(lambda left: self._stay_apart(left, right)))
+        self._steps = _Answers(lambda open_end: _Answers(partial(self._tokens_ending, open_end)))
+        self._words = pa.array(list(self._special), pa.binary())
+        self._encodings = pa.array([[token] for token in self._special.values()], _TOKEN_LIST)
+
+    def _entries(self, words: pa.BinaryArray) -> pa.Array:
+        """Where distinct words are among the remembered ones, once the new ones are added."""
+        known = pc.indices_nonzero(pc.is_in(self._words, words)).to_numpy().astype(int)
+        unseen = words.filter(pc.invert(pc.is_in(words, self._words.take(known))))
+        entries = pa.array(np.append(known, len(self._words) + np.arange(len(unseen))))
+        names, encodings = [self._words], [self._encodings]
+        trie = _build_trie(unseen.to_numpy(zero_copy_only=False))
+        for part in batched(self._walk(trie), _WORDS_AT_ONCE):
+            names.append(pa.array([word for word, _ in part], pa.binary()))
+            encodings.append(pa.array([tokens for _, tokens in part], _TOKEN_LIST))
+        self._words, self._encodings = pa.concat_arrays(names), pa.concat_arrays(encodings)
+        return entries.take(pc.index_in(words, self._words.take(entries)))
+
+    def _walk(self, trie: dict) -> Iterator[tuple[bytes, tuple[int, ...]]]:
+        """Each word of a trie with its tokens."""
+        steps, apart = self._steps, self._apart
         # For each prefix on the way down: its last token, where that starts, and its open end.
         path = [(-1, 0, b"")]
         pending = [(0, *edge) for edge in trie.items()]
         while pending:
             depth, edge, child = pending.pop()
             del path[depth + 1 :]
-            is_leaf = isinstance(child, bytes)
+            open_end, is_leaf = path[depth][2], isinstance(child, bytes)
             for byte in child[depth:] if is_leaf else edge:
-                open_end, candidates = step(path[depth][2], byte)
+                open_end, candidates = steps[open_end][byte]
                 depth += 1
                 for token, length in candidates:
-                    if length == depth or stay_apart(path[depth - length][0], token):
+                    if length == depth or apart[token][path[depth - length][0]]:
                         path.append((token, depth - length, open_end))
                         break
             if is_leaf:
-                tokens = array("i")
+                tokens = []
                 while depth:
                     token, depth, _ = path[depth]
                     tokens.append(token)
-                yield child.decode(), tokens[::-1].tobytes()
+                yield child, tuple(tokens[::-1])
             else:
-                pending += [(depth, *edge) for edge in child.items()]
+                pending += [(depth, edge, below) for edge, below in child.items()]
 
     def _tokens_ending(self, open_end: bytes, byte: int) -> tuple[bytes, list[tuple[int, int]]]:
         """After one more byte: the longest ending that may yet grow into a token, and the tokens
@@ -193,6 +189,16 @@ class Encoder:
         return next(name for name in endings if name in self._beginnings), tokens
 
 
+class _Answers(dict):
+    """The values of a function, each computed when it is first looked up."""
+
+    def __init__(self, compute: Callable) -> None:
+        self._compute = compute
+
+    def __missing__(self, key: Hashable) -> object:
+        return self.setdefault(key, self._compute(key))
+
+
 def _build_trie(words: Iterable[bytes]) -> dict:
     """Distinct words by their next byte, or by none at their end. A word alone is a leaf."""
     root: dict = {}
@@ -206,11 +212,6 @@ def _build_trie(words: Iterable[bytes]) -> dict:
     return root
 
 
-def _split_exactly(text: str) -> list[str]:
-    splitter = pre_tokenizers.Split(Regex(_WORD_PATTERN), "isolated")
-    return [word for word, _ in splitter.pre_tokenize_str(text)]
-
-
 def _byte_alphabet() -> dict[str, int]:
     """The characters that stand for bytes: printable ones for themselves, others from U+0100."""
     hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]

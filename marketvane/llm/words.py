@@ -78,19 +78,13 @@ def as_text(points: np.ndarray) -> str:
     return points.tobytes().decode("utf-32-le")
 
 
-def distinct_points(points: np.ndarray) -> np.ndarray:
-    """The code points that occur, in ascending order."""
-    occurs = np.zeros(points.max(initial=0) + 1, bool)
-    occurs[points] = True
-    return np.flatnonzero(occurs)
-
-
 def translated(points: np.ndarray, rule: Callable[[str], int]) -> np.ndarray:
     """Map every code point by ``rule``, which is asked once for each distinct character."""
-    present = distinct_points(points)
-    table = np.zeros(present.max(initial=0) + 1, np.uint32)
+    table = np.zeros(points.max(initial=0) + 1, np.uint32)
+    table[points] = 1
+    present = np.flatnonzero(table)
     table[present] = [rule(chr(point)) for point in present]
-    return table.take(points)
+    return table[points]
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -15,7 +15,7 @@ from marketvane.llm.plans import TOKENIZER, token_digests
 from tests.llm.texts import assert_rows_pass_through, in_order
 from tests.rows import values
 
-AWKWARD_PARTS = [*"aab=- \n\t\0é中🙂\x1c\x85\xa0", "'s", "'LL", "00", "<|endoftext|>", "՘"]
+AWKWARD_PARTS = [*"aalrse'=- \n\t\0é中🙂\x1c\x85\xa0", "'s", "'LL", "00", "<|endoftext|>", "\u0558"]
 
 
 @pytest.fixture(scope="module")
@@ -40,13 +40,13 @@ def library_ids(library, texts):
 @settings(deadline=None, max_examples=400)
 @given(texts=st.lists(st.text() | st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join)))
 def test_any_text_is_encoded_as_the_tokenizers_library_does(encoder, library, texts):
-    assert [ids.tolist() for ids in encoder(texts)] == library_ids(library, texts)
+    assert encoder(texts).to_pylist() == library_ids(library, texts)
 
 
 def test_words_that_share_their_beginnings(vocabulary, library):
     words = [" internationalisations", "=" * 150, "a" * 40, "abababababab", " " * 20, "1" * 30]
     texts = [word[:end] for word in words for end in range(len(word) + 1)]
-    assert [ids.tolist() for ids in bpe.Encoder(vocabulary)(texts)] == library_ids(library, texts)
+    assert bpe.Encoder(vocabulary)(texts).to_pylist() == library_ids(library, texts)
 
 
 def test_the_plan_gives_the_digests_of_the_library(spark, corpus_dir, library):
