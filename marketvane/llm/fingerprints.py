@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketvane.llm.columns import bound, whole_text, with_fields
+from marketvane.scratch import materialized
 
 _HASH_BITS = 60
 
@@ -34,6 +35,21 @@ def fingerprint_documents(
     return with_fields(docs, fingerprint(text, shingle_words, fraction))
 
 
+def contained_in_collection(docs: DataFrame, collection: DataFrame) -> DataFrame:
+    """For each ``doc_id``, the estimated share of its shingles that occur anywhere in a collection.
+
+    Both tables need a ``sketch`` of the same fraction. The collection's are merged into a table of
+    hashes, so it may be of any size. Rows with one id count together; an empty sketch gives null.
+    """
+    known = materialized(collection.select(F.explode("sketch").alias("hash")).distinct())
+    hashes = docs.select("doc_id", F.explode_outer("sketch").alias("own"))
+    return (
+        hashes.join(known, F.col("own") == F.col("hash"), "left")
+        .groupBy("doc_id")
+        .agg(F.try_divide(F.count("hash"), F.count("own")).alias("containment"))
+    )
+
+
 def fingerprint(text: Column | str, shingle_words: int = 5, fraction: float = 0.125) -> Column:
     """The two results of ``fingerprint_documents`` as a struct."""
     whole = F.concat(F.lit("="), _hexadecimal(_hash(whole_text(text))))

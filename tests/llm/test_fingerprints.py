@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from marketvane.frames import local_frame
 from marketvane.llm.fingerprints import (
+    contained_in_collection,
     containment,
     fingerprint,
     fingerprint_documents,
@@ -61,6 +62,15 @@ def test_the_sketches_of_two_overlapping_halves_merge_into_that_of_the_whole(spa
     assert both == whole
 
 
+def test_a_text_pieced_together_from_a_collection_is_contained_in_it(spark):
+    parts = [prose(seed, 800) for seed in range(10, 13)]
+    collection = fingerprint_documents(docs_of(spark, [parts[0], parts[0], parts[1], None]))
+    texts = [f"{parts[0]} {parts[1]}", f"{parts[1]} {parts[2]}", parts[2], ""]
+    found = contained_in_collection(fingerprint_documents(docs_of(spark, texts)), collection)
+    *shares, undefined = in_order(found, "containment")
+    assert shares == pytest.approx([1, 0.5, 0], abs=0.08) and undefined is None
+
+
 def test_texts_too_short_to_sample_are_alike_only_if_equal(spark):
     alike = likeness(fingerprint("a"), fingerprint("b"))
     assert evaluate(spark, None, "", alike, containment(sketch("a"), sketch("b"))) == (1, None)
