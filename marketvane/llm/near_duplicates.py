@@ -7,10 +7,12 @@ align. No bucket is capped and no list of pairs is made:
 2. Each text joins the camp of the most central text that it shares a bucket with. Camps are cut
    into blocks, and each block is aligned within itself and with its camp's leader. This settles a
    group of near copies of any size in linear work.
-3. Buckets that still hold texts which are neither linked nor compared are searched in tiles. The
-   texts that have a candidate in another block meet there and are aligned.
+3. Some buckets still hold texts that are neither linked nor compared. Those with too many shingles
+   of their own can have no further link, which settles the pages of one template in linear work.
+4. What is left of the buckets is searched in tiles. The texts that have a candidate in another
+   block meet there and are aligned.
 
-Only the last step can be quadratic, and only among texts that are alike without being linked.
+Only the last step can be quadratic, and only among texts that are nearly linked but not quite.
 """
 
 from __future__ import annotations
@@ -64,7 +66,8 @@ def near_duplicate_classes(
     camps = materialized(_camps(members, block_texts))
     links = materialized(_align(_camp_meetings(camps), texts, similarity))
     labelled = materialized(_labelled(members, camps, links))
-    rest = _remaining_meetings(labelled, similarity.agreements, block_texts)
+    linkable = materialized(_linkable(labelled, texts, similarity))
+    rest = _remaining_meetings(linkable, similarity.agreements, block_texts)
     links = links.union(materialized(_align(rest, texts, similarity)))
 
     roots = connected_components(links, materialized).toDF("doc_id", "root")
@@ -172,18 +175,43 @@ def _labelled(members: DataFrame, camps: DataFrame, links: DataFrame) -> DataFra
     )
 
 
-def _remaining_meetings(members: DataFrame, needed: int, block_texts: int) -> DataFrame:
-    """For each two blocks, the texts that have a candidate with another label in the other one.
+def _unsettled_entries(members: DataFrame) -> DataFrame:
+    """A row per text and ``bucket``, for the buckets with several labels and several blocks.
 
-    One label of a bucket is drawn by lot, so most likely its commonest. Texts with that label need
-    not meet each other; the others, the strays, meet all. Both kinds are cut into parts, and each
-    pair of a part of strays and any later part is one tile.
+    The ``usual`` label of a bucket is drawn by lot, so it is most likely the commonest.
     """
     entries = members.select("*", F.explode("buckets").alias("bucket"))
     unsettled = (F.min("label") != F.max("label")) & (F.min("block") != F.max("block"))
     usual = F.min_by("label", F.xxhash64("doc_id")).alias("usual")
     buckets = entries.groupBy("bucket").agg(usual, unsettled.alias("is_open")).where("is_open")
-    entries = entries.join(materialized(buckets), "bucket")
+    return entries.join(materialized(buckets), "bucket")
+
+
+def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The unsettled texts of which at least the threshold's share occurs under another label."""
+
+    def shingles_of(batch: list[str]) -> list[np.ndarray]:
+        return [own.view(np.int64) for own in shingle_sequences(batch, similarity.shingle_words)]
+
+    unsettled = _unsettled_entries(members).select("doc_id", "label").distinct()
+    shingles = map_texts("text", lambda: shingles_of, "array<long>").alias("shingles")
+    shingled = materialized(unsettled.join(texts, "doc_id").select("doc_id", "label", shingles))
+    needed = F.floor(F.size("shingles") * similarity.threshold).alias("needed")
+    uses = shingled.select("doc_id", "label", needed, "shingles")
+    uses = uses.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    crosses = (F.min("label") != F.max("label")).alias("crosses")
+    crossing = materialized(uses.groupBy("shingle").agg(crosses).where("crosses"))
+    counts = uses.join(crossing, "shingle").groupBy("doc_id", "needed").count()
+    return members.join(counts.where(F.col("count") >= F.col("needed")), "doc_id", "semi")
+
+
+def _remaining_meetings(members: DataFrame, needed: int, block_texts: int) -> DataFrame:
+    """For each two blocks, the texts that have a candidate with another label in the other one.
+
+    Texts with the usual label of a bucket need not meet each other; the others, the strays, meet
+    all. Both kinds are cut into parts, and a part of strays with any part is one tile.
+    """
+    entries = _unsettled_entries(members)
     is_stray = F.col("label") != F.col("usual")
     parts = entries.groupBy("bucket").agg(
         F.ceil(F.count_if(is_stray) / block_texts).alias("stray_parts"),

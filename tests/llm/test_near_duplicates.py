@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketvane.frames import local_frame
-from marketvane.llm import order_minhash
+from marketvane.llm import near_duplicates, order_minhash
 from marketvane.llm.near_duplicates import near_duplicate_classes
 from marketvane.llm.order_minhash import Similarity, aligns, order_sketch, shingle_sequences
 from tests.llm.texts import LONG_TEXT, assert_rows_pass_through, docs_of, in_order, prose
@@ -99,6 +99,21 @@ def test_classes_equal_those_of_aligning_all_pairs(strained, block_texts):
     assert 30 < len(set(expected)) < 80
 
 
+def test_a_large_group_and_the_pages_of_a_template_need_no_tiles(spark, monkeypatch):
+    searched, search = [], near_duplicates._remaining_meetings
+
+    def counting(members, *options):
+        searched.append(members.count())
+        return search(members, *options)
+
+    monkeypatch.setattr(near_duplicates, "_remaining_meetings", counting)
+    copies = [edited(prose(1, 150), 1, seed) for seed in range(300)]
+    pages = [f"{prose(2, 105)} {prose(100 + seed, 45)}" for seed in range(300)]
+    found = near_duplicate_classes(docs_of(spark, [*copies, *pages]), block_texts=20)
+    assert in_order(found, "class_id") == [*[0] * 300, *range(300, 600)]
+    assert searched == [0]
+
+
 def test_a_very_long_text_is_compared_to_its_end(spark):
     other_half = f"{LONG_TEXT[: len(LONG_TEXT) // 2]} {prose(9, 100_000)}"
     docs = docs_of(spark, [LONG_TEXT, edited(LONG_TEXT, 500, 0), other_half])
