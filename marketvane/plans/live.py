@@ -77,7 +77,8 @@ def live_topic_tail(
     if topic is None:
         backlog = market.read("quote_messages")
         source.publish(backlog, input_tag(backlog))
-    consumer = start_consumer(messages, wall_clock(spark), store, market.universe, every="1 second")
+    clock = wall_clock(spark)
+    consumer = start_consumer(messages, clock, store, market.universe, every="2 seconds")
     try:
         await_heartbeat(consumer)
     finally:

@@ -53,7 +53,7 @@ def await_all(queries: StreamingQuery | tuple[StreamingQuery, ...]) -> None:
             query.stop()
 
 
-def stop_between_batches(query: StreamingQuery, patience_seconds: float = 3) -> None:
+def stop_between_batches(query: StreamingQuery, patience_seconds: float = 20) -> None:
     """Stop a query, if possible without interrupting a batch that a restart would have to redo."""
     deadline = time.monotonic() + patience_seconds
     while query.status["isTriggerActive"] and time.monotonic() < deadline:

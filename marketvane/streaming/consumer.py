@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketvane import schemas
-from marketvane.frames import spread, time_bounds
+from marketvane.frames import from_micros, spread, time_bounds
 from marketvane.operators.features import build_features
 from marketvane.operators.messages import accepted, rejected, triage_messages
 from marketvane.operators.quotes import dated_until, last_quotes, on_time_quotes
@@ -132,14 +132,17 @@ def start_consumer(
             on_scores(scores, tag)
 
     def consume(batch: DataFrame, tag: str) -> None:
-        decoded, beats = batch.where(~F.col("is_beat")), batch.where("is_beat")
-        _store_messages(decoded, store, tag)
-        ticks = on_time_quotes(accepted(decoded)).union(still_open.read_before(tag))
-        _, now = time_bounds(ticks.select("minute_ts").union(beats.select("arrived_at")))
-        is_over = F.col("minute_ts") <= F.lit(now and now - MINUTE - grace)
-        still_open.replace(ticks.where(~is_over), tag)
-        with temporarily_saved(store.spark, ticks.where(is_over).distinct()) as closed:
-            if not closed.isEmpty():
+        decoded, waiting = batch.where(~F.col("is_beat")), still_open.read_before(tag)
+        has_messages, oldest, now = _take_stock(batch, waiting)
+        last_over = now and now - MINUTE - grace
+        closes_any = oldest is not None and oldest <= last_over
+        ticks = on_time_quotes(accepted(decoded)).union(waiting)
+        if has_messages:
+            _store_messages(decoded, store, tag)
+        if has_messages or closes_any:
+            still_open.replace(ticks.where(F.col("minute_ts") > F.lit(last_over)), tag)
+        if closes_any:
+            with temporarily_saved(store.spark, dated_until(ticks, last_over).distinct()) as closed:
                 score(closed, tag)
 
     heartbeats = clock.withColumn("is_beat", F.lit(True))
@@ -148,6 +151,19 @@ def start_consumer(
     return for_each_batch(stream, consume, store.checkpoint("consumer"), every, decode)
 
 
+def _take_stock(
+    batch: DataFrame, waiting: DataFrame
+) -> tuple[bool, datetime | None, datetime | None]:
+    """Whether a batch has any message, the oldest minute that is open, and the time by now."""
+    ticks = on_time_quotes(accepted(batch)).union(waiting).select("minute_ts")
+    rows = ticks.unionByName(batch.select("is_beat", "arrived_at"), allowMissingColumns=True)
+    time = F.coalesce("minute_ts", F.when(F.col("is_beat"), F.col("arrived_at")))
+    messages, oldest, now = rows.agg(
+        F.count_if(~F.col("is_beat")), F.unix_micros(F.min("minute_ts")), F.unix_micros(F.max(time))
+    ).first()
+    return messages > 0, from_micros(oldest), from_micros(now)
+
+
 def _store_messages(decoded: DataFrame, store: Store, tag: str) -> None:
     store.message_rejects.append(rejected(decoded), tag)
     store.quotes.append(accepted(decoded), tag)
