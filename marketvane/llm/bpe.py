@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import partial
-from itertools import batched, pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -22,8 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketvane.llm.batches import SLICE_BYTES, map_texts
+from marketvane.llm.batches import SLICE_BYTES, TextKernel, map_texts
 from marketvane.llm.bpe_words import split_for_bpe
+from marketvane.llm.columns import with_fields
 from marketvane.models.kernels import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -98,31 +99,59 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
 
     Null and unknown ids spell nothing, as does a null list. Bytes that are no UTF-8 become U+FFFD.
     """
-    spellings = pa.array([*vocabulary.spellings, b""], pa.large_binary())
-    unknown = len(vocabulary.spellings)
+    decoder = Decoder(vocabulary)
 
     def decode_tokens(lists: pa.Array) -> pa.Array:
-        ids = pc.list_flatten(lists).fill_null(unknown).to_numpy()
-        bounds = np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0)))
-        texts = []
-        for start, stop in pairwise(bounds):
-            own = ids[start:stop]
-            pieces = spellings.take(np.where((own < 0) | (own > unknown), unknown, own))
-            spelled = pieces.buffers()[2][: pieces.total_values_length]
-            texts.append(spelled.to_pybytes().decode(errors="replace"))
-        return pa.array(texts, pa.string())
+        return decoder(lists)
 
     return docs.withColumn("decoded", F.arrow_udf(decode_tokens, "string")(token_ids))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task in place of two.
+
+    ``packed`` ids are the bytes of little-endian 32-bit integers, as training code reads them.
+    """
+
+    def prepare() -> TextKernel:
+        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+        def there_and_back(texts: list[str]) -> pa.Array:
+            lists = encoder(texts)
+            results = [_packed(lists) if packed else lists, decoder(lists)]
+            return pa.StructArray.from_arrays(results, ["token_ids", "decoded"])
+
+        return there_and_back
+
+    returns = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
+    return with_fields(docs, map_texts("text", prepare, returns, _TEXT_BYTES))
+
+
+class Decoder:
+    """Spells lists of tokens."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._spellings = pa.array([*vocabulary.spellings, b""], pa.large_binary())
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        unknown = len(self._spellings) - 1
+        ids = pc.list_flatten(lists).fill_null(unknown).to_numpy()
+        ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
+        bounds = np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0)))
+        pieces = pa.LargeListArray.from_arrays(bounds, self._spellings.take(ids))
+        spelled = pc.binary_join(pieces, self._spellings[unknown]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
+
+
 class Encoder:
     """Encodes a task's texts, and remembers a bounded number of words between them."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._special = vocabulary.special
-        self._tokens = vocabulary.ordinary_tokens()
-        self._beginnings = {name[:end] for name in self._tokens for end in range(len(name))}
-        self._stay_apart = vocabulary.stay_apart
+        tokens = vocabulary.ordinary_tokens()
+        beginnings = {name[:end] for name in tokens for end in range(len(name))}
+        self._steps = _answers_by_two(partial(_tokens_ending, tokens, beginnings))
+        self._apart = _answers_by_two(vocabulary.stay_apart)
         self._forget()
 
     def __call__(self, texts: list[str]) -> pa.ListArray:
@@ -135,8 +164,8 @@ class Encoder:
         return pa.ListArray.from_arrays(encodings.offsets.take(first_words), encodings.values)
 
     def _forget(self) -> None:
-        self._apart = _Answers(lambda right: _Answers(lambda left: self._stay_apart(left, right)))
-        self._steps = _Answers(lambda open_end: _Answers(partial(self._tokens_ending, open_end)))
+        self._steps.clear()
+        self._apart.clear()
         self._words = pa.array(list(self._special), pa.binary())
         self._encodings = pa.array([[token] for token in self._special.values()], _TOKEN_LIST)
 
@@ -167,7 +196,7 @@ class Encoder:
                 open_end, candidates = steps[open_end][byte]
                 depth += 1
                 for token, length in candidates:
-                    if length == depth or apart[token][path[depth - length][0]]:
+                    if length == depth or apart[path[depth - length][0]][token]:
                         path.append((token, depth - length, open_end))
                         break
             if is_leaf:
@@ -179,15 +208,6 @@ class Encoder:
             else:
                 pending += [(depth, edge, below) for edge, below in child.items()]
 
-    def _tokens_ending(self, open_end: bytes, byte: int) -> tuple[bytes, list[tuple[int, int]]]:
-        """After one more byte: the longest ending that may yet grow into a token, and the tokens
-        that end here with their lengths, longest first.
-        """
-        grown = open_end + bytes([byte])
-        endings = [grown[start:] for start in range(len(grown) + 1)]
-        tokens = [(self._tokens[name], len(name)) for name in endings if name in self._tokens]
-        return next(name for name in endings if name in self._beginnings), tokens
-
 
 class _Answers(dict):
     """The values of a function, each computed when it is first looked up."""
@@ -199,6 +219,22 @@ class _Answers(dict):
         return self.setdefault(key, self._compute(key))
 
 
+def _answers_by_two(compute: Callable) -> _Answers:
+    return _Answers(lambda first: _Answers(partial(compute, first)))
+
+
+def _tokens_ending(
+    tokens: dict[bytes, int], beginnings: set[bytes], open_end: bytes, byte: int
+) -> tuple[bytes, tuple[tuple[int, int], ...]]:
+    """After one more byte: the longest ending that may yet grow into a token, and the tokens that
+    end here with their lengths, longest first.
+    """
+    grown = open_end + bytes([byte])
+    endings = [grown[start:] for start in range(len(grown) + 1)]
+    ended = tuple((tokens[name], len(name)) for name in endings if name in tokens)
+    return next(name for name in endings if name in beginnings), ended
+
+
 def _build_trie(words: Iterable[bytes]) -> dict:
     """Distinct words by their next byte, or by none at their end. A word alone is a leaf."""
     root: dict = {}
@@ -212,6 +248,10 @@ def _build_trie(words: Iterable[bytes]) -> dict:
     return root
 
 
+def _packed(lists: pa.ListArray) -> pa.Array:
+    return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The characters that stand for bytes: printable ones for themselves, others from U+0100."""
     hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]

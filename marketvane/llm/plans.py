@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +15,8 @@ from marketvane.llm.near_duplicates import near_duplicate_classes
 from marketvane.llm.sharding import assign_shards
 from marketvane.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 from marketvane.llm.url_filter import ALLOW, BLOCK, RULES, judge_urls
-from marketvane.models.kernels import ship_with_tasks
 from marketvane.operators.lookup import lookup
 
-ship_with_tasks(__name__)
-
 LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -92,11 +86,10 @@ def token_digests(
 ) -> DataFrame:
     """Encode and decode every document, and give checksums by which runs can be compared."""
     vocabulary = bpe.Vocabulary(vocabulary_file(TOKENIZER, tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary, packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_sha256_of_ids, "string")("token_ids").alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -123,8 +116,3 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
-
-
-def _sha256_of_ids(lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())

@@ -72,6 +72,8 @@ def test_odd_rows_make_the_round_trip(odd_docs, vocabulary):
     found = bpe.decode(encoded, vocabulary)
     assert_rows_pass_through(odd_docs, found)
     assert all(decoded == (text or "") for text, decoded in values(found, "text", "decoded"))
+    results = ("doc_id", "token_ids", "decoded")
+    assert values(bpe.round_trip(odd_docs, vocabulary), *results) == values(found, *results)
 
 
 def test_other_kinds_of_tokenizer_are_refused(tmp_path):
