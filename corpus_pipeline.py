@@ -63,7 +63,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         "n_tokens": F.size("token_ids").cast("long"),
         "round_trips": F.col("decoded") == F.coalesce("text", F.lit("")),
     }
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).withColumns(summary).drop("decoded")
+    return bpe.round_trip(docs, vocabulary).withColumns(summary).drop("decoded")
 
 
 STAGES = [
