@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -24,6 +25,11 @@ _NOT_TEXT = set(
 )
 _FURNITURE = set("aside dialog footer header menu nav".split())
 _ARTICLE = {"article", "main"}
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set(
+    "blockquote caption dd details dl dt figcaption figure li ol p pre section summary table tbody"
+    " td tfoot th thead tr ul".split()
+)
 
 # The open elements that a start tag ends, beside an open paragraph.
 _ENDS = {
@@ -45,6 +51,8 @@ _FURNITURE_NAMES = set(
     " signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# A class such as "has-comments" or "tag-social" describes an element and does not name it.
+_DESCRIPTION = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -64,6 +72,13 @@ class Element:
     def holds(self, other: Element) -> bool:
         return self.first <= other.first <= self.last
 
+    def hosts(self) -> Iterator[Element]:
+        """The elements whose running text this is part of, through lists, tables and the like."""
+        element = self
+        while element.tag in _PROSE:
+            element = element.parent
+            yield element
+
 
 class Block(NamedTuple):
     """A stretch of text between block-level tags, and how many of its characters are links."""
@@ -108,6 +123,17 @@ def _mark_furniture(elements: list[Element]) -> None:
         element.is_furniture = is_own or outer.is_furniture
 
 
+def _names(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words by which a page names an element. A heading's id mostly just repeats its text."""
+    anchor = _name_words(attributes.get("id", ""))
+    names = _name_words(f"{attributes.get('class', '')} {attributes.get('role', '')}")
+    return names if tag in _HEADINGS and not anchor <= _FURNITURE_NAMES else names | anchor
+
+
+def _name_words(naming: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", naming))}
+
+
 def _style_name(tag: str, attributes: dict[str, str]) -> str:
     """What sets an element apart in a path. Paragraphs are alike, whatever their style."""
     if tag == "div" and "class" not in attributes:
@@ -136,8 +162,8 @@ class _BlockReader(HTMLParser):
                 self._is_after_break = True
             return
         given = {name: value or "" for name, value in attrs}
-        naming = " ".join(given.get(key, "") for key in ("class", "id", "role"))
-        names = {name.lower() for name in _NAME_WORD.findall(naming)}
+        is_code = tag in _INLINE and (self._open_tags["pre"] or self._open_tags["code"])
+        names = set() if is_code else _names(tag, given)
         is_named = tag == "form" or not names.isdisjoint(_FURNITURE_NAMES)
         if tag in _INLINE:
             element = self._stack[-1].element

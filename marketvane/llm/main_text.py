@@ -2,9 +2,10 @@
 
 An article's paragraphs share a path of tags from the root, and that path has more text and more
 punctuation, in all and per block, than those of menus and notices. The four figures are fused into
-one score per path. Smoothing lends a strong path's score to the headings, lists and quotations
-between its blocks, and the paths above a share of the best score make up the article. On a page
-with a title, it reaches no further than the element that holds both the title and the best path.
+one score per path. Smoothing lends a strong path's score to the blocks near its own, and to the
+headings, lists, tables and quotations of the same running text. The paths above a share of the best
+score make up the article. On a page with a title, it reaches no further than the element that holds
+both the title and the best path.
 
 See Wu et al., "Web news extraction via path ratios" (2013).
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ ship_with_tasks(__name__)
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؛؟।]")
 _MAX_LINK_SHARE = 0.5
 _ELSEWHERE = 0.25
+_LEVELS_SMOOTHED = 12
 _GAUSSIAN = {offset: math.exp(-(offset**2) / 8) for offset in (-3, -2, -1, 1, 2, 3)}
 
 
@@ -59,10 +62,12 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     if title is not None:
         story = _holder([blocks[title], blocks[title + 1], *by_path[max(fused, key=fused.get)]])
         blocks = [block for block in blocks if story.holds(block.element)]
+    inherited = _inherited(blocks, fused)
     chosen = {
         block.element.path
         for place, block in enumerate(blocks)
-        if fused[block.element.path] and _smoothed(blocks, place, fused) >= needed
+        if fused[block.element.path]
+        and (inherited[place] >= needed or _smoothed(blocks, place, fused) >= needed)
     }
     return "\n".join(block.text for block in blocks if block.element.path in chosen)
 
@@ -110,5 +115,17 @@ def _smoothed(blocks: list[Block], place: int, fused: dict[int, float]) -> float
     return score
 
 
+def _inherited(blocks: list[Block], fused: dict[int, float]) -> list[float]:
+    """For each block, the best score in the running text that it is part of."""
+    best: dict[Element, float] = defaultdict(float)
+    for _, _, element in blocks:
+        host = _article_or(next(element.hosts(), element))
+        best[host] = max(best[host], fused[element.path])
+    return [
+        max((best[host] for host in islice(block.element.hosts(), _LEVELS_SMOOTHED)), default=0)
+        for block in blocks
+    ]
+
+
 def _article_or(element: Element) -> Element:
     return element.article if element.article and element.article.tag == "article" else element

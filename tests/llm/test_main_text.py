@@ -47,6 +47,23 @@ def test_smoothing_keeps_the_short_blocks_within_an_article():
     assert main_text(page).split("\n") == ["Flood", FIRST, "Next", *listed, SECOND]
 
 
+@pytest.mark.parametrize("layout", ["<div>{}{}</div>", "<article>{}<section>{}</section></article>"])
+def test_lists_and_tables_far_from_any_paragraph_stay_in_their_article(layout):
+    appendix = (
+        "<h2>Levels</h2><ol><li>north<li>south<li>west</ol>"
+        "<table><tr><th>day<th>metres<tr><td>Monday<td>4</table>"
+        f"<blockquote><p>Never again</p></blockquote><pre>gauge 7</pre><ul>{LINKS}</ul>"
+    )
+    blocks = "Levels,north,south,west,day,metres,Monday,4,Never again,gauge 7".split(",")
+    page = f"{layout.format(BODY, appendix)}<div><ul><li>Elsewhere</ul></div>"
+    assert main_text(page).split("\n") == [FIRST, SECOND, *blocks]
+
+
+def test_the_other_cells_of_a_layout_table_are_not_part_of_the_article():
+    page = f"<table><tr><td><ul><li>Home<li>Sport</ul><td>{BODY}<tr><td>All rights reserved</table>"
+    assert main_text(page) == ARTICLE
+
+
 @pytest.mark.parametrize("wrapper", ["div", "main"])
 def test_unnamed_comments_and_notices_lose_to_a_shorter_article_under_the_title(wrapper):
     posts = f"<div class=q><div class=r>Anna</div><p>{RANT[:170]}</p></div>" * 6
@@ -55,6 +72,22 @@ def test_unnamed_comments_and_notices_lose_to_a_shorter_article_under_the_title(
     assert main_text(page) == f"Flood\n{ARTICLE}"
 
 
+@pytest.mark.parametrize("name", ["post has-comments", "post tag-social category-legal", "no-ads"])
+def test_a_class_that_only_describes_the_article_does_not_make_it_furniture(name):
+    page = f'<div class="{name}">{BODY}</div><div class="has-border comments">{RANT}</div>'
+    assert main_text(page) == ARTICLE
+
+
+def test_names_from_syntax_highlighting_hide_no_code():
+    code = '<pre>go() <span class="token comment"># twice</span></pre>'
+    assert main_text(f"<div>{BODY}{code}</div>") == f"{ARTICLE}\ngo() # twice"
+
+
+def test_a_heading_is_not_furniture_for_the_words_of_its_anchor():
+    page = f'<div><p>{FIRST}<h2 id="legal-questions">Legal questions</h2><p>{SECOND}</div>'
+    assert main_text(page) == f"{FIRST}\nLegal questions\n{SECOND}"
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     page = "<p>\n Fish&nbsp;&amp;\t<i>ch</i>ips<br>&#8364;3 &amp;lt; <a href=x>&lt;b&gt;</a> "
     assert main_text(f"{page}<br> <br>More</p>") == "Fish & chips €3 &lt; <b>\nMore"
