@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketvane.llm.repeats import with_repeat_numbers
 from marketvane.operators.lookup import lookup
 from marketvane.scratch import materialized
 from marketvane.session import shuffle_partitions
@@ -19,6 +20,9 @@ from marketvane.session import shuffle_partitions
 _BINS_PER_PARTITION = 8
 _MAX_BINS = 1 << 18
 
+# The hash of a row's key and its number among the rows with that hash: no two rows share both.
+_IDENTITY = ("draw", "repeat")
+
 
 def assign_shards(
     docs: DataFrame, shards: int = 16, seed: int = 0, key: str = "doc_id", source: str = "source"
@@ -27,19 +31,23 @@ def assign_shards(
 
     Row counts of the shards are at most one apart. The result depends on the rows and the seed,
     not on how they are partitioned. A null source is a source of its own. Rows with equal texts,
-    null keys or repeated keys all get a slot each. With fewer rows than shards, some stay empty.
+    null keys or repeated keys all get a slot each, and are shuffled like any others. With fewer
+    rows than shards, some stay empty.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")
     rows = docs.select(
         F.struct("*").alias("row"),
         F.struct(source).alias("stratum"),
-        _uniform(F.xxhash64(F.lit(seed), key)).alias("fraction"),
+        F.xxhash64(F.lit(seed), key).alias("draw"),
+        F.xxhash64(F.to_json(F.struct("*"))).alias("content"),
     )
+    rows = with_repeat_numbers(rows, "draw", "content")
+    rows = rows.withColumn("fraction", _uniform(F.xxhash64(*_IDENTITY)))
     # Each source has a phase of its own. Otherwise the small ones would all meet in the middle.
     phase = _uniform(F.xxhash64("stratum", F.lit(seed)))
     spread = _ranked(rows, ["stratum"]).select(
-        "row", ((F.col("rank") + phase) / F.col("total")).alias("fraction")
+        "row", *_IDENTITY, ((F.col("rank") + phase) / F.col("total")).alias("fraction")
     )
     shard = F.expr(f"rank * {shards} div total")
     first_rank = F.expr(f"(shard * total + {shards - 1}) div {shards}")
@@ -78,6 +86,6 @@ def _ranked(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         (F.sum("count").over(across.orderBy("bin")) - F.col("count")).alias("before"),
         F.sum("count").over(across).alias("total"),
     )
-    within = Window.partitionBy(*group, "bin").orderBy("fraction", F.xxhash64(F.to_json("row")))
+    within = Window.partitionBy(*group, "bin").orderBy("fraction", *_IDENTITY)
     joined = rows.join(lookup(materialized(offsets)), [*group, "bin"])
     return joined.withColumn("rank", F.col("before") + F.row_number().over(within) - 1)

@@ -44,6 +44,21 @@ def test_the_seed_decides_the_order_and_the_partitioning_does_not(docs, strained
     assert places[:100] != sorted(places[:100])
 
 
+def test_rows_that_share_a_key_are_shuffled_like_all_others(spark, strained):
+    kinds = [(None, "no key"), (-1, "one key"), (-2, "copy")]
+    rows = [(key, kind, 0 if kind == "copy" else n) for key, kind in kinds for n in range(400)]
+    rows += [(n, "own key", n) for n in range(400)]
+    results = []
+    for session, partitions in ((spark, 1), (strained, 5)):
+        docs = local_frame(session, rows, "doc_id long, kind string, n int").repartition(partitions)
+        found = assign_shards(docs.withColumn("source", F.lit("web")), 4)
+        results.append(sorted(values(found, "shard", "slot", "kind", "n")))
+    assert results[0] == results[1]
+    assert_even_and_gapless([row[:2] for row in results[0]], 4)
+    shares = Counter((shard, kind) for shard, _, kind, _ in results[0])
+    assert len(shares) == 16 and min(shares.values()) > 70
+
+
 def test_sources_of_one_row_are_spread_over_all_shards(spark):
     rows = [(n, "big" if n % 2 else str(n)) for n in range(2000)]
     found = assign_shards(local_frame(spark, rows, "doc_id long, source string"), 4)
