@@ -22,7 +22,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketvane.llm.batches import map_texts
@@ -33,6 +33,7 @@ from marketvane.llm.order_minhash import (
     order_sketch,
     shingle_sequences,
 )
+from marketvane.llm.repeats import with_repeat_numbers
 from marketvane.models.components import connected_components
 from marketvane.models.kernels import ship_with_tasks
 from marketvane.scratch import materialized
@@ -258,14 +259,9 @@ def _search_tile(tile: pa.Table, needed: int) -> pa.Table:
 
 
 def _with_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    doc_id, version = _identity()
-    rows = docs.select(F.struct("*").alias("row"), doc_id, version)
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("version"))
-    named = (
-        rows.join(classes.select("doc_id", "class_id"), "doc_id")
-        .withColumn("is_duplicate", (F.col("doc_id") != F.col("class_id")) | (repeat > 1))
-        .unionByName(rows.where(F.col("doc_id").isNull()), allowMissingColumns=True)
-    )
+    rows = docs.select(F.struct("*").alias("row"), *_identity())
+    rows = with_repeat_numbers(rows, "doc_id", "version")
+    named = rows.join(classes.select("doc_id", "class_id"), "doc_id", "left")
+    is_duplicate = ~F.col("doc_id").eqNullSafe(F.col("class_id")) | (F.col("repeat") > 1)
     row = F.col("row").withField("class_id", F.col("class_id"))
-    row = row.withField("is_duplicate", F.coalesce("is_duplicate", F.lit(False)))
-    return named.select(row.alias("row")).select("row.*")
+    return named.select(row.withField("is_duplicate", is_duplicate).alias("row")).select("row.*")

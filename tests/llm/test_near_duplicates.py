@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -129,6 +130,13 @@ def test_odd_rows(odd_docs):
     assert duplicates == ([2, 7, 8] if results else [])
 
 
+def test_one_row_stays_of_a_document_that_fills_most_of_the_table(strained):
+    rows = [*[(1, prose(1, 20))] * 300, (2, prose(2, 20)), *[(None, prose(3, 20))] * 100]
+    found = near_duplicate_classes(local_frame(strained, rows, "doc_id long, text string"))
+    expected = {(1, False): 1, (1, True): 299, (2, False): 1, (None, False): 100}
+    assert Counter(values(found, "class_id", "is_duplicate")) == expected
+
+
 def test_one_row_stays_of_an_id_with_two_texts(spark):
     docs = local_frame(spark, [(1, prose(1, 9)), (1, prose(2, 9))], "doc_id int, text string")
     assert sorted(values(near_duplicate_classes(docs), "is_duplicate")) == [False, True]
