@@ -13,11 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketvane.llm.batches import slices
-from marketvane.llm.columns import whole_text
+from marketvane.llm.columns import bound, whole_text
 from marketvane.llm.templates import LITERAL, NAME, PRONOUN, Tokens, verbatim_and_template
 from marketvane.models.kernels import ship_with_tasks
 from marketvane.operators.lookup import lookup
@@ -29,9 +29,13 @@ _WINDOWS = (
     "owner binary, is_template boolean, window long, token int, first_word int, last_word int,"
     " words int, kinds array<byte>, values array<long>"
 )
+_KEY = ["window", "is_template"]
 _BITS_PER_WINDOW = 1024
 _MAX_FILTER_BITS = 1 << 26
 
+# A window that the items use more often than this is a stock phrase.
+_STOCK_USES = 32
+
 # Given a reading and whether it is the template: window widths, each with its starts and hashes.
 _Chooser = Callable[[Tokens, bool], Iterator[tuple[int, np.ndarray, np.ndarray]]]
 
@@ -65,8 +69,7 @@ def find_contamination(
     wanted = materialized(_item_windows(items, overlap))
     owner = F.unhex(F.md5(F.concat_ws(":", "doc_id", F.xxhash64("text")))).alias("owner")
     found = _windows(docs.select(owner, "text"), _passing(*_window_filter(wanted)))
-    matches = found.join(lookup(wanted), ["window", "is_template"])
-    findings = materialized(_findings(matches, overlap))
+    findings = materialized(_findings(_matches(found, wanted), overlap))
 
     row = F.col("row").withField("contaminated", F.col("coverage").isNotNull())
     row = row.withField("item_id", F.col("item_id"))
@@ -179,6 +182,48 @@ def _passing(widths: Sequence[int], bits: np.ndarray) -> _Chooser:
     return choose
 
 
+def _matches(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join the documents' windows to the items', without pairing all that share a stock phrase.
+
+    Items with the same stock phrases, such as one instruction before every question, look alike to
+    a document that has nothing else of them. One stands in for them all, and the others meet only
+    the documents that also have a rarer window of theirs.
+    """
+    stock = wanted.groupBy(_KEY).count().where(F.col("count") > _STOCK_USES)
+    if stock.isEmpty():
+        return found.join(lookup(wanted), _KEY)
+    stock, found = materialized(stock), materialized(found.distinct())
+    phrases = materialized(wanted.join(stock, _KEY, "semi"))
+    stand_ins = materialized(_stand_ins(phrases))
+    sought = wanted.join(stock, _KEY, "anti").unionByName(phrases.join(stand_ins, "item", "semi"))
+    direct = materialized(found.join(lookup(sought), _KEY))
+    pairs = direct.select("owner", "item").distinct().join(lookup(stand_ins), "item", "anti")
+    return direct.unionByName(pairs.join(lookup(phrases), "item").join(found, ["owner", *_KEY]))
+
+
+def _stand_ins(phrases: DataFrame) -> DataFrame:
+    """Of the items whose stock phrases are laid out alike, the ``item`` that they cover best."""
+    start = F.min("item_first_word").over(Window.partitionBy("item"))
+    first_token = F.min("item_token").over(Window.partitionBy("item", "is_template"))
+    words = (F.col(name) - start for name in ("item_first_word", "item_last_word"))
+    place = F.xxhash64(*_KEY, F.col("item_token") - first_token, *words)
+    slots = F.filter("item_values", lambda _, at: F.get("item_kinds", at) != LITERAL)
+
+    def which_are_equal(values: Column) -> Column:
+        return F.transform(values, lambda value: F.array_position(values, value))
+
+    layout = F.xxhash64("phrases.place", bound(F.flatten("phrases.slots"), which_are_equal))
+    return (
+        phrases.withColumns({"place": place, "slots": slots})
+        .groupBy("item", "item_id", "item_words")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "slots"))).alias("phrases"))
+        .withColumn("layout", layout)
+        .groupBy("layout")
+        .agg(F.max_by("item", F.struct(-F.col("item_words"), "item_id", "item")).alias("item"))
+        .select("item")
+    )
+
+
 def _findings(matches: DataFrame, overlap: Overlap) -> DataFrame:
     """For each contaminated document, the item that is most fully in it."""
     paired = F.arrays_zip(

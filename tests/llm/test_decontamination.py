@@ -3,6 +3,7 @@
 import pytest
 
 from marketvane.frames import local_frame
+from marketvane.llm import decontamination
 from marketvane.llm.corpus import CORPUS_SCHEMAS, read_table
 from marketvane.llm.decontamination import find_contamination
 from marketvane.llm.plans import benchmark_contamination
@@ -56,6 +57,34 @@ def test_short_items_match_whole_and_windows_do_not_span_documents(spark):
     assert in_order(found, "item_id") == [1, None, None, None]
 
 
+def test_an_instruction_that_all_items_share_pairs_few_and_changes_no_result(spark, monkeypatch):
+    instruction = "Read the text below with care and then choose the one answer that fits it best:"
+    items = [(n, f"{instruction} {n} {prose(n, 20 + n % 7)}") for n in range(150)]
+    texts = [
+        *(f"{instruction} 999 {prose(500 + n, 30)}" for n in range(20)),
+        *(text for _, text in items[:8]),
+        items[9][1].replace(" 9 ", " 12345 "),
+        items[10][1].removeprefix(instruction),
+        " ".join(instruction.split()[:10]),
+    ]
+    pairs, findings = [], decontamination._findings
+
+    def counting(matches, overlap):
+        pairs.append(matches.select("owner", "item").distinct().count())
+        return findings(matches, overlap)
+
+    def results():
+        found = find_contamination(docs_of(spark, texts), benchmark_of(spark, items))
+        return in_order(found, "item_id", "coverage", "reparameterised")
+
+    monkeypatch.setattr(decontamination, "_findings", counting)
+    found = results()
+    monkeypatch.setattr(decontamination, "_STOCK_USES", len(items))
+    assert found == results()
+    assert [item_id for item_id, _, _ in found[20:]] == [*range(8), 9, 10, None]
+    assert pairs[0] < 10 * len(texts) < 100 * len(texts) < pairs[1]
+
+
 def test_the_sample_documents_are_flagged_as_a_search_for_each_item_flags_them(spark, corpus_dir):
     items = values(read_table(spark, corpus_dir, "benchmark"), "text")
     docs = read_table(spark, corpus_dir, "documents")
