@@ -1,7 +1,8 @@
 """Checking JSON values against JSON Schemas that are themselves column values.
 
-These keywords are checked, at any depth: type, enum, minimum, maximum, minLength, maxLength,
-required, properties, additionalProperties and items. Others are ignored.
+These keywords are checked, at any depth: type, enum, const, the inclusive and exclusive limits of
+numbers, the limits on lengths and on counts of items and properties, uniqueItems, required,
+properties, additionalProperties and items. Others are ignored.
 """
 
 from __future__ import annotations
@@ -90,14 +91,29 @@ def _broken_keywords(node: Column, kind: Column) -> Column:
     types = F.coalesce(
         _keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string"))
     )
-    options = F.transform(_keyword(node, "enum", "array<variant>"), lambda value: F.to_json(value))
+    options = _each_as_json(_keyword(node, "enum", "array<variant>"))
+    items = F.when(kind == "array", _value(node, "array<variant>"))
+    fields = F.when(kind == "object", F.size(_value(node, "map<string, variant>")))
+    has_repeats = F.array_size(F.array_distinct(_each_as_json(items))) < F.array_size(items)
     is_broken = {
         "not allowed": F.to_json(node["schema"]) == "false",
         "type": ~F.arrays_overlap(kinds, types),
         "enum": ~F.array_contains(options, F.to_json(node["value"])),
+        "const": F.to_json(_keyword(node, "const", "variant")) != F.to_json(node["value"]),
         "minimum": number < _keyword(node, "minimum", "double"),
         "maximum": number > _keyword(node, "maximum", "double"),
+        "exclusiveMinimum": number <= _keyword(node, "exclusiveMinimum", "double"),
+        "exclusiveMaximum": number >= _keyword(node, "exclusiveMaximum", "double"),
         "minLength": length < _keyword(node, "minLength", "long"),
         "maxLength": length > _keyword(node, "maxLength", "long"),
+        "minItems": F.array_size(items) < _keyword(node, "minItems", "long"),
+        "maxItems": F.array_size(items) > _keyword(node, "maxItems", "long"),
+        "uniqueItems": F.when(_keyword(node, "uniqueItems", "boolean"), has_repeats),
+        "minProperties": fields < _keyword(node, "minProperties", "long"),
+        "maxProperties": fields > _keyword(node, "maxProperties", "long"),
     }
     return F.array_compact(F.array(*(F.when(test, name) for name, test in is_broken.items())))
+
+
+def _each_as_json(variants: Column) -> Column:
+    return F.transform(variants, lambda value: F.to_json(value))

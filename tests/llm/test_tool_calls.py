@@ -128,6 +128,28 @@ def test_arguments_are_checked_at_every_depth(spark):
     assert values(rows.select(errors.alias("errors")), "errors") == [found for _, found in cases]
 
 
+def test_each_keyword_judges_only_the_values_that_it_is_about(spark):
+    cases = {
+        "const": ({"a": 1, "b": 2}, [{"b": 2, "a": 1}], [{"a": 1}, None]),
+        "exclusiveMinimum": (0, [0.5, "0"], [0, -1]),
+        "exclusiveMaximum": (1, [0.5, "1"], [1, 2]),
+        "minItems": (1, [[0], "", {}], [[]]),
+        "maxItems": (1, [[0], "abc"], [[0, 1]]),
+        "uniqueItems": (True, [[1, "1"], [], "aa"], [[1, 1], [{"a": 1}, {"a": 1}], [None, None]]),
+        "minProperties": (1, [{"a": 1}, []], [{}]),
+        "maxProperties": (1, [{"a": 1}, [1, 2]], [{"a": 1, "b": 2}]),
+    }
+    rows = [
+        (json.dumps(value), json.dumps({keyword: setting}), errors)
+        for keyword, (setting, good, bad) in cases.items()
+        for examples, errors in ((good, []), (bad, [f"$: {keyword}"]))
+        for value in examples
+    ]
+    table = local_frame(spark, rows, "value string, schema string, errors array<string>")
+    found = table.withColumn("errors", violations(F.parse_json("value"), F.parse_json("schema")))
+    assert values(found, "value", "schema", "errors") == rows
+
+
 def test_a_conversation_that_spans_many_blocks_is_numbered_in_order(strained):
     turns = range(150)
     messages = [row for n in turns for row in (asking(n, call(str(n))), answer(999, str(n)))]
