@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,29 @@ ship_with_tasks(__name__)
 SLICE_BYTES = 1 << 20
 
 TextKernel = Callable[[list[str]], Sequence]
+Task = Callable[[Iterator], Iterator]
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps idle Python workers alive, and each would otherwise stay as large as it ever was.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing(task: Task) -> Task:
+    """Have a function over all the batches of a task release its memory when it is through."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        release_memory()
+
+    return run
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
@@ -44,4 +71,4 @@ def map_texts(
             for part in slices(batch, size):
                 yield pa.array(kernel(batch[part].to_pylist()), arrow_type)
 
-    return F.arrow_udf(over_texts, returns)(whole_text(text))
+    return F.arrow_udf(releasing(over_texts), returns)(whole_text(text))

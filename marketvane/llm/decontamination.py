@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketvane.llm.batches import slices
+from marketvane.llm.batches import releasing, slices
 from marketvane.llm.columns import bound, whole_text
 from marketvane.llm.templates import LITERAL, NAME, PRONOUN, Tokens, verbatim_and_template
 from marketvane.models.kernels import ship_with_tasks
@@ -89,7 +89,8 @@ def _windows(texts: DataFrame, choose: _Chooser) -> DataFrame:
                 for chosen in choose(tokens, is_template):
                     yield _window_batch(batch["owner"], tokens, is_template, *chosen)
 
-    return texts.select("owner", whole_text("text").alias("text")).mapInArrow(cut, _WINDOWS)
+    texts = texts.select("owner", whole_text("text").alias("text"))
+    return texts.mapInArrow(releasing(cut), _WINDOWS)
 
 
 def _window_batch(

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketvane.llm.batches import SLICE_BYTES, map_texts, slices
+from marketvane.llm.batches import SLICE_BYTES, map_texts, releasing, slices
 from marketvane.llm.columns import whole_text, with_fields
 from marketvane.llm.lattice import Lattice, PieceIndex
 from marketvane.llm.words import split_words
@@ -67,7 +67,7 @@ def fit_languages(
     labelled = examples.where(F.col("lang").isNotNull())
     counts = materialized(
         labelled.select(F.col("lang").cast("string"), whole_text("text").alias("text"))
-        .mapInArrow(_count_words, "lang string, word string, count long")
+        .mapInArrow(releasing(_count_words), "lang string, word string, count long")
         .groupBy("lang", "word")
         .agg(F.sum("count").alias("count"))
     )
@@ -180,7 +180,7 @@ def _piece_uses(counts: DataFrame, model: LanguageModel) -> np.ndarray:
         cells = np.flatnonzero(uses)
         yield pa.record_batch({"cell": cells, "uses": uses.flat[cells]})
 
-    partial = counts.mapInArrow(task_uses, "cell long, uses double")
+    partial = counts.mapInArrow(releasing(task_uses), "cell long, uses double")
     summed = partial.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     uses = np.zeros(shape)
     uses.flat[summed["cell"].to_numpy()] = summed["uses"].to_numpy()

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketvane.llm.batches import map_texts
+from marketvane.llm.batches import SLICE_BYTES, map_texts, release_memory
 from marketvane.llm.columns import whole_text
 from marketvane.llm.order_minhash import (
     Similarity,
@@ -157,6 +157,8 @@ def _align(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         meeting = meeting.sort_by([("leads", "descending"), ("label", "ascending")])
         numbers, labels = pd.factorize(meeting["label"].to_numpy())
         firsts = join_near_copies(meeting["text"].to_pylist(), numbers, similarity)
+        if meeting.nbytes > SLICE_BYTES:
+            release_memory()
         moved = np.flatnonzero(firsts != np.arange(len(labels)))
         return pa.table({"doc_id": labels[moved], "label": labels[firsts[moved]]})
 

@@ -19,6 +19,7 @@ from marketvane.llm.batches import TextKernel, map_texts
 from marketvane.llm.columns import with_fields
 from marketvane.llm.lexicon import STEM, TermMatcher, plain_texts
 from marketvane.models.kernels import ship_with_tasks
+from marketvane.operators.lookup import lookup
 from marketvane.scratch import materialized
 
 ship_with_tasks(__name__)
@@ -152,9 +153,13 @@ def _nominate(labelled: DataFrame, max_terms: int) -> list[str]:
     share = F.col("toxic") / F.col("uses")
     clean = (F.col("uses") - F.col("toxic")) * F.log((1 - share) / (1 - usual))
     evidence = F.col("toxic") * F.log(share / usual) + F.coalesce(clean, F.lit(0.0))
+    terms = words.select("toxic", "uses", F.explode(F.array("word", *stems)).alias("term"))
+    # Most terms have too few toxic uses to be nominated even if they had no others.
+    toxic_uses = terms.where((F.col("toxic") > 0) & (F.col("term") != "")).groupBy("term")
+    at_best = toxic_uses.agg((-F.log(F.lit(usual)) * F.sum("toxic")).alias("evidence"))
+    possible = materialized(at_best.where(F.col("evidence") >= _MIN_EVIDENCE).select("term"))
     ranked = (
-        words.select("toxic", "uses", F.explode(F.array("word", *stems)).alias("term"))
-        .where(F.col("term") != "")
+        terms.join(lookup(possible), "term", "semi")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
         .where((share > max(usual, _MIN_PRECISION)) & (evidence >= _MIN_EVIDENCE))
