@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketvane.llm.batches import TextKernel, map_texts
-from marketvane.llm.columns import with_fields
+from marketvane.llm.columns import whole_text, with_fields
 from marketvane.llm.lexicon import STEM, TermMatcher, plain_texts
 from marketvane.models.kernels import ship_with_tasks
 from marketvane.operators.lookup import lookup
@@ -90,16 +90,19 @@ def score_toxicity(
 def fit_lexicon(
     examples: DataFrame,
     start: Lexicon = ENGLISH,
-    max_terms: int = 5_000,
+    max_terms: int = 500_000,
     max_examples: int = 200_000,
 ) -> Lexicon:
     """Extend and reweigh ``start`` from the ``text`` of examples whose ``toxic`` is 0 or 1.
 
-    Counts over all examples nominate up to ``max_terms`` words and stems. Their weights are then
-    fitted together, on a hashed sample of at most ``max_examples``, so that a word which merely
-    accompanies insults gets none. Without examples of both kinds, ``start`` is returned.
+    Copies of a text with the same label count once. Counts over all examples nominate every word
+    and stem with enough evidence. Each task holds them all in memory, so more than ``max_terms``
+    are refused with an error. Their weights are then fitted together, on a hashed sample of at
+    most ``max_examples``, so that a word which merely accompanies insults gets none. Without
+    examples of both kinds, ``start`` is returned.
     """
     labelled = examples.where(F.col("toxic").isin(0, 1))
+    labelled = materialized(labelled.select(whole_text("text").alias("text"), "toxic").distinct())
     total, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
     if not total or toxic in (0, total):
         return start
@@ -137,7 +140,7 @@ def _matching(lexicon: Lexicon, summarise: Callable) -> Callable[[], TextKernel]
 
 
 def _nominate(labelled: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems whose share of toxic uses is least likely to be chance."""
+    """All words and stems whose share of toxic uses is unlikely to be chance, the surest first."""
     plain = map_texts("text", lambda: plain_texts, "string")
     words = materialized(
         labelled.select("toxic", plain.alias("plain"))
@@ -158,14 +161,17 @@ def _nominate(labelled: DataFrame, max_terms: int) -> list[str]:
     toxic_uses = terms.where((F.col("toxic") > 0) & (F.col("term") != "")).groupBy("term")
     at_best = toxic_uses.agg((-F.log(F.lit(usual)) * F.sum("toxic")).alias("evidence"))
     possible = materialized(at_best.where(F.col("evidence") >= _MIN_EVIDENCE).select("term"))
-    ranked = (
+    passing = materialized(
         terms.join(lookup(possible), "term", "semi")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
         .where((share > max(usual, _MIN_PRECISION)) & (evidence >= _MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "term")
+        .select("term", evidence.alias("evidence"))
     )
-    return [row.term for row in ranked.take(max_terms)]
+    if (count := passing.count()) > max_terms:
+        raise ValueError(f"a lexicon of {count} learned terms needs a larger max_terms")
+    ranked = passing.toArrow().sort_by([("evidence", "descending"), ("term", "ascending")])
+    return ranked["term"].to_pylist()
 
 
 def _fit_weights(sample: pa.Table, prior: Lexicon) -> list[float]:

@@ -14,6 +14,7 @@ from tests.llm.texts import assert_rows_pass_through, docs_of, in_order, prose
 from tests.rows import values
 
 TERMS = ["idiot", "loser*", "trash", "shut up", "ass", "coño"]
+RANT = prose(0, 4000, [first + second for first in "cfghjx" for second in "aeiouy"])
 
 
 @pytest.mark.parametrize(
@@ -56,6 +57,32 @@ def test_learning_finds_the_insult_and_not_its_company(spark):
     assert in_order(score_toxicity(docs_of(spark, texts), lexicon), "predicted") == [1, 0, 0, 1]
 
 
+def examples_with(spark, toxic_texts):
+    examples = [
+        *((f"{prose(seed, 60)} zorgle", 1) for seed in range(20)),
+        *((prose(seed, 200), 0) for seed in range(100, 1100)),
+        *((text, 1) for text in toxic_texts),
+    ]
+    return local_frame(spark, examples, "text string, toxic int")
+
+
+def test_copies_of_an_example_teach_no_more_than_one(spark):
+    once, often = (fit_lexicon(examples_with(spark, [RANT] * copies)) for copies in (1, 40))
+    assert "zorgle" in often.weights
+    assert often == once
+
+
+def test_the_words_of_near_copies_do_not_crowd_out_an_insult(spark):
+    lexicon = fit_lexicon(examples_with(spark, [f"{RANT} {prose(n, 3)}" for n in range(40)]))
+    found = score_toxicity(docs_of(spark, ["you zorgle", prose(2000, 60)]), lexicon)
+    assert in_order(found, "predicted") == [1, 0]
+
+
+def test_a_lexicon_that_is_too_large_is_refused(spark):
+    with pytest.raises(ValueError, match="max_terms"):
+        fit_lexicon(examples_with(spark, []), max_terms=2)
+
+
 def test_held_out_labels_are_predicted(spark, corpus_dir):
     labels = read_table(spark, corpus_dir, "labels")
     found = document_toxicity(spark, corpus_dir).where("held_out").join(labels, "doc_id").toPandas()
