@@ -3,7 +3,8 @@
 Items and documents are cut into hashed windows, once word for word and once as templates, and
 joined by hash. Windows that match at the same offset are one occurrence of an item. It counts if
 its slots are consistent: what is the same in the item is the same in the document, and different
-names stay different.
+names stay different. A window of slots alone fits any list of names or figures, so it is compared
+only where another window has placed the item.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ _WINDOWS = (
     " words int, kinds array<byte>, values array<long>"
 )
 _KEY = ["window", "is_template"]
+_PAIR = ["owner", "item", "item_id", "item_words"]
 _BITS_PER_WINDOW = 1024
 _MAX_FILTER_BITS = 1 << 26
 
@@ -44,8 +46,10 @@ class Overlap(NamedTuple):
     """How much of an item a document must have to be contaminated.
 
     Either ``verbatim_words`` of it word for word, or a ``coverage`` of its words in either reading.
-    An item shorter than the ``window`` must be there whole and verbatim. One of fewer than
-    ``shortest_item`` words would be found in any corpus and is not looked for.
+    Slots count towards the coverage, but one occurrence must also have half a ``window`` of literal
+    words or be the whole item. A reading shorter than the ``window`` must be there whole. One of
+    fewer than ``shortest_item`` tokens, or of slots alone, would be found in any corpus and is not
+    looked for.
     """
 
     window: int = 8
@@ -69,7 +73,7 @@ def find_contamination(
     wanted = materialized(_item_windows(items, overlap))
     owner = F.unhex(F.md5(F.concat_ws(":", "doc_id", F.xxhash64("text")))).alias("owner")
     found = _windows(docs.select(owner, "text"), _passing(*_window_filter(wanted)))
-    findings = materialized(_findings(_matches(found, wanted), overlap))
+    findings = materialized(_findings(_all_matches(found, wanted), overlap))
 
     row = F.col("row").withField("contaminated", F.col("coverage").isNotNull())
     row = row.withField("item_id", F.col("item_id"))
@@ -125,18 +129,15 @@ def _window_batch(
 
 
 def _item_windows(items: DataFrame, overlap: Overlap) -> DataFrame:
-    """Every window of every item. A template's window must be at least half literal."""
+    """Every window of every item. A reading that is shorter than a window is one as a whole."""
 
     def choose(tokens: Tokens, is_template: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        literals = np.append(0, np.cumsum(tokens.kinds == LITERAL))
-        shortest = overlap.window if is_template else min(overlap.shortest_item, overlap.window)
-        for width in range(shortest, overlap.window + 1):
+        for width in range(min(overlap.shortest_item, overlap.window), overlap.window + 1):
             hashes = tokens.hashes(width)
             starts = np.arange(len(hashes))
             owners = tokens.owners(starts)
             fits = starts + width <= tokens.offsets[owners + 1]
             fits &= np.minimum(np.diff(tokens.offsets)[owners], overlap.window) == width
-            fits &= 2 * (literals[starts + width] - literals[starts]) >= width
             yield width, starts[fits], hashes[fits]
 
     return (
@@ -155,9 +156,13 @@ def _item_windows(items: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
-def _window_filter(wanted: DataFrame) -> tuple[list[int], np.ndarray]:
-    """The widths of the items' windows, and a bitmap of bounded size with a bit set for each."""
-    count, widths = wanted.agg(F.count("*"), F.collect_set(F.size("item_kinds"))).first()
+def _window_filter(wanted: DataFrame) -> tuple[list[list[int]], np.ndarray]:
+    """Each reading's window widths, and a bitmap of bounded size with a bit set for each window."""
+    used = (
+        F.sort_array(F.collect_set(F.when(F.col("is_template") == reading, F.size("item_kinds"))))
+        for reading in (False, True)
+    )
+    count, *widths = wanted.agg(F.count("*"), *used).first()
     cells = min(_MAX_FILTER_BITS, _BITS_PER_WINDOW << count.bit_length()) // 64
     filled = (
         wanted.groupBy(F.shiftright("window", 6).bitwiseAND(cells - 1))
@@ -166,14 +171,14 @@ def _window_filter(wanted: DataFrame) -> tuple[list[int], np.ndarray]:
     )
     bits = np.zeros(cells, np.int64)
     bits[filled[0].to_numpy()] = filled[1].to_numpy()
-    return sorted(widths), bits
+    return widths, bits
 
 
-def _passing(widths: Sequence[int], bits: np.ndarray) -> _Chooser:
+def _passing(widths: Sequence[Sequence[int]], bits: np.ndarray) -> _Chooser:
     """Choose the windows whose bit is set, so that few others leave their task."""
 
     def choose(tokens: Tokens, is_template: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for width in widths[-1:] if is_template else widths:
+        for width in widths[is_template]:
             hashes = tokens.hashes(width)
             cells = (hashes.view(np.int64) >> 6) & (len(bits) - 1)
             starts = np.flatnonzero(bits.take(cells) >> (hashes.view(np.int64) & 63) & 1)
@@ -183,19 +188,35 @@ def _passing(widths: Sequence[int], bits: np.ndarray) -> _Chooser:
     return choose
 
 
-def _matches(found: DataFrame, wanted: DataFrame) -> DataFrame:
+def _all_matches(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Match the windows that have a literal word, then those of slots alone at the same offsets."""
+    is_worded = F.array_contains("item_kinds", LITERAL)
+    worded, blanks = wanted.where(is_worded), wanted.where(~is_worded)
+    if blanks.isEmpty():
+        return _matches(found, worded, blanks)
+    found = materialized(found)
+    matches = materialized(_matches(found, worded, blanks))
+    offset = (F.col("token") - F.col("item_token")).alias("offset")
+    placed = matches.where("is_template").select("owner", "item", offset).distinct()
+    expected = placed.join(lookup(blanks), "item")
+    expected = expected.withColumn("token", F.col("item_token") + F.col("offset")).drop("offset")
+    return matches.unionByName(expected.join(found, ["owner", "token", *_KEY]))
+
+
+def _matches(found: DataFrame, wanted: DataFrame, blanks: DataFrame) -> DataFrame:
     """Join the documents' windows to the items', without pairing all that share a stock phrase.
 
     Items with the same stock phrases, such as one instruction before every question, look alike to
     a document that has nothing else of them. One stands in for them all, and the others meet only
-    the documents that also have a rarer window of theirs.
+    the documents that also have a rarer window of theirs. Since ``blanks``, the windows of slots
+    alone, bring about no meeting, a stand-in must have the same of those too.
     """
     stock = wanted.groupBy(_KEY).count().where(F.col("count") > _STOCK_USES)
     if stock.isEmpty():
         return found.join(lookup(wanted), _KEY)
     stock, found = materialized(stock), materialized(found.distinct())
     phrases = materialized(wanted.join(stock, _KEY, "semi"))
-    stand_ins = materialized(_stand_ins(phrases))
+    stand_ins = materialized(_stand_ins(phrases.unionByName(blanks)))
     sought = wanted.join(stock, _KEY, "anti").unionByName(phrases.join(stand_ins, "item", "semi"))
     direct = materialized(found.join(lookup(sought), _KEY))
     pairs = direct.select("owner", "item").distinct().join(lookup(stand_ins), "item", "anti")
@@ -225,8 +246,8 @@ def _stand_ins(phrases: DataFrame) -> DataFrame:
     )
 
 
-def _findings(matches: DataFrame, overlap: Overlap) -> DataFrame:
-    """For each contaminated document, the item that is most fully in it."""
+def _occurrences(matches: DataFrame) -> DataFrame:
+    """Each ``offset`` at which a document has windows of an item with consistent slots."""
     paired = F.arrays_zip(
         F.col("item_kinds").alias("kind"),
         F.col("item_values").alias("original"),
@@ -235,22 +256,48 @@ def _findings(matches: DataFrame, overlap: Overlap) -> DataFrame:
     slots = F.filter(paired, lambda slot: ~slot["kind"].isin(LITERAL, PRONOUN))
     names = F.filter("slots", lambda slot: slot["kind"] == NAME)
     is_consistent = _all_differ(F.col("slots.original")) & _all_differ(names["found"])
-    verbatim = F.when(~F.col("is_template"), F.col("covered"))
-    covered_words = F.size(_union(F.col("covered")))
-    pair = ["owner", "item", "item_id", "item_words"]
+    literals = F.transform(
+        "item_kinds", lambda kind, at: F.when(kind == LITERAL, F.col("item_token") + at)
+    )
+    offset = (F.col("token") - F.col("item_token")).alias("offset")
+    covered = F.sequence("item_first_word", "item_last_word").alias("covered")
     return (
-        matches.groupBy(*pair, "is_template", F.col("token") - F.col("item_token"))
+        matches.groupBy(*_PAIR, "is_template", offset)
         .agg(
-            _union(F.sequence("item_first_word", "item_last_word")).alias("covered"),
+            F.collect_set(F.struct("token", covered)).alias("windows"),
             _union(slots).alias("slots"),
+            F.size(_union(F.array_compact(literals))).alias("literals"),
         )
         .where(is_consistent)
-        .groupBy(*pair)
+        .withColumn("length", F.size(F.array_distinct(F.flatten("windows.covered"))))
+    )
+
+
+def _findings(matches: DataFrame, overlap: Overlap) -> DataFrame:
+    """For each contaminated document, the item that is most fully in it.
+
+    A window that fits several places of a repetitive item counts for its longest occurrence only.
+    """
+    same_slots = F.size(F.filter("slots", lambda slot: slot["original"] == slot["found"]))
+    claim = F.struct("length", "same_slots", "offset", "literals", "covered")
+    is_whole = F.col("length") == F.col("item_words")
+    verbatim = F.when(~F.col("is_template"), F.col("covered"))
+    covered_words = F.size(_union(F.col("covered")))
+    return (
+        _occurrences(matches)
+        .withColumn("same_slots", same_slots)
+        .select("*", F.inline("windows"))
+        .groupBy(*_PAIR, "is_template", "token")
+        .agg(F.max(claim).alias("claim"))
+        .select(*_PAIR, "is_template", "claim.*")
+        .groupBy(*_PAIR)
         .agg(
             (covered_words / F.col("item_words")).alias("coverage"),
-            F.max(F.array_size(verbatim)).alias("verbatim"),
+            F.max(F.when(~F.col("is_template"), F.col("length"))).alias("verbatim"),
             (F.size(_union(verbatim)) == covered_words).alias("is_unchanged"),
+            F.bool_or(is_whole | (2 * F.col("literals") >= overlap.window)).alias("is_telling"),
         )
+        .where("is_telling")
         .where(
             (F.col("coverage") >= overlap.coverage) | (F.col("verbatim") >= overlap.verbatim_words)
         )

@@ -21,7 +21,8 @@ LITERAL, NUMBER, NAME, UNIT, PRONOUN = range(5)
 _WORD_KINDS = {
     LITERAL: "a after all an and are as at be before but by can did do does each every for from"
     " had has have how i if in is it its more less no not of on or per so than that the their"
-    " then there these they this to was we were what when where which while who why will with you",
+    " then there these they this to was we were what when where which while who why will with you"
+    " divided equals minus multiplied plus times",
     NUMBER: "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
     " fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty"
     " ninety hundred thousand million billion dozen",

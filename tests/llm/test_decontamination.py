@@ -48,6 +48,54 @@ def test_an_item_is_caught_if_its_slots_were_changed_consistently(request, kind)
     assert [result[2:] for result in results[:5]] == [(5, 1.0)] * 4 + [(None, 0.0)]
 
 
+@pytest.mark.parametrize("kind", ["spark", "strained"])
+def test_short_items_and_those_dense_in_slots_are_caught_with_other_slots(request, kind):
+    session = request.getfixturevalue(kind)
+    apples = "{} has {} apples. {} gives him {} apples. He eats {} apples."
+    apples += " How many apples does {} have?"
+    fruit = "{} has 3 figs. {} has 5 pears. {} has 2 plums. {} has 7 limes."
+    figures, others = (", ".join(map(str, range(first, first + 20))) for first in (10, 50))
+    items = [
+        apples.format("Tom", 3, "Sara", 5, 2, "Tom"),
+        "What is 12 times 7?",
+        f"{fruit.format('Tom', 'Sara', 'Ann', 'Joe')} Eve has 9 nuts.",
+        f"now sort {figures}",
+        "Tom, Sara, Ann, Joe",
+        "The Quick Brown Fox Jumps",
+    ]
+    cases = [
+        (apples.format("Bob", 4, "Mia", 6, 1, "Bob"), (0, 1.0, True)),
+        (apples.format("Bob", 4, "Mia", 6, 1, "Mia"), None),
+        ("What is 31 times 9?", (1, 1.0, True)),
+        ("What is 31 minus 9?", None),
+        (f"{fruit.format('Bob', 'Mia', 'Kim', 'Lee')} Max has 8 nuts.", (2, 1.0, True)),
+        (fruit.format("Bob", "Mia", "Kim", "Lee"), (2, 0.8, True)),
+        (f"now sort {others}", (3, 1.0, True)),
+        (others, None),
+        ("Tom, Sara, Ann, Joe", (4, 1.0, False)),
+        ("Bob, Mia, Kim, Lee", None),
+        ("down the Nile", None),
+    ]
+    docs = docs_of(session, [f"{prose(1, 50)}. {text} and {prose(2, 50)}" for text, _ in cases])
+    found = find_contamination(docs, benchmark_of(session, list(enumerate(items))))
+    expected = [finding or (None, 0.0, False) for _, finding in cases]
+    assert in_order(found, "item_id", "coverage", "reparameterised") == expected
+
+
+def test_items_that_differ_only_among_their_slots_are_told_apart(spark):
+    story = "{} has {} figs. {} {} him {} figs. He eats 2 figs. How many figs are there in the end?"
+    verbs = [prose(seed, 3).replace(" ", "") for seed in range(40)]
+    stories = [story.format("Tom", 3, "Sara", verb, 5) for verb in verbs]
+    lists = [f"now sort {', '.join(map(str, range(length)))}" for length in range(10, 50)]
+    texts = [
+        story.format("Bob", 4, "Mia", verbs[7], 6),
+        f"now sort {', '.join(map(str, range(100, 115)))}",
+    ]
+    benchmark = benchmark_of(spark, list(enumerate([*stories, *lists])))
+    found = find_contamination(docs_of(spark, texts), benchmark)
+    assert in_order(found, "item_id", "coverage") == [(7, 1.0), (45, 1.0)]
+
+
 def test_short_items_match_whole_and_windows_do_not_span_documents(spark):
     words = prose(4, 14).split()
     items = [(1, "what is the boiling point"), (2, "the"), (3, " ".join(words))]
