@@ -2,7 +2,9 @@
 
 These keywords are checked, at any depth: type, enum, const, the inclusive and exclusive limits of
 numbers, the limits on lengths and on counts of items and properties, uniqueItems, required,
-properties, additionalProperties and items. Others are ignored.
+properties, additionalProperties and items. A value that falls under any other validation keyword
+is not passed as valid: it gets an error such as ``$.code: unchecked keyword pattern``. Annotations
+and keywords that JSON Schema does not define constrain nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +17,21 @@ from marketvane.llm.columns import bound
 # JSON types by the first character of a value. All other values are numbers.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
+# The other validation keywords, from draft 3 to 2020-12.
+_UNCHECKED = (
+    "$dynamicRef $recursiveRef $ref additionalItems allOf anyOf contains dependencies"
+    " dependentRequired dependentSchemas disallow divisibleBy else extends if maxContains"
+    " minContains multipleOf not oneOf pattern patternProperties prefixItems propertyNames then"
+    " unevaluatedItems unevaluatedProperties"
+).split()
+
+# Forms that older drafts give to checked keywords, as patterns of their JSON.
+_UNCHECKED_FORMS = {
+    "exclusiveMaximum": "^(true|false)",
+    "exclusiveMinimum": "^(true|false)",
+    "items": r"^\[",
+}
+
 
 def violations(value: Column, schema: Column) -> Column:
     """The ways in which one variant breaks another as its schema, such as ``$.limit: maximum``.
@@ -75,6 +92,7 @@ def _own_violations(node: Column) -> Column:
     broken = bound(kind, lambda kind: _broken_keywords(node, kind))
     present = F.map_keys(_value(node, "map<string, variant>"))
     absent = F.array_except(_keyword(node, "required", "array<string>"), present)
+    broken = F.concat(broken, _unchecked_keywords(node))
     return F.concat(
         F.transform(broken, lambda name: F.format_string("%s: %s", node["path"], name)),
         F.transform(
@@ -84,6 +102,18 @@ def _own_violations(node: Column) -> Column:
     )
 
 
+def _unchecked_keywords(node: Column) -> Column:
+    def is_unchecked(name: Column, setting: Column) -> Column:
+        found = name.isin(_UNCHECKED)
+        for keyword, form in _UNCHECKED_FORMS.items():
+            found |= (name == keyword) & F.to_json(setting).rlike(form)
+        return found
+
+    keywords = F.try_variant_get(node["schema"], "$", "map<string, variant>")
+    names = F.coalesce(F.map_keys(F.map_filter(keywords, is_unchecked)), F.array())
+    return F.transform(names, lambda name: F.concat(F.lit("unchecked keyword "), name))
+
+
 def _broken_keywords(node: Column, kind: Column) -> Column:
     number = F.when(kind == "number", _value(node, "double"))
     length = F.when(kind == "string", F.length(_value(node, "string")))

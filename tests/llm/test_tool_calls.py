@@ -150,6 +150,34 @@ def test_each_keyword_judges_only_the_values_that_it_is_about(spark):
     assert values(found, "value", "schema", "errors") == rows
 
 
+def test_a_value_under_a_keyword_that_is_not_checked_does_not_pass_as_valid(spark):
+    # The schemas and arguments are made up for the test.
+    unchecked = {
+        "pattern": "^a",
+        "multipleOf": 2,
+        "anyOf": [{"type": "string"}],
+        "oneOf": [{"type": "string"}],
+        "allOf": [{"type": "string"}],
+        "not": {},
+        "$ref": "#/$defs/code",
+        "items": [{"type": "string"}],
+        "exclusiveMinimum": True,
+    }
+    cases = [
+        *(
+            ({"properties": {"pattern": {name: setting}}}, [f"$.pattern: unchecked keyword {name}"])
+            for name, setting in unchecked.items()
+        ),
+        ({"type": "array", "not": {}}, ["$: type", "$: unchecked keyword not"]),
+        ({"title": "anyOf", "x-note": 1, "properties": {"pattern": {"default": {"not": 1}}}}, []),
+        ({"properties": {"absent": {"pattern": "^a"}}}, []),
+        (True, []),
+    ]
+    schemas = local_frame(spark, [(json.dumps(schema),) for schema, _ in cases], "schema string")
+    errors = violations(F.parse_json(F.lit('{"pattern": 3}')), F.parse_json("schema"))
+    assert values(schemas.select(errors.alias("errors")), "errors") == [found for _, found in cases]
+
+
 def test_a_conversation_that_spans_many_blocks_is_numbered_in_order(strained):
     turns = range(150)
     messages = [row for n in turns for row in (asking(n, call(str(n))), answer(999, str(n)))]
