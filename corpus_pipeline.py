@@ -33,13 +33,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are not likely in any one labelled language.
 
-    A document needs no ``lang`` of its own. If none has one, only texts without a letter go.
+    One language must fit better than the others, and the text must be typical of it or labelled
+    with it. A document needs no ``lang`` of its own. If none has one, only texts without a letter
+    go.
     """
     configure(spark)
-    model = learned_languages(docs)
+    model = learned_languages(docs, calibrated=True)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    is_known = F.col("score") >= MIN_LANGUAGE_SCORE
+    is_confirmed = F.col("is_typical") | F.col("lang").cast("string").eqNullSafe(F.col("lang_pred"))
+    is_known = (F.col("score") >= MIN_LANGUAGE_SCORE) & is_confirmed
     return _keeping(docs, lambda rows: identify_languages(rows, model), is_known)
 
 
@@ -86,7 +89,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _keeping(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], stays: Column) -> DataFrame:
     """Filter by an operator's results, without letting them replace columns of the same names."""
     aside = [
-        name if name in ("doc_id", "text") else f"column_{number}"
+        name if name in ("doc_id", "text", "lang") else f"column_{number}"
         for number, name in enumerate(docs.columns)
     ]
     return judge(docs.toDF(*aside)).where(stays).select(aside).toDF(*docs.columns)

@@ -34,18 +34,29 @@ UNDETERMINED = "und"
 
 _LETTERS = "LM"
 _WORD_PIECE = re.compile(rb" | ?[a-z\x80-\xff]+")
+_FIT_SUMS = "lang string, size long, fit double, square double"
 _UNIFORM_SHARE = 1e-3
 _TEXT_BYTES = 2 * SLICE_BYTES
 _LATTICE_CELLS = 1 << 18
 _REMEMBERED_SCORES = 1 << 21
 
+# By how many deviations a text may be less likely per byte than its language's training words: for
+# its subject, and for chance, which shrinks with the root of its word count.
+_SUBJECT_DEVIATIONS = 2.0
+_CHANCE_DEVIATIONS = 3.0
+
 
 class LanguageModel(NamedTuple):
-    """A column of piece log probabilities for each language."""
+    """A column of piece log probabilities for each language.
+
+    A calibrated model also has a row of ``usual_fit`` for each: the mean and the standard deviation
+    of the log likelihood per byte of its training words.
+    """
 
     languages: list[str]
     pieces: PieceIndex
     log_probabilities: np.ndarray
+    usual_fit: np.ndarray | None = None
 
 
 def read_pieces(rank_file: str | Path) -> list[bytes]:
@@ -55,13 +66,18 @@ def read_pieces(rank_file: str | Path) -> list[bytes]:
 
 
 def fit_languages(
-    examples: DataFrame, pieces: Sequence[bytes], passes: int = 3, max_model_bytes: int = 256 << 20
+    examples: DataFrame,
+    pieces: Sequence[bytes],
+    passes: int = 3,
+    max_model_bytes: int = 256 << 20,
+    calibrated: bool = False,
 ) -> LanguageModel:
     """Learn from the whole ``text`` of all examples that have a ``lang`` and a word.
 
     Words are counted once. Each of the ``passes`` of expectation-maximisation then runs over the
     distinct words; more passes fit the training words more tightly. The model's size depends on
-    the number of languages only, and one beyond ``max_model_bytes`` is refused.
+    the number of languages only, and one beyond ``max_model_bytes`` is refused. One more pass makes
+    it ``calibrated``, so that it can tell when a text is in none of its languages.
     """
     index = PieceIndex(pieces)
     labelled = examples.where(F.col("lang").isNotNull())
@@ -79,7 +95,8 @@ def fit_languages(
     uses = np.ones((index.size, len(languages)))
     for _ in range(passes if languages else 0):
         uses = _piece_uses(counts, LanguageModel(languages, index, _log_probabilities(uses)))
-    return LanguageModel(languages, index, _log_probabilities(uses))
+    model = LanguageModel(languages, index, _log_probabilities(uses))
+    return model._replace(usual_fit=_usual_fit(counts, model)) if calibrated else model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -87,10 +104,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     The score is the language's posterior probability, tempered by the root of the word count
     since words are not independent. A tie goes to the language that sorts first. A null text, one
-    without a letter, or a model without languages gives ``und`` and 0. Rows are scored one by
-    one, without a shuffle, so repeated rows stay.
+    without a letter, or a model without languages gives ``und`` and 0. The posterior compares the
+    model's languages only, so a calibrated model also adds ``is_typical``, which is false for
+    ``und`` and for a text that is far less likely per byte than its language's training words.
+    Rows are scored one by one, without a shuffle, so repeated rows stay.
     """
     returns = "lang_pred string, score double"
+    if model.usual_fit is not None:
+        returns += ", is_typical boolean"
     return with_fields(docs, map_texts(text, lambda: _Scorer(model), returns, _TEXT_BYTES))
 
 
@@ -101,10 +122,11 @@ class _Scorer:
         self._model = model
         self._forget()
 
-    def __call__(self, texts: list[str]) -> list[tuple[str, float]]:
-        languages = self._model.languages
+    def __call__(self, texts: list[str]) -> list[tuple]:
+        languages, is_calibrated = self._model.languages, self._model.usual_fit is not None
+        undetermined = (UNDETERMINED, 0.0, False) if is_calibrated else (UNDETERMINED, 0.0)
         if not languages:
-            return [(UNDETERMINED, 0.0)] * len(texts)
+            return [undetermined] * len(texts)
         words = split_words(texts, _LETTERS)
         codes, examples = _distinct(words.hashes)
         if self._scores.size > _REMEMBERED_SCORES:
@@ -116,15 +138,25 @@ class _Scorer:
 
         owners, by_word = words.owners, self._scores[rows].T
         totals = np.array([np.bincount(owners, row[codes], len(texts)) for row in by_word], float)
+        typical = []
+        if is_calibrated:
+            sizes = np.bincount(owners, _sizes(words.spelled(examples))[codes], len(texts))
+            typical = [self._is_typical(totals, sizes, np.diff(words.offsets)).tolist()]
         totals /= np.sqrt(np.maximum(1, np.diff(words.offsets)))
         posteriors = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+        results = zip(texts, totals.argmax(axis=0), posteriors, *typical, strict=True)
         return [
-            (languages[best], posterior) if any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)
-            for text, best, posterior in zip(texts, totals.argmax(axis=0), posteriors, strict=True)
+            (languages[best], *scores) if any(map(str.isalpha, text)) else undetermined
+            for text, best, *scores in results
         ]
 
+    def _is_typical(self, totals: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> np.ndarray:
+        mean, deviation = self._model.usual_fit[totals.argmax(axis=0)].T
+        chance = _CHANCE_DEVIATIONS / np.sqrt(np.maximum(1, words))
+        return totals.max(axis=0) >= sizes * (mean - (_SUBJECT_DEVIATIONS + chance) * deviation)
+
     def _remember(self, hashes: np.ndarray, words: list[str]) -> None:
-        _, pieces, table = self._model
+        _, pieces, table, _ = self._model
         parts = slices(pa.array(words, pa.string()), _LATTICE_CELLS // table.shape[1])
         scores = [Lattice(pieces, words[part]).log_likelihoods(table) for part in parts]
         self._known = pd.Index(np.append(self._known, hashes))
@@ -143,6 +175,11 @@ def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, examples
 
 
+def _sizes(words: list[str]) -> np.ndarray:
+    """The bytes of each word, with the space before it."""
+    return np.array([len(word.encode()) + 1 for word in words], int)
+
+
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         languages = batch["lang"].dictionary_encode()
@@ -187,6 +224,27 @@ def _piece_uses(counts: DataFrame, model: LanguageModel) -> np.ndarray:
     return uses
 
 
+def _usual_fit(counts: DataFrame, model: LanguageModel) -> np.ndarray:
+    """Each language's mean log likelihood per byte, and its standard deviation among words."""
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for language, batch in _by_language(batches):
+            table = model.log_probabilities[:, [model.languages.index(language)]]
+            for part in slices(batch["word"], _LATTICE_CELLS):
+                words = batch["word"][part].to_pylist()
+                sizes = _sizes(words)
+                fits = Lattice(model.pieces, words).log_likelihoods(table)[:, 0] / sizes
+                weights = sizes * batch["count"][part].to_numpy()
+                sums = [[language], [weights.sum()], [weights @ fits], [weights @ fits**2]]
+                yield pa.record_batch(sums, ["lang", "size", "fit", "square"])
+
+    sums = counts.mapInArrow(releasing(task_sums), _FIT_SUMS)
+    mean, square = (F.sum(name) / F.sum("size") for name in ("fit", "square"))
+    deviation = F.sqrt(F.greatest(square - mean * mean, F.lit(0.0)))
+    by_language = dict(sums.groupBy("lang").agg(F.array(mean, deviation)).collect())
+    return np.array([by_language[language] for language in model.languages])
+
+
 def _log_probabilities(uses: np.ndarray) -> np.ndarray:
     """A maximisation step. A piece that no language has used is equally unlikely in all."""
     smoothed = (1 - _UNIFORM_SHARE) * uses / uses.sum(axis=0) + _UNIFORM_SHARE / len(uses)

@@ -29,10 +29,12 @@ URL_RULES = [
 ]
 
 
-def learned_languages(docs: DataFrame, tokenizer_dir: str | None = None) -> LanguageModel:
+def learned_languages(
+    docs: DataFrame, tokenizer_dir: str | None = None, calibrated: bool = False
+) -> LanguageModel:
     """The language model of the documents that are not held out."""
     pieces = read_pieces(vocabulary_file(LANGUAGE_PIECES, tokenizer_dir))
-    return fit_languages(docs.where(~is_held_out()), pieces)
+    return fit_languages(docs.where(~is_held_out()), pieces, calibrated=calibrated)
 
 
 def learned_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:

@@ -35,6 +35,21 @@ def test_only_the_clean_documents_are_encoded(spark, folder):
     assert all(tokens > 120 and round_trips for _, tokens, round_trips in found)
 
 
+@pytest.mark.parametrize("languages", [1, 2])
+def test_a_text_in_a_language_that_was_not_learned_is_dropped(spark, folder, languages):
+    # The languages are made up for the test.
+    second, foreign = "sch ung ein ach ter lich".split(), "qy zx jö wh ců gf".split()
+    labelled = [(prose(seed, 120), "en") for seed in range(30)]
+    labelled += [(prose(seed, 120, second), "de") for seed in range(30 * (languages - 1))]
+    known = [prose(70, 120), prose(71, 5)]
+    unknown = [prose(72, 120, foreign), prose(73, 5, foreign), "это совсем другой язык"]
+    rows = [*labelled, *((text, None) for text in [*known, *unknown])]
+    schema = "doc_id long, text string, lang string"
+    docs = local_frame(spark, [(n, *row) for n, row in enumerate(rows)], schema)
+    kept = corpus_pipeline.drop_unknown_languages(spark, docs, folder)
+    assert in_order(kept, "text", "lang") == rows[: -len(unknown)]
+
+
 @pytest.mark.parametrize(
     ("name", "dropped"),
     [
