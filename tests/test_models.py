@@ -321,6 +321,13 @@ def test_many_small_tiles_give_the_same_peers_and_groups(spark):
     assert_true_groups(as_pandas(similarity.linked_groups(vectors, tile_symbols=8)), matrix)
 
 
+def test_narrow_strips_give_the_same_peers(spark, monkeypatch):
+    for module in ("tiles", "peers"):
+        monkeypatch.setattr(f"marketvane.models.{module}.STRIP_SYMBOLS", 3)
+    matrix = sector_matrix(sectors=6, size=12)
+    assert_true_peers(as_pandas(nearest_peers(as_vectors(spark, matrix))), matrix)
+
+
 def test_hashing_finds_nearly_all_peers_with_their_exact_similarity(spark):
     matrix = sector_matrix(sectors=20, size=6)
     peers = nearest_peers(as_vectors(spark, matrix), tile_symbols=4)
