@@ -31,11 +31,23 @@ def for_each_batch(
     """
     spark = stream.sparkSession
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    def run(batch: DataFrame, tag: str) -> None:
         with temporarily_saved(spark, prepare(batch) if prepare else batch) as saved:
             if not saved.isEmpty():
-                handle(saved, f"{query_id}-{batch_id}")
+                handle(saved, tag)
+
+    return for_each_unsaved_batch(stream, run, checkpoint, every)
+
+
+def for_each_unsaved_batch(
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Like ``for_each_batch``, for a handler that reads its rows once. They may be none."""
+    context = stream.sparkSession.sparkContext
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        query_id = context.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{query_id}-{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)

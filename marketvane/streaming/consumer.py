@@ -23,7 +23,7 @@ from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 from marketvane.sources.store import Store
 from marketvane.streaming.batches import BatchHandler, for_each_batch
 from marketvane.streaming.clock import NO_GRACE
-from marketvane.streaming.minutes import MINUTE
+from marketvane.streaming.minutes import MINUTE, ClosedTicks
 
 
 class FeatureWindows:
@@ -76,7 +76,7 @@ def start_ingest(messages: DataFrame, store: Store, every: str | None = None) ->
 
 
 def start_features(
-    ticks: DataFrame,
+    ticks: ClosedTicks,
     store: Store,
     settings: ScoreSettings = DEFAULT_SETTINGS,
     every: str | None = None,
@@ -87,7 +87,7 @@ def start_features(
     def append(batch: DataFrame, tag: str) -> None:
         store.features.append(windows.extend(batch, tag), tag)
 
-    return for_each_batch(ticks, append, store.checkpoint("features"), every)
+    return ticks.for_each_batch(append, store, "features", every)
 
 
 def start_consumer(

@@ -14,11 +14,13 @@ from marketvane.operators import baskets
 from marketvane.operators.quotes import last_quotes
 from marketvane.operators.regimes import label_changes
 from marketvane.operators.scoring import contributions, score_minutes
+from marketvane.scratch import temporarily_saved
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 from marketvane.sources.store import Store
 from marketvane.sources.table import Table
-from marketvane.streaming.batches import BatchHandler, for_each_batch
+from marketvane.streaming.batches import BatchHandler
 from marketvane.streaming.consumer import FeatureWindows
+from marketvane.streaming.minutes import ClosedTicks
 
 
 def regime_lines(store: Store) -> Table:
@@ -51,7 +53,7 @@ def regime_alerts(store: Store) -> Table:
 
 
 def start_alerts(
-    ticks: DataFrame,
+    ticks: ClosedTicks,
     store: Store,
     universe: DataFrame,
     settings: ScoreSettings = DEFAULT_SETTINGS,
@@ -63,11 +65,12 @@ def start_alerts(
 
     def alert(batch: DataFrame, tag: str) -> None:
         scores = score_minutes(contributions(windows.extend(batch, tag), universe), settings)
-        with cached(scores.unionByName(last_score.read_before(tag))) as regime:
+        scores = scores.unionByName(last_score.read_before(tag))
+        with temporarily_saved(store.spark, scores) as regime:
             last_score.replace(_newest_row(regime), tag)
             regime_alerts(store).append(label_changes(regime), tag)
 
-    return for_each_batch(ticks, alert, store.checkpoint("alerts"), every)
+    return ticks.for_each_batch(alert, store, "alerts", every)
 
 
 def live_curves(store: Store) -> Table:
@@ -77,7 +80,7 @@ def live_curves(store: Store) -> Table:
 
 
 def start_curves(
-    ticks: DataFrame, store: Store, members: DataFrame, every: str | None = None
+    ticks: ClosedTicks, store: Store, members: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append the three baskets' compounded returns for each minute of ``closed_ticks``."""
     last_prices = store.snapshot("state/curve_prices", schemas.QUOTES)
@@ -105,7 +108,7 @@ def start_curves(
                 live_curves(store).append(baskets.as_returns(growth), tag)
                 last_levels.replace(_newest_row(growth).withColumn("anchor", F.lit(anchor)), tag)
 
-    return for_each_batch(ticks, extend, store.checkpoint("curves"), every)
+    return ticks.for_each_batch(extend, store, "curves", every)
 
 
 def _newest_row(minutes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -14,28 +15,64 @@ from marketvane.functions.times import minutes
 from marketvane.operators.lookup import lookup
 from marketvane.operators.quotes import QUOTE_COLUMNS, is_future_dated, is_usable, on_time_quotes
 from marketvane.operators.series import Series, Total
+from marketvane.scratch import temporarily_saved
+from marketvane.session import shuffle_partitions
 from marketvane.sources.store import Store
 from marketvane.sources.table import Table
-from marketvane.streaming.batches import for_each_batch
-from marketvane.streaming.clock import NO_GRACE, with_clock
+from marketvane.streaming.batches import BatchHandler, for_each_batch, for_each_unsaved_batch
+from marketvane.streaming.clock import NO_GRACE
 
 MINUTE = timedelta(minutes=1)
 
 
-def closed_ticks(quotes: DataFrame, clock: DataFrame, grace: timedelta = NO_GRACE) -> DataFrame:
+@dataclass(frozen=True)
+class ClosedTicks:
+    """A stream of quotes and heartbeats whose minutes close ``delay`` behind the newest of either.
+
+    Only the open minutes' quotes are carried to the next batch, in a table. Keyed operator state
+    would store, look up and evict every quote, also those whose minute closes in the same batch.
+    """
+
+    stream: DataFrame
+    delay: timedelta
+
+    def for_each_batch(
+        self, handle: BatchHandler, store: Store, job: str, every: str | None = None
+    ) -> StreamingQuery:
+        """Start calling ``handle(ticks, tag)`` for each micro-batch that closes any quotes."""
+        still_open = store.snapshot(f"state/{job}_open_ticks", schemas.QUOTES)
+        time, is_quote = F.col("minute_ts"), F.col("symbol").isNotNull()
+
+        def close(batch: DataFrame, tag: str) -> None:
+            waiting = still_open.read_before(tag)
+            if before := time_bounds(waiting)[1]:
+                batch = batch.where(time > before - self.delay).unionByName(waiting)
+            parts = shuffle_partitions(batch.sparkSession)
+            distinct = batch.repartition(parts, "symbol", "minute_ts", "ts").distinct()
+            with temporarily_saved(store.spark, distinct) as rows:
+                _, now = time_bounds(rows)
+                if now is None:
+                    return
+                is_open = time > now - self.delay
+                # The newest heartbeat stays too, to tell the next batch which minutes are closed.
+                still_open.replace(rows.where((is_quote & is_open) | (time == now)), tag)
+                closed = rows.where(is_quote & ~is_open)
+                if not closed.isEmpty():
+                    handle(closed, tag)
+
+        return for_each_unsaved_batch(self.stream, close, store.checkpoint(job), every)
+
+
+def closed_ticks(quotes: DataFrame, clock: DataFrame, grace: timedelta = NO_GRACE) -> ClosedTicks:
     """The distinct on-time quotes of each minute, in one batch as soon as the minute is over.
 
     A later minute's quote or a heartbeat ends it. ``grace`` keeps it open a little longer, for a
-    source that hands rows over slightly out of arrival order. State is keyed by the whole quote,
-    so a hot symbol spreads over all partitions.
+    source that hands rows over slightly out of arrival order. Copies meet by symbol and time, so a
+    hot symbol spreads over all partitions.
     """
-    return (
-        with_clock(on_time_quotes(quotes), clock, "minute_ts", MINUTE + grace)
-        .groupBy(*QUOTE_COLUMNS)
-        .agg(F.count("symbol").alias("copies"))
-        .where(F.col("copies") > 0)
-        .drop("copies")
-    )
+    beats = clock.select(F.col("arrived_at").alias("minute_ts"))
+    stream = on_time_quotes(quotes).unionByName(beats, allowMissingColumns=True)
+    return ClosedTicks(stream, MINUTE + grace)
 
 
 def minute_counts(store: Store) -> Table:
@@ -44,7 +81,9 @@ def minute_counts(store: Store) -> Table:
     return store.table("minute_counts", schema)
 
 
-def start_minute_counts(ticks: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_minute_counts(
+    ticks: ClosedTicks, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Append how many of the ``closed_ticks`` and symbols each minute held."""
 
     def append(batch: DataFrame, tag: str) -> None:
@@ -55,7 +94,7 @@ def start_minute_counts(ticks: DataFrame, store: Store, every: str | None = None
         )
         minute_counts(store).append(counts, tag)
 
-    return for_each_batch(ticks, append, store.checkpoint("minute_counts"), every)
+    return ticks.for_each_batch(append, store, "minute_counts", every)
 
 
 def released_minutes(store: Store) -> Table:

@@ -251,6 +251,29 @@ def test_alerts_remember_the_last_label(store, universe):
     ]
 
 
+def test_alerts_keep_only_the_open_minute_between_batches(store, universe):
+    feed = Feed(store, lambda *s: dashboard.start_alerts(minutes.closed_ticks(*s), store, universe))
+    feed.deliver(*(tick("A", minute, 1 + minute) for minute in (0, 1, 2, 3, 3)))
+    assert not Path(store.checkpoint("alerts"), "state").exists()
+    waiting = store.snapshot("state/alerts_open_ticks", schemas.QUOTES).read()
+    assert values(waiting, "minute_ts", "price") == [(at(3), 4)]
+
+
+def test_grace_delays_a_close_and_a_closed_minute_never_reopens(store):
+    def start(quotes, clock):
+        return minutes.start_minute_counts(
+            minutes.closed_ticks(quotes, clock, minutes.MINUTE / 2), store
+        )
+
+    feed = Feed(store, start)
+    feed.deliver(tick("A", 0), clock=1.25)
+    feed.deliver(tick("A", 0, arrives=2), tick("B", 0), clock=1.5)
+    feed.repeat_last_batch()
+    feed.deliver(tick("C", 0), tick("C", 1), clock=3)
+    counts = values(minutes.minute_counts(store).read(), "minute_ts", "tick_count")
+    assert sorted(counts) == [(at(0), 2), (at(1), 1)]
+
+
 def test_curves_carry_their_anchor_prices_and_levels(store):
     members = local_frame(store.spark, [("A", "risk_on")], schemas.BASKET_MEMBERS)
     batches = [
