@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A task that writes to fewer folders than this need not sort its rows first.
+OPEN_FILES = 32
+
 # Results depend on these.
 _REQUIRED = {
     # Every time, hour and date in the library is UTC.
@@ -28,6 +31,8 @@ _PREFERRED = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike INT96, this type has row-group statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Sorting a whole scan of quotes, just to divide it by day or delivery, would spill.
+    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES),
     # Keep generated methods short enough for the JVM to compile, and reuse them between queries.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -64,7 +64,9 @@ def replay(rows: DataFrame, folder: str, start: StartJob, period: timedelta = MI
         catch_up()
     else:
         files.make_folder(inbox)
-        _in_deliveries(rows, count, partitions).write.partitionBy("delivery").parquet(waiting)
+        writer = _in_deliveries(rows, count, partitions).write.partitionBy("delivery")
+        # Small files share a delivery among the cores, even if one task held all its rows.
+        writer.option("maxRecordsPerFile", _ROWS_PER_PARTITION).parquet(waiting)
 
     numbers = sorted(int(path.rpartition("=")[2]) for path in files.matching(f"{waiting}/*=*"))
     for number in numbers:
@@ -88,5 +90,5 @@ def _in_deliveries(rows: DataFrame, count: int, partitions: int) -> DataFrame:
     starts = sorted(set(timed.approxQuantile("_arrival", levels, 0.05 / deliveries)))
     splits = [-math.inf, *starts, math.inf]
     cutter = Bucketizer(splits=splits, inputCol="_arrival", outputCol="_part")
-    parts = cutter.transform(timed.repartition(partitions))
+    parts = cutter.transform(timed)
     return parts.select(*rows.columns, F.col("_part").cast("int").alias("delivery"))

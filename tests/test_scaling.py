@@ -1,11 +1,58 @@
 """What keeps a task's memory and a job's shuffles in proportion as the input grows."""
 
+import io
 import tracemalloc
+from contextlib import redirect_stdout
 
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.sql import DataFrameWriter
 
+from marketvane import schemas
+from marketvane.frames import local_frame
 from marketvane.models import peers
+from marketvane.plans import live
+from marketvane.plans.common import Market
+from tests.rows import DAY, at, universe_of, values
+
+
+def plan_of(rows) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+@pytest.fixture
+def writes_to(monkeypatch):
+    """The plans of the Parquet writes so far whose path holds some text."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, *args, **kwargs):
+        plans[path] = plan_of(writer._df)
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return lambda text: [plan for path, plan in plans.items() if text in path]
+
+
+@pytest.fixture(scope="module")
+def small(spark, tmp_path_factory) -> Market:
+    """Made-up quotes of two symbols in six minutes of two days."""
+    folder = tmp_path_factory.mktemp("small")
+    history = [
+        (at(minute), at(minute), symbol, 10.0 + minute**2 % 7, at(minute, 1))
+        for symbol in "AB"
+        for minute in (*range(6), *range(DAY, DAY + 6))
+    ]
+    tables = {
+        "quote_history": local_frame(spark, history, schemas.QUOTE_HISTORY),
+        "universe": universe_of(spark, A=(1, 1.0), B=(-1, 0.5)),
+        "basket_members": local_frame(spark, [("A", "risk_on")], schemas.BASKET_MEMBERS),
+    }
+    for name, rows in tables.items():
+        rows.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return Market(spark, folder)
 
 
 def test_a_full_bucket_is_searched_in_little_memory():
@@ -20,3 +67,9 @@ def test_a_full_bucket_is_searched_in_little_memory():
         tracemalloc.stop()
     assert list(nearest.peer) == [(symbol + size // 2) % size for symbol in range(size)]
     assert peak < 120e6
+
+
+def test_a_replay_is_cut_into_deliveries_without_a_shuffle(small, writes_to):
+    assert values(live.stream_idle_close(small.spark, small.folder), "tick_count") == [2] * 12
+    (staging,) = writes_to("/waiting")
+    assert "Exchange" not in staging
