@@ -328,6 +328,20 @@ def test_narrow_strips_give_the_same_peers(spark, monkeypatch):
     assert_true_peers(as_pandas(nearest_peers(as_vectors(spark, matrix))), matrix)
 
 
+def test_links_are_found_a_few_symbols_at_a_time_and_merged(spark, monkeypatch):
+    find_links = similarity._links_in_tiles
+
+    def find_few_links(cosines, is_one_tile, threshold):
+        if max(cosines.shape) > 12:
+            raise MemoryError("a whole tile at once")
+        return find_links(cosines, is_one_tile, threshold)
+
+    monkeypatch.setattr("marketvane.models.tiles.STRIP_SYMBOLS", 3)
+    monkeypatch.setattr(similarity, "_links_in_tiles", find_few_links)
+    matrix = sector_matrix(sectors=6, size=12)
+    assert_true_groups(as_pandas(similarity.linked_groups(as_vectors(spark, matrix))), matrix)
+
+
 def test_hashing_finds_nearly_all_peers_with_their_exact_similarity(spark):
     matrix = sector_matrix(sectors=20, size=6)
     peers = nearest_peers(as_vectors(spark, matrix), tile_symbols=4)
