@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketvane import schemas
-from marketvane.frames import cached, time_bounds
+from marketvane.frames import time_bounds
 from marketvane.operators import baskets
 from marketvane.operators.quotes import last_quotes
 from marketvane.operators.regimes import label_changes
@@ -97,14 +97,16 @@ def start_curves(
         quotes = batch.unionByName(last_prices.read_before(tag))
         last_prices.replace(last_quotes(quotes, 1), tag)
 
-        with cached(baskets.return_sums(quotes, members).where(is_new)) as sums:
+        new_sums = baskets.return_sums(quotes, members).where(is_new)
+        with temporarily_saved(store.spark, new_sums) as sums:
             anchor = time_bounds(levels, "anchor")[0] or baskets.first_return_minute(sums)
             if anchor is None:
                 return
             # The levels so far go in as the growth of one earlier minute.
             factors = baskets.growth_factors(baskets.mean_returns(sums, anchor))
             factors = factors.unionByName(levels.drop("anchor"))
-            with cached(baskets.growth_so_far(factors).where(is_new)) as growth:
+            new_growth = baskets.growth_so_far(factors).where(is_new)
+            with temporarily_saved(store.spark, new_growth) as growth:
                 live_curves(store).append(baskets.as_returns(growth), tag)
                 last_levels.replace(_newest_row(growth).withColumn("anchor", F.lit(anchor)), tag)
 

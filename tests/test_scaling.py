@@ -73,3 +73,9 @@ def test_a_replay_is_cut_into_deliveries_without_a_shuffle(small, writes_to):
     assert values(live.stream_idle_close(small.spark, small.folder), "tick_count") == [2] * 12
     (staging,) = writes_to("/waiting")
     assert "Exchange" not in staging
+
+
+def test_live_curves_are_written_from_saved_minutes_and_not_from_the_ticks(small, writes_to):
+    assert live.stream_basket_curves(small.spark, small.folder).count() == 11
+    plans = writes_to("/basket_curves/") + writes_to("/curve_levels/")
+    assert plans and not any("symbol" in plan for plan in plans)
