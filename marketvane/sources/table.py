@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketvane.frames import empty_frame
+from marketvane.frames import dates_of, empty_frame
+from marketvane.session import OPEN_FILES
 from marketvane.sources.files import Files
 
 DAY = "trade_date"
@@ -41,6 +42,7 @@ class Table:
 
     A write first rebalances its rows, which gives each day few, even files. Rows that come
     straight from another table are already laid out that way and can pass ``rebalance=False``.
+    So can a large write, unless it ``spans_many_days``.
     """
 
     def __init__(
@@ -230,6 +232,11 @@ class SnapshotTable(Table):
         return self.read()
 
 
+def spans_many_days(rows: DataFrame) -> bool:
+    """Whether a file per task and day would be so many that a write is worth its own shuffle."""
+    return len(dates_of(rows)) >= OPEN_FILES
+
+
 def content_tag(rows: DataFrame, *parameters: object) -> str:
     """A name for what some rows hold, in whatever order, together with some parameters."""
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28, 0)")

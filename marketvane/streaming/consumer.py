@@ -21,6 +21,7 @@ from marketvane.operators.scoring import contributions, score_minutes
 from marketvane.scratch import temporarily_saved
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 from marketvane.sources.store import Store
+from marketvane.sources.table import spans_many_days
 from marketvane.streaming.batches import BatchHandler, for_each_batch
 from marketvane.streaming.clock import NO_GRACE
 from marketvane.streaming.minutes import MINUTE, ClosedTicks
@@ -85,7 +86,7 @@ def start_features(
     windows = FeatureWindows(store, "features", settings)
 
     def append(batch: DataFrame, tag: str) -> None:
-        store.features.append(windows.extend(batch, tag), tag)
+        store.features.append(windows.extend(batch, tag), tag, rebalance=spans_many_days(batch))
 
     return ticks.for_each_batch(append, store, "features", every)
 

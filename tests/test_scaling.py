@@ -14,6 +14,8 @@ from marketvane.frames import local_frame
 from marketvane.models import peers
 from marketvane.plans import live
 from marketvane.plans.common import Market
+from marketvane.sources.table import spans_many_days
+from tests.compare import assert_same_rows
 from tests.rows import DAY, at, universe_of, values
 
 
@@ -79,3 +81,14 @@ def test_live_curves_are_written_from_saved_minutes_and_not_from_the_ticks(small
     assert live.stream_basket_curves(small.spark, small.folder).count() == 11
     plans = writes_to("/basket_curves/") + writes_to("/curve_levels/")
     assert plans and not any("symbol" in plan for plan in plans)
+
+
+def test_live_features_of_a_few_days_are_not_shuffled_again_to_be_stored(small, writes_to):
+    assert_same_rows(live.stream_features(small.spark, small.folder), small.features())
+    plans = writes_to("/features/")
+    assert plans and not any("REBALANCE" in plan for plan in plans)
+
+
+def test_a_long_history_is_still_gathered_by_day(spark):
+    days = [(at(day * DAY),) for day in range(60)]
+    assert spans_many_days(local_frame(spark, days, "minute_ts timestamp"))
