@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,9 @@ from marketvane.operators.features import build_features, features_since
 from marketvane.operators.quotes import usable_quotes
 from marketvane.operators.rescoring import compare_regimes
 from marketvane.operators.scoring import contributions, score_minutes
-from marketvane.scratch import checkpointed, materialized
 from marketvane.settings import DEFAULT_SETTINGS, ScoreSettings
 from marketvane.sources.store import Store
-from marketvane.sources.table import Table, input_tag
+from marketvane.sources.table import Table, input_tag, spans_many_days
 
 # Two sums of the same terms in another order differ by less than this.
 _NOISE = 1e-11
@@ -25,14 +24,16 @@ def backfill(
     store: Store, quotes: DataFrame, universe: DataFrame, settings: ScoreSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Write features, contributions and scores, each from the table before. Returns the scores."""
-    features = store.features.replace(build_features(quotes, settings))
+    features = build_features(quotes, settings)
+    features = store.features.replace(features, rebalance=spans_many_days(quotes))
     contribs = store.contributions.replace(contributions(features, universe), rebalance=False)
     return store.regime.replace(score_minutes(contribs, settings))
 
 
 def load_history(store: Store, history: DataFrame) -> None:
     """Create the tables and append the usable rows of ``history``, unless that has been done."""
-    store.create().quotes.append(usable_quotes(history), input_tag(history))
+    quotes = usable_quotes(history)
+    store.create().quotes.append(quotes, input_tag(history), rebalance=spans_many_days(quotes))
 
 
 def bootstrap(
@@ -63,15 +64,16 @@ def restate(
         features = build_features(quotes, settings)
     else:
         features = features_since(quotes, since, settings)
-    _merge_days(store.features, materialized(features), since)
+    restated = quotes if since is None else quotes.where(F.col("minute_ts") >= since)
+    _merge_days(store.features, features, since, rebalance=spans_many_days(restated))
     contribs = contributions(store.features.read_since(since), universe)
-    _merge_days(store.contributions, contribs, since)
+    _merge_days(store.contributions, contribs, since, rebalance=False)
     scores = score_minutes(store.contributions.read_since(since), settings)
-    _merge_days(store.regime, checkpointed(scores), since)
+    _merge_days(store.regime, scores, since, rebalance=True)
     return compare_regimes(before, store.regime.read(), "live")
 
 
-def _merge_days(table: Table, rows: DataFrame, since: datetime | None) -> None:
+def _merge_days(table: Table, rows: DataFrame, since: datetime | None, rebalance: bool) -> None:
     """Make ``rows`` the table's content from ``since`` on, by rewriting the days that differ."""
     measures = [name for name, kind in rows.dtypes if kind == "double"]
     others = [name for name in rows.columns if name not in measures]
@@ -87,7 +89,13 @@ def _merge_days(table: Table, rows: DataFrame, since: datetime | None) -> None:
 
     are_close = F.array_min(F.zip_with("old.sums", "new.sums", is_close))
     is_same = (F.col("old.identity") == F.col("new.identity")) & are_close
-    minutes = totals(table.read_since(since), "old").join(totals(rows, "new"), "minute_ts", "full")
-    if days := dates_of(minutes.where(~is_same.eqNullSafe(True))):
-        untouched = table.read(days).where(F.col("minute_ts") < F.lit(since))
-        table.replace_days(rows.where(F.to_date("minute_ts").isin(days)).union(untouched), days)
+
+    def changed_days(staged: DataFrame) -> list[date]:
+        new = staged if since is None else staged.where(F.col("minute_ts") >= since)
+        both = totals(table.read_since(since), "old").join(totals(new, "new"), "minute_ts", "full")
+        return dates_of(both.where(~is_same.eqNullSafe(True)))
+
+    if since is not None:
+        first_day = table.read([since.astimezone(UTC).date()])
+        rows = rows.unionByName(first_day.where(F.col("minute_ts") < since))
+    table.replace_chosen_days(rows, changed_days, rebalance)

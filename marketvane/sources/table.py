@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,6 +127,14 @@ class Table:
         """Replace every date that ``rows`` holds. ``days`` are replaced even if it holds none."""
         self._rewrite(rows, days, tag=None, rebalance=True)
 
+    def replace_chosen_days(
+        self, rows: DataFrame, choose: Callable[[DataFrame], list[date]], rebalance: bool = True
+    ) -> None:
+        """Write ``rows`` once, and replace just the dates that ``choose`` names on reading them."""
+        write, filled = self._stage(rows, rebalance)
+        staged = self._scan([f"{self.path}/_pending/{write}/{_day_name(day)}" for day in filled])
+        self._begin_editions(write, choose(staged), filled, tag=None)
+
     def superseded(self) -> list[str]:
         """The folders that later writes have replaced, for a clean-up policy to remove."""
         pending = self._pending()
@@ -138,8 +146,13 @@ class Table:
     ) -> list[str]:
         """Begin a new edition of ``days`` and of the dates of ``rows``, and return those."""
         write, filled = self._stage(rows, rebalance)
+        return self._begin_editions(write, {*days, *filled}, filled, tag)
+
+    def _begin_editions(
+        self, write: str, days: Iterable[date | None], filled: list[date | None], tag: str | None
+    ) -> list[str]:
         pending, editions = self._pending(), []
-        for day in {*days, *filled}:
+        for day in days:
             folder, _, last = self._editions(day, pending)[-1].rpartition("/")
             editions.append(f"{folder}/{int(last.partition('-')[0]) + 1:010d}-{write}")
             if day in filled:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from marketvane import schemas
 from marketvane.frames import local_frame
 from marketvane.models import peers
-from marketvane.plans import live
+from marketvane.plans import live, scoring
 from marketvane.plans.common import Market
 from marketvane.sources.table import spans_many_days
 from tests.compare import assert_same_rows
@@ -92,3 +92,11 @@ def test_live_features_of_a_few_days_are_not_shuffled_again_to_be_stored(small,
 def test_a_long_history_is_still_gathered_by_day(spark):
     days = [(at(day * DAY),) for day in range(60)]
     assert spans_many_days(local_frame(spark, days, "minute_ts timestamp"))
+
+
+def test_a_load_and_a_restatement_each_write_their_features_once(small, writes_to):
+    report = scoring.store_sql_tables(small.spark.newSession(), small.folder)
+    assert sorted(values(report, "quote_rows", "feature_rows")) == [(2, 0)] + [(2, 2)] * 11
+    assert len(writes_to("/features/")) == 2 and not writes_to("/step-")
+    for table in ("/quotes/", "/features/", "/regime_contribs/"):
+        assert not any("REBALANCE" in plan for plan in writes_to(table))
