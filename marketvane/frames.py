@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+PART_ROWS = "spark.marketvane.shuffle.partRows"
+
+_DEFAULT_PART_ROWS = 500_000
+_FEWEST_PART_ROWS = 10_000
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -45,6 +50,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def parts_for(rows: DataFrame) -> int:
+    """Count ``rows`` now, and say how many tasks should share a step that holds each in memory.
+
+    Adaptive execution goes by compressed bytes, which gives a task millions of quotes.
+    """
+    spark, count = rows.sparkSession, rows.count()
+    part_rows = int(spark.conf.get(PART_ROWS, str(_DEFAULT_PART_ROWS)))
+    busy_cores = min(spark.sparkContext.defaultParallelism, count // _FEWEST_PART_ROWS)
+    return max(1, busy_cores, math.ceil(count / part_rows))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block. Lost partitions are recomputed."""

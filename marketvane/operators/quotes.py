@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketvane.frames import parts_for
 from marketvane.functions.numbers import is_finite
 from marketvane.functions.times import minutes
 from marketvane.operators.lookup import lookup
@@ -51,6 +52,11 @@ def on_time_quotes(rows: DataFrame) -> DataFrame:
     return usable_quotes(rows.where(~is_late() & ~is_future_dated()))
 
 
+def without_repeats(quotes: DataFrame) -> DataFrame:
+    """Each quote once. Few repeat, so they are looked for after the shuffle, in bounded parts."""
+    return quotes.repartition(parts_for(quotes), "symbol", "minute_ts", "ts").distinct()
+
+
 def quote_series(quotes: DataFrame) -> Series:
     """Each symbol's quotes in order, with hot symbols cut into blocks."""
     return Series.balanced(quotes, ["symbol"], QUOTE_ORDER)

@@ -11,7 +11,7 @@ from marketvane.jobs.backfill import backfill, bootstrap, load_history, restate
 from marketvane.jobs.maintenance import reconcile_minutes
 from marketvane.operators.features import build_features, clock_window_features, newest_features
 from marketvane.operators.quality import without_bad_ticks
-from marketvane.operators.quotes import on_time_quotes, usable_quotes
+from marketvane.operators.quotes import on_time_quotes, usable_quotes, without_repeats
 from marketvane.operators.rescoring import (
     compare_regimes,
     score_timeframes,
@@ -137,7 +137,7 @@ def regime_restatement(
     """Merge scores that include late quotes over those the live feed gave, and compare the two."""
     market, store = Market(spark, data_dir), open_store(spark, store_dir)
     if not store.regime.folders():
-        seen_live = materialized(on_time_quotes(market.history).distinct())
+        seen_live = materialized(without_repeats(on_time_quotes(market.history)))
         store.regime.replace(score_quotes(seen_live, market.universe))
     return restate(store, market.quotes, market.universe)
 

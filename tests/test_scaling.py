@@ -100,3 +100,11 @@ def test_a_load_and_a_restatement_each_write_their_features_once(small, writes_t
     assert len(writes_to("/features/")) == 2 and not writes_to("/step-")
     for table in ("/quotes/", "/features/", "/regime_contribs/"):
         assert not any("REBALANCE" in plan for plan in writes_to(table))
+
+
+def test_restating_live_scores_makes_no_second_copy_of_the_features(small, writes_to):
+    compared = scoring.regime_restatement(small.spark, small.folder)
+    assert values(compared, "label_changed") == [False] * 11
+    (features,), (seen_live,) = writes_to("/features/"), writes_to("/step-")
+    assert features.count("Exchange") == 1
+    assert "Aggregate" not in seen_live.rpartition("Exchange")[2]
