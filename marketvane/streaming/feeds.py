@@ -24,7 +24,7 @@ from marketvane.operators.series import Series, Total
 from marketvane.scratch import materialized
 from marketvane.sources.files import Files
 from marketvane.sources.store import Store
-from marketvane.sources.table import SnapshotTable, Table
+from marketvane.sources.table import SnapshotTable, Table, spans_many_days
 from marketvane.streaming.batches import for_each_batch
 from marketvane.streaming.clock import NO_GRACE, WATERMARK_STEP, with_clock
 
@@ -47,7 +47,7 @@ def start_late_quotes(quotes: DataFrame, store: Store, every: str | None = None)
     marks = store.snapshot("state/arrival_marks", schema)
 
     def report(batch: DataFrame, tag: str) -> None:
-        store.quotes.append(batch, tag)
+        store.quotes.append(batch, tag, rebalance=spans_many_days(batch))
         seen = batch.unionByName(marks.read_before(tag), allowMissingColumns=True)
 
         # A symbol's record is its newest minute, and is held by the first quotes to bring it.

@@ -108,3 +108,9 @@ def test_restating_live_scores_makes_no_second_copy_of_the_features(small, write
     (features,), (seen_live,) = writes_to("/features/"), writes_to("/step-")
     assert features.count("Exchange") == 1
     assert "Aggregate" not in seen_live.rpartition("Exchange")[2]
+
+
+def test_quotes_reach_the_store_unshuffled_while_late_ones_are_reported(small, store, writes_to):
+    assert live.stream_late_quotes(small.spark, small.folder, store_dir=store.root).isEmpty()
+    assert_same_rows(store.quotes.read(), small.quotes)
+    assert not any("Exchange" in plan for plan in writes_to("/waiting") + writes_to("/quotes/"))
