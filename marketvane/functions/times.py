@@ -34,6 +34,11 @@ def minute_number(time: Column | str) -> Column:
     return F.floor(F.unix_seconds(time) / 60)
 
 
+def quarter_hour_number(time: Column | str) -> Column:
+    """Whole quarter-hours since 1970."""
+    return F.floor(minute_number(time) / 15)
+
+
 def minute_of_day(time: Column | str) -> Column:
     """Whole minutes since midnight."""
     return F.pmod(minute_number(time), F.lit(MINUTES_PER_DAY)).cast("int")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketvane import schemas
 from marketvane.frames import dates_of, spread, time_bounds
-from marketvane.functions.times import minutes_between
+from marketvane.functions.times import minutes_between, quarter_hour_number
 from marketvane.operators.lookup import lookup
 from marketvane.operators.messages import accepted, decode_messages
 from marketvane.operators.quotes import (
@@ -145,6 +145,8 @@ def start_sessions(
 ) -> StreamingQuery:
     """Append each stretch of a symbol's arrivals once more than ``silence`` has followed it."""
     arrivals = quotes.select("symbol", "arrived_at").dropna()
+    # Neighbours merge in small parts, so no task sorts a whole scan or all of a hot symbol.
+    arrivals = arrivals.repartition("symbol", quarter_hour_number("arrived_at"))
     session = F.session_window("arrived_at", f"{silence // WATERMARK_STEP} milliseconds")
     sessions = (
         with_clock(arrivals, clock, "arrived_at", WATERMARK_STEP + grace)

@@ -322,6 +322,23 @@ def test_a_late_or_future_quote_never_becomes_the_current_price(store):
     assert dict(values(feeds.latest_prices(store).read(), "symbol", "price")) == {"A": 10, "B": 19}
 
 
+def test_sessions_are_pieced_together_without_sorting_the_scan(store, capsys):
+    queries = []
+
+    def start(quotes, clock):
+        queries.append(feeds.start_sessions(quotes, clock, store))
+        return queries[-1]
+
+    feed = Feed(store, start)
+    feed.deliver(*(tick("A", minute) for minute in range(0, 61, 5)), clock=70)
+    feed.deliver(tick("A", 70, arrives=0))
+    sessions = feeds.feed_sessions(store).read()
+    assert values(sessions, "*") == [("A", at(0, 1), at(60, 1), 13)]
+    queries[-1].explain()
+    later, _, first_stage = capsys.readouterr().out.rpartition("Exchange")
+    assert "MergingSessions" in later and "Sort" not in first_stage
+
+
 def test_exactly_five_silent_minutes_do_not_end_a_session(store):
     feed = Feed(store, lambda quotes, clock: feeds.start_sessions(quotes, clock, store))
 
