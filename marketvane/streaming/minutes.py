@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketvane import schemas
-from marketvane.frames import cached, time_bounds
+from marketvane.frames import parts_for, time_bounds
 from marketvane.functions.times import minutes
 from marketvane.operators.lookup import lookup
 from marketvane.operators.quotes import QUOTE_COLUMNS, is_future_dated, is_usable, on_time_quotes
@@ -18,7 +18,7 @@ from marketvane.operators.series import Series, Total
 from marketvane.scratch import temporarily_saved
 from marketvane.session import shuffle_partitions
 from marketvane.sources.store import Store
-from marketvane.sources.table import Table
+from marketvane.sources.table import Table, spans_many_days
 from marketvane.streaming.batches import BatchHandler, for_each_batch, for_each_unsaved_batch
 from marketvane.streaming.clock import NO_GRACE
 
@@ -122,7 +122,7 @@ def start_minute_release(
         _, now = time_bounds(batch, "arrived_at")
         ticks = batch.where(is_usable() & ~is_future_dated())
         ticks = ticks.unionByName(still_open.read_before(tag))
-        with cached(_closing_times(ticks)) as closes:
+        with temporarily_saved(store.spark, _closing_times(ticks)) as closes:
             closed_at = F.col("closed_at")
             kept = ticks.join(lookup(closes), "minute_ts").where(
                 closed_at.isNull() | (F.col("arrived_at") <= closed_at)
@@ -130,6 +130,7 @@ def start_minute_release(
             released = (
                 kept.where(closed_at < now)
                 .select(*QUOTE_COLUMNS, closed_at)
+                .repartition(parts_for(ticks), "minute_ts", "symbol")
                 .distinct()
                 .groupBy("minute_ts", "symbol", closed_at)
                 .agg(
@@ -137,7 +138,7 @@ def start_minute_release(
                     F.max(F.struct("ts", "price"))["price"].alias("last_price"),
                 )
             )
-            released_minutes(store).append(released, tag)
+            released_minutes(store).append(released, tag, rebalance=spans_many_days(closes))
             still_open.replace(kept.where(closed_at.isNull() | (closed_at >= now)), tag)
 
     stream = quotes.unionByName(clock, allowMissingColumns=True)

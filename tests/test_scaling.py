@@ -114,3 +114,9 @@ def test_quotes_reach_the_store_unshuffled_while_late_ones_are_reported(small, s
     assert live.stream_late_quotes(small.spark, small.folder, store_dir=store.root).isEmpty()
     assert_same_rows(store.quotes.read(), small.quotes)
     assert not any("Exchange" in plan for plan in writes_to("/waiting") + writes_to("/quotes/"))
+
+
+def test_released_minutes_take_one_shuffle(small, writes_to):
+    assert values(live.stream_minute_close(small.spark, small.folder), "tick_count") == [1] * 22
+    plans = writes_to("/released_minutes/")
+    assert max(plan.count("+- Exchange") for plan in plans) == 1
