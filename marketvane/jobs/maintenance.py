@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketvane import schemas
-from marketvane.frames import cached, dates_of, time_bounds
+from marketvane.frames import cached, dates_of, parts_for, time_bounds
 from marketvane.operators.messages import accepted, rejected, triage_messages
 from marketvane.operators.quotes import QUOTE_COLUMNS, is_usable, split_tails
 from marketvane.operators.universe import merge_entries
@@ -48,11 +48,14 @@ def upsert_quotes(table: Table, quotes: DataFrame, origin: str) -> None:
     ``origin`` is marked ``both``. Only the days that ``quotes`` touches are read and rewritten.
     """
     stored = table.read(dates_of(quotes))
+    rows = quotes.select(*QUOTE_COLUMNS, "arrived_at", F.lit(origin).alias("origin"))
+    rows = rows.unionByName(stored)
+    key = "minute_ts", "ts", "symbol"
     winner = F.max(F.struct("arrived_at", "price"))
-    table.replace_days(
-        quotes.select(*QUOTE_COLUMNS, "arrived_at", F.lit(origin).alias("origin"))
-        .unionByName(stored)
-        .groupBy("symbol", "minute_ts", "ts")
+    # Ranges of time bring a key's rows together and also lay the days out for writing.
+    merged = (
+        rows.repartitionByRange(parts_for(rows), *key)
+        .groupBy(*key)
         .agg(
             winner["price"].alias("price"),
             winner["arrived_at"].alias("arrived_at"),
@@ -61,6 +64,7 @@ def upsert_quotes(table: Table, quotes: DataFrame, origin: str) -> None:
             .alias("origin"),
         )
     )
+    table.replace_days(merged, rebalance=False)
 
 
 def merge_backlog(table: Table, quarantine: Table, messages: DataFrame) -> None:

@@ -123,9 +123,11 @@ class Table:
             self._rewrite(rows, self.days(), tag, rebalance)
         return self.read()
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
+    def replace_days(
+        self, rows: DataFrame, days: Iterable[date] = (), rebalance: bool = True
+    ) -> None:
         """Replace every date that ``rows`` holds. ``days`` are replaced even if it holds none."""
-        self._rewrite(rows, days, tag=None, rebalance=True)
+        self._rewrite(rows, days, tag=None, rebalance=rebalance)
 
     def replace_chosen_days(
         self, rows: DataFrame, choose: Callable[[DataFrame], list[date]], rebalance: bool = True

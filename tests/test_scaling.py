@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from marketvane import schemas
-from marketvane.frames import local_frame
+from marketvane.frames import PART_ROWS, local_frame
+from marketvane.jobs.maintenance import MERGED_QUOTES, upsert_quotes
 from marketvane.models import peers
 from marketvane.plans import live, scoring
 from marketvane.plans.common import Market
@@ -120,3 +121,19 @@ def test_released_minutes_take_one_shuffle(small, writes_to):
     assert values(live.stream_minute_close(small.spark, small.folder), "tick_count") == [1] * 22
     plans = writes_to("/released_minutes/")
     assert max(plan.count("+- Exchange") for plan in plans) == 1
+
+
+@pytest.fixture
+def in_small_parts(small) -> Market:
+    """The same 24 quotes, in a session that gives a task five of them."""
+    session = small.spark.newSession()
+    session.conf.set(PART_ROWS, "5")
+    return Market(session, small.folder)
+
+
+def test_an_upsert_shuffles_its_quotes_once(in_small_parts, store, writes_to):
+    table = store.table("merged", MERGED_QUOTES)
+    for origin in ("stored", "topic"):
+        upsert_quotes(table, in_small_parts.history, origin)
+    assert values(table.read(), "origin") == ["both"] * 24
+    assert [plan.count("Exchange") for plan in writes_to("/merged/")] == [1, 1]
