@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from marketvane.frames import evaluated_once
+from marketvane.frames import evaluated_once, parts_for
 from marketvane.functions.numbers import is_finite
-from marketvane.functions.times import minutes, minutes_between
+from marketvane.functions.times import minutes, minutes_between, quarter_hour_number
 from marketvane.operators.bars import closes_before_gaps, minute_closes, minute_grid
 from marketvane.operators.features import add_return, with_returns
 from marketvane.operators.quotes import QUOTE_COLUMNS, is_late, quote_series
@@ -24,10 +24,14 @@ REVERTED_SHARE = 0.25
 
 def audit_quotes(history: DataFrame) -> DataFrame:
     """Count each kind of fault per day and symbol. One row can have several."""
+    # Few rows repeat, so copies are counted after the shuffle, in bounded parts. Keeping a symbol's
+    # quarter-hour together leaves few totals for the second shuffle, and still splits a hot symbol.
     distinct = (
         history.fillna({"symbol": NO_SYMBOL})
-        .groupBy(*QUOTE_COLUMNS)
-        .agg(F.count("*").alias("copies"), F.count_if(is_late()).alias("late"))
+        .withColumns({"quarter": quarter_hour_number("minute_ts"), "is_late": is_late()})
+        .repartition(parts_for(history), "symbol", "quarter")
+        .groupBy("quarter", *QUOTE_COLUMNS)
+        .agg(F.count("*").alias("copies"), F.count_if("is_late").alias("late"))
     )
 
     def rows_where(condition: Column) -> Column:

@@ -1,6 +1,7 @@
 """What keeps a task's memory and a job's shuffles in proportion as the input grows."""
 
 import io
+import re
 import tracemalloc
 from contextlib import redirect_stdout
 
@@ -13,6 +14,7 @@ from marketvane import schemas
 from marketvane.frames import PART_ROWS, local_frame
 from marketvane.jobs.maintenance import MERGED_QUOTES, upsert_quotes
 from marketvane.models import peers
+from marketvane.operators.quality import audit_quotes
 from marketvane.plans import live, scoring
 from marketvane.plans.common import Market
 from marketvane.sources.table import spans_many_days
@@ -137,3 +139,16 @@ def test_an_upsert_shuffles_its_quotes_once(in_small_parts, store, writes_to):
         upsert_quotes(table, in_small_parts.history, origin)
     assert values(table.read(), "origin") == ["both"] * 24
     assert [plan.count("Exchange") for plan in writes_to("/merged/")] == [1, 1]
+
+
+def shuffle_widths(plan: str) -> list[int]:
+    """The number of parts of each shuffle in a plan, from the last to the first."""
+    return list(map(int, re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan)))
+
+
+def test_the_audit_counts_copies_in_bounded_parts(in_small_parts):
+    audit = audit_quotes(in_small_parts.history.union(in_small_parts.history))
+    plan = plan_of(audit)
+    assert shuffle_widths(plan)[-1] == 10
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert values(audit, "row_count", "repeated") == [(12, 6)] * 4
