@@ -43,9 +43,14 @@ def build_returns(quotes: DataFrame) -> DataFrame:
 
 def numbered_returns(quotes: DataFrame) -> DataFrame:
     """Each symbol's returns, with their ``position`` from 1."""
+    return numbered_series_returns(quote_series(quotes).in_bounded_parts())
+
+
+def numbered_series_returns(prices: Series) -> DataFrame:
+    """Like ``numbered_returns``, for quotes that are already a series."""
     # Every nonzero price gives the next quote a return, so returns can be counted beforehand.
     position = Total(F.sum, (F.col("price") != 0).cast("long"), inclusive=False)
-    prices = quote_series(quotes).with_long_series_saved()
+    prices = prices.with_long_series_saved()
     ticks = prices.with_windows(add_return, before=1, running={"position": position})
     returns = ticks.frame().where(F.col("ret_1m").isNotNull())
     return returns.select("symbol", "minute_ts", "position", "ret_1m")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketvane.functions.numbers import simple_return
 from marketvane.functions.times import minute_of_day
 from marketvane.operators.baskets import with_basket
-from marketvane.operators.features import add_return, numbered_returns
+from marketvane.operators.features import add_return, numbered_series_returns
 from marketvane.operators.quantiles import estimates, exact_medians
 from marketvane.operators.quotes import QUOTE_ORDER, quote_series
 from marketvane.operators.rolling import add_rolling, deviation
@@ -123,13 +123,21 @@ def exponential_volatility(quotes: DataFrame, decay: float = 0.94) -> DataFrame:
     chunk_rows = math.ceil(math.log(_CHUNK_DECAY, decay))
     chunks_reached = math.ceil(math.log(_SMALLEST_DOUBLE, _CHUNK_DECAY))
 
+    prices = quote_series(quotes).in_bounded_parts()
+
+    def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+        # Unless some symbol is cut, each one stays in the part that numbered its returns.
+        return rows if prices.is_cut is None else rows.repartition(prices.parts, "symbol", column)
+
     index = F.col("position") - 1
     offset = index % chunk_rows
     fading = F.pow(F.lit(decay), offset)
     weight = F.when(index == 0, 1.0).otherwise(1 - decay)
     minutes = (
-        numbered_returns(quotes)
-        .groupBy("symbol", F.floor(index / chunk_rows).alias("chunk"), "minute_ts")
+        numbered_series_returns(prices)
+        .withColumn("chunk", F.floor(index / chunk_rows))
+        .transform(gathered_by, "chunk")
+        .groupBy("symbol", "chunk", "minute_ts")
         .agg(
             F.sum(weight * F.col("ret_1m") * F.col("ret_1m") / fading).alias("terms"),
             F.max("position").alias("position"),
@@ -146,8 +154,10 @@ def exponential_volatility(quotes: DataFrame, decay: float = 0.94) -> DataFrame:
         minutes.withColumn("own", F.sum("terms").over(so_far) * fading)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), reach)))
         .withColumn("chunk", F.col("chunk") + F.col("ahead"))
+        .transform(gathered_by, "chunk")
         .withColumn("variance", F.col("own") + inherited * fading)
         .where(F.col("ahead") == 0)
+        .transform(gathered_by, "minute_ts")
         .groupBy("symbol", "minute_ts")
         .agg(
             F.sqrt(F.max_by("variance", "position")).alias("ewma_vol"),

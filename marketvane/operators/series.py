@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketvane.frames import parts_for
 from marketvane.functions.times import MINUTES_PER_DAY, minute_number
 from marketvane.scratch import materialized
 from marketvane.session import shuffle_partitions
@@ -63,12 +64,14 @@ class Series:
 
     The first order column must not be null, and rows that tie must be interchangeable. ``is_cut``
     selects the rows of the series that span several blocks, and is None if there are none.
+    ``parts`` is the number of tasks that share a shuffle, and None leaves that to Spark.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_cut: Column | None = None
+    parts: int | None = None
 
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
@@ -129,6 +132,10 @@ class Series:
         """Keep the rows that meet ``condition``."""
         return replace(self, rows=self.rows.where(condition))
 
+    def in_bounded_parts(self) -> Series:
+        """Count the rows now, and size the shuffles that follow so that no task gets many."""
+        return replace(self, parts=parts_for(self.rows))
+
     def settled(self, save: Callable[[DataFrame], DataFrame] = materialized) -> Series:
         """Save the work done so far if the next step would otherwise repeat it."""
         return self if self.is_cut is None else self.transform(save)
@@ -159,7 +166,7 @@ class Series:
         """
         running = running or {}
         rows = self.rows.withColumns({name: total.value for name, total in running.items()})
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        keys = self.keys
         if self.is_cut is not None:
             reaches = ((before, F.desc), (after, F.asc))
             lent = [self._edge_rows(count, inwards) for count, inwards in reaches if count]
@@ -169,8 +176,11 @@ class Series:
             for extra in lent:
                 extra = extra.withColumn(_LENT, F.lit(True))
                 rows = rows.unionByName(extra, allowMissingColumns=True)
-            window = Window.partitionBy(*self.keys, _BLOCK).orderBy(*self.order)
+            keys = (*keys, _BLOCK)
+        if self.parts and keys:
+            rows = rows.repartition(self.parts, *keys)
 
+        window = Window.partitionBy(*keys).orderBy(*self.order)
         rows = rows.withColumns({name: total.over(name, window) for name, total in running.items()})
         rows = compute(rows, window)
         return replace(self, rows=rows if self.is_cut is None else _own_rows(rows))

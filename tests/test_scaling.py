@@ -15,6 +15,8 @@ from marketvane.frames import PART_ROWS, local_frame
 from marketvane.jobs.maintenance import MERGED_QUOTES, upsert_quotes
 from marketvane.models import peers
 from marketvane.operators.quality import audit_quotes
+from marketvane.operators.risk import exponential_volatility
+from marketvane.operators.series import MIN_BLOCK_ROWS
 from marketvane.plans import live, scoring
 from marketvane.plans.common import Market
 from marketvane.sources.table import spans_many_days
@@ -152,3 +154,11 @@ def test_the_audit_counts_copies_in_bounded_parts(in_small_parts):
     assert shuffle_widths(plan)[-1] == 10
     assert "Aggregate" not in plan.rpartition("Exchange")[2]
     assert values(audit, "row_count", "repeated") == [(12, 6)] * 4
+
+
+@pytest.mark.parametrize(("block_rows", "shuffles"), [(1000, 1), (3, 4)])
+def test_exponential_volatility_runs_in_bounded_parts(small, in_small_parts, block_rows, shuffles):
+    in_small_parts.spark.conf.set(MIN_BLOCK_ROWS, block_rows)
+    volatility = exponential_volatility(in_small_parts.quotes)
+    assert shuffle_widths(plan_of(volatility))[:shuffles] == [5] * shuffles
+    assert_same_rows(volatility, exponential_volatility(small.quotes))
